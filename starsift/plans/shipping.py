@@ -1,0 +1,15 @@
+"""Getting the library's few task-side Python helpers to the executors."""
+
+from __future__ import annotations
+
+import sys
+
+from pyspark import cloudpickle
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions inside the tasks that use them.
+
+    Executors then need only numpy and pyarrow, not an installed copy of this package.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
