@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators.columns import append_rows
 from starsift.operators.matching import require_unique
@@ -22,13 +22,26 @@ from starsift.ratings.catalogue import (
 )
 from starsift.ratings.sets import RATING_KEYS, split_ratings, with_stars
 from starsift.sources import lines
-from starsift.sources.archives import member_lines, unpack, unreadable_archives
-from starsift.sources.store import Version
+from starsift.sources.archives import member_lines, read_archives, unpack, unreadable_archives
+from starsift.sources.store import Store, Version
 
 RATINGS_MEMBER = "ratings.dat"
 MOVIES_MEMBER = "movies.dat"
 
 
+def run_on_folder(
+    spark: SparkSession,
+    folder: str,
+    overrides: DataFrame,
+    output_dir: str,
+    prepare_only: bool = False,
+) -> DataFrame:
+    """Run the study, or only its first stage, from a folder of zip files to an output folder."""
+    stages = prepare if prepare_only else run
+    with Store(spark, output_dir).commit() as out:
+        return stages(read_archives(spark, folder), overrides, out)
+
+
 def run(archives: DataFrame, overrides: DataFrame, out: Version) -> DataFrame:
     """All four stages, from zipped exports to the model comparison."""
     splits = split(prepare(archives, overrides, out), out)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.plans.joins import HotKeys, lookup
@@ -12,20 +12,30 @@ from starsift.plans.scratch import materialize_if_large
 
 
 def flag_known_keys(
-    df: DataFrame, known: DataFrame, keys: Sequence[str], output: str = "known"
+    df: DataFrame, is_new: Column, keys: Sequence[str], output: str = "known"
 ) -> DataFrame:
-    """Mark the rows each of whose ``keys`` occurs in ``known``, not necessarily in one row."""
-    flagged = df.withColumn(output, F.lit(True))
+    """The new rows, flagged if each of their ``keys`` occurs in some row that is not new.
+
+    The keys need not occur together. One aggregate per key finds the values that only new rows
+    have. Those are usually few, and only the new rows are joined with them.
+    """
+    new_rows = df.where(is_new)
+    flagged = new_rows.withColumn(output, F.lit(True))
     for key in keys:
-        values = materialize_if_large(known.select(key).distinct()).withColumn("_seen", F.lit(True))
-        flagged = lookup(flagged, values, key, hot=HotKeys(df, key))
-        flagged = flagged.withColumn(output, F.col(output) & F.isnotnull("_seen")).drop("_seen")
+        unknown = df.groupBy(key).agg(F.bool_and(is_new).alias("_unknown")).where("_unknown")
+        flagged = lookup(flagged, materialize_if_large(unknown), key, hot=HotKeys(new_rows, key))
+        is_known = F.expr(f"`{output}` AND `{key}` IS NOT NULL AND _unknown IS NULL")
+        flagged = flagged.withColumn(output, is_known).drop("_unknown")
     return flagged
 
 
 def keep_known_keys(df: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows each of whose ``keys`` occurs in ``known``, not necessarily in one row."""
-    return flag_known_keys(df, known, keys, "_known").where("_known").drop("_known")
+    both = df.selectExpr("*", "true AS _is_new").unionByName(
+        known.selectExpr(*keys, "false AS _is_new"), allowMissingColumns=True
+    )
+    flagged = flag_known_keys(both, F.col("_is_new"), keys, "_known")
+    return flagged.where("_known").select(df.columns)
 
 
 def rows_not_in(df: DataFrame, other: DataFrame) -> DataFrame:

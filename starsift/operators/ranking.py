@@ -34,7 +34,7 @@ def sort_rows(df: DataFrame, order: Order) -> DataFrame:
 
 
 def first_rows(df: DataFrame, order: Order, n: int = 6, position: str | None = None) -> DataFrame:
-    """The first ``n`` rows in a total order, optionally numbered from 1. Ties at the end are cut."""
+    """The first ``n`` rows in a total order, optionally numbered from 1. Ties are cut."""
     head = sort_rows(df, order).limit(n)
     return number_labels(head, order, position) if position else head
 
@@ -58,7 +58,7 @@ def number_labels(df: DataFrame, order: Order, output: str = "position") -> Data
 
 
 def rank_categories(df: DataFrame, label: str, value: str) -> DataFrame:
-    """A chart's axis: each label with its mean ``value`` and its ``position``, lowest mean first."""
+    """A chart's axis: each label with its mean ``value`` and ``position``, lowest mean first."""
     return number_labels(df.groupBy(label).agg(F.avg(value).alias(value)), [value, label])
 
 

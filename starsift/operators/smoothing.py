@@ -15,14 +15,12 @@ from starsift.plans.scratch import materialize
 from starsift.plans.sizing import literal_table
 
 
-def smooth_trend(
-    df: DataFrame, x: str, y: str, span: float = 0.75, points: int = 80
-) -> DataFrame:
+def smooth_trend(df: DataFrame, x: str, y: str, span: float = 0.75, points: int = 80) -> DataFrame:
     """The curve of ``y`` against ``x`` at evenly spaced points: ``point``, ``x`` and ``fitted``.
 
     Around each point, the nearest ``span`` of the data is weighted by the tricube of its distance
     and fitted with a quadratic. ``fitted`` is null where fewer than three distinct ``x`` have
-    weight. Rows with equal ``x`` are merged first, so a crowded value costs no more than a rare one.
+    weight. Rows with equal ``x`` are merged first, so a crowded value costs nothing extra.
     """
     if not 0 < span <= 1:
         raise ValueError("span must be above 0 and at most 1")

@@ -115,7 +115,8 @@ def roll_up(tallies: DataFrame, by: str | Sequence[str], output: str) -> DataFra
 
 def group_mean(df: DataFrame, by: str | Sequence[str], value: str) -> DataFrame:
     """The count ``n`` and the mean ``avg_<value>`` of a value per group."""
-    return df.groupBy(as_list(by)).agg(F.count(value).alias("n"), F.avg(value).alias(f"avg_{value}"))
+    mean = F.avg(value).alias(f"avg_{value}")
+    return df.groupBy(as_list(by)).agg(F.count(value).alias("n"), mean)
 
 
 def pivot_counts(
@@ -134,9 +135,14 @@ def pivot_counts(
 
 
 def audit_range(
-    df: DataFrame, column: str, by: Sequence[str], low: float, high: float, weight: str | None = None
+    df: DataFrame,
+    column: str,
+    by: Sequence[str],
+    low: float,
+    high: float,
+    weight: str | None = None,
 ) -> DataFrame:
-    """Count the rows whose ``column`` lies outside ``low`` to ``high``, and say on which ``side``."""
+    """Count the rows whose ``column`` lies outside ``low`` to ``high``, on either ``side``."""
     side = F.when(F.col(column) > high, "high").when(F.col(column) < low, "low")
     outside = df.withColumn("side", side).where(F.isnotnull("side"))
     return value_counts(outside, [*by, column, "side"], weight)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 # Below this much input per core, a scan has too few splits to keep the cluster busy.
-BYTES_PER_BUSY_CORE = 4 << 20
+BYTES_PER_BUSY_CORE = 2 << 20
 BYTES_PER_HEAVY_TASK = 64 << 20
 
 

@@ -152,8 +152,8 @@ def emotion_counts(source: str) -> str:
     counts = ", ".join(f"count(*) FILTER (sentiment = '{name}') AS {name}" for name in CATEGORIES)
     return f"""
 matches AS (
-    SELECT review_id, sentiment
-    FROM (SELECT DISTINCT review_id, unnest(regexp_extract_all(lower(text), '[a-z'']+')) AS word
+    SELECT DISTINCT review_id, word, sentiment
+    FROM (SELECT review_id, unnest(regexp_extract_all(lower(text), '[a-z'']+')) AS word
           FROM {source})
     JOIN emotion_lexicon USING (word)),
 emotions AS (

@@ -16,7 +16,8 @@ from starsift.sources.tables import read_table
 
 def described(rows: DataFrame, data_dir: str) -> DataFrame:
     """Rows with a ``movie_id``, plus that movie's title, genres, corrected year and age."""
-    tables = (read_table(rows.sparkSession, data_dir, name) for name in ("movies", "year_overrides"))
+    spark = rows.sparkSession
+    tables = (read_table(spark, data_dir, name) for name in ("movies", "year_overrides"))
     return describe_movies(rows, *tables)
 
 

@@ -51,6 +51,20 @@ def parse_rating_lines(
 PARSE_RATING_LINES_SQL = f"WITH {sql.GOOD_LINES} SELECT * FROM good_lines"
 
 
+def rating_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file, how many lines are usable and why the others are not."""
+    return lines.delivery_report(read_table(spark, data_dir, "rating_lines"))
+
+
+RATING_DELIVERY_REPORT_SQL = f"""
+SELECT file_name, count(*) AS lines, count(*) FILTER ({sql.IS_GOOD_LINE}) AS good,
+       count(*) FILTER (coalesce(trim(line, ' '), '') = '') AS blank,
+       count(*) FILTER (trim(line, ' ') != '' AND len(string_split(line, '::')) != 4)
+           AS wrong_field_count,
+       lines - good - blank - wrong_field_count AS bad_value
+FROM rating_lines GROUP BY file_name"""
+
+
 def parse_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered catalogue line as id, title and genres."""
     return lines.parse_movies(read_table(spark, data_dir, "movie_lines")).drop("file_name")
@@ -117,8 +131,8 @@ def apply_year_overrides(
     matching.require_unique(overrides, "movie_id")
     corrected = catalogue.correct_years(read_table(spark, data_dir, "movies"), overrides)
     with Store(spark, output_dir).commit() as out:
-        written = out.write("corrected_catalogue", corrected)
-    return written.select("movie_id", "title", "title_year", "overridden", "movie_year", "movie_age")
+        stored = out.write("corrected_catalogue", corrected)
+    return stored.select("movie_id", "title", "title_year", "overridden", "movie_year", "movie_age")
 
 
 APPLY_YEAR_OVERRIDES_SQL = f"""

@@ -28,13 +28,14 @@ def _splits(spark: SparkSession, data_dir: str) -> Splits:
     return split_ratings(read_table(spark, data_dir, "ratings"))
 
 
-def _with_model_keys(splits: Splits, data_dir: str) -> Splits:
-    """The sets with release year and genres, stored so that no fit has to look them up again."""
+def _with_model_keys(ratings: DataFrame, data_dir: str) -> DataFrame:
+    """The ratings with release year and genres, stored so that no pass looks them up again."""
+    rows = described(ratings.select(RATING_COLUMNS), data_dir)
+    return materialize(rows.select(*RATING_COLUMNS, "movie_year", "genres"))
 
-    def add_keys(rows: DataFrame) -> DataFrame:
-        return materialize(described(rows.select(RATING_COLUMNS), data_dir).drop("title", "movie_age"))
 
-    return splits.map(add_keys)
+def _model_sets(splits: Splits, data_dir: str) -> Splits:
+    return splits.map(lambda rows: _with_model_keys(rows, data_dir))
 
 
 def _rounded(effects: DataFrame, column: str) -> DataFrame:
@@ -121,7 +122,7 @@ def year_genre_effects(
     penalty: float = DEFAULT_PENALTY,
 ) -> DataFrame:
     """What release year and genre combination add to movie and user. The whole model is stored."""
-    ratings = described(read_table(spark, data_dir, "ratings"), data_dir)
+    ratings = _with_model_keys(read_table(spark, data_dir, "ratings"), data_dir)
     model = bias.fit_bias_model(ratings, MOVIE_USER_YEAR_GENRE, penalty)
     names = {"movie_year": "movie_year", "genres": "genres"}
     with Store(spark, output_dir).commit() as out:
@@ -148,7 +149,7 @@ def predict_test_ratings(
     spark: SparkSession, data_dir: str, penalty: float = DEFAULT_PENALTY
 ) -> DataFrame:
     """Every test rating with its prediction from the movie, user, year and genre model."""
-    train, test, _ = _with_model_keys(_splits(spark, data_dir), data_dir)
+    train, test, _ = _model_sets(_splits(spark, data_dir), data_dir)
     model = bias.fit_bias_model(train, MOVIE_USER_YEAR_GENRE, penalty)
     return model.predict(test).select(*RATING_COLUMNS, "prediction")
 
@@ -165,9 +166,8 @@ SELECT user_id, movie_id, rating, rated_at, prediction FROM model"""
 def latent_factor_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test rating with the bias model's ``baseline`` and a factor model's ``prediction``."""
     train, test, _ = _splits(spark, data_dir)
-    train = materialize(train)
-    biases = bias.fit_bias_model(train)
-    return fit_factor_model(train, biases).predict(biases.predict(test, output="baseline"))
+    model = fit_factor_model(train)
+    return model.predict(model.baseline.predict(test, output="baseline"))
 
 
 def penalty_sweep_two_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +183,7 @@ SELECT penalty, rmse, is_best FROM sweep"""
 
 def penalty_sweep_four_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test error of the four-effect model at 41 penalties, with the best marked."""
-    train, test, _ = _with_model_keys(_splits(spark, data_dir), data_dir)
+    train, test, _ = _model_sets(_splits(spark, data_dir), data_dir)
     return tuning.sweep_penalties(train, test, MOVIE_USER_YEAR_GENRE)
 
 
@@ -197,7 +197,7 @@ PENALTY_SWEEP_FOUR_EFFECTS_SQL = f"WITH {_FULL_SWEEP} SELECT penalty, rmse, is_b
 
 def validation_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final error twice: fitted on the validation rows themselves, and as a true hold-out."""
-    splits = _with_model_keys(_splits(spark, data_dir), data_dir)
+    splits = _model_sets(_splits(spark, data_dir), data_dir)
     sweep = tuning.sweep_penalties(splits.train, splits.test, MOVIE_USER_YEAR_GENRE)
     return tuning.validation_errors(splits, tuning.best_penalty(sweep))
 
@@ -229,7 +229,7 @@ def rating_model_leaderboard(
     else:
         splits = rating_study.load_splits(Store(spark, splits_dir).latest())
     with Store(spark, output_dir).commit() as out:
-        return rating_study.compare_models(_with_model_keys(splits, data_dir), out)
+        return rating_study.compare_models(_model_sets(splits, data_dir), out)
 
 
 RATING_MODEL_LEADERBOARD_SQL = f"""

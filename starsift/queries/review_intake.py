@@ -18,7 +18,9 @@ from starsift.sources.tables import read_table
 EXAMPLE_PRODUCT = "PX00000042"
 
 
-def load_review_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_review_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The records of all exported files as one typed table. Ambiguous records are set aside."""
     records = materialize(review_files.parse_records(read_table(spark, data_dir, "review_files")))
     with Store(spark, output_dir).commit() as out:
@@ -26,6 +28,12 @@ def load_review_files(spark: SparkSession, data_dir: str, output_dir: str | None
     return review_files.accepted_records(records)
 
 
+def review_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per exported file, how many records it has and how many of them cleaning will drop."""
+    files = read_table(spark, data_dir, "review_files")
+    return review_files.load_report(review_files.parse_records(files))
+
+
 def review_preparation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -55,7 +63,9 @@ def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 CLEAN_REVIEWS_SQL = f"WITH {sql.CLEANED} SELECT * FROM cleaned"
 
 
-def product_reviews(spark: SparkSession, data_dir: str, product: str = EXAMPLE_PRODUCT) -> DataFrame:
+def product_reviews(
+    spark: SparkSession, data_dir: str, product: str = EXAMPLE_PRODUCT
+) -> DataFrame:
     """Every cleaned review of one product, to read the texts behind a finding."""
     return filter_by_key(clean_reviews(spark, data_dir), "productid", product)
 
@@ -70,7 +80,7 @@ def sample_reviews_by_product(
     fraction: float = 0.1,
     seed: int = 1,
 ) -> DataFrame:
-    """Store a smaller corpus of whole products, and count each product's reviews in and out of it."""
+    """Store a smaller corpus of whole products, and count what each product has in it."""
     reviews = read_table(spark, data_dir, "reviews").where("productid IS NOT NULL")
     with Store(spark, output_dir).commit() as out:
         sample = out.write("sampled_reviews", sample_by_key(reviews, "productid", fraction, seed))

@@ -14,7 +14,8 @@ from starsift.sources.tables import read_table
 
 _EMOTIONS = f"{sql.CLEANED}, {sql.emotion_counts('cleaned')}"
 
-_TAGGED = f"{sql.TERMS}, tagged AS (SELECT * FROM terms JOIN polarity_lexicon USING (word))"
+_TAGGED = f"""{sql.TERMS},
+tagged AS (SELECT DISTINCT * FROM terms JOIN polarity_lexicon USING (word))"""
 
 
 def _reviews_and_lexicon(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -88,6 +89,19 @@ SELECT sentiment, word, score, n,
 FROM ({WORD_SENTIMENT_COUNTS_SQL}) QUALIFY word_rank <= 12"""
 
 
+def sentiment_word_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading opinion words as bars, with their heights and their order on the axis."""
+    return sentiment.opinion_word_bars(materialize(top_sentiment_words(spark, data_dir)))
+
+
+SENTIMENT_WORD_CHART_SQL = f"""
+WITH leaders AS ({TOP_SENTIMENT_WORDS_SQL})
+SELECT sentiment, word, sum(n)::BIGINT AS n, position
+FROM leaders JOIN (SELECT word, row_number() OVER (ORDER BY avg(n), word)::INT AS position
+                   FROM leaders GROUP BY word) USING (word)
+GROUP BY ALL"""
+
+
 def score_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean star score that goes with positive words, and with negative ones."""
     return sentiment.stars_by_polarity(word_sentiment_counts(spark, data_dir))

@@ -81,7 +81,9 @@ SELECT productid, word, n, tf_idf,
 FROM weighted QUALIFY word_rank <= 10"""
 
 
-def merge_term_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_term_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The stored term table after folding in the delivered files and refreshing its weights."""
     store, stop_words = Store(spark, output_dir), read_table(spark, data_dir, "stop_words")
     maintenance.start_term_table(store, cleaned_reviews(spark, data_dir), stop_words)

@@ -50,7 +50,7 @@ class BiasModel:
         return scored
 
     def prediction(self, cold_start: str = "null") -> Column:
-        """The unclipped sum over :meth:`with_effects`. An unfitted effect is ``null`` or ``zero``."""
+        """The unclipped sum over :meth:`with_effects`; an unfitted effect is null or zero."""
         if cold_start not in ("null", "zero"):
             raise ValueError(f"cold_start must be 'null' or 'zero': {cold_start!r}")
         term = F.zeroifnull if cold_start == "zero" else F.col
@@ -64,7 +64,7 @@ class BiasModel:
         return scored.drop(*(f"{key}_effect" for key in self.effects))
 
     def effect_rows(self, names: Mapping[str, str], output: str, data_type: str) -> DataFrame:
-        """Several effects in one table: ``effect`` name, the key as ``output``, ``n``, ``value``."""
+        """Several effects stacked: ``effect`` name, key as ``output``, ``n`` and ``value``."""
         return append_rows(
             *(
                 self.effects[key].select(

@@ -35,7 +35,7 @@ def build_catalogue(parsed_lines: DataFrame) -> DataFrame:
 
 
 def join_items(rows: DataFrame, movies: DataFrame, *columns: str) -> DataFrame:
-    """Add catalogue columns, by default all, to rows with a ``movie_id``; null if it is unlisted."""
+    """Add catalogue columns, by default all, to rows with a ``movie_id``; null if unlisted."""
     return lookup(rows, movies.select("movie_id", *columns) if columns else movies, "movie_id")
 
 

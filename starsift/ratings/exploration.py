@@ -71,7 +71,8 @@ def genre_means(movie_tallies: DataFrame, *by: str) -> DataFrame:
 def rank_genres(movie_tallies: DataFrame) -> DataFrame:
     """:func:`genre_means`, numbered from the most rated and from the worst rated."""
     by_count = number_labels(genre_means(movie_tallies), ["-n", "genre"], "count_position")
-    return number_labels(by_count, [F.round("avg_rating", TIE_DECIMALS), "genre"], "rating_position")
+    worst_first = [F.round("avg_rating", TIE_DECIMALS), "genre"]
+    return number_labels(by_count, worst_first, "rating_position")
 
 
 def age_means(movie_tallies: DataFrame) -> DataFrame:
@@ -113,7 +114,7 @@ def user_trend(users: DataFrame) -> DataFrame:
 
 
 def overview(level_tallies: DataFrame, movie_tallies: DataFrame, users: DataFrame) -> DataFrame:
-    """Size, distinct keys and ratings by level, age and genre, as ``section`` and ``label`` rows."""
+    """Size, distinct keys and ratings by level, age and genre, by ``section`` and ``label``."""
 
     def section(name: str, label: Column, means: DataFrame) -> DataFrame:
         return means.select(
@@ -124,16 +125,12 @@ def overview(level_tallies: DataFrame, movie_tallies: DataFrame, users: DataFram
         counts = distinct_counts(table, columns).unpivot([], list(columns), "label", "n")
         return section("distinct", F.col("label"), counts.withColumn("avg_rating", F.lit(None)))
 
-    levels = roll_up(level_tallies.withColumn("level", _one_decimal("rating")), "level", "avg_rating")
+    levels = level_tallies.withColumn("level", F.format_string("%.1f", "rating"))
     return append_rows(
         section("total", F.lit("ratings"), roll_up(level_tallies, [], "avg_rating")),
-        section("level", F.col("level"), levels),
+        section("level", F.col("level"), roll_up(levels, "level", "avg_rating")),
         section("movie_age", F.col("movie_age"), age_means(movie_tallies)),
         section("genre", F.col("genre"), genre_means(movie_tallies)),
         distinct(users, users="user_id"),
         distinct(movie_tallies, movies="movie_id", genres="genres"),
     )
-
-
-def _one_decimal(column: str) -> Column:
-    return F.format_string("%.1f", column)

@@ -32,7 +32,8 @@ def best_per_genre(model: BiasModel, movies: DataFrame, n: int = 10) -> DataFram
             (model.mean + F.col("effect")).alias("adjusted_rating"),
         )
     )
-    return top_n_per_group(entries, "genre", F.round("adjusted_rating", TIE_DECIMALS), n, "movie_rank")
+    merit = F.round("adjusted_rating", TIE_DECIMALS)
+    return top_n_per_group(entries, "genre", merit, n, "movie_rank")
 
 
 def recommend_unseen(
@@ -41,8 +42,8 @@ def recommend_unseen(
     """Each user's ``n`` best unrated movies, by a movie and user model fitted on ``ratings``.
 
     All users share one chart of movies, and someone with ``m`` ratings must have ``n`` gaps within
-    its first ``m + n`` places. Only those places are searched, so the result is exact although users
-    are never paired with all movies.
+    its first ``m + n`` places. Only those places are searched, so the result is exact although
+    users are never paired with all movies.
     """
     best_first = [F.round("effect", TIE_DECIMALS).desc(), "movie_id"]
     chart = number_rows(model.effects["movie_id"].drop("n"), best_first, "place")
@@ -68,12 +69,16 @@ def recommend_unseen(
 
 def _first_gaps_per_page(users: DataFrame, taken: DataFrame, n: int, page_size: int) -> DataFrame:
     """Per user and page up to ``last_place``, the first ``n`` places that are not taken."""
-    taken_per_page = taken.groupBy("user_id", F.expr(f"(place - 1) div {page_size}").alias("page")).agg(
-        F.collect_set("place").alias("taken")
+    taken_per_page = (
+        taken.withColumn("page", F.expr(f"(place - 1) div {page_size}"))
+        .groupBy("user_id", "page")
+        .agg(F.collect_set("place").alias("taken"))
     )
-    pages = users.withColumn("page", F.expr(f"explode(sequence(0, (last_place - 1) div {page_size}))"))
-    pages = pages.join(taken_per_page, ["user_id", "page"], "left").withColumns(
-        {"first": F.col("page") * page_size + 1, "taken": F.expr("coalesce(taken, array())")}
+    pages = (
+        users.withColumn("page", F.expr(f"explode(sequence(0, (last_place - 1) div {page_size}))"))
+        .join(taken_per_page, ["user_id", "page"], "left")
+        .withColumn("first", F.col("page") * page_size + 1)
+        .withColumn("taken", F.expr("coalesce(taken, array())"))
     )
     last = f"least(first + {page_size} - 1, first + size(taken) + {n} - 1, last_place)"
     gaps = f"slice(array_except(sequence(first, {last}), taken), 1, {n})"

@@ -19,7 +19,11 @@ from starsift.operators.splits import (
 RATING_KEYS = ("user_id", "movie_id")
 # Ratings have no row id. They are drawn by user and movie, so re-ratings tend to stay together.
 RATING_DRAW = StratifiedDraw(
-    outcome="rating", identity=RATING_KEYS, tie_breakers=("rated_at", "rating"), fraction=0.1, seed=1
+    outcome="rating",
+    identity=RATING_KEYS,
+    tie_breakers=("rated_at", "rating"),
+    fraction=0.1,
+    seed=1,
 )
 
 

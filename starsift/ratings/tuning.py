@@ -145,7 +145,8 @@ def best_penalty(sweep: DataFrame) -> float:
 
 def leaderboard(errors: DataFrame) -> DataFrame:
     """One row for each of :data:`METHODS` that :meth:`BiasGrid.errors` covers."""
-    methods = literal_table(errors.sparkSession, METHODS, "method string, effects int, tuned boolean")
+    spark = errors.sparkSession
+    methods = literal_table(spark, METHODS, "method string, effects int, tuned boolean")
     chosen = errors.join(F.broadcast(methods), "effects").where("if(tuned, is_best, penalty = 0)")
     return chosen.select("method", "penalty", "scored_rows", "rmse")
 

@@ -40,9 +40,10 @@ def count_emotions(reviews: DataFrame, lexicon: DataFrame, by: Sequence[str]) ->
     tokens = reviews.select(*by, F.posexplode_outer(distinct_words).alias("_index", "word"))
     # A review's first token stays even without a match, and stands for the review itself.
     is_first = "zeroifnull(_index) = 0"
-    matches = lookup(tokens, pivot_counts(lexicon, "word", "sentiment", CATEGORIES), "word")
+    flags = pivot_counts(lexicon.distinct(), "word", "sentiment", CATEGORIES)
     return (
-        matches.where(f"{is_first} OR positive IS NOT NULL")
+        lookup(tokens, flags, "word")
+        .where(f"{is_first} OR positive IS NOT NULL")
         .groupBy(*by)
         .agg(F.expr(f"count_if({is_first}) AS reviews"), *map(F.expr, _CATEGORY_SUMS))
     )

@@ -71,7 +71,8 @@ def sparse_records(
     if vocabulary_size > segment_cells:
         needed = F.ceil(F.count("*") / segment_cells).cast("int").alias("segments")
         long_products = materialize(cells.groupBy("productid").agg(needed).where("segments > 1"))
-        cells, segments = lookup(cells, long_products, "productid"), F.coalesce("segments", segments)
+        cells = lookup(cells, long_products, "productid")
+        segments = F.coalesce("segments", segments)
     dealt = cells.withColumn("segments", segments).withColumn(
         "segment", F.expr("int(pmod(xxhash64(term_id), segments))")
     )

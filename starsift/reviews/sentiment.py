@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.ranking import top_n_per_group
+from starsift.operators.ranking import rank_categories, top_n_per_group
 from starsift.operators.summaries import pivot_counts, value_counts
 from starsift.plans.joins import lookup
 from starsift.reviews.terms import TERM_KEY, meaningful, tokenize
@@ -19,7 +19,7 @@ POLARITIES = ("negative", "positive")
 
 def tag_sentiment(terms: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The rows whose ``word`` is in the lexicon, once for each ``sentiment`` that it has."""
-    return lookup(terms, lexicon.select("word", "sentiment"), "word", "inner")
+    return lookup(terms, lexicon.select("word", "sentiment").distinct(), "word", "inner")
 
 
 def opinion_terms(reviews: DataFrame, stop_words: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -49,6 +49,17 @@ def leading_opinion_words(word_counts: DataFrame, n: int = 12) -> DataFrame:
     return leaders.select("sentiment", "word", "score", "n", "word_rank")
 
 
+def opinion_word_bars(leaders: DataFrame) -> DataFrame:
+    """The bar chart of :func:`leading_opinion_words`.
+
+    A word's star scores are stacked into one bar of height ``n``, and its ``position`` on the axis
+    follows the mean height of the pieces.
+    """
+    axis = rank_categories(leaders, "word", "n").drop("n")
+    bars = value_counts(leaders, ["sentiment", "word"], weight="n")
+    return bars.join(axis, "word").select("sentiment", "word", "n", "position")
+
+
 def stars_by_polarity(word_counts: DataFrame) -> DataFrame:
     """The mean star score of the rows of :func:`word_polarity`, plain and weighted by use."""
     return word_counts.groupBy("sentiment").agg(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.text import has_letter, words
@@ -45,7 +45,9 @@ def meaningful(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
     return remove_stop_words(tokens, stop_words).where(has_letter("word"))
 
 
-def term_counts(reviews: DataFrame, stop_words: DataFrame, key: Sequence[str] = TERM_KEY) -> DataFrame:
+def term_counts(
+    reviews: DataFrame, stop_words: DataFrame, key: Sequence[str] = TERM_KEY
+) -> DataFrame:
     """The term table of cleaned reviews. Each task sums its own tokens before the one shuffle."""
     return value_counts(meaningful(tokenize(reviews), stop_words), key)
 
@@ -82,19 +84,21 @@ def tf_idf(terms: DataFrame, term: str = "word", doc: str = "productid") -> Data
 
 def most_distinctive(weighted: DataFrame, n: int = 6) -> DataFrame:
     """The head of a weighted term table by descending TF-IDF, with each row's ``position``."""
-    order = [F.round("tf_idf", TF_IDF_DECIMALS).desc(), *TERM_KEY]
+    order = [_comparable_weight().desc(), *TERM_KEY]
     return first_rows(weighted, order, n, "position")
 
 
 def keywords(weighted: DataFrame, n: int = 10) -> DataFrame:
     """Each product's ``n`` rows with the highest TF-IDF, with ties, and their ``word_rank``."""
-    return top_n_per_group(weighted, "productid", F.round("tf_idf", TF_IDF_DECIMALS), n, "word_rank")
+    return top_n_per_group(weighted, "productid", _comparable_weight(), n, "word_rank")
 
 
 def leading_words(weighted: DataFrame) -> DataFrame:
     """Per product, its word ``total`` and its ``top_word`` by TF-IDF; ties go to the least word."""
-    lead = F.min(F.struct(-F.round("tf_idf", TF_IDF_DECIMALS), "word"))
-    return weighted.groupBy("productid").agg(F.sum("n").alias("total"), lead["word"].alias("top_word"))
+    lead = F.min(F.struct(-_comparable_weight(), "word"))
+    return weighted.groupBy("productid").agg(
+        F.sum("n").alias("total"), lead["word"].alias("top_word")
+    )
 
 
 def vocabulary_usage(terms: DataFrame) -> DataFrame:
@@ -133,5 +137,9 @@ def cloud_weights(
     return chosen.withColumn("size", smallest + (largest - smallest) * share)
 
 
+def _comparable_weight() -> Column:
+    return F.round("tf_idf", TF_IDF_DECIMALS)
+
+
 def _document_totals(terms: DataFrame, doc: str) -> DataFrame:
     return materialize_if_large(terms.groupBy(doc).agg(F.sum("n").alias("total")))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from starsift.plans.shipping import ship_with_tasks
+from starsift.plans.tasks import ship_with_tasks
 from starsift.sources.tables import read_files
 
 ship_with_tasks(__name__)
@@ -60,7 +60,9 @@ def read_archive_lines(spark: SparkSession, folder: str, member: str) -> DataFra
     return member_lines(unpack(read_archives(spark, folder), [member]), member)
 
 
-def unpack(archives: DataFrame, members: Sequence[str], block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def unpack(
+    archives: DataFrame, members: Sequence[str], block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Inflate the named members, in whatever folder they lie, into blocks of whole lines.
 
     An unreadable archive gives no block, only one row with its ``error``. Pass the result to

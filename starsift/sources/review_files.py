@@ -52,10 +52,9 @@ def parse_records(files: DataFrame) -> DataFrame:
     records = records.withColumn(
         "json", F.when(~is_csv, F.from_json("record", "map<string, string>"))
     )
-    fields = F.struct(
-        F.coalesce("header", F.transform(F.map_keys("json"), _lower)).alias("names"),
-        F.when(is_csv, _csv_fields(F.col("record"))).otherwise(F.map_values("json")).alias("values"),
-    )
+    names = F.coalesce("header", F.transform(F.map_keys("json"), F.lower))
+    values = F.when(is_csv, _csv_fields(F.col("record"))).otherwise(F.map_values("json"))
+    fields = F.struct(names.alias("names"), values.alias("values"))
     # A generator keeps later filters from being pushed down and parsing each record again.
     parsed = records.select("file_name", "record_no", F.inline_outer(F.array(fields)))
 
@@ -95,7 +94,7 @@ def _split_records(files: DataFrame) -> DataFrame:
     texts = files.where(is_csv | F.col("file_name").endswith(".jsonl")).select(
         "file_name", F.regexp_replace(decoded, _BYTE_ORDER_MARK, "").alias("text")
     )
-    names = F.transform(_csv_fields(F.regexp_extract("text", _CSV_RECORD, 0)), _lower)
+    names = F.transform(_csv_fields(F.regexp_extract("text", _CSV_RECORD, 0)), F.lower)
     pattern = F.when(is_csv, _CSV_RECORD).otherwise(_JSON_RECORD)
     records = texts.withColumn("header", F.when(is_csv, names)).select(
         "file_name",
@@ -116,10 +115,6 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
-def _lower(name: Column) -> Column:
-    return F.lower(name)
-
-
 def _review_fields(field: Callable[[str], Column]) -> list[Column]:
     """The declared review columns, given a function from a lower-case field name to its text."""
     return [

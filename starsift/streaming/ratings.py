@@ -38,7 +38,7 @@ def ingest_rating_lines(
             "bad_lines": bad_rating_lines(batch),
         }
 
-    return write_stream(lines, store, tables, output_mode="append", replace=False, interval=interval)
+    return write_stream(lines, store, tables, interval, output_mode="append", replace=False)
 
 
 def track_movie_effects(
@@ -66,7 +66,7 @@ def track_movie_effects(
         return {"movie_effects": effects}
 
     tallies = tally_movies(ratings)
-    return write_stream(tallies, store, tables, output_mode="complete", replace=True, interval=interval)
+    return write_stream(tallies, store, tables, interval)
 
 
 def track_genres_by_year(
@@ -79,7 +79,7 @@ def track_genres_by_year(
         return {"genres_by_year": genre_means(described, "rating_year")}
 
     tallies = tally_movies(with_rating_year(ratings.dropna(subset="rated_at")), "rating_year")
-    return write_stream(tallies, store, tables, output_mode="complete", replace=True, interval=interval)
+    return write_stream(tallies, store, tables, interval)
 
 
 def track_prediction_error(
@@ -97,8 +97,8 @@ def track_prediction_error(
         sums = squared_errors(scored, by=["month"])
         if not store.is_empty():
             both = append_rows(sums, store.read("monthly_errors").drop("rmse"))
-            sums = both.groupBy("month").agg(*(F.sum(name).alias(name) for name in sums.columns[1:]))
+            sums = both.groupBy("month").sum().toDF(*sums.columns)
         error = F.expr("sqrt(try_divide(squared_error, n - n_missing))")
         return {"monthly_errors": sums.withColumn("rmse", error)}
 
-    return write_stream(lines, store, tables, output_mode="append", replace=True, interval=interval)
+    return write_stream(lines, store, tables, interval, output_mode="append")

@@ -30,7 +30,7 @@ def track_product_emotions(
 
     reviews = decode_bodies(drop_incomplete(raw_reviews)).withColumn("text", strip_tags("text"))
     counts = count_emotions(reviews, lexicon, by=["productid", "status"])
-    return write_stream(counts, store, tables, output_mode="complete", replace=True, interval=interval)
+    return write_stream(counts, store, tables, interval)
 
 
 def track_product_sentiment(
@@ -51,4 +51,4 @@ def track_product_sentiment(
         return {"product_sentiment": product_polarity(tagged)}
 
     tagged = opinion_terms(clean(reviews), stop_words, lexicon)
-    return write_stream(tagged, store, tables, output_mode="complete", replace=True, interval=interval)
+    return write_stream(tagged, store, tables, interval)

@@ -17,10 +17,10 @@ def write_stream(
     stream: DataFrame,
     store: Store,
     tables: Callable[[DataFrame], Mapping[str, DataFrame]],
-    *,
-    output_mode: str,
-    replace: bool,
     interval: str | None = None,
+    *,
+    output_mode: str = "complete",
+    replace: bool = True,
 ) -> StreamingQuery:
     """Commit the ``tables`` of each micro-batch as the store version with the batch's number.
 

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from starsift.plans.sizing import BROADCAST_SETTING
 from starsift.session import local_session
+from tests.awkward_tables import write_awkward_tables
 from tests.support import session_setting
 
 
@@ -31,6 +32,19 @@ def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Small tables full of nulls, repeats, huge ids and keys that hold a third of the rows."""
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(params=["tiny_dir", "awkward_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def no_broadcast(spark: SparkSession) -> Iterator[None]:
     """Makes every table count as too large to broadcast."""
