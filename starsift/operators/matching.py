@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.plans.joins import HotKeys, lookup
+from starsift.plans.joins import lookup
 from starsift.plans.scratch import materialize_if_large
+from starsift.plans.skew import HotKeys
 
 
 def flag_known_keys(

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.vectors import vector
-from starsift.plans.joins import as_list
 from starsift.plans.scratch import materialize
+from starsift.plans.skew import as_list
 
 Order = Sequence[Column | str]
 # ``monotonically_increasing_id`` keeps the row's index within its partition in this many bits.

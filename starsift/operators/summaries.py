@@ -10,9 +10,9 @@ from pyspark.sql.types import NumericType
 
 from starsift.operators.quantiles import QUARTILES, quantiles
 from starsift.operators.ranking import sort_rows
-from starsift.plans.joins import as_list
 from starsift.plans.scratch import materialize
 from starsift.plans.sizing import literal_table
+from starsift.plans.skew import as_list
 
 STATISTICS = ["minimum", "q1", "median", "mean", "q3", "maximum"]
 # Approximate quartiles are off by at most one part in this many, in rank.

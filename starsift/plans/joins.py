@@ -3,53 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.plans.sizing import fits_broadcast
-
-MAX_SALTS = 1024
-_SALT = "_salt"
-
-
-def as_list(names: str | Sequence[str]) -> list[str]:
-    """One column name or several, as a list."""
-    return [names] if isinstance(names, str) else list(names)
-
-
-class HotKeys:
-    """The keys of ``rows`` that would overload a shuffle partition.
-
-    They are found on first use, in one pass with bounded memory, and then remembered. Hand one
-    instance to several lookups over the same rows to pay for that pass only once, or give a
-    condition on the key as ``known`` to skip it.
-    """
-
-    def __init__(
-        self, rows: DataFrame, on: str | Sequence[str], known: Column | None = None
-    ) -> None:
-        self._rows = rows
-        self._known = known
-        self._fingerprint = "xxhash64({})".format(", ".join(f"`{key}`" for key in as_list(on)))
-
-    @cached_property
-    def salts(self) -> int:
-        """How many ways each hot key is split."""
-        partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return min(partitions, MAX_SALTS)
-
-    @cached_property
-    def is_hot(self) -> Column:
-        """True for at most ``4 * salts`` keys, among them all above that share of the rows."""
-        if self._known is not None:
-            return self._known
-        keys = self._rows.selectExpr(f"{self._fingerprint} AS key")
-        frequent = keys.freqItems(["key"], support=1 / (4 * self.salts)).first()[0]
-        if not frequent:
-            return F.lit(False)
-        return F.expr(f"{self._fingerprint} IN ({', '.join(f'{key}L' for key in frequent)})")
+from starsift.plans.skew import SALT, HotKeys, as_list
 
 
 def lookup(
@@ -70,17 +29,14 @@ def lookup(
     keys = as_list(on)
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, null_safe)
-    if rows.isStreaming:
-        return _join(rows, table, keys, how, null_safe)
 
+    # The hint stops Spark from broadcasting ``rows``, whose size it may underestimate.
     hot = hot or HotKeys(rows, keys)
+    if rows.isStreaming or not hot.exist:
+        return _join(rows, table.hint("merge"), keys, how, null_safe)
     table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    # Salting by input partition also splits identical rows, and a retried task salts alike.
-    salt = F.when(hot.is_hot, F.spark_partition_id() % hot.salts).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(hot.is_hot, hot.salts - 1).otherwise(0))
-    # The hint stops Spark from broadcasting ``rows``, whose size it may underestimate.
-    copied = table.withColumn(_SALT, F.explode(every_salt)).hint("merge")
-    return _join(rows.withColumn(_SALT, salt), copied, [*keys, _SALT], how, null_safe).drop(_SALT)
+    copied = table.withColumn(SALT, hot.every_salt).hint("merge")
+    return _join(rows.withColumn(SALT, hot.salt), copied, [*keys, SALT], how, null_safe).drop(SALT)
 
 
 def _join(

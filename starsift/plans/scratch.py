@@ -10,6 +10,8 @@ from starsift.plans.filesystem import OwnFolder
 from starsift.plans.sizing import fits_broadcast
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Scratch tables are mostly ids and sums, so the writer should give up on dictionaries early.
+_SCRATCH_OPTIONS = {"parquet.dictionary.page.size": str(64 << 10)}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,9 +33,9 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.path
 
 
-def write_and_read(df: DataFrame, path: str) -> DataFrame:
+def write_and_read(df: DataFrame, path: str, **options: str) -> DataFrame:
     """Write a new Parquet table and return a scan of it."""
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -43,7 +45,7 @@ def materialize(df: DataFrame) -> DataFrame:
     A written table is preferred to ``checkpoint()`` because later scans can skip columns and its
     size on disk is known, which is what broadcast decisions rest on.
     """
-    return write_and_read(df, f"{scratch_folder(df.sparkSession)}/rows")
+    return write_and_read(df, f"{scratch_folder(df.sparkSession)}/rows", **_SCRATCH_OPTIONS)
 
 
 def materialize_if_large(df: DataFrame) -> DataFrame:

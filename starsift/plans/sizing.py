@@ -38,9 +38,12 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small input out to all cores before costly per-row work; leave a large one alone."""
+    """Deal a few small files out to all cores before costly per-row work.
+
+    Any larger input already has a split for every core, and is not shuffled.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or estimated_bytes(df) >= cores * BYTES_PER_BUSY_CORE:
+    if estimated_bytes(df) >= cores * BYTES_PER_BUSY_CORE or len(df.inputFiles()) >= cores:
         return df
     return df.repartition(cores, *keys)
 

@@ -13,11 +13,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.vectors import vector
 from starsift.operators.columns import append_rows
 from starsift.operators.histograms import histogram_by_bins
-from starsift.plans.joins import HotKeys, lookup
+from starsift.plans.joins import lookup
 from starsift.plans.scratch import materialize, materialize_if_large
 from starsift.plans.sizing import literal_table
+from starsift.plans.skew import HotKeys, wide_sums
 from starsift.ratings.sets import with_stars
 from starsift.sources.store import Version
 
@@ -105,6 +107,13 @@ def join_effect(rows: DataFrame, table: DataFrame, key: str, hot: HotKeys) -> Da
     return lookup(rows, table, key, null_safe=key not in MOVIE_USER, hot=hot)
 
 
+def sum_per_key(rows: DataFrame, key: str, terms: Sequence[str], hot: HotKeys) -> DataFrame:
+    """The ``sums`` of many SQL terms per key. Only users are too rare to gain from partial sums."""
+    if key == "user_id":
+        return wide_sums(rows, key, terms, hot)
+    return rows.groupBy(key).agg(vector(f"sum({term})" for term in terms).alias("sums"))
+
+
 def can_pool(fitted_key: str, remaining_keys: Sequence[str]) -> bool:
     """Whether the ids have just been fitted and several coarse keys remain.
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.operators.ranking import number_rows, top_n_per_group
-from starsift.plans.joins import HotKeys, lookup
+from starsift.plans.joins import lookup
+from starsift.plans.skew import HotKeys
 from starsift.ratings.bias import BiasModel
 from starsift.ratings.catalogue import GENRE_SEPARATOR
 from starsift.ratings.exploration import TIE_DECIMALS

@@ -17,10 +17,17 @@ from starsift.functions.vectors import double, vector
 from starsift.operators.columns import append_rows
 from starsift.operators.splits import Splits
 from starsift.plans.concurrency import run_together
-from starsift.plans.joins import HotKeys
 from starsift.plans.scratch import materialize, materialize_if_large
 from starsift.plans.sizing import literal_table
-from starsift.ratings.bias import MOVIE_USER, can_pool, fit_bias_model, join_effect, mean_rating
+from starsift.plans.skew import HotKeys
+from starsift.ratings.bias import (
+    MOVIE_USER,
+    can_pool,
+    fit_bias_model,
+    join_effect,
+    mean_rating,
+    sum_per_key,
+)
 from starsift.ratings.errors import rmse
 from starsift.ratings.sets import with_stars
 
@@ -95,16 +102,17 @@ def fit_bias_grid(
 
     tables = {}
     for index, key in enumerate(keys):
-        groups = cells.groupBy(key)
+        hot = HotKeys(train, key)
         if index == 0:
-            totals = groups.agg(F.sum("n").alias("first_n"), F.sum("residual").alias("first_total"))
-            tables[key] = materialize_if_large(totals)
+            totals = [F.sum("n").alias("first_n"), F.sum("residual").alias("first_total")]
+            tables[key] = materialize_if_large(cells.groupBy(key).agg(*totals))
         else:
-            shrunk = vector(map("sum({}) / (sum(n) + {})".format, residuals, literals))
-            tables[key] = materialize(groups.agg(shrunk.alias(f"{key}_effects")))
+            sums = sum_per_key(cells, key, ["double(n)", *residuals], hot)
+            shrunk = vector(f"sums[{i}] / (sums[0] + {p})" for i, p in enumerate(literals, 1))
+            tables[key] = materialize(sums.select(key, shrunk.alias(f"{key}_effects")))
 
         if remaining := keys[index + 1 :]:
-            cells = join_effect(cells, tables[key], key, HotKeys(train, key))
+            cells = join_effect(cells, tables[key], key, hot)
             residuals = [
                 f"{residual} - n * {_effect(index, key, slot, literals[slot])}"
                 for slot, residual in enumerate(residuals)

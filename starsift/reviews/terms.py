@@ -15,8 +15,9 @@ from starsift.functions.text import has_letter, words
 from starsift.operators.columns import append_rows
 from starsift.operators.ranking import first_rows, top_n_per_group
 from starsift.operators.summaries import estimate_distinct, value_counts
-from starsift.plans.joins import HotKeys, lookup
+from starsift.plans.joins import lookup
 from starsift.plans.scratch import materialize, materialize_if_large
+from starsift.plans.skew import HotKeys
 
 TERM_KEY = ("productid", "word", "score")
 # The key with the star scores pooled, which gives textbook TF-IDF.
