@@ -22,8 +22,9 @@ from starsift.ratings.catalogue import (
 )
 from starsift.ratings.sets import RATING_KEYS, split_ratings, with_stars
 from starsift.sources import lines
-from starsift.sources.archives import member_lines, read_archives, unpack, unreadable_archives
+from starsift.sources.archives import member_lines, unpack, unreadable_archives
 from starsift.sources.store import Store, Version
+from starsift.sources.tables import read_files
 
 RATINGS_MEMBER = "ratings.dat"
 MOVIES_MEMBER = "movies.dat"
@@ -39,7 +40,7 @@ def run_on_folder(
     """Run the study, or only its first stage, from a folder of zip files to an output folder."""
     stages = prepare if prepare_only else run
     with Store(spark, output_dir).commit() as out:
-        return stages(read_archives(spark, folder), overrides, out)
+        return stages(read_files(spark, folder, "rating_archives"), overrides, out)
 
 
 def run(archives: DataFrame, overrides: DataFrame, out: Version) -> DataFrame:
@@ -73,6 +74,7 @@ def prepare(archives: DataFrame, overrides: DataFrame, out: Version) -> DataFram
 
     enriched = enrich(lines.parse_ratings(rating_lines), catalogue, overrides)
     prepared = out.write("prepared_ratings", enriched.select(*ENRICHED_COLUMNS, "rated_at"))
+    # The audit takes its years from the titles, so it shows them as they were before correction.
     out.write("release_year_audit", audit_release_years(prepared, catalogue))
     return prepared
 

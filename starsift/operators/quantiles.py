@@ -23,14 +23,16 @@ from pyspark.sql import functions as F
 from starsift.plans.sizing import literal_table
 
 QUARTILES = (0.25, 0.5, 0.75)
+# The most intervals that a refining pass counts and fetches.
+INTERVALS_PER_PASS = 1 << 15
 _INTERVALS_PER_DOUBLING = 8
-_INTERVALS_PER_PASS = 1 << 16
 
 
 class _Interval(NamedTuple):
     low: float
     high: float
     n: int
+    rows: int
 
 
 class _Search(NamedTuple):
@@ -85,7 +87,7 @@ def values_at(
 def _narrow(
     values: DataFrame, searches: dict[tuple[int, int], _Search]
 ) -> dict[tuple[int, int], _Search]:
-    """One pass: cut every interval that still holds several values into equal slices."""
+    """One pass: cut the unsettled intervals into single values if few are left, else slices."""
     unsettled = {
         (series, search.interval)
         for (series, _), search in searches.items()
@@ -94,14 +96,17 @@ def _narrow(
     numbers = {key: number for number, key in enumerate(unsettled)}
     bounds = literal_table(
         values.sparkSession,
-        [(series, number, low, high) for (series, (low, high, _)), number in numbers.items()],
+        [(series, number, low, high) for (series, (low, high, *_)), number in numbers.items()],
         "series int, number int, low double, high double",
     )
     inside = values.join(F.broadcast(bounds), "series").where("value BETWEEN low AND high")
-    share = F.try_divide(_halved("value") - _halved("low"), _halved("high") - _halved("low"))
-    slices = max(_INTERVALS_PER_PASS // len(numbers), 16)
-    # The highest value gets a slice of its own, so every pass makes progress.
-    finer = _count_intervals(inside, "number", F.floor(share * slices), F.expr("value = high"))
+    if sum(interval.rows for _, interval in unsettled) <= INTERVALS_PER_PASS:
+        finer = _count_intervals(inside, "number", F.col("value"))
+    else:
+        share = F.try_divide(_halved("value") - _halved("low"), _halved("high") - _halved("low"))
+        slices = max(INTERVALS_PER_PASS // len(numbers), 16)
+        # The highest value gets a slice of its own, so every pass makes progress.
+        finer = _count_intervals(inside, "number", F.floor(share * slices), F.expr("value = high"))
 
     def narrowed(series: int, search: _Search) -> _Search:
         number = numbers.get((series, search.interval))
@@ -119,9 +124,12 @@ def _halved(name: str) -> Column:
 def _count_intervals(values: DataFrame, group: str, *cuts: Column) -> dict[int, list[_Interval]]:
     """Each group's occupied intervals in ascending order; equal ``cuts`` mark one interval."""
     counted = values.groupBy(group, *cuts).agg(
-        F.min("value").alias("first"), F.max("value").alias("last"), F.sum("n").alias("n")
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+        F.sum("n").alias("n"),
+        F.count("*").alias("rows"),
     )
-    table = counted.select(group, "first", "last", "n").toArrow()
+    table = counted.select(group, *_Interval._fields).toArrow()
     intervals = defaultdict(list)
     for key, *interval in sorted(zip(*table.to_pydict().values(), strict=True)):
         intervals[key].append(_Interval(*interval))

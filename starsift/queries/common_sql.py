@@ -58,14 +58,14 @@ def described(source: str) -> str:
     return f"(SELECT * FROM {source} LEFT JOIN catalogue USING (movie_id))"
 
 
-def stratified_draw(name: str, source: str, seed: int) -> str:
+def stratified_draw(name: str, source: str, seed: int, identity: str = "user_id, movie_id") -> str:
     """The ratings in ``source`` with their ``stratum``, a tenth of each ``held_out``."""
     return f"""
 {name} AS MATERIALIZED (
     SELECT user_id, movie_id, rating, rated_at, stratum::INT AS stratum,
            row_number() OVER (
                PARTITION BY stratum
-               ORDER BY md5('{seed}:' || user_id || ':' || movie_id), rated_at NULLS LAST, rating
+               ORDER BY md5(concat_ws(':', {seed}, {identity})), rated_at NULLS LAST, rating
            ) <= (count(*) OVER (PARTITION BY stratum) + 9) // 10 AS held_out
     FROM (SELECT *, len(list_filter(cuts, lambda q: q > list_min(cuts) AND q < rating)) AS stratum
           FROM (SELECT *, (SELECT list_distinct(quantile_cont(rating, [0, 0.25, 0.5, 0.75]))

@@ -5,20 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs import rating_study
-from starsift.operators.sampling import stratified_split
 from starsift.queries import common_sql as sql
-from starsift.ratings.sets import RATING_DRAW, hold_out_latest_year
+from starsift.ratings.sets import hold_out_at_random, hold_out_latest_year
 from starsift.sources.store import Store
 from starsift.sources.tables import read_table
 
 
 def stratified_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating with its quartile band, an exact random tenth of each band held out."""
-    return stratified_split(read_table(spark, data_dir, "ratings"), RATING_DRAW)
+    return hold_out_at_random(read_table(spark, data_dir, "ratings"))
 
 
 STRATIFIED_HOLDOUT_SQL = f"""
-WITH {sql.RATED}, {sql.stratified_draw("drawn", "rated", 1)} SELECT * FROM drawn"""
+WITH {sql.RATED},
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id, movie_id, rating, rated_at) AS copy_no
+    FROM rated),
+{sql.stratified_draw("drawn", "numbered", 1, "user_id, movie_id, rating, rated_at, copy_no")}
+SELECT * FROM drawn"""
 
 
 def repair_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -149,7 +149,8 @@ def fit_bias_model(
 
 def movie_effect_spread(train: DataFrame) -> DataFrame:
     """A histogram of the unpenalised movie effects."""
-    effects = fit_bias_model(train, MOVIE, penalty=0).effects["movie_id"]
+    effect = (F.avg("rating") - mean_rating(train)).alias("effect")
+    effects = train.groupBy("movie_id").agg(effect)
     return histogram_by_bins(effects, "effect", EFFECT_BINS).withColumnRenamed("n", "movies")
 
 

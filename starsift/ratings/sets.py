@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import epoch_year
-from starsift.operators.sampling import StratifiedDraw
+from starsift.operators.sampling import StratifiedDraw, number_copies, stratified_split
 from starsift.operators.splits import (
     Holdout,
     Splits,
@@ -42,6 +42,17 @@ def development_ratings(ratings: DataFrame, draw: StratifiedDraw = RATING_DRAW)
     return draw_holdout(ratings, draw, RATING_KEYS).train
 
 
+def hold_out_at_random(ratings: DataFrame, fraction: float = 0.1, seed: int = 1) -> DataFrame:
+    """The rated rows with ``stratum`` and ``held_out``, each row drawn on its own.
+
+    Unlike in :func:`split_ratings`, even identical rows are drawn independently, so a movie or a
+    year that consists mostly of copies still gives up its fair share.
+    """
+    rows = number_copies(with_stars(ratings), "_copy")
+    draw = StratifiedDraw("rating", identity=rows.columns, fraction=fraction, seed=seed)
+    return stratified_split(rows, draw).drop("_copy")
+
+
 def hold_out_latest_year(ratings: DataFrame) -> Holdout:
     """Hold out the ratings of the most recent UTC year, as far as earlier ones can predict them."""
     rated = with_stars(ratings)

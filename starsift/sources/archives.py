@@ -50,14 +50,9 @@ _UNREADABLE = (
 )
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The zip files under a folder, as ``archive_name`` and ``content``."""
-    return read_files(spark, folder, "*.zip", "archive_name")
-
-
 def read_archive_lines(spark: SparkSession, folder: str, member: str) -> DataFrame:
     """The lines of one named member of every zip file under a folder."""
-    return member_lines(unpack(read_archives(spark, folder), [member]), member)
+    return member_lines(unpack(read_files(spark, folder, "rating_archives"), [member]), member)
 
 
 def unpack(

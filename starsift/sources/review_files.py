@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from starsift.functions.text import whole_number
 from starsift.operators.columns import lowercase_columns
-from starsift.sources.tables import read_files
 
 REVIEW_COLUMNS = ["review_id", "productid", "score", "text"]
 
@@ -29,11 +28,6 @@ _READER_OPTIONS = {
 }
 
 
-def read_review_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV and JSON Lines files under a folder, as ``file_name`` and ``content``."""
-    return read_files(spark, folder, "*.{csv,jsonl}", "file_name")
-
-
 def read_reviews(spark: SparkSession, path: str, file_format: str) -> DataFrame:
     """Reviews from CSV, JSON, Parquet or ORC files that all share one layout."""
     options = _READER_OPTIONS.get(file_format, {})

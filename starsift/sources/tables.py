@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.plans.filesystem import glob
+
 SCHEMAS = {
     "ratings": "user_id bigint, movie_id bigint, rating double, rated_at bigint",
     "movies": "movie_id bigint, title string, genres string",
@@ -18,10 +20,20 @@ SCHEMAS = {
     "polarity_lexicon": "word string, sentiment string",
     "emotion_lexicon": "word string, sentiment string",
 }
+# The tables that hold whole files: the column with a file's name, and which files belong.
+FILE_TABLES = {
+    "rating_archives": ("archive_name", "*.zip"),
+    "review_files": ("file_name", "*.{csv,jsonl}"),
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
+    """Scan ``<data_dir>/<name>.parquet``, which may be one file or a folder of files.
+
+    A table of exported files may instead be the folder ``<data_dir>/<name>`` of those files.
+    """
+    if name in FILE_TABLES and glob(spark, f"{data_dir}/{name}"):
+        return read_files(spark, f"{data_dir}/{name}", name)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -37,7 +49,8 @@ def stream_table(
     )
 
 
-def read_files(spark: SparkSession, folder: str, pattern: str, name_column: str) -> DataFrame:
-    """The files under a folder whose names match a glob: one row of path and ``content`` each."""
+def read_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The files under a folder as one of :data:`FILE_TABLES`, each named by its full path."""
+    name_column, pattern = FILE_TABLES[name]
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
     return files.select(files["path"].alias(name_column), "content")

@@ -97,7 +97,9 @@ def test_number_rows_counts_across_partitions(spark):
     assert ranking.number_rows(table.limit(0), ["id"]).isEmpty()
 
 
-def test_quantiles_are_exact_for_any_shape_of_data(spark):
+@pytest.mark.parametrize("intervals_per_pass", [0, quantiles.INTERVALS_PER_PASS])
+def test_quantiles_are_exact_for_any_shape_of_data(spark, monkeypatch, intervals_per_pass):
+    monkeypatch.setattr(quantiles, "INTERVALS_PER_PASS", intervals_per_pass)
     rng = random.Random(1)
     samples = [
         [1.0, 2.0, 3.0, 4.0],

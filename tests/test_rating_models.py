@@ -67,6 +67,11 @@ def test_an_unseen_user_is_not_hidden(spark, train):
     )
 
 
+def test_movies_with_one_mean_share_one_bin(spark):
+    rows = [(1, movie, stars) for movie in range(1, 6) for stars in [1, 4, 5] * movie]
+    assert_rows(bias.movie_effect_spread(literal_table(spark, rows, SCHEMA)), [(0, 0.0, 5)])
+
+
 def test_invalid_settings_are_refused(train):
     with pytest.raises(ValueError, match="negative"):
         bias.fit_bias_model(train, penalty=-1)

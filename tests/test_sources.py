@@ -113,6 +113,16 @@ def test_review_files_match_the_standard_library(spark, data_dir):
     assert_rows(load_review_files(spark, data_dir), expected)
 
 
+def test_a_data_folder_may_hold_the_exports_as_plain_files(spark, awkward_dir, tmp_path):
+    files = stored_rows(awkward_dir, "review_files")
+    (tmp_path / "review_files").mkdir()
+    for name, content in files:
+        (tmp_path / "review_files" / name).write_bytes(content)
+    loaded = load_review_files(spark, str(tmp_path))
+    loaded = loaded.withColumn("file_name", F.substring_index("file_name", "/", -1))
+    assert_rows(loaded, brute_force.review_records(files))
+
+
 def test_the_load_report_counts_what_cleaning_drops(spark, data_dir):
     records = brute_force.review_records(stored_rows(data_dir, "review_files"))
     sizes = Counter(row[0] for row in records)

@@ -1,6 +1,7 @@
 """Sampling, stratified draws and repaired hold-outs."""
 
 import random
+from collections import Counter
 from dataclasses import replace
 from fractions import Fraction
 
@@ -11,7 +12,13 @@ from starsift.operators import sampling
 from starsift.operators.splits import repair_holdout, verify_splits
 from starsift.plans.sizing import literal_table
 from starsift.queries.review_intake import sample_reviews_by_product
-from starsift.ratings.sets import RATING_DRAW, RATING_KEYS, split_ratings, with_stars
+from starsift.ratings.sets import (
+    RATING_DRAW,
+    RATING_KEYS,
+    hold_out_at_random,
+    split_ratings,
+    with_stars,
+)
 from starsift.sources.store import Store
 from starsift.sources.tables import SCHEMAS, read_table
 from tests import brute_force
@@ -58,6 +65,22 @@ def test_a_draw_honours_fraction_and_seed(spark, fraction):
     assert_rows(drawn, brute_force.stratified_draw(rows, 9, Fraction(fraction)))
 
 
+def test_copies_are_numbered_without_gaps(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "COPIES_PER_RUN", 3)
+    copies = {"a": 1, "b": 3, "c": 4, None: 9}
+    table = literal_table(spark, zip(Counter(copies).elements()), "x string")
+    expected = [(x, number + 1) for x, count in copies.items() for number in range(count)]
+    assert_rows(sampling.number_copies(table, "copy"), expected)
+
+
+def test_a_movie_that_is_all_copies_gives_up_its_fair_share(spark):
+    rows = [(1, 1, 4.0, 5)] * 2000 + [(user, 2, 4.0, None) for user in range(4000)]
+    drawn = hold_out_at_random(literal_table(spark, rows, SCHEMAS["ratings"]))
+    held = Counter(movie for _, movie, *_, held_out in rows_of(drawn) if held_out)
+    assert held.total() == 600
+    assert held[1] == pytest.approx(200, abs=40)
+
+
 def test_moved_rows_rescue_no_others(spark):
     rows = [(1, 10, False), (2, 20, None), (1, 20, True)]
     rows += [(3, 10, True), (3, 20, True), (1, 30, True)]
