@@ -153,7 +153,7 @@ def test_factors_recover_planted_tastes(spark):
         for movie in rng.sample(range(40), 20)
     ]
     train, test = [row for n, row in enumerate(ratings) if n % 10], ratings[::10]
-    model = fit_factor_model(literal_table(spark, train, SCHEMA))
+    model = fit_factor_model(literal_table(spark, train + train[:1] * 1000, SCHEMA))
     scored = rows_of(model.predict(literal_table(spark, [*test, (1, 999, 3)], SCHEMA)))
     assert error_of(row[2:] for row in scored) < 0.6
     assert [row[3] for row in scored if row[1] == 999] == [pytest.approx(model.baseline.mu)]
