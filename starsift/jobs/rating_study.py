@@ -11,7 +11,7 @@ from starsift.operators.matching import require_unique
 from starsift.operators.splits import Splits, verify_splits
 from starsift.operators.summaries import summarize_columns, tally
 from starsift.plans.concurrency import run_together
-from starsift.plans.scratch import materialize
+from starsift.plans.scratch import materialize, temporary_tables
 from starsift.ratings import exploration, tuning
 from starsift.ratings.bias import MOVIE_USER, MOVIE_USER_YEAR_GENRE, movie_effect_spread
 from starsift.ratings.catalogue import (
@@ -52,6 +52,7 @@ def run(archives: DataFrame, overrides: DataFrame, out: Version) -> DataFrame:
     return comparison
 
 
+@temporary_tables()
 def prepare(archives: DataFrame, overrides: DataFrame, out: Version) -> DataFrame:
     """Parse, enrich and correct the archives' ratings, setting aside whatever cannot be read."""
     blocks, _ = run_together(
@@ -79,6 +80,7 @@ def prepare(archives: DataFrame, overrides: DataFrame, out: Version) -> DataFram
     return prepared
 
 
+@temporary_tables()
 def split(ratings: DataFrame, out: Version) -> Splits:
     """Write the train, test and validation sets, and check what was written."""
     splits = Splits(**out.write_all(split_ratings(ratings)._asdict()))
@@ -91,6 +93,7 @@ def load_splits(folder: Version) -> Splits:
     return Splits(*(folder.read(name) for name in Splits._fields))
 
 
+@temporary_tables()
 def explore(development: DataFrame, out: Version) -> DataFrame:
     """Write the exploration tables of enriched ratings, and return their overview."""
     tallies = out.write_all(
@@ -114,6 +117,7 @@ def explore(development: DataFrame, out: Version) -> DataFrame:
     return out.write_all(tables)["exploration_report"]
 
 
+@temporary_tables()
 def compare_models(splits: Splits, out: Version) -> DataFrame:
     """Fit and tune the five bias models on enriched sets, and add the final validation score.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,8 +17,11 @@ MAX_CONCURRENT_STEPS = 8
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run steps that do not depend on each other, so that one's idle cores serve another.
 
-    Results come back in order. The steps inherit the caller's job group, tags and pool.
+    Results come back in order. The steps inherit the caller's context, job group and pool.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
         return [future.result() for future in futures]

@@ -33,6 +33,7 @@ class OwnFolder:
     def remove(self) -> None:
         """Remove the folder now."""
         self._filesystem.delete(self._path, True)
+        self._filesystem.cancelDeleteOnExit(self._path)
 
     def remove_on_exit(self) -> None:
         """Remove the folder when the application ends."""

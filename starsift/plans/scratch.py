@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,7 @@ from starsift.plans.sizing import fits_broadcast
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Scratch tables are mostly ids and sums, so the writer should give up on dictionaries early.
 _SCRATCH_OPTIONS = {"parquet.dictionary.page.size": str(64 << 10)}
+_block_folders: ContextVar[list[OwnFolder]] = ContextVar("block_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,11 +30,11 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
+def scratch_folder(spark: SparkSession) -> OwnFolder:
     """A new, empty folder inside the shared one. It lasts until the application ends."""
     folder = OwnFolder(spark, shared_folder(spark), "starsift")
     folder.remove_on_exit()
-    return folder.path
+    return folder
 
 
 def write_and_read(df: DataFrame, path: str, **options: str) -> DataFrame:
@@ -45,9 +49,27 @@ def materialize(df: DataFrame) -> DataFrame:
     A written table is preferred to ``checkpoint()`` because later scans can skip columns and its
     size on disk is known, which is what broadcast decisions rest on.
     """
-    return write_and_read(df, f"{scratch_folder(df.sparkSession)}/rows", **_SCRATCH_OPTIONS)
+    folder = scratch_folder(df.sparkSession)
+    _block_folders.get([]).append(folder)
+    return write_and_read(df, f"{folder.path}/rows", **_SCRATCH_OPTIONS)
 
 
 def materialize_if_large(df: DataFrame) -> DataFrame:
     """Materialize a derived lookup table unless its inputs already prove it small."""
     return df if fits_broadcast(df) else materialize(df)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove the tables materialized in this block, or decorated function, when it ends.
+
+    Whatever is to outlive it must have been written somewhere else by then.
+    """
+    folders: list[OwnFolder] = []
+    token = _block_folders.set(folders)
+    try:
+        yield
+    finally:
+        _block_folders.reset(token)
+        for folder in folders:
+            folder.remove()

@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
-DEFAULT_BROADCAST_BYTES = 32 << 20
 # Below this much input per core, a scan has too few splits to keep the cluster busy.
 BYTES_PER_BUSY_CORE = 2 << 20
 BYTES_PER_HEAVY_TASK = 64 << 20
@@ -25,16 +23,10 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The largest table to broadcast, in bytes: the session's threshold if it sets one."""
-    if spark.conf.get(BROADCAST_SETTING, None) is None:
-        return DEFAULT_BROADCAST_BYTES
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether ``df`` is known to be small enough to send to every executor."""
-    return estimated_bytes(df) <= broadcast_limit(df.sparkSession)
+    """Whether ``df`` is known to be within ``spark.sql.autoBroadcastJoinThreshold``."""
+    settings = df.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(df) <= settings.autoBroadcastJoinThreshold()
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:

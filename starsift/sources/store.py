@@ -67,7 +67,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         self.spark = spark
-        self.path = (path or scratch_folder(spark)).rstrip("/")
+        self.path = (path or scratch_folder(spark).path).rstrip("/")
         self._written: list[OwnFolder] = []
 
     def versions(self) -> list[Version]:

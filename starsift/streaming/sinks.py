@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from starsift.plans.scratch import temporary_tables
 from starsift.sources.store import Store
 
 # Superseded versions of a replaced table that stay behind for readers who are still on them.
@@ -35,7 +36,7 @@ def write_stream(
             # Stateful operators commit their state only if the batch is consumed.
             batch.write.format("noop").mode("append").save()
             return
-        with store.commit(number) as version:
+        with temporary_tables(), store.commit(number) as version:
             for name, table in tables(batch).items():
                 version.write(name, table)
         if replace:

@@ -8,10 +8,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from starsift.plans.sizing import BROADCAST_SETTING
 from starsift.session import local_session
 from tests.awkward_tables import write_awkward_tables
-from tests.support import session_setting
+from tests.support import BROADCAST_SETTING, session_setting
 
 
 @pytest.fixture(scope="session")
