@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.vectors import vector
-from starsift.plans.scratch import materialize
+from starsift.plans.scratch import materialize, materialize_if_large
+from starsift.plans.sizing import fits_broadcast
 from starsift.plans.skew import as_list
 
 Order = Sequence[Column | str]
@@ -53,7 +54,13 @@ def top_n_per_group(
 
 
 def number_labels(df: DataFrame, order: Order, output: str = "position") -> DataFrame:
-    """Number the rows of a chart-sized table from 1. For one that grows use :func:`number_rows`."""
+    """Number the rows of a table that is normally chart-sized, as ``int`` from 1.
+
+    A single window does this if the table's size is confirmed, and :func:`number_rows` if not.
+    """
+    df = materialize_if_large(df)
+    if not fits_broadcast(df):
+        return number_rows(df, order, output).withColumn(output, F.col(output).cast("int"))
     return df.withColumn(output, F.row_number().over(Window.orderBy(sort_keys(order))))
 
 

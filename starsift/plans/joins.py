@@ -31,11 +31,12 @@ def lookup(
         return _join(rows, F.broadcast(table), keys, how, null_safe)
 
     # The hint stops Spark from broadcasting ``rows``, whose size it may underestimate.
-    hot = hot or HotKeys(rows, keys)
+    table, hot = table.hint("merge"), hot or HotKeys(rows, keys)
     if rows.isStreaming or not hot.exist:
-        return _join(rows, table.hint("merge"), keys, how, null_safe)
+        return _join(rows, table, keys, how, null_safe)
+    # Hot keys are known by their hashes, which agree only between columns of the same type.
     table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    copied = table.withColumn(SALT, hot.every_salt).hint("merge")
+    copied = table.withColumn(SALT, hot.every_salt)
     return _join(rows.withColumn(SALT, hot.salt), copied, [*keys, SALT], how, null_safe).drop(SALT)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starsift.functions.vectors import vector, vector_sum
 from starsift.plans.sizing import fits_broadcast
 
-MAX_SALTS = 2048
+MAX_SALTS = 1024
 SALT = "_salt"
 
 
@@ -62,12 +62,27 @@ class HotKeys:
     def _is_hot(self) -> Column | None:
         if self._known is not None or fits_broadcast(self._rows):
             return self._known
-        most = 2 * self._salts
-        sketch = f"approx_top_k({self._fingerprint}, {most}, {32 * most})"
-        total, leaders = self._rows.selectExpr("count(*)", sketch).first()
-        hot = [f"{key}L" for key, count in leaders if count * most > total]
+        hot = [f"{key}L" for key in self._find(most=2 * self._salts)]
         return F.expr(f"{self._fingerprint} IN ({', '.join(hot)})") if hot else None
 
+    def _find(self, most: int) -> list[int]:
+        """At most ``most`` fingerprints, among them those with over ``1 / most`` of the rows.
+
+        Such a key has that share in some part of the input too, so the parts are sketched
+        separately and no task has to merge all sketches.
+        """
+        sketch = F.expr(f"approx_top_k({self._fingerprint}, {most}, {16 * most}) AS leaders")
+        parts = self._rows.withColumn("_part", F.spark_partition_id() % self._salts)
+        frequent = (
+            parts.groupBy("_part")
+            .agg(F.count("*").alias("total"), sketch)
+            .select("total", F.inline("leaders"))
+            .where(f"count * {most} > total")
+            .groupBy("item")
+            .agg(F.sum("count").alias("count"))
+        )
+        return [row["item"] for row in frequent.orderBy(F.desc("count")).head(most)]
+
 
 def wide_sums(rows: DataFrame, key: str, terms: Sequence[str], hot: HotKeys) -> DataFrame:
     """Per ``key``, the ``sums`` of many SQL terms over narrow rows, where most keys are rare.

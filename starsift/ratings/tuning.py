@@ -156,7 +156,8 @@ def leaderboard(errors: DataFrame) -> DataFrame:
     spark = errors.sparkSession
     methods = literal_table(spark, METHODS, "method string, effects int, tuned boolean")
     chosen = errors.join(F.broadcast(methods), "effects").where("if(tuned, is_best, penalty = 0)")
-    return chosen.select("method", "penalty", "scored_rows", "rmse")
+    simplest_first = chosen.sortWithinPartitions("effects", "tuned")
+    return simplest_first.select("method", "penalty", "scored_rows", "rmse")
 
 
 def validation_errors(
