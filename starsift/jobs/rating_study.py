@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators.columns import append_rows
 from starsift.operators.matching import require_unique
 from starsift.operators.splits import Splits, verify_splits
-from starsift.operators.summaries import summarize_columns, tally
+from starsift.operators.summaries import tally
 from starsift.plans.concurrency import run_together
-from starsift.plans.scratch import materialize, temporary_tables
-from starsift.ratings import exploration, tuning
-from starsift.ratings.bias import MOVIE_USER, MOVIE_USER_YEAR_GENRE, movie_effect_spread
+from starsift.plans.scratch import materialize, materialize_if_large, temporary_tables
+from starsift.ratings import bias, exploration, tuning
+from starsift.ratings.bias import MOVIE_USER, MOVIE_USER_YEAR_GENRE
 from starsift.ratings.catalogue import (
     ENRICHED_COLUMNS,
+    Catalogue,
     audit_release_years,
-    build_catalogue,
-    enrich,
+    unique_movies,
 )
 from starsift.ratings.sets import RATING_KEYS, split_ratings, with_stars
 from starsift.sources import lines
@@ -30,6 +31,13 @@ RATINGS_MEMBER = "ratings.dat"
 MOVIES_MEMBER = "movies.dat"
 
 
+class Prepared(NamedTuple):
+    """The analysis table and the catalogue that it was matched to."""
+
+    ratings: DataFrame
+    catalogue: Catalogue
+
+
 def run_on_folder(
     spark: SparkSession,
     folder: str,
@@ -38,22 +46,29 @@ def run_on_folder(
     prepare_only: bool = False,
 ) -> DataFrame:
     """Run the study, or only its first stage, from a folder of zip files to an output folder."""
-    stages = prepare if prepare_only else run
+    archives = read_files(spark, folder, "rating_archives")
     with Store(spark, output_dir).commit() as out:
-        return stages(read_files(spark, folder, "rating_archives"), overrides, out)
+        if prepare_only:
+            return prepare(archives, overrides, out).ratings
+        return run(archives, overrides, out)
 
 
 def run(archives: DataFrame, overrides: DataFrame, out: Version) -> DataFrame:
     """All four stages, from zipped exports to the model comparison."""
-    splits = split(prepare(archives, overrides, out), out)
+    ratings, catalogue = prepare(archives, overrides, out)
+    splits = split(ratings.select(lines.RATING_COLUMNS), out)
     comparison, _ = run_together(
-        out.spark, [partial(compare_models, splits, out), partial(explore, splits.development, out)]
+        out.spark,
+        [
+            partial(compare_models, splits, catalogue, out),
+            partial(explore, splits.development, catalogue, out),
+        ],
     )
     return comparison
 
 
 @temporary_tables()
-def prepare(archives: DataFrame, overrides: DataFrame, out: Version) -> DataFrame:
+def prepare(archives: DataFrame, overrides: DataFrame, out: Version) -> Prepared:
     """Parse, enrich and correct the archives' ratings, setting aside whatever cannot be read."""
     blocks, _ = run_together(
         out.spark,
@@ -64,20 +79,21 @@ def prepare(archives: DataFrame, overrides: DataFrame, out: Version) -> DataFram
     )
     rating_lines = member_lines(blocks, RATINGS_MEMBER)
     movie_lines = member_lines(blocks, MOVIES_MEMBER)
-    catalogue = out.write_all(
+    movies = out.write_all(
         {
-            "catalogue": build_catalogue(lines.parse_movies(movie_lines)),
+            "catalogue": unique_movies(lines.parse_movies(movie_lines)),
             "unreadable_archives": unreadable_archives(blocks),
             "bad_rating_lines": lines.bad_rating_lines(rating_lines),
             "bad_movie_lines": lines.bad_movie_lines(movie_lines),
         }
     )["catalogue"]
 
-    enriched = enrich(lines.parse_ratings(rating_lines), catalogue, overrides)
+    catalogue = Catalogue(movies, overrides)
+    enriched = catalogue.enrich(lines.parse_ratings(rating_lines))
     prepared = out.write("prepared_ratings", enriched.select(*ENRICHED_COLUMNS, "rated_at"))
     # The audit takes its years from the titles, so it shows them as they were before correction.
-    out.write("release_year_audit", audit_release_years(prepared, catalogue))
-    return prepared
+    out.write("release_year_audit", audit_release_years(prepared, movies))
+    return Prepared(prepared, catalogue)
 
 
 @temporary_tables()
@@ -94,19 +110,23 @@ def load_splits(folder: Version) -> Splits:
 
 
 @temporary_tables()
-def explore(development: DataFrame, out: Version) -> DataFrame:
-    """Write the exploration tables of enriched ratings, and return their overview."""
+def explore(development: DataFrame, catalogue: Catalogue, out: Version) -> DataFrame:
+    """Write the exploration tables of the ratings outside the validation set, and an overview."""
+
+    def movie_tallies() -> DataFrame:
+        return catalogue.describe(materialize_if_large(exploration.tally_movies(development)))
+
     tallies = out.write_all(
         {
             "level_tallies": tally(development, "rating", "rating"),
-            "movie_tallies": exploration.tally_movies(development, "title", "genres", "movie_age"),
+            "movie_tallies": movie_tallies,
             "user_means": exploration.user_means(development),
         }
     )
     levels, movies, users = tallies.values()
     tables = {
         "exploration_report": exploration.overview(levels, movies, users),
-        "column_summary": partial(summarize_columns, development, ENRICHED_COLUMNS),
+        "column_summary": partial(exploration.profile_columns, development, movies),
         "user_activity": partial(exploration.rank_users, users),
         "user_activity_summary": partial(exploration.summarize_users, users),
         "ratings_per_title_histogram": partial(exploration.title_popularity, movies),
@@ -118,11 +138,12 @@ def explore(development: DataFrame, out: Version) -> DataFrame:
 
 
 @temporary_tables()
-def compare_models(splits: Splits, out: Version) -> DataFrame:
-    """Fit and tune the five bias models on enriched sets, and add the final validation score.
+def compare_models(splits: Splits, catalogue: Catalogue, out: Version) -> DataFrame:
+    """Fit and tune the five bias models, and add the final validation score.
 
     Each model is the start of the next, so one fit of the largest over the penalty grid scores all.
     """
+    splits = splits.map(partial(bias.with_model_keys, catalogue=catalogue))
 
     def test_errors() -> DataFrame:
         return tuning.fit_bias_grid(splits.train, MOVIE_USER_YEAR_GENRE).errors(splits.test)
@@ -130,7 +151,7 @@ def compare_models(splits: Splits, out: Version) -> DataFrame:
     errors = out.write_all(
         {
             "test_errors": test_errors,
-            "movie_effect_histogram": partial(movie_effect_spread, splits.train),
+            "movie_effect_histogram": partial(bias.movie_effect_spread, splits.train),
         }
     )["test_errors"]
     full_sweep = tuning.penalty_curve(errors, len(MOVIE_USER_YEAR_GENRE))

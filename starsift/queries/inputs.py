@@ -1,4 +1,4 @@
-"""The prepared inputs that many queries start from."""
+"""The prepared inputs that the review queries start from."""
 
 from __future__ import annotations
 
@@ -7,20 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.plans.sizing import spread
-from starsift.ratings.catalogue import describe_movies
 from starsift.reviews.cleaning import clean
 from starsift.reviews.sentiment import opinion_terms
 from starsift.reviews.terms import TERM_KEY, term_counts
 from starsift.sources.tables import read_table
 
 
-def described(rows: DataFrame, data_dir: str) -> DataFrame:
-    """Rows with a ``movie_id``, plus that movie's title, genres, corrected year and age."""
-    spark = rows.sparkSession
-    tables = (read_table(spark, data_dir, name) for name in ("movies", "year_overrides"))
-    return describe_movies(rows, *tables)
-
-
 def cleaned_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete reviews without tags, spread over the cluster for tokenising."""
     return clean(spread(read_table(spark, data_dir, "reviews"), "review_id"))

@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.jobs import rating_study
 from starsift.operators import summaries
-from starsift.operators.columns import append_rows
-from starsift.plans.concurrency import run_together
-from starsift.plans.scratch import materialize, materialize_if_large
+from starsift.plans.scratch import materialize_if_large
 from starsift.plans.sizing import spread
 from starsift.queries import common_sql as sql
-from starsift.queries.inputs import described
 from starsift.queries.rating_intake import ENRICH_RATINGS_SQL
 from starsift.ratings import exploration
-from starsift.ratings.catalogue import with_rating_year
+from starsift.ratings.catalogue import Catalogue
 from starsift.ratings.sets import RATING_KEYS, development_ratings
 from starsift.sources.store import Store
 from starsift.sources.tables import read_table
@@ -28,7 +23,7 @@ users AS (SELECT user_id, count(*) AS n, avg(rating) AS avg_rating FROM rated GR
 
 def _movie_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
     tallies = exploration.tally_movies(read_table(spark, data_dir, "ratings"))
-    return described(materialize_if_large(tallies), data_dir)
+    return Catalogue.read(spark, data_dir).describe(materialize_if_large(tallies))
 
 
 def _users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,18 +31,10 @@ def _users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing values, range, exact quartiles and mean of every column of the enriched ratings.
-
-    The movie's columns are profiled per movie, weighted by its ratings, so no rating is joined.
-    """
+    """Missing values, range, exact quartiles and mean of every column of the enriched ratings."""
     ratings = read_table(spark, data_dir, "ratings")
-    movies = described(materialize_if_large(summaries.value_counts(ratings, "movie_id")), data_dir)
-    rating_columns = ["user_id", "rating", "rating_year"]
-    profiles = [
-        partial(summaries.summarize_columns, with_rating_year(ratings), rating_columns),
-        partial(summaries.summarize_columns, movies, movies.drop("n").columns, weight="n"),
-    ]
-    return append_rows(*run_together(spark, profiles))
+    counts = materialize_if_large(summaries.value_counts(ratings, "movie_id"))
+    return exploration.profile_columns(ratings, Catalogue.read(spark, data_dir).describe(counts))
 
 
 RATING_COLUMN_SUMMARY_SQL = f"""
@@ -175,9 +162,8 @@ def rating_exploration_report(
 ) -> DataFrame:
     """An overview of all ratings outside the validation set. Every exploration table is stored."""
     development = development_ratings(read_table(spark, data_dir, "ratings"))
-    enriched = materialize(described(with_rating_year(development), data_dir))
     with Store(spark, output_dir).commit() as out:
-        return rating_study.explore(enriched, out)
+        return rating_study.explore(development, Catalogue.read(spark, data_dir), out)
 
 
 RATING_EXPLORATION_REPORT_SQL = f"""

@@ -9,6 +9,7 @@ from starsift.operators import matching
 from starsift.plans.scratch import materialize
 from starsift.queries import common_sql as sql
 from starsift.ratings import catalogue
+from starsift.ratings.catalogue import Catalogue
 from starsift.ratings.sets import RATING_KEYS, with_stars
 from starsift.sources import archives, lines
 from starsift.sources.store import Store
@@ -35,7 +36,7 @@ def rating_preparation(
     exports = read_table(spark, data_dir, "rating_archives")
     with Store(spark, output_dir).commit() as out:
         prepared = rating_study.prepare(exports, read_table(spark, data_dir, "year_overrides"), out)
-    return prepared.select(catalogue.ENRICHED_COLUMNS)
+    return prepared.ratings.select(catalogue.ENRICHED_COLUMNS)
 
 
 def parse_rating_lines(
@@ -88,8 +89,8 @@ WHERE user_id IN (SELECT user_id FROM rated) AND movie_id IN (SELECT movie_id FR
 
 def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating with its year and its movie's title, genres, corrected year and age."""
-    tables = (read_table(spark, data_dir, name) for name in ("ratings", "movies", "year_overrides"))
-    return catalogue.enrich(*tables).select(catalogue.ENRICHED_COLUMNS)
+    enriched = Catalogue.read(spark, data_dir).enrich(read_table(spark, data_dir, "ratings"))
+    return enriched.select(catalogue.ENRICHED_COLUMNS)
 
 
 ENRICH_RATINGS_SQL = f"""
@@ -127,11 +128,10 @@ def apply_year_overrides(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The stored catalogue with hand-corrected release years."""
-    overrides = read_table(spark, data_dir, "year_overrides")
-    matching.require_unique(overrides, "movie_id")
-    corrected = catalogue.correct_years(read_table(spark, data_dir, "movies"), overrides)
+    movies = Catalogue.read(spark, data_dir)
+    matching.require_unique(movies.overrides, "movie_id")
     with Store(spark, output_dir).commit() as out:
-        stored = out.write("corrected_catalogue", corrected)
+        stored = out.write("corrected_catalogue", movies.corrected())
     return stored.select("movie_id", "title", "title_year", "overridden", "movie_year", "movie_age")
 
 
@@ -144,8 +144,8 @@ FROM catalogue SEMI JOIN movies USING (movie_id)"""
 
 def hidden_year_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies whose year is still wrong because a number in the title was taken for it."""
-    tables = (read_table(spark, data_dir, name) for name in ("ratings", "movies", "year_overrides"))
-    return catalogue.find_misread_years(*tables)
+    ratings = read_table(spark, data_dir, "ratings")
+    return catalogue.find_misread_years(ratings, Catalogue.read(spark, data_dir))
 
 
 HIDDEN_YEAR_ERRORS_SQL = rf"""

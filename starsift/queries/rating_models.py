@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from starsift.jobs import rating_study
 from starsift.operators.splits import Splits
-from starsift.plans.scratch import materialize
 from starsift.queries import common_sql as sql
-from starsift.queries.inputs import described
 from starsift.ratings import bias, recommend, tuning
 from starsift.ratings.bias import DEFAULT_PENALTY, MOVIE, MOVIE_USER, MOVIE_USER_YEAR_GENRE
+from starsift.ratings.catalogue import Catalogue
 from starsift.ratings.convergence import fit_converged_model
 from starsift.ratings.errors import rmse
 from starsift.ratings.exploration import TIE_DECIMALS
@@ -28,14 +27,9 @@ def _splits(spark: SparkSession, data_dir: str) -> Splits:
     return split_ratings(read_table(spark, data_dir, "ratings"))
 
 
-def _with_model_keys(ratings: DataFrame, data_dir: str) -> DataFrame:
-    """The ratings with release year and genres, stored so that no pass looks them up again."""
-    rows = described(ratings.select(RATING_COLUMNS), data_dir)
-    return materialize(rows.select(*RATING_COLUMNS, "movie_year", "genres"))
-
-
-def _model_sets(splits: Splits, data_dir: str) -> Splits:
-    return splits.map(lambda rows: _with_model_keys(rows, data_dir))
+def _splits_with_model_keys(spark: SparkSession, data_dir: str) -> Splits:
+    catalogue = Catalogue.read(spark, data_dir)
+    return _splits(spark, data_dir).map(lambda rows: bias.with_model_keys(rows, catalogue))
 
 
 def _rounded(effects: DataFrame, column: str) -> DataFrame:
@@ -122,7 +116,8 @@ def year_genre_effects(
     penalty: float = DEFAULT_PENALTY,
 ) -> DataFrame:
     """What release year and genre combination add to movie and user. The whole model is stored."""
-    ratings = _with_model_keys(read_table(spark, data_dir, "ratings"), data_dir)
+    catalogue = Catalogue.read(spark, data_dir)
+    ratings = bias.with_model_keys(read_table(spark, data_dir, "ratings"), catalogue)
     model = bias.fit_bias_model(ratings, MOVIE_USER_YEAR_GENRE, penalty)
     names = {"movie_year": "movie_year", "genres": "genres"}
     with Store(spark, output_dir).commit() as out:
@@ -149,7 +144,7 @@ def predict_test_ratings(
     spark: SparkSession, data_dir: str, penalty: float = DEFAULT_PENALTY
 ) -> DataFrame:
     """Every test rating with its prediction from the movie, user, year and genre model."""
-    train, test, _ = _model_sets(_splits(spark, data_dir), data_dir)
+    train, test, _ = _splits_with_model_keys(spark, data_dir)
     model = bias.fit_bias_model(train, MOVIE_USER_YEAR_GENRE, penalty)
     return model.predict(test).select(*RATING_COLUMNS, "prediction")
 
@@ -183,7 +178,7 @@ SELECT penalty, rmse, is_best FROM sweep"""
 
 def penalty_sweep_four_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test error of the four-effect model at 41 penalties, with the best marked."""
-    train, test, _ = _model_sets(_splits(spark, data_dir), data_dir)
+    train, test, _ = _splits_with_model_keys(spark, data_dir)
     return tuning.sweep_penalties(train, test, MOVIE_USER_YEAR_GENRE)
 
 
@@ -197,7 +192,7 @@ PENALTY_SWEEP_FOUR_EFFECTS_SQL = f"WITH {_FULL_SWEEP} SELECT penalty, rmse, is_b
 
 def validation_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final error twice: fitted on the validation rows themselves, and as a true hold-out."""
-    splits = _model_sets(_splits(spark, data_dir), data_dir)
+    splits = _splits_with_model_keys(spark, data_dir)
     sweep = tuning.sweep_penalties(splits.train, splits.test, MOVIE_USER_YEAR_GENRE)
     return tuning.validation_errors(splits, tuning.best_penalty(sweep))
 
@@ -229,7 +224,7 @@ def rating_model_leaderboard(
     else:
         splits = rating_study.load_splits(Store(spark, splits_dir).latest())
     with Store(spark, output_dir).commit() as out:
-        return rating_study.compare_models(_model_sets(splits, data_dir), out)
+        return rating_study.compare_models(splits, Catalogue.read(spark, data_dir), out)
 
 
 RATING_MODEL_LEADERBOARD_SQL = f"""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.queries import common_sql as sql
 from starsift.queries.review_sentiment import PRODUCT_SENTIMENT_SQL
 from starsift.ratings.bias import MOVIE_USER, BiasModel, fit_bias_model
+from starsift.ratings.catalogue import Catalogue
 from starsift.sources.store import Store
 from starsift.sources.tables import read_table, stream_table
 from starsift.streaming import ratings, reviews
@@ -21,8 +22,7 @@ def stream_rating_ingest(
     """The analysis table of all rating lines so far, each line exactly once."""
     store = Store(spark, output_dir)
     lines = stream_table(spark, data_dir, "rating_lines")
-    tables = (read_table(spark, data_dir, name) for name in ("movies", "year_overrides"))
-    ratings.ingest_rating_lines(lines, *tables, store).awaitTermination()
+    ratings.ingest_rating_lines(lines, Catalogue.read(spark, data_dir), store).awaitTermination()
     return store.read_appended("ratings")
 
 

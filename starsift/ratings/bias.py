@@ -20,6 +20,7 @@ from starsift.plans.joins import lookup
 from starsift.plans.scratch import materialize, materialize_if_large
 from starsift.plans.sizing import literal_table
 from starsift.plans.skew import HotKeys, wide_sums
+from starsift.ratings.catalogue import Catalogue
 from starsift.ratings.sets import with_stars
 from starsift.sources.store import Version
 
@@ -97,6 +98,12 @@ class BiasModel:
         return cls(mu, penalty, {key: folder.read(f"{key}_effects") for key in keys})
 
 
+def with_model_keys(ratings: DataFrame, catalogue: Catalogue) -> DataFrame:
+    """The ratings with release year and genres, stored so that no pass looks them up again."""
+    described = catalogue.describe(ratings)
+    return materialize(described.select(*ratings.columns, "movie_year", "genres"))
+
+
 def mean_rating(ratings: DataFrame) -> float | None:
     """The mean of all ratings, or ``None`` if there are none."""
     return ratings.agg(F.avg("rating")).first()[0]

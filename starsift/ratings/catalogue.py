@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import epoch_year, item_age, title_year
@@ -10,9 +12,10 @@ from starsift.operators.columns import explode_delimited
 from starsift.operators.matching import apply_overrides
 from starsift.operators.summaries import audit_range, value_counts
 from starsift.plans.joins import lookup
+from starsift.sources.tables import read_table
 
 GENRE_SEPARATOR = "|"
-# Release years outside this range, ends included, are taken to be misread.
+# Release years below the first or above the second of these are taken to be misread.
 PLAUSIBLE_YEARS = (1900, 2018)
 # The columns of the analysis table.
 ENRICHED_COLUMNS = [
@@ -27,7 +30,41 @@ ENRICHED_COLUMNS = [
 ]
 
 
-def build_catalogue(parsed_lines: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Catalogue:
+    """The listed ``movies`` and the ``overrides`` of their release years, both by ``movie_id``."""
+
+    movies: DataFrame
+    overrides: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str) -> Catalogue:
+        """The two tables of a data folder."""
+        return cls(*(read_table(spark, data_dir, name) for name in ("movies", "year_overrides")))
+
+    def describe(self, rows: DataFrame) -> DataFrame:
+        """Add ``title``, ``genres``, the corrected ``movie_year`` and ``movie_age``.
+
+        The year is read once per title, not once per row. An override also covers unlisted movies.
+        """
+        dated = join_items(rows, self.movies.withColumn("movie_year", title_year("title")))
+        return self._correct(dated)
+
+    def enrich(self, ratings: DataFrame) -> DataFrame:
+        """Describe each rating's movie and add the UTC ``rating_year``."""
+        return self.describe(with_rating_year(ratings))
+
+    def corrected(self) -> DataFrame:
+        """The movies with ``title_year``, ``movie_year``, ``overridden`` and ``movie_age``."""
+        years = dict.fromkeys(["title_year", "movie_year"], title_year("title"))
+        return self._correct(self.movies.withColumns(years), flag="overridden")
+
+    def _correct(self, rows: DataFrame, flag: str | None = None) -> DataFrame:
+        corrected = apply_overrides(rows, self.overrides, "movie_id", "movie_year", flag)
+        return corrected.withColumn("movie_age", item_age("movie_year"))
+
+
+def unique_movies(parsed_lines: DataFrame) -> DataFrame:
     """One row per movie from lines that may disagree: the least title, then genres, wins."""
     listed = parsed_lines.where(F.isnotnull("movie_id"))
     winners = listed.groupBy("movie_id").agg(F.min(F.struct("title", "genres")).alias("winner"))
@@ -39,21 +76,6 @@ def join_items(rows: DataFrame, movies: DataFrame, *columns: str) -> DataFrame:
     return lookup(rows, movies.select("movie_id", *columns) if columns else movies, "movie_id")
 
 
-def describe_movies(rows: DataFrame, movies: DataFrame, overrides: DataFrame) -> DataFrame:
-    """Add ``title``, ``genres``, the corrected ``movie_year`` and ``movie_age``.
-
-    The year is read once per title, not once per row. An override also covers an unlisted movie.
-    """
-    dated = join_items(rows, movies.withColumn("movie_year", title_year("title")))
-    corrected = apply_overrides(dated, overrides, "movie_id", "movie_year")
-    return corrected.withColumn("movie_age", item_age("movie_year"))
-
-
-def enrich(ratings: DataFrame, movies: DataFrame, overrides: DataFrame) -> DataFrame:
-    """Describe each rating's movie and add the UTC ``rating_year``."""
-    return describe_movies(with_rating_year(ratings), movies, overrides)
-
-
 def with_rating_year(ratings: DataFrame) -> DataFrame:
     """Add the UTC year in which each rating was made."""
     return ratings.withColumn("rating_year", epoch_year("rated_at"))
@@ -64,13 +86,6 @@ def split_genres(rows: DataFrame) -> DataFrame:
     return explode_delimited(rows, "genres", GENRE_SEPARATOR, "genre")
 
 
-def correct_years(movies: DataFrame, overrides: DataFrame) -> DataFrame:
-    """The catalogue with ``title_year``, ``movie_year``, ``overridden`` and ``movie_age``."""
-    dated = movies.withColumns(dict.fromkeys(["title_year", "movie_year"], title_year("title")))
-    corrected = apply_overrides(dated, overrides, "movie_id", "movie_year", flag="overridden")
-    return corrected.withColumn("movie_age", item_age("movie_year"))
-
-
 def audit_release_years(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """The rated movies whose uncorrected year is implausible, with their number of ratings."""
     dated = movies.select("movie_id", "title", title_year("title").alias("movie_year"))
@@ -78,10 +93,10 @@ def audit_release_years(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return audit_range(rated, "movie_year", ["movie_id", "title"], *PLAUSIBLE_YEARS, weight="n")
 
 
-def find_misread_years(ratings: DataFrame, movies: DataFrame, overrides: DataFrame) -> DataFrame:
+def find_misread_years(ratings: DataFrame, catalogue: Catalogue) -> DataFrame:
     """The movies whose corrected year still contradicts the year that ends their title."""
     misread = (
-        correct_years(movies, overrides)
+        catalogue.corrected()
         .withColumn("trailing_year", title_year("title", "trailing"))
         .where("movie_year != trailing_year")
         .select("movie_id", "title", "movie_year", "trailing_year")

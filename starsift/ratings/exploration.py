@@ -7,6 +7,8 @@ per movie and no skew.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,8 @@ from starsift.operators.summaries import (
     tally,
     value_counts,
 )
-from starsift.ratings.catalogue import join_items, split_genres
+from starsift.plans.concurrency import run_together
+from starsift.ratings.catalogue import ENRICHED_COLUMNS, join_items, split_genres, with_rating_year
 from starsift.ratings.sets import with_stars
 
 POPULARITY_BINS = 100
@@ -32,9 +35,9 @@ POPULARITY_BINS = 100
 TIE_DECIMALS = 9
 
 
-def tally_movies(ratings: DataFrame, *attributes: str) -> DataFrame:
-    """The number ``n`` and ``total`` of each movie's stars, keeping the movie's ``attributes``."""
-    return tally(with_stars(ratings), ["movie_id", *attributes], "rating")
+def tally_movies(ratings: DataFrame, *by: str) -> DataFrame:
+    """The number ``n`` and the ``total`` of each movie's ratings, within ``by``."""
+    return tally(with_stars(ratings), ["movie_id", *by], "rating")
 
 
 def user_means(ratings: DataFrame) -> DataFrame:
@@ -42,6 +45,20 @@ def user_means(ratings: DataFrame) -> DataFrame:
     return group_mean(with_stars(ratings), "user_id", "rating")
 
 
+def profile_columns(ratings: DataFrame, movie_counts: DataFrame) -> DataFrame:
+    """The exact profile of all columns of the analysis table, without building that table.
+
+    The movie's columns come from ``movie_counts``: described movies with their ``n`` ratings.
+    """
+    rating_columns = ["user_id", "rating", "rating_year"]
+    movie_columns = [name for name in ENRICHED_COLUMNS if name not in rating_columns]
+    profiles = [
+        partial(summarize_columns, with_rating_year(ratings), rating_columns),
+        partial(summarize_columns, movie_counts, movie_columns, weight="n"),
+    ]
+    return append_rows(*run_together(ratings.sparkSession, profiles))
+
+
 def count_distinct_keys(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """One row: the numbers of different users, movies and whole genre strings that are rated."""
     users = ratings.agg(F.count_distinct("user_id")).scalar()

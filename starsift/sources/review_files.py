@@ -15,9 +15,17 @@ from pyspark.sql import functions as F
 from starsift.functions.text import whole_number
 from starsift.operators.columns import lowercase_columns
 
-REVIEW_COLUMNS = ["review_id", "productid", "score", "text"]
+# The declared schema: each column with the lower-cased name of its field, and its type.
+REVIEW_FIELDS = {
+    "review_id": ("id", "bigint"),
+    "productid": ("productid", "string"),
+    "score": ("score", "int"),
+    "text": ("text", "string"),
+}
+REVIEW_COLUMNS = list(REVIEW_FIELDS)
 
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
+# RFC 4180: inside quotes anything goes, and a quote is doubled. Blank lines are no records.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _CSV_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _CSV_RECORD = rf"(?!\r?\n|\z){_CSV_FIELD}(?:,{_CSV_FIELD})*+"
@@ -38,7 +46,7 @@ def read_reviews(spark: SparkSession, path: str, file_format: str) -> DataFrame:
 def parse_records(files: DataFrame) -> DataFrame:
     """One typed row per record, with its ``file_name``, ``record_no`` and any ``problem``.
 
-    Files with other endings are skipped. Pass the result to :func:`accepted_records` and
+    Only ``.csv`` and ``.jsonl`` files are read. Pass the result to :func:`accepted_records` and
     :func:`rejected_records`.
     """
     records = _split_records(files).repartition("file_name", "record_no")
@@ -111,9 +119,11 @@ def _unquote(field: Column) -> Column:
 
 def _review_fields(field: Callable[[str], Column]) -> list[Column]:
     """The declared review columns, given a function from a lower-case field name to its text."""
+
+    def typed(text: Column, data_type: str) -> Column:
+        return F.nullif(text, F.lit("")) if data_type == "string" else whole_number(text, data_type)
+
     return [
-        whole_number(field("id"), "bigint").alias("review_id"),
-        F.nullif(field("productid"), F.lit("")).alias("productid"),
-        whole_number(field("score"), "int").alias("score"),
-        F.nullif(field("text"), F.lit("")).alias("text"),
+        typed(field(name), data_type).alias(column)
+        for column, (name, data_type) in REVIEW_FIELDS.items()
     ]

@@ -14,7 +14,7 @@ from starsift.functions.dates import epoch_month
 from starsift.operators.columns import append_rows
 from starsift.plans.scratch import materialize
 from starsift.ratings.bias import DEFAULT_PENALTY, BiasModel
-from starsift.ratings.catalogue import ENRICHED_COLUMNS, enrich, with_rating_year
+from starsift.ratings.catalogue import ENRICHED_COLUMNS, Catalogue, with_rating_year
 from starsift.ratings.errors import squared_errors
 from starsift.ratings.exploration import TIE_DECIMALS, genre_means, tally_movies
 from starsift.sources.lines import bad_rating_lines, parse_ratings
@@ -23,16 +23,12 @@ from starsift.streaming.sinks import write_stream
 
 
 def ingest_rating_lines(
-    lines: DataFrame,
-    movies: DataFrame,
-    overrides: DataFrame,
-    store: Store,
-    interval: str | None = None,
+    lines: DataFrame, catalogue: Catalogue, store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Append good lines, enriched, to the table ``ratings`` and the others to ``bad_lines``."""
 
     def tables(batch: DataFrame) -> dict[str, DataFrame]:
-        enriched = enrich(parse_ratings(batch), movies, overrides)
+        enriched = catalogue.enrich(parse_ratings(batch))
         return {
             "ratings": enriched.select("line_id", *ENRICHED_COLUMNS),
             "bad_lines": bad_rating_lines(batch),
@@ -65,8 +61,7 @@ def track_movie_effects(
         )
         return {"movie_effects": effects}
 
-    tallies = tally_movies(ratings)
-    return write_stream(tallies, store, tables, interval)
+    return write_stream(tally_movies(ratings), store, tables, interval)
 
 
 def track_genres_by_year(

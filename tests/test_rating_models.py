@@ -11,7 +11,7 @@ from starsift.plans.sizing import literal_table
 from starsift.queries import rating_models
 from starsift.ratings import bias, recommend, tuning
 from starsift.ratings.bias import MOVIE, MOVIE_USER, MOVIE_USER_YEAR_GENRE, BiasModel
-from starsift.ratings.catalogue import enrich
+from starsift.ratings.catalogue import Catalogue
 from starsift.ratings.convergence import fit_converged_model
 from starsift.ratings.errors import rmse
 from starsift.ratings.factors import fit_factor_model
@@ -31,8 +31,8 @@ def train(spark):
 
 @pytest.fixture
 def enriched(spark, awkward_dir):
-    names = ("ratings", "movies", "year_overrides")
-    return enrich(*(read_table(spark, awkward_dir, name) for name in names)).dropna(subset="rating")
+    ratings = read_table(spark, awkward_dir, "ratings").dropna(subset="rating")
+    return Catalogue.read(spark, awkward_dir).enrich(ratings)
 
 
 def error_of(pairs):
