@@ -24,12 +24,12 @@ REVIEW_FIELDS = {
 }
 REVIEW_COLUMNS = list(REVIEW_FIELDS)
 
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
 # RFC 4180: inside quotes anything goes, and a quote is doubled. Blank lines are no records.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _CSV_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_CSV_RECORD = rf"(?!\r?\n|\z){_CSV_FIELD}(?:,{_CSV_FIELD})*+"
-_JSON_RECORD = r"\S[^\n]*+"
+_CSV_RECORD = rf"{_BYTE_ORDER_MARK}(?!\r?\n|\z)({_CSV_FIELD}(?:,{_CSV_FIELD})*+)"
+_JSON_RECORD = rf"{_BYTE_ORDER_MARK}(\S[^\n]*+)"
 _READER_OPTIONS = {
     "csv": {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False},
     "json": {"primitivesAsString": True},
@@ -92,16 +92,14 @@ def load_report(records: DataFrame) -> DataFrame:
 def _split_records(files: DataFrame) -> DataFrame:
     """The text of each record, numbered from 1, with its file's ``header`` names if it is CSV."""
     is_csv = F.col("file_name").endswith(".csv")
-    decoded = F.make_valid_utf8(F.col("content").cast("string"))
-    texts = files.where(is_csv | F.col("file_name").endswith(".jsonl")).select(
-        "file_name", F.regexp_replace(decoded, _BYTE_ORDER_MARK, "").alias("text")
-    )
-    names = F.transform(_csv_fields(F.regexp_extract("text", _CSV_RECORD, 0)), F.lower)
+    text = F.make_valid_utf8(F.col("content").cast("string"))
     pattern = F.when(is_csv, _CSV_RECORD).otherwise(_JSON_RECORD)
-    records = texts.withColumn("header", F.when(is_csv, names)).select(
-        "file_name",
-        "header",
-        F.posexplode(F.regexp_extract_all("text", pattern, 0)).alias("index", "record"),
+    header = F.transform(_csv_fields(F.get("records", 0)), F.lower)
+    records = (
+        files.where(is_csv | F.col("file_name").endswith(".jsonl"))
+        .select("file_name", F.regexp_extract_all(text, pattern, 1).alias("records"))
+        .withColumn("header", F.when(is_csv, header))
+        .select("file_name", "header", F.posexplode_outer("records").alias("index", "record"))
     )
     record_no = F.col("index").cast("bigint") + F.when(is_csv, 0).otherwise(1)
     return records.withColumn("record_no", record_no).where("record_no > 0")

@@ -2,27 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import replace
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.columns import append_rows
 from starsift.operators.ranking import top_n_per_group
 from starsift.operators.summaries import group_mean, value_counts
-from starsift.plans.concurrency import run_together
 from starsift.plans.joins import lookup
 from starsift.plans.scratch import materialize
 from starsift.plans.sizing import parallel_tasks
-from starsift.reviews.matrix import DocumentTermMatrix, sparse_records
+from starsift.reviews.matrix import sparse_records
 from starsift.reviews.terms import CELL_KEY
-from starsift.topics.model import TopicModel, TopicSettings, fit_topics
-
-# The model sizes that are compared, and the settings that they share.
-TOPIC_COUNTS = (2, 4, 8, 16, 32, 64, 128)
-SWEEP_SETTINGS = TopicSettings(alpha=0.01)
+from starsift.topics.model import TopicModel
 
 
 def topic_terms(model: TopicModel) -> DataFrame:
@@ -74,21 +64,6 @@ def perplexity(model: TopicModel, inferred: DataFrame) -> DataFrame:
     )
 
 
-def sweep_topic_counts(
-    matrix: DocumentTermMatrix,
-    counts: Sequence[int] = TOPIC_COUNTS,
-    settings: TopicSettings = SWEEP_SETTINGS,
-) -> DataFrame:
-    """``baseline`` and ``perplexity`` for each number of topics ``k``, fitted side by side."""
-
-    def score(k: int) -> DataFrame:
-        model = fit_topics(matrix, replace(settings, k=k))
-        return perplexity(model, model.infer(matrix.records)).select("k", "baseline", "perplexity")
-
-    spark = matrix.records.sparkSession
-    return append_rows(*run_together(spark, [partial(score, k) for k in counts]))
-
-
 def classify_products(model: TopicModel, terms: DataFrame) -> DataFrame:
     """Apply a fitted model to the products of another term table.
 

@@ -1,5 +1,6 @@
 """Archives, delimited lines and review exports. All broken input is made up for the tests."""
 
+import codecs
 import csv
 import random
 import zipfile
@@ -145,6 +146,18 @@ def test_any_text_survives_a_round_trip_through_either_format(spark):
     assert_rows(found, [(name, *row) for name in contents for row in rows])
 
 
+def test_a_byte_order_mark_is_no_part_of_the_first_record(spark):
+    rows = [(1, "P", 5, "text")]
+    contents = {
+        "quoted.csv": csv_bytes(HEADER, rows, quoting=csv.QUOTE_ALL),
+        "late.jsonl": b"\n" + jsonl_bytes(HEADER, rows),
+        "bare.csv": b"",
+    }
+    marked = {name: codecs.BOM_UTF8 + content for name, content in contents.items()}
+    expected = [(name, 1, *rows[0], None) for name in ("quoted.csv", "late.jsonl")]
+    assert_rows(parse_files(spark, marked), expected)
+
+
 def test_absent_empty_and_unfit_values_become_null(spark):
     contents = {
         "a.csv": b'text,ID,score\r\n"",9223372036854775808,2147483648\r\n\r\nshort\r\n,,\r\n',
