@@ -13,8 +13,8 @@ from starsift.operators.splits import Splits, verify_splits
 from starsift.operators.summaries import tally
 from starsift.plans.concurrency import run_together
 from starsift.plans.scratch import materialize, materialize_if_large, temporary_tables
-from starsift.ratings import bias, exploration, tuning
-from starsift.ratings.bias import MOVIE_USER, MOVIE_USER_YEAR_GENRE
+from starsift.ratings import exploration, tuning
+from starsift.ratings.bias import MOVIE_USER, MOVIE_USER_YEAR_GENRE, movie_effect_spread
 from starsift.ratings.catalogue import (
     ENRICHED_COLUMNS,
     Catalogue,
@@ -143,15 +143,15 @@ def compare_models(splits: Splits, catalogue: Catalogue, out: Version) -> DataFr
 
     Each model is the start of the next, so one fit of the largest over the penalty grid scores all.
     """
-    splits = splits.map(partial(bias.with_model_keys, catalogue=catalogue))
+    train, test = tuning.tuning_sets(splits, catalogue)
 
     def test_errors() -> DataFrame:
-        return tuning.fit_bias_grid(splits.train, MOVIE_USER_YEAR_GENRE).errors(splits.test)
+        return tuning.fit_bias_grid(train, MOVIE_USER_YEAR_GENRE).errors(test)
 
     errors = out.write_all(
         {
             "test_errors": test_errors,
-            "movie_effect_histogram": partial(bias.movie_effect_spread, splits.train),
+            "movie_effect_histogram": partial(movie_effect_spread, train),
         }
     )["test_errors"]
     full_sweep = tuning.penalty_curve(errors, len(MOVIE_USER_YEAR_GENRE))

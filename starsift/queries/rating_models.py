@@ -27,11 +27,6 @@ def _splits(spark: SparkSession, data_dir: str) -> Splits:
     return split_ratings(read_table(spark, data_dir, "ratings"))
 
 
-def _splits_with_model_keys(spark: SparkSession, data_dir: str) -> Splits:
-    catalogue = Catalogue.read(spark, data_dir)
-    return _splits(spark, data_dir).map(lambda rows: bias.with_model_keys(rows, catalogue))
-
-
 def _rounded(effects: DataFrame, column: str) -> DataFrame:
     return effects.withColumn(column, F.round(column, TIE_DECIMALS))
 
@@ -144,7 +139,7 @@ def predict_test_ratings(
     spark: SparkSession, data_dir: str, penalty: float = DEFAULT_PENALTY
 ) -> DataFrame:
     """Every test rating with its prediction from the movie, user, year and genre model."""
-    train, test, _ = _splits_with_model_keys(spark, data_dir)
+    train, test = tuning.tuning_sets(_splits(spark, data_dir), Catalogue.read(spark, data_dir))
     model = bias.fit_bias_model(train, MOVIE_USER_YEAR_GENRE, penalty)
     return model.predict(test).select(*RATING_COLUMNS, "prediction")
 
@@ -178,7 +173,7 @@ SELECT penalty, rmse, is_best FROM sweep"""
 
 def penalty_sweep_four_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test error of the four-effect model at 41 penalties, with the best marked."""
-    train, test, _ = _splits_with_model_keys(spark, data_dir)
+    train, test = tuning.tuning_sets(_splits(spark, data_dir), Catalogue.read(spark, data_dir))
     return tuning.sweep_penalties(train, test, MOVIE_USER_YEAR_GENRE)
 
 
@@ -192,8 +187,9 @@ PENALTY_SWEEP_FOUR_EFFECTS_SQL = f"WITH {_FULL_SWEEP} SELECT penalty, rmse, is_b
 
 def validation_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final error twice: fitted on the validation rows themselves, and as a true hold-out."""
-    splits = _splits_with_model_keys(spark, data_dir)
-    sweep = tuning.sweep_penalties(splits.train, splits.test, MOVIE_USER_YEAR_GENRE)
+    splits = _splits(spark, data_dir)
+    train, test = tuning.tuning_sets(splits, Catalogue.read(spark, data_dir))
+    sweep = tuning.sweep_penalties(train, test, MOVIE_USER_YEAR_GENRE)
     return tuning.validation_errors(splits, tuning.best_penalty(sweep))
 
 

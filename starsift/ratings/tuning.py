@@ -27,7 +27,9 @@ from starsift.ratings.bias import (
     join_effect,
     mean_rating,
     sum_per_key,
+    with_model_keys,
 )
+from starsift.ratings.catalogue import Catalogue
 from starsift.ratings.errors import rmse
 from starsift.ratings.sets import with_stars
 
@@ -87,6 +89,12 @@ class BiasGrid:
         return mark_best(errors, by=["effects"])
 
 
+def tuning_sets(splits: Splits, catalogue: Catalogue) -> list[DataFrame]:
+    """The train and the test set with the keys of all four effects."""
+    steps = [partial(with_model_keys, rows, catalogue) for rows in (splits.train, splits.test)]
+    return run_together(splits.train.sparkSession, steps)
+
+
 def fit_bias_grid(
     train: DataFrame, keys: Sequence[str], penalties: Sequence[float] = PENALTY_GRID
 ) -> BiasGrid:
