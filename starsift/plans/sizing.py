@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 # Below this much input per core, a scan has too few splits to keep the cluster busy.
 BYTES_PER_BUSY_CORE = 2 << 20
-BYTES_PER_HEAVY_TASK = 64 << 20
+# The least input that is worth a Python task, and the most that one should have to work through.
+HEAVY_TASK_BYTES = (1 << 20, 64 << 20)
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -41,9 +42,10 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def parallel_tasks(df: DataFrame) -> int:
-    """How many partitions give CPU-heavy work on a stored table small tasks on every core."""
+    """How many tasks suit CPU-heavy work on a stored table: one per core, within size limits."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return max(cores, estimated_bytes(df) // BYTES_PER_HEAVY_TASK)
+    most, fewest = (estimated_bytes(df) // size + 1 for size in HEAVY_TASK_BYTES)
+    return max(fewest, min(cores, most))
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -79,7 +79,7 @@ def sparse_records(
     entries = F.sort_array(F.collect_list(F.struct("term_id", "n"))).alias("entries")
     key = ["productid", "segment", "segments"]
     return (
-        dealt.repartition(partitions, *key)
+        dealt.repartition(partitions, "productid", "segment")
         .groupBy(key)
         .agg(entries)
         .selectExpr(*key, "entries.term_id AS term_ids", "entries.n AS counts")

@@ -6,9 +6,9 @@ import pytest
 
 from starsift.plans.sizing import literal_table
 from starsift.reviews import cleaning, emotions, sentiment, terms
-from starsift.reviews.matrix import build_matrix
+from starsift.reviews.matrix import build_matrix, sparse_records
 from starsift.sources.tables import SCHEMAS
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, plan_of, rows_of
 
 TERMS = [
     ("A", "tasty", 5, 3),
@@ -73,6 +73,11 @@ def test_the_matrix_pools_scores(table):
     assert_rows(matrix.records, [("A", 0, 1, [0, 2], [4, 1]), ("B", 0, 1, [0, 1], [1, 3])])
 
 
+def test_packing_the_records_takes_one_shuffle(table):
+    records = sparse_records(build_matrix(table).cells, vocabulary_size=3, partitions=2)
+    assert plan_of(records).count("Exchange hashpartitioning") == 1
+
+
 def test_a_huge_product_is_cut_into_segments_without_losing_a_cell(spark):
     cells = spark.range(3000).selectExpr(
         "if(id < 2990, 'huge', 'small') AS productid", "concat('w', id) AS word", "id + 1 AS n"
