@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +20,26 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])
 
 
+def parquet_rows(spark: SparkSession, files: Iterable[str]) -> int:
+    """The number of rows in some Parquet files, given as URIs, from their footers."""
+    java, settings = spark._jvm, spark._jsc.hadoopConfiguration()
+    uri, path, source, reader, options = (
+        getattr(java, name)
+        for name in (
+            "java.net.URI",
+            "org.apache.hadoop.fs.Path",
+            "org.apache.parquet.hadoop.util.HadoopInputFile",
+            "org.apache.parquet.hadoop.ParquetFileReader",
+            "org.apache.parquet.HadoopReadOptions",
+        )
+    )
+    rows, options = 0, options.builder(settings).build()
+    for file in files:
+        with closing(reader(source.fromPath(path(uri(file)), settings), options)) as opened:
+            rows += opened.getRecordCount()
+    return rows
+
+
 class OwnFolder:
     """A uniquely named folder that this process creates, and therefore may remove."""
 

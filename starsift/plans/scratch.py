@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Scratch tables are mostly ids and sums, so the writer should give up on dictionaries early.
 _SCRATCH_OPTIONS = {"parquet.dictionary.page.size": str(64 << 10)}
 _block_folders: ContextVar[list[OwnFolder]] = ContextVar("block_folders")
+_table_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,7 +53,22 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     folder = scratch_folder(df.sparkSession)
     _block_folders.get([]).append(folder)
-    return write_and_read(df, f"{folder.path}/rows", **_SCRATCH_OPTIONS)
+    table = write_and_read(df, f"{folder.path}/rows", **_SCRATCH_OPTIONS)
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned. Any other DataFrame is left alone."""
+    for table in tables:
+        if table in _table_folders:
+            _table_folders.pop(table).remove()
+
+
+def retain(table: DataFrame) -> DataFrame:
+    """Let a table outlive the :func:`temporary_tables` block in which it was materialized."""
+    _block_folders.get().remove(_table_folders[table])
+    return table
 
 
 def materialize_if_large(df: DataFrame) -> DataFrame:

@@ -5,14 +5,31 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
+
+from starsift.plans.filesystem import parquet_rows
 
 # Below this much input per core, a scan has too few splits to keep the cluster busy.
 BYTES_PER_BUSY_CORE = 2 << 20
 # The least input that is worth a Python task, and the most that one should have to work through.
 HEAVY_TASK_BYTES = (1 << 20, 64 << 20)
+# A broadcast table may take this many times the broadcast threshold in memory.
+DECODED_FACTOR = 8
+_ROW_BYTES, _SLOT_BYTES = 16, 8
+_HANDFUL_ROWS = 1000
+_REMEMBERED_SIZES = 1000
+_measured: dict[tuple[int, int, int], int] = {}
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -25,9 +42,53 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether ``df`` is known to be within ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = df.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(df) <= settings.autoBroadcastJoinThreshold()
+    """Whether ``df`` is known to be small, both in its files and once it is decoded.
+
+    The first bound is ``spark.sql.autoBroadcastJoinThreshold``. Repetitive values compress a
+    hundredfold, so the decoded rows must also stay within :data:`DECODED_FACTOR` times that.
+    """
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(df) <= limit and decoded_bytes(df) <= DECODED_FACTOR * limit
+
+
+def decoded_bytes(df: DataFrame) -> int:
+    """The most memory that the rows of a table from small files can take.
+
+    For rows of a fixed width the counts in the Parquet footers tell. Others are measured, once for
+    each plan and set of files, unless the plan itself limits them to a handful.
+    """
+    most_rows = df._jdf.queryExecution().optimizedPlan().maxRows()
+    row_bytes, is_fixed = _ROW_BYTES + _SLOT_BYTES * len(df.columns), _has_fixed_width(df.schema)
+    if most_rows.isDefined() and (is_fixed or most_rows.get() <= _HANDFUL_ROWS):
+        return most_rows.get() * row_bytes
+    files = tuple(df.inputFiles())
+    if is_fixed and files and all(file.endswith(".parquet") for file in files):
+        return row_bytes * parquet_rows(df.sparkSession, files)
+
+    key = df.semanticHash(), estimated_bytes(df), hash(files)
+    if (size := _measured.get(key)) is None:
+        size = df.agg(F.sum(_value_bytes(F.struct("*"), df.schema) + _ROW_BYTES)).first()[0] or 0
+        if len(_measured) >= _REMEMBERED_SIZES:
+            _measured.clear()
+        _measured[key] = size
+    return size
+
+
+def _has_fixed_width(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_has_fixed_width(field.dataType) for field in kind)
+    return not isinstance(kind, StringType | BinaryType | ArrayType | MapType)
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    inner = F.lit(0).cast("bigint")
+    if isinstance(kind, StructType):
+        inner = sum((_value_bytes(value[field.name], field.dataType) for field in kind), inner)
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        inner += F.array_size(value) * _SLOT_BYTES
+    elif not _has_fixed_width(kind):
+        inner += F.octet_length(value.cast("string"))
+    return F.coalesce(inner, F.lit(0)) + _SLOT_BYTES
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:

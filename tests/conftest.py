@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from starsift.plans.scratch import SHARED_FOLDER_SETTING
 from starsift.session import local_session
 from tests.awkward_tables import write_awkward_tables
 from tests.support import BROADCAST_SETTING, session_setting
@@ -21,14 +23,20 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+def _sample_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +52,15 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def scratch_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Iterator[Path]:
+    """A shared folder of the test's own, in which it can count the scratch tables."""
+    folder = tmp_path_factory.mktemp("scratch")
+    with session_setting(spark, "spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false"):
+        with session_setting(spark, SHARED_FOLDER_SETTING, str(folder)):
+            yield folder
+
+
 @pytest.fixture
 def no_broadcast(spark: SparkSession) -> Iterator[None]:
     """Makes every table count as too large to broadcast."""

@@ -12,8 +12,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.sources.tables import SCHEMAS
-
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
 
@@ -45,10 +43,9 @@ def stored_rows(data_dir: str, name: str) -> list[tuple]:
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.register(name, pq.read_table(path))
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.register(path.stem, pq.read_table(path))
         return connection.sql(sql).to_arrow_table()
 
 
