@@ -133,7 +133,7 @@ def _rank_strings(octets: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -
         old, new = run_heads(ranks[tied]), run_heads(ranks[tied], digits[order])
         ranks[tied] += np.maximum.accumulate(places * new) - np.maximum.accumulate(places * old)
         depth += 7
-        tied = tied[~(after & np.append(after[1:], True)) & (lengths[tied] > depth)]
+        tied = tied[~(new & np.append(new[1:], True)) & (lengths[tied] > depth)]
     return ranks
 
 
