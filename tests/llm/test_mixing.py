@@ -1,7 +1,6 @@
 import re
 from collections import Counter, defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from starsift.llm.mixing import cyclic_weights, fixed_weights, mix_sources, plan_mix
