@@ -12,7 +12,8 @@ Equal windows are neighbours in suffix order, and their first phrases close with
 4. The repeats return to their blocks as spans, which are merged and cut out.
 
 A trigger too common for one task has its phrases spread by their content, and the suffixes of the
-distinct ones by their first window. Hashes only route the work; equality is decided on the bytes.
+distinct ones by their first window. Hashes only route phrases; equality is decided on the bytes.
+A later copy of a whole text is one repeat and holds no first occurrence, so it is not parsed.
 """
 
 from __future__ import annotations
@@ -48,7 +49,8 @@ _RECORD_SCHEMA = pa.schema(
     {**dict.fromkeys(_NUMBERS, pa.int64()), "crowded": pa.bool_(), "content": pa.binary()}
 )
 _RESULT = (
-    "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, stop: bigint>>, kept binary"
+    "doc_id bigint, blanked bigint, n_bytes bigint, "
+    "spans array<struct<start: bigint, stop: bigint>>, kept binary"
 )
 _CORPUS_ORDER = [(name, "ascending") for name in ("doc_id", "text_hash", "block", "row", "start")]
 # A trigger is crowded above a quarter of a partition's share of the phrases, within these bounds.
@@ -71,6 +73,7 @@ def remove_repeats(docs: DataFrame, window: int = 100, block_bytes: int = BLOCK_
     if window < 2 * ROLLING_BYTES:
         raise ValueError(f"the window must have at least {2 * ROLLING_BYTES} bytes")
     blocks = TextBlocks(docs, block_bytes)
+    blocks.blank_later_copies(window)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # There are about four phrases to a window's length of text.
     crowd = int(np.clip(blocks.total_bytes / window / partitions, *_CROWDED_BOUNDS))
@@ -85,7 +88,13 @@ def remove_repeats(docs: DataFrame, window: int = 100, block_bytes: int = BLOCK_
         by_key = records.repartition("key").sortWithinPartitions("key")
         records = by_key.mapInArrow(lambda batches: _settle_shard(batches, window), _RECORDS)
     spans = records.select("block", "row", "start", "stop")
-    return blocks.with_rows(spans, lambda block, found: _cut_out(_in_order(block), found), _RESULT)
+    cut = blocks.with_rows(spans, lambda block, found: _cut_out(_in_order(block), found), _RESULT)
+    return cut.selectExpr(
+        "doc_id",
+        "n_bytes + blanked AS n_bytes",
+        "if(blanked > 0, array(struct(0L AS start, blanked AS stop)), spans) AS spans",
+        "kept",
+    )
 
 
 def _in_order(block: pa.Table) -> pa.Table:
@@ -238,6 +247,7 @@ def _cut_out(block: pa.Table, found: pa.Table) -> pa.Table:
     return pa.table(
         {
             "doc_id": block["doc_id"],
+            "blanked": block["blanked"],
             "n_bytes": np.diff(offsets),
             "spans": as_ragged(spans.to_struct_array(), span_offsets),
             "kept": as_binaries(kept, offsets - offsets_of(stop - start)[span_offsets]),

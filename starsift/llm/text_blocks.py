@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.arrays import as_binaries, bytes_of, offsets_of, run_heads, sum_by_key
+from starsift.llm.tables import write_stage
+from starsift.plans.joins import lookup
 from starsift.plans.tasks import ship_with_tasks
 
 BLOCK_BYTES = 4 << 20
@@ -41,7 +43,30 @@ class TextBlocks:
             F.coalesce("text", F.lit("")).cast("binary").alias("text"),
         )
         place = F.xxhash64("doc_id", "text_hash", F.spark_partition_id())
-        self._rows = rows.withColumn("block", F.pmod(place, self._count)).repartition("block")
+        self._placed = rows.withColumn("block", F.pmod(place, self._count))
+        self._rows = self._placed.repartition("block")
+
+    def blank_later_copies(self, least_bytes: int) -> None:
+        """Empty each text of ``least_bytes`` or more that a row with a smaller id also has.
+
+        The new column ``blanked`` tells how many bytes a row lost. Texts are compared by SHA-256,
+        and each block is only told which of its rows are meant.
+        """
+        row, digest = F.xxhash64("doc_id", "text_hash"), F.unhex(F.sha2("text", 256))
+        long = self._placed.where(F.length("text") >= least_bytes)
+        texts = write_stage(long.select("block", "doc_id", row.alias("row"), digest.alias("sha")))
+        firsts = texts.groupBy("sha").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
+        copies = lookup(texts, write_stage(firsts.where("n > 1")), "sha", "inner")
+        later = copies.where("doc_id > least").groupBy("block").agg(F.collect_set("row"))
+        later = write_stage(later.toDF("block", "later"))
+        told = self._rows.join(later.hint("merge"), "block", "left")
+        is_later = F.array_contains("later", row)
+        self._rows = told.withColumns(
+            {
+                "blanked": F.when(is_later, F.length("text")).otherwise(0).cast("bigint"),
+                "text": F.when(is_later, F.lit(b"")).otherwise(F.col("text")),
+            }
+        ).drop("later")
 
     def with_rows(self, other: DataFrame, work: Callable, schema: str) -> DataFrame:
         """Apply ``work`` to each block and to the rows of ``other`` that name it."""

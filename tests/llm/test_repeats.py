@@ -91,4 +91,4 @@ def test_the_sample_is_shuffled_once_and_loses_what_brute_force_finds(spark, tin
     ]
     found = repeated_passages(spark, tiny_dir)
     assert_rows(found, expected)
-    assert plan_of(found).count("ReusedExchange") >= 2
+    assert plan_of(found).split("Initial Plan")[0].count("documents.parquet") == 1
