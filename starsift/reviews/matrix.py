@@ -15,9 +15,6 @@ from starsift.plans.sizing import parallel_tasks
 from starsift.reviews.terms import CELL_KEY
 from starsift.sources.store import Version
 
-# The number of cells above which a product's record is cut into segments.
-SEGMENT_CELLS = 100_000
-
 
 @dataclass(frozen=True)
 class DocumentTermMatrix:
@@ -48,39 +45,26 @@ class DocumentTermMatrix:
         return replace(self, records=materialize(self.records))
 
 
-def build_matrix(terms: DataFrame, segment_cells: int = SEGMENT_CELLS) -> DocumentTermMatrix:
+def build_matrix(terms: DataFrame) -> DocumentTermMatrix:
     """The matrix of a term table, star scores pooled. No word or product is pruned."""
     counts = materialize(value_counts(terms, CELL_KEY, weight="n"))
     numbered = number_rows(value_counts(counts, "word", weight="n"), ["-n", "word"], "term_id")
     vocabulary = numbered.selectExpr("word", "term_id - 1 AS term_id", "n")
     size, tokens = vocabulary.selectExpr("count(*)", "zeroifnull(sum(n))").first()
     cells = lookup(counts, vocabulary.drop("n"), "word").select(*CELL_KEY, "term_id", "n")
-    records = sparse_records(cells, size, parallel_tasks(counts), segment_cells)
+    records = sparse_records(cells, parallel_tasks(counts))
     return DocumentTermMatrix(vocabulary, cells, records, size, tokens)
 
 
-def sparse_records(
-    cells: DataFrame, vocabulary_size: int, partitions: int, segment_cells: int = SEGMENT_CELLS
-) -> DataFrame:
+def sparse_records(cells: DataFrame, partitions: int) -> DataFrame:
     """One record per product: ascending ``term_ids`` and their ``counts``.
 
-    No record may outgrow a task, so a product with more than ``segment_cells`` different words is
-    dealt out over several. ``segments`` says how many, and ``segment`` which one this is.
+    The cells are already summed, so the vocabulary bounds a record, however many reviews it pools.
     """
-    segments = F.lit(1)
-    if vocabulary_size > segment_cells:
-        needed = F.ceil(F.count("*") / segment_cells).cast("int").alias("segments")
-        long_products = materialize(cells.groupBy("productid").agg(needed).where("segments > 1"))
-        cells = lookup(cells, long_products, "productid")
-        segments = F.coalesce("segments", segments)
-    dealt = cells.withColumn("segments", segments).withColumn(
-        "segment", F.expr("int(pmod(xxhash64(term_id), segments))")
-    )
     entries = F.sort_array(F.collect_list(F.struct("term_id", "n"))).alias("entries")
-    key = ["productid", "segment", "segments"]
     return (
-        dealt.repartition(partitions, "productid", "segment")
-        .groupBy(key)
+        cells.repartition(partitions, "productid")
+        .groupBy("productid")
         .agg(entries)
-        .selectExpr(*key, "entries.term_id AS term_ids", "entries.n AS counts")
+        .selectExpr("productid", "entries.term_id AS term_ids", "entries.n AS counts")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.ranking import top_n_per_group
+from starsift.operators.ranking import rank_categories, top_n_per_group
 from starsift.operators.summaries import group_mean, value_counts
 from starsift.plans.joins import lookup
 from starsift.plans.scratch import materialize
@@ -26,17 +26,25 @@ def top_topic_terms(terms: DataFrame, n: int = 10) -> DataFrame:
     return top_n_per_group(terms, "topic", "beta", n, "term_rank")
 
 
+def term_bars(leaders: DataFrame) -> DataFrame:
+    """The bar chart of :func:`top_topic_terms`, with one axis for all topics' panels.
+
+    A term's ``position`` follows its ``mean_beta`` over the topics that list it, lowest first.
+    """
+    bars = materialize(leaders.select("topic", "term", "beta"))
+    axis = rank_categories(bars, "term", "beta").withColumnRenamed("beta", "mean_beta")
+    return bars.join(axis, "term").select(*bars.columns, "mean_beta", "position")
+
+
 def document_topics(inferred: DataFrame) -> DataFrame:
     """The probability ``gamma`` of every ``topic`` for every product of ``TopicModel.infer``."""
-    long = inferred.where("segment = 0").select(
-        "productid", F.posexplode("gamma").alias("index", "gamma")
-    )
+    long = inferred.select("productid", F.posexplode("gamma").alias("index", "gamma"))
     return long.selectExpr("productid", "index + 1 AS topic", "gamma")
 
 
 def likeliest_topics(inferred: DataFrame) -> DataFrame:
     """The likeliest ``topic`` and its ``gamma`` for every product of ``TopicModel.infer``."""
-    return inferred.where("segment = 0").selectExpr(
+    return inferred.selectExpr(
         "productid",
         "int(array_position(gamma, array_max(gamma))) AS topic",
         "array_max(gamma) AS gamma",
@@ -50,7 +58,7 @@ def perplexity(model: TopicModel, inferred: DataFrame) -> DataFrame:
     """
     baseline = model.vocabulary.selectExpr("exp(ln(sum(n)) - sum(n * ln(n)) / sum(n))").scalar()
     totals = inferred.selectExpr(
-        "count_if(segment = 0) AS documents",
+        "count(*) AS documents",
         "zeroifnull(sum(tokens)) AS tokens",
         "exp(-sum(log_likelihood) / sum(tokens)) AS perplexity",
     )
@@ -73,7 +81,7 @@ def classify_products(model: TopicModel, terms: DataFrame) -> DataFrame:
     counts = value_counts(terms, CELL_KEY, weight="n")
     cells = materialize(lookup(counts, model.vocabulary.select("word", "term_id"), "word"))
     known = cells.where(F.isnotnull("term_id"))
-    records = materialize(sparse_records(known, model.vocabulary_size, parallel_tasks(cells)))
+    records = materialize(sparse_records(known, parallel_tasks(cells)))
     coverage = cells.groupBy("productid").agg(
         F.expr("sum(if(term_id IS NULL, 0, n))").alias("known_tokens"),
         F.expr("sum(if(term_id IS NULL, n, 0))").alias("unknown_tokens"),

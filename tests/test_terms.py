@@ -70,24 +70,22 @@ def test_the_matrix_pools_scores(table):
     matrix = build_matrix(table)
     assert (matrix.vocabulary_size, matrix.tokens) == (3, 9)
     assert_rows(matrix.vocabulary, [("tasty", 0, 5), ("bitter", 1, 3), ("stale", 2, 1)])
-    assert_rows(matrix.records, [("A", 0, 1, [0, 2], [4, 1]), ("B", 0, 1, [0, 1], [1, 3])])
+    assert_rows(matrix.records, [("A", [0, 2], [4, 1]), ("B", [0, 1], [1, 3])])
 
 
 def test_packing_the_records_takes_one_shuffle(table):
-    records = sparse_records(build_matrix(table).cells, vocabulary_size=3, partitions=2)
+    records = sparse_records(build_matrix(table).cells, partitions=2)
     assert plan_of(records).count("Exchange hashpartitioning") == 1
 
 
-def test_a_huge_product_is_cut_into_segments_without_losing_a_cell(spark):
-    cells = spark.range(3000).selectExpr(
-        "if(id < 2990, 'huge', 'small') AS productid", "concat('w', id) AS word", "id + 1 AS n"
+def test_a_huge_product_is_one_record_with_all_its_cells(spark):
+    cells = spark.range(120_000).selectExpr(
+        "if(id >= 10, 'huge', 'small') AS productid", "concat('w', id) AS word", "id + 1 AS n"
     )
-    matrix = build_matrix(cells, segment_cells=500)
+    matrix = build_matrix(cells)
     records = rows_of(matrix.records)
-    segments = [("small", 0, 1), *(("huge", n, 6) for n in range(6))]
-    assert_rows([row[:3] for row in records], segments)
-    assert max(len(row[3]) for row in records) < 600
-    unpacked = [(row[0], *cell) for row in records for cell in zip(row[3], row[4], strict=True)]
+    assert sorted(row[0] for row in records) == ["huge", "small"]
+    unpacked = [(row[0], *cell) for row in records for cell in zip(row[1], row[2], strict=True)]
     assert_rows(matrix.cells.drop("word"), unpacked)
 
 
