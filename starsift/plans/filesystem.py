@@ -20,6 +20,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """A path from the root of its file system, without scheme or host."""
+    filesystem, resolved = _resolve(spark, path)
+    return filesystem.makeQualified(resolved).toUri().getPath()
+
+
 def parquet_rows(spark: SparkSession, files: Iterable[str]) -> int:
     """The number of rows in some Parquet files, given as URIs, from their footers."""
     java, settings = spark._jvm, spark._jsc.hadoopConfiguration()

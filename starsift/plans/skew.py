@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -84,6 +84,13 @@ class HotKeys:
         return [row["item"] for row in frequent.orderBy(F.desc("count")).head(most)]
 
 
+def hot_keys(
+    rows: DataFrame, keys: Iterable[str], known: Mapping[str, HotKeys] | None = None
+) -> dict[str, HotKeys]:
+    """The hot keys of each of several columns, reusing those ``known`` from similar rows."""
+    return {key: HotKeys(rows, key) for key in keys} | dict(known or {})
+
+
 def wide_sums(rows: DataFrame, key: str, terms: Sequence[str], hot: HotKeys) -> DataFrame:
     """Per ``key``, the ``sums`` of many SQL terms over narrow rows, where most keys are rare.
 

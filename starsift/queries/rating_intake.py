@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs import maintenance, rating_study
 from starsift.operators import matching
-from starsift.plans.scratch import materialize
 from starsift.queries import common_sql as sql
 from starsift.ratings import catalogue
 from starsift.ratings.catalogue import Catalogue
@@ -23,9 +22,10 @@ def archive_member_lines(
     member: str = rating_study.RATINGS_MEMBER,
 ) -> DataFrame:
     """The numbered lines of one member of every zip archive. Unreadable archives are reported."""
-    blocks = materialize(archives.unpack(read_table(spark, data_dir, "rating_archives"), [member]))
+    blocks = archives.unpack(read_table(spark, data_dir, "rating_archives"), [member])
     with Store(spark, output_dir).commit() as out:
         out.write("unreadable_archives", archives.unreadable_archives(blocks))
+        out.write("repaired_members", archives.repaired_members(blocks))
     return archives.member_lines(blocks, member)
 
 
@@ -179,9 +179,9 @@ def upsert_latest_ratings(
 ) -> DataFrame:
     """A stored copy of the ratings merged with the delivery: the latest per user and movie."""
     store = Store(spark, output_dir)
-    maintenance.start_ratings(store, read_table(spark, data_dir, "ratings"))
-    merged = maintenance.upsert_ratings(store, read_table(spark, data_dir, "rating_lines"))
-    return merged.drop("line_id")
+    maintenance.start_latest_ratings(store, read_table(spark, data_dir, "ratings"))
+    maintenance.upsert_ratings(store, read_table(spark, data_dir, "rating_lines"))
+    return maintenance.read_latest_ratings(store).drop("line_id")
 
 
 UPSERT_LATEST_RATINGS_SQL = f"""
@@ -201,7 +201,8 @@ def upsert_movie_catalogue(
     """A stored copy of the catalogue after adding new movies and replacing restated ones."""
     store = Store(spark, output_dir)
     maintenance.start_movies(store, read_table(spark, data_dir, "movies"))
-    return maintenance.upsert_movies(store, read_table(spark, data_dir, "movie_lines"))
+    maintenance.upsert_movies(store, read_table(spark, data_dir, "movie_lines"))
+    return maintenance.read_movies(store)
 
 
 UPSERT_MOVIE_CATALOGUE_SQL = f"""

@@ -22,16 +22,18 @@ def load_review_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The records of all exported files as one typed table. Ambiguous records are set aside."""
-    records = materialize(review_files.parse_records(read_table(spark, data_dir, "review_files")))
+    files = read_table(spark, data_dir, "review_files")
+    records = materialize(review_files.parse_records(files))
     with Store(spark, output_dir).commit() as out:
         out.write("rejected_records", review_files.rejected_records(records))
+        out.write("load_report", review_files.load_report(records, files))
     return review_files.accepted_records(records)
 
 
 def review_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per exported file, how many records it has and how many of them cleaning will drop."""
     files = read_table(spark, data_dir, "review_files")
-    return review_files.load_report(review_files.parse_records(files))
+    return review_files.load_report(review_files.parse_records(files), files)
 
 
 def review_preparation(

@@ -23,7 +23,7 @@ def stream_rating_ingest(
     store = Store(spark, output_dir)
     lines = stream_table(spark, data_dir, "rating_lines")
     ratings.ingest_rating_lines(lines, Catalogue.read(spark, data_dir), store).awaitTermination()
-    return store.read_appended("ratings")
+    return ratings.read_ingested_ratings(store)
 
 
 STREAM_RATING_INGEST_SQL = f"""
@@ -39,7 +39,7 @@ def stream_movie_effects(
     """Every movie's current rating count, mean and regularised effect."""
     store = Store(spark, output_dir)
     ratings.track_movie_effects(stream_table(spark, data_dir, "ratings"), store).awaitTermination()
-    return store.read("movie_effects")
+    return ratings.read_movie_effects(store)
 
 
 STREAM_MOVIE_EFFECTS_SQL = f"""
@@ -57,7 +57,7 @@ def stream_yearly_genre_stats(
     arriving = stream_table(spark, data_dir, "ratings")
     movies = read_table(spark, data_dir, "movies")
     ratings.track_genres_by_year(arriving, movies, store).awaitTermination()
-    return store.read("genres_by_year")
+    return ratings.read_genres_by_year(store)
 
 
 STREAM_YEARLY_GENRE_STATS_SQL = f"""
@@ -82,7 +82,7 @@ def stream_prediction_error(
             fit_bias_model(read_table(spark, data_dir, "ratings")).save(out)
     lines = stream_table(spark, data_dir, "rating_lines")
     ratings.track_prediction_error(lines, BiasModel.load(models.latest()), store).awaitTermination()
-    return store.read("monthly_errors").drop("squared_error")
+    return ratings.read_prediction_error(store)
 
 
 STREAM_PREDICTION_ERROR_SQL = f"""
@@ -100,7 +100,7 @@ def stream_product_emotions(
     bodies = stream_table(spark, data_dir, "review_bodies")
     lexicon = read_table(spark, data_dir, "emotion_lexicon")
     reviews.track_product_emotions(bodies, lexicon, store).awaitTermination()
-    return store.read("product_emotions")
+    return reviews.read_product_emotions(store)
 
 
 STREAM_PRODUCT_EMOTIONS_SQL = f"""
@@ -122,7 +122,7 @@ def stream_product_sentiment(
     arriving = stream_table(spark, data_dir, "reviews")
     word_lists = (read_table(spark, data_dir, name) for name in ("stop_words", "polarity_lexicon"))
     reviews.track_product_sentiment(arriving, *word_lists, store).awaitTermination()
-    return store.read("product_sentiment")
+    return reviews.read_product_sentiment(store)
 
 
 STREAM_PRODUCT_SENTIMENT_SQL = PRODUCT_SENTIMENT_SQL

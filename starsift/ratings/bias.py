@@ -19,7 +19,7 @@ from starsift.operators.histograms import histogram_by_bins
 from starsift.plans.joins import lookup
 from starsift.plans.scratch import materialize, materialize_if_large
 from starsift.plans.sizing import literal_table
-from starsift.plans.skew import HotKeys, wide_sums
+from starsift.plans.skew import HotKeys, hot_keys, wide_sums
 from starsift.ratings.catalogue import Catalogue
 from starsift.ratings.sets import with_stars
 from starsift.sources.store import Version
@@ -44,12 +44,12 @@ class BiasModel:
         """``mu`` as a column; null for a model fitted on nothing."""
         return F.lit(self.mu).cast("double")
 
-    def with_effects(self, rows: DataFrame) -> DataFrame:
+    def with_effects(self, rows: DataFrame, hot: Mapping[str, HotKeys] | None = None) -> DataFrame:
         """Add a column ``<key>_effect`` per key; null where the key's value was never fitted."""
-        scored = rows
+        scored, hot = rows, hot_keys(rows, self.effects, hot)
         for key, table in self.effects.items():
             effect = table.select(key, F.col("effect").alias(f"{key}_effect"))
-            scored = join_effect(scored, effect, key, HotKeys(rows, key))
+            scored = join_effect(scored, effect, key, hot[key])
         return scored
 
     def prediction(self, cold_start: str = "null") -> Column:
@@ -60,10 +60,14 @@ class BiasModel:
         return sum((term(f"{key}_effect") for key in self.effects), self.mean)
 
     def predict(
-        self, rows: DataFrame, cold_start: str = "null", output: str = "prediction"
+        self,
+        rows: DataFrame,
+        cold_start: str = "null",
+        output: str = "prediction",
+        hot: Mapping[str, HotKeys] | None = None,
     ) -> DataFrame:
         """The rows with their prediction."""
-        scored = self.with_effects(rows).withColumn(output, self.prediction(cold_start))
+        scored = self.with_effects(rows, hot).withColumn(output, self.prediction(cold_start))
         return scored.drop(*(f"{key}_effect" for key in self.effects))
 
     def effect_rows(self, names: Mapping[str, str], output: str, data_type: str) -> DataFrame:
@@ -109,6 +113,11 @@ def mean_rating(ratings: DataFrame) -> float | None:
     return ratings.agg(F.avg("rating")).first()[0]
 
 
+def mean_of_tallies(tallies: DataFrame) -> float | None:
+    """The same mean from a table of counts ``n`` and ``total``s."""
+    return tallies.selectExpr("sum(total) / sum(n)").first()[0]
+
+
 def join_effect(rows: DataFrame, table: DataFrame, key: str, hot: HotKeys) -> DataFrame:
     """Look up an effect. Ids are never null; for any other key, null is a group of its own."""
     return lookup(rows, table, key, null_safe=key not in MOVIE_USER, hot=hot)
@@ -132,7 +141,10 @@ def can_pool(fitted_key: str, remaining_keys: Sequence[str]) -> bool:
 
 
 def fit_bias_model(
-    train: DataFrame, keys: Sequence[str] = MOVIE_USER, penalty: float = DEFAULT_PENALTY
+    train: DataFrame,
+    keys: Sequence[str] = MOVIE_USER,
+    penalty: float = DEFAULT_PENALTY,
+    hot: Mapping[str, HotKeys] | None = None,
 ) -> BiasModel:
     """Fit one effect per key, in order. No keys give the model that always predicts the mean."""
     if penalty < 0:
@@ -143,21 +155,20 @@ def fit_bias_model(
     sums = [F.sum("n").alias("n"), F.sum("residual").alias("residual")]
     shrunk = (F.col("residual") / (F.col("n") + float(penalty))).alias("effect")
 
-    effects = {}
+    effects, hot = {}, hot_keys(train, keys, hot)
     for index, key in enumerate(keys):
         effects[key] = materialize_if_large(cells.groupBy(key).agg(*sums).select(key, "n", shrunk))
         if remaining := keys[index + 1 :]:
-            cells = join_effect(cells, effects[key].drop("n"), key, HotKeys(train, key))
+            cells = join_effect(cells, effects[key].drop("n"), key, hot[key])
             cells = cells.selectExpr(*remaining, "n", "residual - n * effect AS residual")
         if can_pool(key, remaining):
             cells = materialize(cells.groupBy(*remaining).agg(*sums))
     return BiasModel(mu, float(penalty), effects)
 
 
-def movie_effect_spread(train: DataFrame) -> DataFrame:
-    """A histogram of the unpenalised movie effects."""
-    effect = (F.avg("rating") - mean_rating(train)).alias("effect")
-    effects = train.groupBy("movie_id").agg(effect)
+def movie_effect_spread(movie_tallies: DataFrame, mu: float | None) -> DataFrame:
+    """A histogram of the unpenalised movie effects, from each movie's ``n`` and ``total``."""
+    effects = movie_tallies.select((F.expr("total / n") - mu).alias("effect"))
     return histogram_by_bins(effects, "effect", EFFECT_BINS).withColumnRenamed("n", "movies")
 
 

@@ -6,7 +6,6 @@ it hands on blocks of whole lines, which are shuffled and then cut and parsed ac
 
 from __future__ import annotations
 
-import io
 import lzma
 import struct
 import zipfile
@@ -18,24 +17,24 @@ from typing import IO
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
+from starsift.plans.joins import lookup
+from starsift.plans.scratch import materialize, materialize_if_large
 from starsift.plans.tasks import ship_with_tasks
+from starsift.sources.files import map_files
 from starsift.sources.tables import read_files
 
 ship_with_tasks(__name__)
 
 BLOCK_BYTES = 32 << 10
-_BATCH_BYTES = 8 << 20
-_BLOCK_SCHEMA = pa.schema(
-    {
-        "archive_name": pa.string(),
-        "member": pa.string(),
-        "first_line_no": pa.int64(),
-        "text": pa.string(),
-        "error": pa.string(),
-    }
-)
+_BLOCK_COLUMNS = {
+    "member": pa.string(),
+    "first_line_no": pa.int64(),
+    "text": pa.string(),
+    "repairs": pa.int64(),
+    "error": pa.string(),
+}
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 # What the standard library raises for cut-off, damaged, encrypted or exotic archives.
 _UNREADABLE = (
     zipfile.BadZipFile,
@@ -60,14 +59,16 @@ def unpack(
 ) -> DataFrame:
     """Inflate the named members, in whatever folder they lie, into blocks of whole lines.
 
-    An unreadable archive gives no block, only one row with its ``error``. Pass the result to
-    :func:`member_lines` and :func:`unreadable_archives`.
+    The blocks are stored. An unreadable archive gives none, only one row with its ``error``. Pass
+    the result to :func:`member_lines`, :func:`unreadable_archives` and :func:`repaired_members`.
     """
-    inflate = partial(_unpack_batches, members=frozenset(members), block_bytes=block_bytes)
-    blocks = archives.select("archive_name", "content").mapInArrow(
-        inflate, from_arrow_schema(_BLOCK_SCHEMA)
-    )
-    return blocks.repartition("archive_name", "member", "first_line_no")
+    inflate = partial(_archive_blocks, members=frozenset(members), block_bytes=block_bytes)
+    inflated = map_files(archives, "archive_name", inflate, **_BLOCK_COLUMNS)
+    blocks = materialize(inflated.repartition("archive_name", "member", "first_line_no"))
+    # Checksums are verified at a member's end, so a damaged archive may have given blocks by then.
+    failed = materialize_if_large(unreadable_archives(blocks).toDF("archive_name", "failure"))
+    judged = lookup(blocks, failed, "archive_name")
+    return judged.where("error <=> failure").drop("failure")
 
 
 def member_lines(blocks: DataFrame, member: str) -> DataFrame:
@@ -87,44 +88,30 @@ def unreadable_archives(blocks: DataFrame) -> DataFrame:
     return blocks.where(F.col("error").isNotNull()).select("archive_name", "error")
 
 
-def _unpack_batches(
-    batches: Iterator[pa.RecordBatch], members: frozenset[str], block_bytes: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        pending, size = [], 0
-        for name, content in zip(batch["archive_name"], batch["content"], strict=True):
-            for block in _archive_blocks(content.as_py(), members, block_bytes):
-                pending.append({"archive_name": name.as_py(), **block})
-                size += len(block.get("text", ""))
-                if size >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(pending, _BLOCK_SCHEMA)
-                    pending, size = [], 0
-        yield pa.RecordBatch.from_pylist(pending, _BLOCK_SCHEMA)
+def repaired_members(blocks: DataFrame) -> DataFrame:
+    """The members that are not valid UTF-8, and how many ``repairs`` put U+FFFD into each."""
+    members = blocks.where("repairs > 0").groupBy("archive_name", "member")
+    return members.agg(F.sum("repairs").alias("repairs"))
 
 
-def _archive_blocks(content: bytes, members: frozenset[str], block_bytes: int) -> Iterator[dict]:
+def _archive_blocks(source: IO[bytes], members: frozenset[str], block_bytes: int) -> Iterator[dict]:
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        wanted = [info for info in archive.infolist() if info.filename.split("/")[-1] in members]
-        # Checksums are verified at a member's end. Reading to it first keeps damaged lines out.
-        for info in wanted:
-            with archive.open(info) as stream:
-                while stream.read(_BATCH_BYTES):
-                    pass
+        archive = zipfile.ZipFile(source)
+        for info in archive.infolist():
+            if info.filename.split("/")[-1] in members:
+                with archive.open(info) as stream:
+                    for block in _line_blocks(stream, block_bytes):
+                        yield {"member": info.filename, **block}
     except _UNREADABLE as error:
         yield {"error": f"{type(error).__name__}: {error}"}
-        return
-
-    for info in wanted:
-        with archive.open(info) as stream:
-            for first_line_no, text in _line_blocks(stream, block_bytes):
-                yield {"member": info.filename, "first_line_no": first_line_no, "text": text}
 
 
-def _line_blocks(stream: IO[bytes], block_bytes: int) -> Iterator[tuple[int, str]]:
+def _line_blocks(stream: IO[bytes], block_bytes: int) -> Iterator[dict]:
     """Runs of whole lines joined by LF, each with the number of its first line."""
     line_no = 1
     while block := stream.read(block_bytes) + stream.readline():
         block = block.replace(b"\r\n", b"\n").removesuffix(b"\n")
-        yield line_no, block.decode("utf-8", errors="replace")
+        text = block.decode("utf-8", errors="replace")
+        repairs = text.count(_REPLACEMENT) - block.count(_REPLACEMENT.encode())
+        yield {"first_line_no": line_no, "text": text, "repairs": repairs}
         line_no += block.count(b"\n") + 1

@@ -3,17 +3,31 @@
 Spark's own readers apply one header to all files, so mixed exports are taken apart with string
 functions instead: each file is cut into records, the records are shuffled so that a huge file does
 not stay in one task, and every record is matched to the names that its own file declares.
+
+Files in a folder are never held whole. JSON Lines is scanned in splits. In CSV only a reader that
+starts at the top knows whether a line break is inside quotes, so one task streams through a file.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import codecs
+import re
+from collections.abc import Callable, Iterable, Iterator
+from typing import IO
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.text import whole_number
 from starsift.operators.columns import lowercase_columns
+from starsift.plans.joins import lookup
+from starsift.plans.scratch import materialize
+from starsift.plans.tasks import ship_with_tasks
+from starsift.sources.files import map_files
+
+ship_with_tasks(__name__)
 
 # The declared schema: each column with the lower-cased name of its field, and its type.
 REVIEW_FIELDS = {
@@ -30,6 +44,7 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _CSV_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _CSV_RECORD = rf"{_BYTE_ORDER_MARK}(?!\r?\n|\z)({_CSV_FIELD}(?:,{_CSV_FIELD})*+)"
 _JSON_RECORD = rf"{_BYTE_ORDER_MARK}(\S[^\n]*+)"
+_ENDS_IN_QUOTES = re.compile(rf'(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+'.encode())
 _READER_OPTIONS = {
     "csv": {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False},
     "json": {"primitivesAsString": True},
@@ -46,10 +61,12 @@ def read_reviews(spark: SparkSession, path: str, file_format: str) -> DataFrame:
 def parse_records(files: DataFrame) -> DataFrame:
     """One typed row per record, with its ``file_name``, ``record_no`` and any ``problem``.
 
-    Only ``.csv`` and ``.jsonl`` files are read. Pass the result to :func:`accepted_records` and
+    A record is ``repaired`` if U+FFFD stands in it for bytes that were not UTF-8. Only ``.csv``
+    and ``.jsonl`` files are read. Pass the result to :func:`accepted_records` and
     :func:`rejected_records`.
     """
-    records = _split_records(files).repartition("file_name", "record_no")
+    split = _stream_records if "path" in files.columns else _split_records
+    records = split(_exports(files)).repartition("file_name", "record_no")
     is_csv = F.col("header").isNotNull()
     records = records.withColumn(
         "json", F.when(~is_csv, F.from_json("record", "map<string, string>"))
@@ -58,15 +75,17 @@ def parse_records(files: DataFrame) -> DataFrame:
     values = F.when(is_csv, _csv_fields(F.col("record"))).otherwise(F.map_values("json"))
     fields = F.struct(names.alias("names"), values.alias("values"))
     # A generator keeps later filters from being pushed down and parsing each record again.
-    parsed = records.select("file_name", "record_no", F.inline_outer(F.array(fields)))
+    parsed = records.select("file_name", "record_no", "repaired", F.inline_outer(F.array(fields)))
 
     def field(name: str) -> Column:
         return F.get("values", (F.array_position("names", name) - 1).cast("int"))
 
+    named = F.array_remove("names", "")
     problem = F.when(F.col("names").isNull(), "not a JSON object").when(
-        F.size(F.array_distinct("names")) < F.size("names"), "field names collide once lower-cased"
+        F.size(F.array_distinct(named)) < F.size(named), "field names collide once lower-cased"
     )
-    return parsed.select("file_name", "record_no", *_review_fields(field), problem.alias("problem"))
+    notes = problem.alias("problem"), "repaired"
+    return parsed.select("file_name", "record_no", *_review_fields(field), *notes)
 
 
 def accepted_records(records: DataFrame) -> DataFrame:
@@ -79,16 +98,25 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return records.where(F.col("problem").isNotNull()).select("file_name", "record_no", "problem")
 
 
-def load_report(records: DataFrame) -> DataFrame:
-    """Per file: how many ``records`` it has, and how many are ``rejected`` or ``incomplete``."""
+def load_report(records: DataFrame, files: DataFrame) -> DataFrame:
+    """Per file, empty ones too: its ``records``, and how many are faulty in each of three ways.
+
+    A record may be ``rejected`` or ``incomplete``, and besides that ``repaired``.
+    """
     has_gap = " OR ".join(f"{name} IS NULL" for name in REVIEW_COLUMNS)
-    return records.groupBy("file_name").agg(
-        F.count("*").alias("records"),
+    listed = records.unionByName(_exports(files).select("file_name"), allowMissingColumns=True)
+    return listed.groupBy("file_name").agg(
+        F.count("record_no").alias("records"),
         F.count("problem").alias("rejected"),
-        F.expr(f"count_if(problem IS NULL AND ({has_gap}))").alias("incomplete"),
+        F.expr(f"count_if(record_no > 0 AND problem IS NULL AND ({has_gap}))").alias("incomplete"),
+        F.count_if("repaired").alias("repaired"),
     )
 
 
+def _exports(files: DataFrame) -> DataFrame:
+    return files.where("endswith(file_name, '.csv') OR endswith(file_name, '.jsonl')")
+
+
 def _split_records(files: DataFrame) -> DataFrame:
     """The text of each record, numbered from 1, with its file's ``header`` names if it is CSV."""
     is_csv = F.col("file_name").endswith(".csv")
@@ -96,13 +124,81 @@ def _split_records(files: DataFrame) -> DataFrame:
     pattern = F.when(is_csv, _CSV_RECORD).otherwise(_JSON_RECORD)
     header = F.transform(_csv_fields(F.get("records", 0)), F.lower)
     records = (
-        files.where(is_csv | F.col("file_name").endswith(".jsonl"))
-        .select("file_name", F.regexp_extract_all(text, pattern, 1).alias("records"))
+        files.withColumn("is_valid", F.is_valid_utf8(F.col("content").cast("string")))
+        .select("file_name", "is_valid", F.regexp_extract_all(text, pattern, 1).alias("records"))
         .withColumn("header", F.when(is_csv, header))
-        .select("file_name", "header", F.posexplode_outer("records").alias("index", "record"))
+        .selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (index, record)")
     )
     record_no = F.col("index").cast("bigint") + F.when(is_csv, 0).otherwise(1)
-    return records.withColumn("record_no", record_no).where("record_no > 0")
+    repaired = ~F.col("is_valid") & F.col("record").contains("\N{REPLACEMENT CHARACTER}")
+    numbered = records.withColumns({"record_no": record_no, "repaired": repaired})
+    return numbered.where("record_no > 0")
+
+
+def _stream_records(files: DataFrame) -> DataFrame:
+    """The same as :func:`_split_records`, for files that are given by their paths."""
+    is_csv = F.col("file_name").endswith(".csv")
+    columns = {"header": pa.binary(), "record_no": pa.int64(), "record": pa.binary()}
+    records = map_files(files.where(is_csv), "file_name", _read_csv, **columns)
+    # The list of paths is no longer than the one that Spark keeps for any scan.
+    if paths := [path for (path,) in files.where(~is_csv).select("path").collect()]:
+        records = records.unionByName(_scan_json_lines(files, paths), allowMissingColumns=True)
+    header, record = (F.col(name).cast("string") for name in ("header", "record"))
+    return records.withColumns(
+        {
+            "header": F.transform(_csv_fields(F.make_valid_utf8(header)), F.lower),
+            "record": F.make_valid_utf8(record),
+            "repaired": ~F.is_valid_utf8(record),
+        }
+    )
+
+
+def _scan_json_lines(files: DataFrame, paths: list[str]) -> DataFrame:
+    """The lines that are not blank. Each split numbers its own, and their counts give offsets."""
+
+    def uniform(path: str) -> Column:
+        return F.regexp_replace(path, ":/+", ":/").alias("path")
+
+    literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(path)) for path in paths]
+    lines = files.sparkSession.read.text(literal_paths, lineSep="\n")
+    lines = materialize(
+        lines.where(F.col("value").rlike(r"\S")).select(
+            uniform("_metadata.file_path"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").cast("binary").alias("record"),
+        )
+    )
+    so_far = F.sum("lines").over(Window.partitionBy("path").orderBy("split"))
+    splits = (
+        lines.groupBy("path", "split")
+        .agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
+        .join(files.select("file_name", uniform("path")), "path")
+        .select("path", "split", "file_name", (so_far - F.col("last")).alias("offset"))
+    )
+    numbered = lookup(lines, materialize(splits), ["path", "split"])
+    return numbered.selectExpr("file_name", "serial + offset AS record_no", "record")
+
+
+def _read_csv(stream: IO[bytes]) -> Iterator[dict]:
+    if stream.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
+        stream.seek(0)
+    records = filter(None, (re.sub(rb"\r?\n\Z", b"", record) for record in _join_quoted(stream)))
+    header = next(records, None)
+    for number, record in enumerate(records, 1):
+        yield {"header": header, "record_no": number, "record": record}
+
+
+def _join_quoted(lines: Iterable[bytes]) -> Iterator[bytes]:
+    """Joins the lines that a quoted field spans. A quote that is never closed is plain text."""
+    held: list[bytes] = []
+    for line in lines:
+        is_open = _ENDS_IN_QUOTES.fullmatch(b'"' + line if held else line)
+        held.append(line)
+        if not is_open:
+            yield b"".join(held)
+            held = []
+    yield from held
 
 
 def _csv_fields(record: Column) -> Column:

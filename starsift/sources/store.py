@@ -68,7 +68,7 @@ class Store:
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         self.spark = spark
         self.path = (path or scratch_folder(spark).path).rstrip("/")
-        self._written: list[OwnFolder] = []
+        self._written: dict[int, OwnFolder] = {}
 
     def versions(self) -> list[Version]:
         """The committed versions, oldest first."""
@@ -103,12 +103,16 @@ class Store:
         folder = OwnFolder(self.spark, self.path, _label(number))
         yield Version(self.spark, folder.path)
         folder.touch(COMMIT_MARKER)
-        self._written.append(folder)
+        self._written[number] = folder
 
     def prune(self, keep: int) -> None:
         """Remove all but the last ``keep`` of the versions that this very object committed."""
-        while len(self._written) > keep:
-            self._written.pop(0).remove()
+        self.prune_except(set(sorted(self._written, reverse=True)[:keep]))
+
+    def prune_except(self, numbers: set[int]) -> None:
+        """Remove the versions that this very object committed, but for those with these numbers."""
+        for number in self._written.keys() - numbers:
+            self._written.pop(number).remove()
 
     def _committed(self) -> list[Version]:
         versions = self.versions()

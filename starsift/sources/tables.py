@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.plans.filesystem import glob
+from starsift.sources.files import list_files
 
 SCHEMAS = {
     "ratings": "user_id bigint, movie_id bigint, rating double, rated_at bigint",
@@ -50,7 +51,6 @@ def stream_table(
 
 
 def read_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The files under a folder as one of :data:`FILE_TABLES`, each named by its full path."""
+    """The files under a folder as one of :data:`FILE_TABLES`, named by their path within it."""
     name_column, pattern = FILE_TABLES[name]
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    return files.select(files["path"].alias(name_column), "content")
+    return list_files(spark, folder, pattern, name_column)

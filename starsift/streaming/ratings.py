@@ -1,7 +1,7 @@
 """Streams of ratings.
 
-None of them sets a watermark: a rating counts however late it comes. State stays bounded because
-it is a few sums per movie or month, never the ratings themselves.
+None of them sets a watermark: a rating counts however late it comes. They keep no state but the
+stored sums, to which each micro-batch adds its own, so a batch costs what arrives in it.
 """
 
 from __future__ import annotations
@@ -11,15 +11,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.functions.dates import epoch_month
-from starsift.operators.columns import append_rows
+from starsift.operators.summaries import roll_up
+from starsift.plans.joins import lookup
 from starsift.plans.scratch import materialize
-from starsift.ratings.bias import DEFAULT_PENALTY, BiasModel
-from starsift.ratings.catalogue import ENRICHED_COLUMNS, Catalogue, with_rating_year
+from starsift.plans.sizing import literal_table
+from starsift.ratings.bias import DEFAULT_PENALTY, BiasModel, mean_of_tallies
+from starsift.ratings.catalogue import ENRICHED_COLUMNS, Catalogue, split_genres, with_rating_year
 from starsift.ratings.errors import squared_errors
-from starsift.ratings.exploration import TIE_DECIMALS, genre_means, tally_movies
+from starsift.ratings.exploration import TIE_DECIMALS, tally_movies
+from starsift.sources.changes import ChangeLog, sum_by
 from starsift.sources.lines import bad_rating_lines, parse_ratings
 from starsift.sources.store import Store
-from starsift.streaming.sinks import write_stream
+from starsift.streaming.sinks import write_changes, write_stream
+
+_INGESTED = (
+    "line_id bigint, user_id bigint, movie_id bigint, rating double, title string, genres string, "
+    "rating_year int, movie_year int, movie_age int"
+)
 
 
 def ingest_rating_lines(
@@ -34,66 +42,90 @@ def ingest_rating_lines(
             "bad_lines": bad_rating_lines(batch),
         }
 
-    return write_stream(lines, store, tables, interval, output_mode="append", replace=False)
+    return write_stream(lines, store, tables, interval, replace=False)
+
+
+def read_ingested_ratings(store: Store) -> DataFrame:
+    """All that :func:`ingest_rating_lines` has taken in, which may be nothing yet."""
+    if store.is_empty():
+        return literal_table(store.spark, [], _INGESTED)
+    return store.read_appended("ratings")
 
 
 def track_movie_effects(
-    ratings: DataFrame,
-    store: Store,
-    penalty: float = DEFAULT_PENALTY,
-    interval: str | None = None,
+    ratings: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the table ``movie_effects`` current.
+    """Keep each movie's count and sum current. A batch writes those of its own ratings only."""
+    return write_changes(ratings, _movie_tallies(store), tally_movies, interval)
 
-    Every rating moves the overall mean and with it every movie's effect. So the state is a count
-    and a sum per movie, and all effects are derived from it anew after each batch.
-    """
 
-    def tables(tallies: DataFrame) -> dict[str, DataFrame]:
-        tallies = materialize(tallies)
-        mu = tallies.selectExpr("sum(total) / sum(n)").first()[0]
-        effect = (F.col("total") - F.col("n") * mu) / (F.col("n") + penalty)
-        effects = tallies.select(
-            "movie_id",
-            "n",
-            F.expr("total / n").alias("avg_rating"),
-            F.round(effect, TIE_DECIMALS).alias("b_i"),
-        )
-        return {"movie_effects": effects}
+def read_movie_effects(store: Store, penalty: float = DEFAULT_PENALTY) -> DataFrame:
+    """The current effects. Every rating moves the mean and so all of them; they are not stored."""
+    tallies = _movie_tallies(store).read()
+    effect = (F.col("total") - F.col("n") * mean_of_tallies(tallies)) / (F.col("n") + penalty)
+    return tallies.select(
+        "movie_id",
+        "n",
+        F.expr("total / n").alias("avg_rating"),
+        F.round(effect, TIE_DECIMALS).alias("b_i"),
+    )
 
-    return write_stream(tally_movies(ratings), store, tables, interval)
+
+def _movie_tallies(store: Store) -> ChangeLog:
+    schema = "movie_id bigint, n bigint, total double"
+    return ChangeLog(store, "movie_tallies", schema, sum_by("movie_id"))
 
 
 def track_genres_by_year(
     ratings: DataFrame, movies: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the table ``genres_by_year`` current, crediting each rating to the year it was made."""
+    """Keep the sums per year and genre current; a rating counts for the year it was made."""
+
+    def changes(batch: DataFrame) -> DataFrame:
+        tallies = tally_movies(with_rating_year(batch.dropna(subset="rated_at")), "rating_year")
+        tallies = materialize(tallies)
+        # A small batch picks its movies out of a large catalogue without shuffling that.
+        listed = lookup(movies.select("movie_id", "genres"), tallies, "movie_id", "left_semi")
+        per_genre = split_genres(tallies.join(listed, "movie_id", "left").drop("movie_id"))
+        return log.combine(per_genre)
+
+    log = _genre_tallies(store)
+    return write_changes(ratings, log, changes, interval)
 
-    def tables(tallies: DataFrame) -> dict[str, DataFrame]:
-        described = tallies.join(movies.select("movie_id", "genres"), "movie_id", "left")
-        return {"genres_by_year": genre_means(described, "rating_year")}
 
-    tallies = tally_movies(with_rating_year(ratings.dropna(subset="rated_at")), "rating_year")
-    return write_stream(tallies, store, tables, interval)
+def read_genres_by_year(store: Store) -> DataFrame:
+    """The current count and mean rating of each year and genre."""
+    return roll_up(_genre_tallies(store).read(), ["rating_year", "genre"], "avg_rating")
+
+
+def _genre_tallies(store: Store) -> ChangeLog:
+    schema = "rating_year int, genre string, n bigint, total double"
+    return ChangeLog(store, "genre_tallies", schema, sum_by("rating_year", "genre"))
 
 
 def track_prediction_error(
     lines: DataFrame, model: BiasModel, store: Store, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the table ``monthly_errors`` of a fixed model current.
+    """Keep the monthly squared errors of a fixed model current.
 
     The user effects may be too large to broadcast, so each batch is scored as a batch job, with its
-    skew handling, and its sums are added to those of the previous version.
+    skew handling.
     """
 
-    def tables(batch: DataFrame) -> dict[str, DataFrame]:
+    def changes(batch: DataFrame) -> DataFrame:
         ratings = parse_ratings(batch).dropna(subset=["rating", "rated_at"])
         scored = model.predict(ratings).withColumn("month", epoch_month("rated_at"))
-        sums = squared_errors(scored, by=["month"])
-        if not store.is_empty():
-            both = append_rows(sums, store.read("monthly_errors").drop("rmse"))
-            sums = both.groupBy("month").sum().toDF(*sums.columns)
-        error = F.expr("sqrt(try_divide(squared_error, n - n_missing))")
-        return {"monthly_errors": sums.withColumn("rmse", error)}
-
-    return write_stream(lines, store, tables, interval, output_mode="append")
+        return squared_errors(scored, by=["month"])
+
+    return write_changes(lines, _error_sums(store), changes, interval)
+
+
+def read_prediction_error(store: Store) -> DataFrame:
+    """Per month so far: ratings ``n``, ``n_missing`` without a prediction, and the ``rmse``."""
+    error = F.expr("sqrt(try_divide(squared_error, n - n_missing))")
+    return _error_sums(store).read().withColumn("rmse", error).drop("squared_error")
+
+
+def _error_sums(store: Store) -> ChangeLog:
+    schema = "month string, n bigint, n_missing bigint, squared_error double"
+    return ChangeLog(store, "monthly_errors", schema, sum_by("month"))

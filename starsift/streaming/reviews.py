@@ -1,4 +1,4 @@
-"""Streams of reviews. They use the batch operators unchanged, with Spark keeping the sums."""
+"""Streams of reviews. They use the batch operators unchanged, and store each batch's sums."""
 
 from __future__ import annotations
 
@@ -10,27 +10,36 @@ from starsift.functions.text import strip_tags
 from starsift.operators.columns import drop_incomplete
 from starsift.reviews.cleaning import clean, decode_bodies
 from starsift.reviews.emotions import CATEGORIES, count_emotions, with_net_score
-from starsift.reviews.sentiment import opinion_terms, product_polarity
+from starsift.reviews.sentiment import product_polarity, tag_sentiment
+from starsift.reviews.terms import TERM_KEY, meaningful, tokenize
+from starsift.sources.changes import ChangeLog, sum_by
 from starsift.sources.store import Store
-from starsift.streaming.sinks import write_stream
+from starsift.streaming.sinks import write_changes
 
 
 def track_product_emotions(
     raw_reviews: DataFrame, lexicon: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the table ``product_emotions`` current from reviews whose text is still bytes."""
+    """Keep each product's emotion counts current, from reviews whose text is still bytes."""
 
-    def tables(counts: DataFrame) -> dict[str, DataFrame]:
-        per_product = counts.groupBy("productid").agg(
-            F.sum("reviews").alias("reviews"),
-            F.expr("sum(if(status = 'invalid', reviews, 0))").alias("unreadable"),
-            *(F.sum(category).alias(category) for category in CATEGORIES),
-        )
-        return {"product_emotions": with_net_score(per_product)}
+    def changes(batch: DataFrame) -> DataFrame:
+        reviews = decode_bodies(drop_incomplete(batch)).withColumn("text", strip_tags("text"))
+        counts = count_emotions(reviews, lexicon, by=["productid", "status"])
+        unreadable = F.expr("if(status = 'invalid', reviews, 0)")
+        return log.combine(counts.withColumn("unreadable", unreadable).drop("status"))
 
-    reviews = decode_bodies(drop_incomplete(raw_reviews)).withColumn("text", strip_tags("text"))
-    counts = count_emotions(reviews, lexicon, by=["productid", "status"])
-    return write_stream(counts, store, tables, interval)
+    log = _emotion_counts(store)
+    return write_changes(raw_reviews, log, changes, interval)
+
+
+def read_product_emotions(store: Store) -> DataFrame:
+    """Each product's current counts and net score."""
+    return with_net_score(_emotion_counts(store).read())
+
+
+def _emotion_counts(store: Store) -> ChangeLog:
+    counts = ", ".join(f"{name} bigint" for name in ("reviews", "unreadable", *CATEGORIES))
+    return ChangeLog(store, "product_emotions", f"productid string, {counts}", sum_by("productid"))
 
 
 def track_product_sentiment(
@@ -40,15 +49,31 @@ def track_product_sentiment(
     store: Store,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep the table ``product_sentiment`` current.
+    """Keep each product's numbers of negative and positive term rows current.
 
     A term row counts once over the whole stream, so the state remembers those that have matched:
     at most one per product, lexicon entry and star score. It is an aggregate, not a deduplication,
-    so that the repeats of a popular product are merged before the shuffle.
+    so that the repeats of a popular product are merged before the shuffle. A batch emits only the
+    rows that it touches, and a row is new if no batch with another timestamp has had it.
     """
+    matches = tag_sentiment(tokenize(clean(reviews)), meaningful(lexicon, stop_words))
+    touched = (
+        matches.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*TERM_KEY, "sentiment")
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+    )
+
+    def changes(batch: DataFrame) -> DataFrame:
+        return product_polarity(batch.where("is_new"))
+
+    return write_changes(touched, _polarity_counts(store), changes, interval, "update")
+
+
+def read_product_sentiment(store: Store) -> DataFrame:
+    """Each product's current negative, positive and net sentiment."""
+    return _polarity_counts(store).read()
 
-    def tables(tagged: DataFrame) -> dict[str, DataFrame]:
-        return {"product_sentiment": product_polarity(tagged)}
 
-    tagged = opinion_terms(clean(reviews), stop_words, lexicon)
-    return write_stream(tagged, store, tables, interval)
+def _polarity_counts(store: Store) -> ChangeLog:
+    schema = "productid string, negative bigint, positive bigint, sentiment bigint"
+    return ChangeLog(store, "product_sentiment", schema, sum_by("productid"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.plans.scratch import temporary_tables
+from starsift.sources.changes import ChangeLog
 from starsift.sources.store import Store
 
 # Superseded versions of a replaced table that stay behind for readers who are still on them.
@@ -20,7 +21,7 @@ def write_stream(
     tables: Callable[[DataFrame], Mapping[str, DataFrame]],
     interval: str | None = None,
     *,
-    output_mode: str = "complete",
+    output_mode: str = "append",
     replace: bool = True,
 ) -> StreamingQuery:
     """Commit the ``tables`` of each micro-batch as the store version with the batch's number.
@@ -50,3 +51,19 @@ def write_stream(
         .trigger(**trigger)
         .start()
     )
+
+
+def write_changes(
+    stream: DataFrame,
+    log: ChangeLog,
+    changes: Callable[[DataFrame], DataFrame],
+    interval: str | None = None,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Commit only the ``changes`` that each micro-batch makes to a table that may be large."""
+
+    def tables(batch: DataFrame) -> dict[str, DataFrame]:
+        log.prune(RECENT_VERSIONS)
+        return {log.name: log.entry(changes(batch))}
+
+    return write_stream(stream, log.store, tables, interval, output_mode=output_mode, replace=False)

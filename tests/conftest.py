@@ -7,12 +7,12 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from starsift.plans.scratch import SHARED_FOLDER_SETTING
 from starsift.session import local_session
 from tests.awkward_tables import write_awkward_tables
-from tests.support import BROADCAST_SETTING, session_setting
+from tests.support import BROADCAST_SETTING, plan_of, session_setting
 
 
 @pytest.fixture(scope="session")
@@ -66,3 +66,16 @@ def no_broadcast(spark: SparkSession) -> Iterator[None]:
     """Makes every table count as too large to broadcast."""
     with session_setting(spark, BROADCAST_SETTING, "-1"):
         yield
+
+
+@pytest.fixture
+def all_plans(monkeypatch):
+    """Gives the plan of a result together with those of all tables written on the way to it."""
+    written, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, path):
+        written.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return lambda result: "\n".join([*written, plan_of(result)])

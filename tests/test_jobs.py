@@ -8,12 +8,14 @@ from urllib.parse import urlparse
 import pytest
 
 from starsift.jobs import maintenance
+from starsift.plans.sizing import literal_table
 from starsift.queries import rating_intake, rating_models, review_intake, review_terms
 from starsift.queries.rating_splits import train_test_validation_split
 from starsift.queries.review_topics import review_mining_study
 from starsift.reviews.cleaning import clean
+from starsift.sources import changes
 from starsift.sources.store import Store, Version
-from starsift.sources.tables import read_table
+from starsift.sources.tables import SCHEMAS, read_files, read_table
 from tests import brute_force
 from tests.awkward_tables import BAD_RATING_LINES, write_table
 from tests.support import assert_matches_sql, assert_rows, rows_of, stored_rows
@@ -150,6 +152,46 @@ def test_merging_movies_again_changes_nothing(spark, awkward_dir, tmp_path):
     assert_rows(second, [(*row[:3], "unchanged") for row in first])
 
 
+def test_a_one_line_delivery_neither_reads_nor_rewrites_the_ratings(
+    spark, tiny_dir, tmp_path, all_plans
+):
+    store = Store(spark, str(tmp_path))
+    maintenance.start_latest_ratings(store, read_table(spark, tiny_dir, "ratings"))
+    before, scans = rows_of(store.read("ratings")), all_plans(spark.range(1)).count("FileScan")
+    user, movie, *_ = before[0]
+    line = [(1, "late.dat", f"{user}::{movie}::0.5::1999999999")]
+    maintenance.upsert_ratings(store, literal_table(spark, line, SCHEMAS["rating_lines"]))
+    assert all_plans(spark.range(1)).count("FileScan") == scans
+    winner = (user, movie, 0.5, 1999999999, "delivered", 1)
+    assert_rows(store.read("changes"), [winner])
+    assert_rows(maintenance.read_latest_ratings(store), [winner, *before[1:]])
+
+
+def test_later_movie_deliveries_win_across_merged_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changes, "MERGE_FAN", 2)
+    store = Store(spark, str(tmp_path))
+    movies = [(1, "Kept", "A"), (2, "Old", "B")]
+    maintenance.start_movies(store, literal_table(spark, movies, SCHEMAS["movies"]))
+    for line_id, line in [(9, "2::Newer::B"), (1, "2::Newest::C"), (2, "3::Added::D")]:
+        delivery = literal_table(spark, [(line_id, "movies.dat", line)], SCHEMAS["movie_lines"])
+        maintenance.upsert_movies(store, delivery)
+        assert store.read("changes").count() == 1
+    expected = [(1, "Kept", "A", "unchanged"), (2, "Newest", "C", "unchanged")]
+    assert_rows(maintenance.read_movies(store), [*expected, (3, "Added", "D", "inserted")])
+
+
+def test_a_file_counts_once_from_any_folder_and_a_changed_one_is_reported(spark, tmp_path):
+    store, stop_words = Store(spark, str(tmp_path / "out")), literal_table(spark, [], "word string")
+    maintenance.start_term_table(store, literal_table(spark, [], SCHEMAS["reviews"]), stop_words)
+    for folder, text, conflicts in [("one", "tea", 0), ("two", "tea", 0), ("three", "milk", 1)]:
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "a.csv").write_text(f"Id,ProductId,Score,Text\n1,P,5,{text}\n")
+        files = read_files(spark, str(tmp_path / folder), "review_files")
+        merged = maintenance.merge_review_files(store, files, stop_words)
+        assert_rows(merged.select("word", "n"), [("tea", 1)])
+        assert_rows(store.read("conflicts").select("file_name"), [("a.csv",)] * conflicts)
+
+
 def test_a_merged_term_table_equals_a_fresh_build(spark, data_dir):
     assert_rows(review_terms.merge_term_table(spark, data_dir), merged_terms(data_dir))
 

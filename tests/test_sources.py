@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from starsift.plans.sizing import literal_table
 from starsift.queries.rating_intake import archive_member_lines
 from starsift.queries.review_intake import load_review_files, review_load_report
-from starsift.sources import archives, lines, review_files
+from starsift.sources import archives, files, lines, review_files
 from starsift.sources.store import Store
-from starsift.sources.tables import SCHEMAS
+from starsift.sources.tables import SCHEMAS, read_files
 from tests import brute_force
 from tests.awkward_tables import BAD_RATING_LINES, csv_bytes, jsonl_bytes, zip_bytes
 from tests.support import assert_rows, rows_of, session_setting, stored_rows
@@ -27,9 +27,24 @@ def unpack(spark, contents, block_bytes=archives.BLOCK_BYTES):
     return archives.unpack(table, ["ratings.dat"], block_bytes)
 
 
-def parse_files(spark, contents):
-    table = literal_table(spark, contents.items(), SCHEMAS["review_files"])
-    return review_files.parse_records(table)
+@pytest.fixture(params=["table", "folder"])
+def exports(request, spark, tmp_path):
+    """Makes a table of review files, either of their bytes or of their paths in a folder."""
+
+    def make(contents):
+        if request.param == "table":
+            return literal_table(spark, contents.items(), SCHEMAS["review_files"])
+        (tmp_path / "some exports").mkdir()
+        for name, content in contents.items():
+            (tmp_path / "some exports" / name).write_bytes(content)
+        return read_files(spark, str(tmp_path / "some exports"), "review_files")
+
+    return make
+
+
+@pytest.fixture
+def parse_files(exports):
+    return lambda contents: review_files.parse_records(exports(contents))
 
 
 def test_archive_lines_match_the_standard_library(spark, data_dir):
@@ -58,11 +73,11 @@ def test_a_damaged_member_gives_no_lines_at_all(spark):
     assert "CRC" in archives.unreadable_archives(blocks).first()["error"]
 
 
-def test_one_huge_file_is_parsed_by_many_tasks(spark):
+def test_one_huge_file_is_parsed_by_many_tasks(spark, parse_files):
     archive = zip_bytes({"ratings.dat": "1::2::3::4\n" * 100_000})
     export = csv_bytes(HEADER, [(1, "P", 5, "same")] * 5000)
     with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
-        for table in (unpack(spark, {"a.zip": archive}), parse_files(spark, {"a.csv": export})):
+        for table in (unpack(spark, {"a.zip": archive}), parse_files({"a.csv": export})):
             assert table.select(F.spark_partition_id()).distinct().count() == 4
 
 
@@ -115,24 +130,24 @@ def test_review_files_match_the_standard_library(spark, data_dir):
 
 
 def test_a_data_folder_may_hold_the_exports_as_plain_files(spark, awkward_dir, tmp_path):
-    files = stored_rows(awkward_dir, "review_files")
+    contents = stored_rows(awkward_dir, "review_files")
     (tmp_path / "review_files").mkdir()
-    for name, content in files:
+    for name, content in contents:
         (tmp_path / "review_files" / name).write_bytes(content)
-    loaded = load_review_files(spark, str(tmp_path))
-    loaded = loaded.withColumn("file_name", F.substring_index("file_name", "/", -1))
-    assert_rows(loaded, brute_force.review_records(files))
+    assert_rows(load_review_files(spark, str(tmp_path)), brute_force.review_records(contents))
 
 
 def test_the_load_report_counts_what_cleaning_drops(spark, data_dir):
     records = brute_force.review_records(stored_rows(data_dir, "review_files"))
     sizes = Counter(row[0] for row in records)
     incomplete = Counter(row[0] for row in records if None in row)
-    expected = [(name, size, 0, incomplete[name]) for name, size in sizes.items()]
+    names = [name for name, _ in stored_rows(data_dir, "review_files")]
+    exported = [name for name in names if name.endswith((".csv", ".jsonl"))]
+    expected = [(name, sizes[name], 0, incomplete[name], 0) for name in exported]
     assert_rows(review_load_report(spark, data_dir), expected)
 
 
-def test_any_text_survives_a_round_trip_through_either_format(spark):
+def test_any_text_survives_a_round_trip_through_either_format(parse_files):
     rng = random.Random(3)
     pieces = ['""', "\r\n", "NA", *'",\n\\ \t#é😋\u2028\ufeff']
     texts = ["".join(rng.choices(pieces, k=rng.randrange(1, 8))) for _ in range(400)]
@@ -142,11 +157,11 @@ def test_any_text_survives_a_round_trip_through_either_format(spark):
         "quoted.csv": csv_bytes(HEADER, rows, quoting=csv.QUOTE_ALL, lineterminator="\n")[:-1],
         "records.jsonl": jsonl_bytes(HEADER, rows),
     }
-    found = review_files.accepted_records(parse_files(spark, contents))
+    found = review_files.accepted_records(parse_files(contents))
     assert_rows(found, [(name, *row) for name in contents for row in rows])
 
 
-def test_a_byte_order_mark_is_no_part_of_the_first_record(spark):
+def test_a_byte_order_mark_is_no_part_of_the_first_record(parse_files):
     rows = [(1, "P", 5, "text")]
     contents = {
         "quoted.csv": csv_bytes(HEADER, rows, quoting=csv.QUOTE_ALL),
@@ -154,35 +169,77 @@ def test_a_byte_order_mark_is_no_part_of_the_first_record(spark):
         "bare.csv": b"",
     }
     marked = {name: codecs.BOM_UTF8 + content for name, content in contents.items()}
-    expected = [(name, 1, *rows[0], None) for name in ("quoted.csv", "late.jsonl")]
-    assert_rows(parse_files(spark, marked), expected)
+    expected = [(name, 1, *rows[0], None, False) for name in ("quoted.csv", "late.jsonl")]
+    assert_rows(parse_files(marked), expected)
 
 
-def test_absent_empty_and_unfit_values_become_null(spark):
+def test_absent_empty_and_unfit_values_become_null(parse_files):
     contents = {
         "a.csv": b'text,ID,score\r\n"",9223372036854775808,2147483648\r\n\r\nshort\r\n,,\r\n',
         "b.jsonl": b'{"ID": "07", "Score": 5.0, "ProductId": 12, "x": [{}]}\r\n\n{"text": null}',
     }
     empty = (None, None, None, None)
     assert_rows(
-        review_files.accepted_records(parse_files(spark, contents)).drop("file_name"),
+        review_files.accepted_records(parse_files(contents)).drop("file_name"),
         [empty, (None, None, None, "short"), empty, (7, "12", None, None), empty],
     )
 
 
-def test_ambiguous_and_malformed_records_are_set_aside(spark):
+def test_ambiguous_and_malformed_records_are_set_aside(exports):
     contents = {
         "a.csv": b"Id,Text,TEXT\n1,x,y\n",
         "b.jsonl": b'{"id": 1, "ID": 2}\n{"id": 3\n{"id": 4}\n',
     }
-    records = parse_files(spark, contents)
+    table = exports(contents)
+    records = review_files.parse_records(table)
     collide = "field names collide once lower-cased"
     assert_rows(
         review_files.rejected_records(records),
         [("a.csv", 1, collide), ("b.jsonl", 1, collide), ("b.jsonl", 2, "not a JSON object")],
     )
     assert rows_of(review_files.accepted_records(records)) == [("b.jsonl", 4, None, None, None)]
-    assert_rows(review_files.load_report(records), [("a.csv", 1, 1, 0), ("b.jsonl", 3, 2, 1)])
+    report = review_files.load_report(records, table)
+    assert_rows(report, [("a.csv", 1, 1, 0, 0), ("b.jsonl", 3, 2, 1, 0)])
+
+
+def test_every_export_has_a_report_row(exports):
+    table = exports(
+        {
+            "header only.csv": b"Id,ProductId,Score,Text\n",
+            "empty.jsonl": b"",
+            "unnamed.csv": b'Id,ProductId,Score,Text,,\n1,P,5,a 5" tin,,\n2,P,5,"never closed\n',
+            "latin.csv": b"Id,ProductId,Score,Text\n1,P,5,caf\xe9\n2,P,5,tea\n",
+            "[1]%20+é.jsonl": b'{"id": 1, "productid": "P", "score": 5, "text": "caf\xe9"}',
+            "notes.txt": b"skipped",
+        }
+    )
+    expected = [("header only.csv", 0, 0), ("empty.jsonl", 0, 0), ("unnamed.csv", 2, 0)]
+    expected += [("latin.csv", 2, 1), ("[1]%20+é.jsonl", 1, 1)]
+    report = review_files.load_report(review_files.parse_records(table), table)
+    assert_rows(report, [(name, records, 0, 0, repaired) for name, records, repaired in expected])
+
+
+def test_one_large_json_lines_file_is_scanned_by_several_tasks(spark, tmp_path, scratch_dir):
+    rows = [(n, "P", 5, "text " * (n % 9 + 1)) for n in range(1, 3001)]
+    (tmp_path / "large.jsonl").write_bytes(jsonl_bytes(HEADER, rows).replace(b"\n", b"\n\n"))
+    table = read_files(spark, str(tmp_path), "review_files")
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "50k"):
+        records = review_files.parse_records(table)
+    assert "content" not in table.columns
+    assert max(len(list(folder.glob("rows/*.parquet"))) for folder in scratch_dir.iterdir()) > 3
+    assert_rows(records.select("record_no", "review_id"), [(n, n) for n, *_ in rows])
+
+
+def test_spark_fetches_the_files_that_arrow_cannot_open(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "_can_open", lambda path: False)
+    (tmp_path / "a b").mkdir()
+    (tmp_path / "a b" / "c d.csv").write_bytes(b"x")
+    assert_rows(read_files(spark, str(tmp_path), "review_files"), [("a b/c d.csv", b"x")])
+
+
+def test_invalid_bytes_in_a_member_are_counted(spark):
+    content = zip_bytes({"ratings.dat": b"\xff\n\xef\xbf\xbd\n\xfe"})
+    assert_rows(archives.repaired_members(unpack(spark, {"a": content})), [("a", "ratings.dat", 2)])
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json", "parquet", "orc"])

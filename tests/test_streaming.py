@@ -7,10 +7,11 @@ from pyspark.errors import StreamingQueryException
 
 from starsift.plans.filesystem import OwnFolder
 from starsift.queries import streams
+from starsift.sources import changes
 from starsift.sources.store import Store
 from starsift.sources.tables import SCHEMAS, stream_table
 from starsift.streaming import sinks
-from starsift.streaming.ratings import track_movie_effects
+from starsift.streaming.ratings import read_movie_effects, track_movie_effects
 from tests.awkward_tables import BAD_RATING_LINES, write_table
 from tests.support import assert_matches_sql, assert_rows, stored_rows
 
@@ -33,10 +34,15 @@ def test_a_restarted_stream_counts_every_row_once(spark, awkward_dir, tmp_path,
     rows = stored_rows(awkward_dir, streamed)
     random.Random(9).shuffle(rows)
 
+    (data / f"{streamed}.parquet").mkdir()
+    before_any_file = query(spark, str(data), output)
+    assert before_any_file.isEmpty()
     for arrival in range(2):
         write_table(data, streamed, rows[arrival::2], part=f"arrival-{arrival}")
         assert_matches_sql(query(spark, str(data), output), str(data), sql)
-    assert_matches_sql(query(spark, str(data), output), awkward_dir, sql)
+    final = query(spark, str(data), output)
+    assert_matches_sql(final, awkward_dir, sql)
+    assert before_any_file.dtypes == final.dtypes
 
 
 def test_bad_lines_are_set_aside(spark, awkward_dir, tmp_path):
@@ -46,15 +52,46 @@ def test_bad_lines_are_set_aside(spark, awkward_dir, tmp_path):
     assert_rows(Store(spark, str(tmp_path)).read_appended("bad_lines"), expected)
 
 
-def test_many_small_batches_leave_only_recent_versions(spark, awkward_dir, tmp_path):
+def test_many_small_batches_leave_only_the_versions_still_needed(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(changes, "MERGE_FAN", 2)
     ratings = stored_rows(awkward_dir, "ratings")
-    for part in range(5):
-        write_table(tmp_path, "ratings", ratings[part::5], part=f"part-{part}")
+    for part in range(7):
+        write_table(tmp_path, "ratings", ratings[part::7], part=f"part-{part}")
     store = Store(spark, str(tmp_path / "output"))
     arriving = stream_table(spark, str(tmp_path), "ratings", files_per_batch=1)
     track_movie_effects(arriving, store).awaitTermination()
+    assert [version.number for version in store.versions()] == [3, 4, 5, 6]
+    assert_matches_sql(read_movie_effects(store), awkward_dir, streams.STREAM_MOVIE_EFFECTS_SQL)
+
+
+def test_replaced_tables_leave_only_recent_versions(spark, tmp_path):
+    for part in range(5):
+        write_table(tmp_path, "stop_words", [("word",)], part=f"part-{part}")
+    store = Store(spark, str(tmp_path / "output"))
+    arriving = stream_table(spark, str(tmp_path), "stop_words", files_per_batch=1)
+    sinks.write_stream(arriving, store, lambda batch: {"words": batch}).awaitTermination()
     assert [version.number for version in store.versions()] == [2, 3, 4]
-    assert_matches_sql(store.read("movie_effects"), awkward_dir, streams.STREAM_MOVIE_EFFECTS_SQL)
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "row"),
+    [
+        ("stream_movie_effects", "movie_tallies", (1, 1, 4.0, 5)),
+        ("stream_product_emotions", "product_emotions", (1, "new", 5, b"tasty")),
+        ("stream_product_sentiment", "product_sentiment", (1, "new", 5, "tasty")),
+    ],
+)
+def test_a_batch_of_one_row_writes_one_row(spark, awkward_dir, tmp_path, name, table, row):
+    query, streamed, output = getattr(streams, name), STREAMED_TABLES[name], tmp_path / "output"
+    for other in {streamed, "stop_words", "polarity_lexicon", "emotion_lexicon"}:
+        write_table(tmp_path, other, stored_rows(awkward_dir, other), part="first")
+    query(spark, str(tmp_path), str(output))
+    write_table(tmp_path, streamed, [row], part="second")
+    query(spark, str(tmp_path), str(output))
+    first, second = Store(spark, str(output)).versions()
+    assert first.read(table).count() > 5 and second.read(table).count() == 1
 
 
 @pytest.mark.parametrize("is_stateful", [False, True])
