@@ -12,7 +12,7 @@ from starsift.operators.matching import require_unique
 from starsift.operators.splits import Splits, verify_splits
 from starsift.operators.summaries import tally
 from starsift.plans.concurrency import run_together
-from starsift.plans.scratch import materialize, materialize_if_large, temporary_tables
+from starsift.plans.scratch import materialize_if_large, temporary_tables
 from starsift.ratings import exploration, tuning
 from starsift.ratings.bias import MOVIE_USER, MOVIE_USER_YEAR_GENRE, movie_effect_spread
 from starsift.ratings.catalogue import (
@@ -23,7 +23,7 @@ from starsift.ratings.catalogue import (
 )
 from starsift.ratings.sets import RATING_KEYS, split_ratings, with_stars
 from starsift.sources import lines
-from starsift.sources.archives import member_lines, unpack, unreadable_archives
+from starsift.sources.archives import member_lines, repaired_members, unpack, unreadable_archives
 from starsift.sources.store import Store, Version
 from starsift.sources.tables import read_files
 
@@ -73,7 +73,7 @@ def prepare(archives: DataFrame, overrides: DataFrame, out: Version) -> Prepared
     blocks, _ = run_together(
         out.spark,
         [
-            partial(materialize, unpack(archives, [RATINGS_MEMBER, MOVIES_MEMBER])),
+            partial(unpack, archives, [RATINGS_MEMBER, MOVIES_MEMBER]),
             partial(require_unique, overrides, "movie_id"),
         ],
     )
@@ -83,6 +83,7 @@ def prepare(archives: DataFrame, overrides: DataFrame, out: Version) -> Prepared
         {
             "catalogue": unique_movies(lines.parse_movies(movie_lines)),
             "unreadable_archives": unreadable_archives(blocks),
+            "repaired_members": repaired_members(blocks),
             "bad_rating_lines": lines.bad_rating_lines(rating_lines),
             "bad_movie_lines": lines.bad_movie_lines(movie_lines),
         }
@@ -143,21 +144,18 @@ def compare_models(splits: Splits, catalogue: Catalogue, out: Version) -> DataFr
 
     Each model is the start of the next, so one fit of the largest over the penalty grid scores all.
     """
-    train, test = tuning.tuning_sets(splits, catalogue)
-
-    def test_errors() -> DataFrame:
-        return tuning.fit_bias_grid(train, MOVIE_USER_YEAR_GENRE).errors(test)
-
+    grid = tuning.fit_bias_grid(splits.train, MOVIE_USER_YEAR_GENRE, catalogue=catalogue)
     errors = out.write_all(
         {
-            "test_errors": test_errors,
-            "movie_effect_histogram": partial(movie_effect_spread, train),
+            "test_errors": partial(grid.errors, splits.test),
+            "movie_effect_histogram": partial(movie_effect_spread, grid.tallies, grid.mu),
         }
     )["test_errors"]
     full_sweep = tuning.penalty_curve(errors, len(MOVIE_USER_YEAR_GENRE))
 
     def comparison() -> DataFrame:
-        final = tuning.validation_errors(splits, tuning.best_penalty(full_sweep), ["validation"])
+        penalty = tuning.best_penalty(full_sweep)
+        final = tuning.validation_errors(splits, penalty, ["validation"], grid.hot)
         final = final.withColumnRenamed("fit_on", "method").drop("fitted_rows")
         return append_rows(tuning.leaderboard(errors), final)
 

@@ -2,31 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.plans.joins import lookup
 from starsift.plans.scratch import materialize_if_large
-from starsift.plans.skew import HotKeys
+from starsift.plans.skew import HotKeys, hot_keys
+
+
+def comparable_keys(df: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """Key columns of one type, so that a single aggregate can go over the values of all."""
+    are_alike = len({df.schema[key].dataType for key in keys}) == 1
+    return [F.col(key) if are_alike else F.col(key).cast("string") for key in keys]
 
 
 def flag_known_keys(
-    df: DataFrame, is_new: Column, keys: Sequence[str], output: str = "known"
+    df: DataFrame,
+    is_new: Column,
+    keys: Sequence[str],
+    output: str = "known",
+    hot: Mapping[str, HotKeys] | None = None,
 ) -> DataFrame:
     """The new rows, flagged if each of their ``keys`` occurs in some row that is not new.
 
-    The keys need not occur together. One aggregate per key finds the values that only new rows
-    have. Those are usually few, and only the new rows are joined with them.
+    The keys need not occur together. One aggregate finds the values that only new rows have, with
+    one bit for each key. Those are usually few, and only the new rows are joined with them.
     """
+    values = df.select(is_new.alias("new"), F.posexplode(F.array(comparable_keys(df, keys))))
+    lacking = F.expr("bit_or(1 << pos) & ~bit_or(if(new, 0, 1 << pos)) AS _unknown")
+    unknown = materialize_if_large(values.groupBy("col").agg(lacking).where("_unknown != 0"))
+
     new_rows = df.where(is_new)
-    flagged = new_rows.withColumn(output, F.lit(True))
-    for key in keys:
-        unknown = df.groupBy(key).agg(F.bool_and(is_new).alias("_unknown")).where("_unknown")
-        flagged = lookup(flagged, materialize_if_large(unknown), key, hot=HotKeys(new_rows, key))
-        is_known = F.expr(f"`{output}` AND `{key}` IS NOT NULL AND _unknown IS NULL")
-        flagged = flagged.withColumn(output, is_known).drop("_unknown")
+    flagged, hot = new_rows.withColumn(output, F.lit(True)), hot_keys(new_rows, keys, hot)
+    for index, key in enumerate(keys):
+        table, kind = unknown.withColumnRenamed("col", key), df.schema[key].dataType
+        if table.schema[key].dataType != kind:
+            table = table.where(f"getbit(_unknown, {index}) = 1")
+            table = table.withColumn(key, F.col(key).try_cast(kind))
+        is_known = f"`{output}` AND `{key}` IS NOT NULL AND getbit(nvl(_unknown, 0), {index}) = 0"
+        flagged = lookup(flagged, table, key, hot=hot[key])
+        flagged = flagged.withColumn(output, F.expr(is_known)).drop("_unknown")
     return flagged
 
 

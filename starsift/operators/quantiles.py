@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 import sys
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -53,6 +53,18 @@ def column_quantiles(df: DataFrame, column: str, probabilities: Sequence[float])
     return quantiles(values, probabilities).get(0, [])
 
 
+def of_counts(counts: Mapping[float, int], probabilities: Sequence[float]) -> list[float]:
+    """The same quantiles for a few values that have already been counted."""
+    intervals = [_Interval(value, value, n, 1) for value, n in sorted(counts.items())]
+    places = [(sum(counts.values()) - 1) * p for p in probabilities] if counts else []
+    return [_interpolate(lambda rank: _locate(intervals, rank), place) for place in places]
+
+
+def coarse_interval(value: Column) -> list[Column]:
+    """Grouping keys that put numbers of any magnitude into a bounded number of intervals."""
+    return [F.signum(value), F.floor(F.log2(F.abs(value)) * _INTERVALS_PER_DOUBLING)]
+
+
 def values_at(
     values: DataFrame, positions: Callable[[int], Sequence[float]]
 ) -> dict[int, list[float]]:
@@ -61,8 +73,7 @@ def values_at(
     A fractional position interpolates linearly between its two neighbours.
     """
     values = values.where("NOT isnan(value) AND value IS NOT NULL")
-    magnitude = F.floor(F.log2(F.abs("value")) * _INTERVALS_PER_DOUBLING)
-    coarse = _count_intervals(values, "series", F.signum("value"), magnitude)
+    coarse = _count_intervals(values, "series", *coarse_interval(F.col("value")))
     wanted = {series: positions(sum(i.n for i in found)) for series, found in coarse.items()}
     searches = {
         (series, rank): _locate(coarse[series], rank)
@@ -74,9 +85,7 @@ def values_at(
         searches = _narrow(values, searches)
 
     def interpolate(series: int, place: float) -> float:
-        below = searches[series, math.floor(place)].interval.low
-        above = searches[series, math.ceil(place)].interval.low
-        return below if below == above else below + (above - below) * (place % 1)
+        return _interpolate(lambda rank: searches[series, rank], place)
 
     return {
         series: [interpolate(series, place) for place in places]
@@ -84,6 +93,11 @@ def values_at(
     }
 
 
+def _interpolate(search_of: Callable[[int], _Search], place: float) -> float:
+    below, above = (search_of(end(place)).interval.low for end in (math.floor, math.ceil))
+    return below if below == above else below + (above - below) * (place % 1)
+
+
 def _narrow(
     values: DataFrame, searches: dict[tuple[int, int], _Search]
 ) -> dict[tuple[int, int], _Search]:

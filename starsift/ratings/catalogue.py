@@ -12,6 +12,8 @@ from starsift.operators.columns import explode_delimited
 from starsift.operators.matching import apply_overrides
 from starsift.operators.summaries import audit_range, value_counts
 from starsift.plans.joins import lookup
+from starsift.plans.scratch import materialize
+from starsift.plans.sizing import fits_broadcast
 from starsift.sources.tables import read_table
 
 GENRE_SEPARATOR = "|"
@@ -46,9 +48,16 @@ class Catalogue:
         """Add ``title``, ``genres``, the corrected ``movie_year`` and ``movie_age``.
 
         The year is read once per title, not once per row. An override also covers unlisted movies.
+        Unless both tables can be broadcast they are merged first, so ``rows`` are joined once.
         """
-        dated = join_items(rows, self.movies.withColumn("movie_year", title_year("title")))
-        return self._correct(dated)
+        dated = self.movies.withColumn("movie_year", title_year("title"))
+        if fits_broadcast(dated) and fits_broadcast(self.overrides):
+            return self._correct(join_items(rows, dated))
+        corrections = self.overrides.selectExpr("movie_id", "movie_year AS corrected_year")
+        merged = dated.hint("merge").join(corrections, "movie_id", "full")
+        merged = merged.withColumn("movie_year", F.coalesce("corrected_year", "movie_year"))
+        described = join_items(rows, materialize(merged.drop("corrected_year")))
+        return described.withColumn("movie_age", item_age("movie_year"))
 
     def enrich(self, ratings: DataFrame) -> DataFrame:
         """Describe each rating's movie and add the UTC ``rating_year``."""

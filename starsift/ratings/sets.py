@@ -10,7 +10,7 @@ from starsift.operators.sampling import StratifiedDraw, number_copies, stratifie
 from starsift.operators.splits import (
     Holdout,
     Splits,
-    draw_holdout,
+    draw_holdouts,
     repair_holdout,
     train_test_validation,
 )
@@ -39,7 +39,7 @@ def split_ratings(ratings: DataFrame, draw: StratifiedDraw = RATING_DRAW) -> Spl
 
 def development_ratings(ratings: DataFrame, draw: StratifiedDraw = RATING_DRAW) -> DataFrame:
     """The train and test rows of :func:`split_ratings` together, which takes only one draw."""
-    return draw_holdout(ratings, draw, RATING_KEYS).train
+    return draw_holdouts(ratings, RATING_KEYS, draw)[0].train
 
 
 def hold_out_at_random(ratings: DataFrame, fraction: float = 0.1, seed: int = 1) -> DataFrame:

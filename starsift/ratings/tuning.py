@@ -16,18 +16,18 @@ from pyspark.sql import functions as F
 from starsift.functions.vectors import double, vector
 from starsift.operators.columns import append_rows
 from starsift.operators.splits import Splits
+from starsift.operators.summaries import tally
 from starsift.plans.concurrency import run_together
 from starsift.plans.scratch import materialize, materialize_if_large
 from starsift.plans.sizing import literal_table
-from starsift.plans.skew import HotKeys
+from starsift.plans.skew import HotKeys, hot_keys
 from starsift.ratings.bias import (
     MOVIE_USER,
     can_pool,
     fit_bias_model,
     join_effect,
-    mean_rating,
+    mean_of_tallies,
     sum_per_key,
-    with_model_keys,
 )
 from starsift.ratings.catalogue import Catalogue
 from starsift.ratings.errors import rmse
@@ -50,13 +50,16 @@ METHODS = [
 class BiasGrid:
     """A bias model fitted at every one of several penalties.
 
-    The first key's table holds only ``first_n`` and ``first_total``, from which its effect follows
-    at any penalty. Each later key's table holds the vector ``<key>_effects``.
+    The first key's table holds ``first_n`` and ``first_total``, from which its effect follows at
+    any penalty, and any keys that the catalogue adds. Each later key's table holds the vector
+    ``<key>_effects``. ``tallies`` and ``hot`` are what the fit learned about the training rows.
     """
 
     mu: float | None
     penalties: Sequence[float]
     tables: Mapping[str, DataFrame]
+    tallies: DataFrame
+    hot: Mapping[str, HotKeys]
 
     def errors(self, test: DataFrame) -> DataFrame:
         """The test error at every ``penalty``, using the first 0, 1, 2 ... ``effects``.
@@ -64,9 +67,9 @@ class BiasGrid:
         ``is_best`` marks the winning penalty for each number of effects.
         """
         test = with_stars(test)
-        rows = test.select(*self.tables, (F.col("rating") - self.mu).alias("residual"))
+        rows = _residuals(test, list(self.tables), self.tallies, self.mu)
         for key, table in self.tables.items():
-            rows = join_effect(rows, table, key, HotKeys(test, key))
+            rows = join_effect(rows, table, key, self.hot[key])
         slots = F.posexplode(vector(map(double, self.penalties))).alias("slot", "penalty")
 
         residuals = ["residual"]
@@ -89,38 +92,45 @@ class BiasGrid:
         return mark_best(errors, by=["effects"])
 
 
-def tuning_sets(splits: Splits, catalogue: Catalogue) -> list[DataFrame]:
-    """The train and the test set with the keys of all four effects."""
-    steps = [partial(with_model_keys, rows, catalogue) for rows in (splits.train, splits.test)]
-    return run_together(splits.train.sparkSession, steps)
-
-
 def fit_bias_grid(
-    train: DataFrame, keys: Sequence[str], penalties: Sequence[float] = PENALTY_GRID
+    train: DataFrame,
+    keys: Sequence[str],
+    penalties: Sequence[float] = PENALTY_GRID,
+    catalogue: Catalogue | None = None,
 ) -> BiasGrid:
-    """Fit one effect per key, in order, at all penalties at once."""
+    """Fit one effect per key, in order, at all penalties at once.
+
+    With a ``catalogue``, movies must come first. Their year and genres are then looked up once per
+    movie, and reach the ratings in the same join as the movie effect.
+    """
     if not penalties or min(penalties) < 0:
         raise ValueError("give at least one penalty, and no negative one")
     train = with_stars(train)
-    mu = mean_rating(train)
-    cells = train.select(*keys, F.lit(1).alias("n"), (F.col("rating") - mu).alias("residual"))
+    tallies, added = tally(train, keys[0], "rating"), [k for k in keys if k not in train.columns]
+    if catalogue:
+        tallies = catalogue.describe(materialize_if_large(tallies)).select(*tallies.columns, *added)
+    tallies = materialize(tallies)
+    mu = mean_of_tallies(tallies)
+    # Years and genre combinations are few and each is common, so all of them count as hot.
+    hot = hot_keys(train, keys, {key: HotKeys(train, key, known=F.lit(True)) for key in added})
+
+    cells = _residuals(train, keys, tallies, mu).withColumn("n", F.lit(1))
     literals = [double(penalty) for penalty in penalties]
     # Per penalty, the SQL for what the effects so far leave unexplained in a row of ``cells``.
     residuals = ["residual"] * len(penalties)
 
     tables = {}
     for index, key in enumerate(keys):
-        hot = HotKeys(train, key)
         if index == 0:
-            totals = [F.sum("n").alias("first_n"), F.sum("residual").alias("first_total")]
-            tables[key] = materialize_if_large(cells.groupBy(key).agg(*totals))
+            total = (F.col("total") - F.col("n") * mu).alias("first_total")
+            tables[key] = tallies.select(key, *added, F.col("n").alias("first_n"), total)
         else:
-            sums = sum_per_key(cells, key, ["double(n)", *residuals], hot)
+            sums = sum_per_key(cells, key, ["double(n)", *residuals], hot[key])
             shrunk = vector(f"sums[{i}] / (sums[0] + {p})" for i, p in enumerate(literals, 1))
             tables[key] = materialize(sums.select(key, shrunk.alias(f"{key}_effects")))
 
         if remaining := keys[index + 1 :]:
-            cells = join_effect(cells, tables[key], key, hot)
+            cells = join_effect(cells, tables[key], key, hot[key])
             residuals = [
                 f"{residual} - n * {_effect(index, key, slot, literals[slot])}"
                 for slot, residual in enumerate(residuals)
@@ -129,7 +139,7 @@ def fit_bias_grid(
             pooled = vector(f"sum({residual})" for residual in residuals).alias("residuals")
             cells = materialize(cells.groupBy(*remaining).agg(F.sum("n").alias("n"), pooled))
             residuals = [f"residuals[{slot}]" for slot in range(len(penalties))]
-    return BiasGrid(mu, [float(penalty) for penalty in penalties], tables)
+    return BiasGrid(mu, [float(penalty) for penalty in penalties], tables, tallies, hot)
 
 
 def sweep_penalties(
@@ -137,9 +147,10 @@ def sweep_penalties(
     test: DataFrame,
     keys: Sequence[str],
     penalties: Sequence[float] = PENALTY_GRID,
+    catalogue: Catalogue | None = None,
 ) -> DataFrame:
     """The test ``rmse`` of the model over ``keys`` at each ``penalty``, with the best marked."""
-    return penalty_curve(fit_bias_grid(train, keys, penalties).errors(test), len(keys))
+    return penalty_curve(fit_bias_grid(train, keys, penalties, catalogue).errors(test), len(keys))
 
 
 def penalty_curve(errors: DataFrame, effects: int) -> DataFrame:
@@ -169,7 +180,10 @@ def leaderboard(errors: DataFrame) -> DataFrame:
 
 
 def validation_errors(
-    splits: Splits, penalty: float, fit_on: Sequence[str] = ("validation", "train")
+    splits: Splits,
+    penalty: float,
+    fit_on: Sequence[str] = ("validation", "train"),
+    hot: Mapping[str, HotKeys] | None = None,
 ) -> DataFrame:
     """The validation error of the movie and user model, once for each choice of fitting rows.
 
@@ -177,11 +191,12 @@ def validation_errors(
     meaning all other rows, it is the figure to expect on new ratings.
     """
     fitting_rows = {"validation": splits.validation, "train": splits.development}
+    hot = hot_keys(splits.validation, MOVIE_USER, hot)
 
     def score(name: str) -> DataFrame:
-        model = fit_bias_model(fitting_rows[name], MOVIE_USER, penalty)
+        model = fit_bias_model(fitting_rows[name], MOVIE_USER, penalty, hot)
         fitted_rows = model.effects["user_id"].agg(F.zeroifnull(F.sum("n"))).scalar()
-        return rmse(model.predict(splits.validation)).select(
+        return rmse(model.predict(splits.validation, hot=hot)).select(
             F.lit(name).alias("fit_on"),
             F.lit(model.penalty).alias("penalty"),
             fitted_rows.alias("fitted_rows"),
@@ -193,6 +208,14 @@ def validation_errors(
     return append_rows(*run_together(spark, [partial(score, name) for name in fit_on]))
 
 
+def _residuals(
+    ratings: DataFrame, keys: Sequence[str], tallies: DataFrame, mu: float | None
+) -> DataFrame:
+    """The ratings less their mean, with the keys that the first key's table does not bring."""
+    own = [keys[0], *(key for key in keys if key not in tallies.columns)]
+    return ratings.select(*own, (F.col("rating") - mu).alias("residual"))
+
+
 def _effect(index: int, key: str, slot: int | str, penalty: str) -> str:
     """SQL for the effect of the ``index``-th key at one slot of the grid."""
     return f"first_total / (first_n + {penalty})" if index == 0 else f"{key}_effects[{slot}]"

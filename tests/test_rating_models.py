@@ -14,7 +14,8 @@ from starsift.ratings.bias import MOVIE, MOVIE_USER, MOVIE_USER_YEAR_GENRE, Bias
 from starsift.ratings.catalogue import Catalogue
 from starsift.ratings.convergence import fit_converged_model
 from starsift.ratings.errors import rmse
-from starsift.ratings.factors import fit_factor_model
+from starsift.ratings.exploration import tally_movies
+from starsift.ratings.factors import FactorSettings, fit_factor_model
 from starsift.sources.store import Store
 from starsift.sources.tables import read_table
 from tests.support import assert_rows, plan_of, rows_of, stored_rows
@@ -69,7 +70,20 @@ def test_an_unseen_user_is_not_hidden(spark, train):
 
 def test_movies_with_one_mean_share_one_bin(spark):
     rows = [(1, movie, stars) for movie in range(1, 6) for stars in [1, 4, 5] * movie]
-    assert_rows(bias.movie_effect_spread(literal_table(spark, rows, SCHEMA)), [(0, 0.0, 5)])
+    tallies = tally_movies(literal_table(spark, rows, SCHEMA))
+    assert_rows(bias.movie_effect_spread(tallies, bias.mean_of_tallies(tallies)), [(0, 0.0, 5)])
+
+
+@pytest.mark.parametrize("fit", [fit_converged_model, fit_factor_model])
+def test_a_fit_leaves_only_the_tables_of_its_model(train, scratch_dir, fit):
+    model = fit(train)
+    assert len(list(scratch_dir.iterdir())) == 2
+    assert model.predict(train).count() == len(TRAIN)
+
+
+def test_factors_that_have_not_settled_are_an_error(train):
+    with pytest.raises(RuntimeError, match="settle"):
+        fit_factor_model(train, FactorSettings(tolerance=1e-12, max_rounds=1))
 
 
 def test_invalid_settings_are_refused(train):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starsift.operators import sampling
 from starsift.operators.splits import repair_holdout, verify_splits
 from starsift.plans.sizing import literal_table
+from starsift.queries.rating_splits import train_test_validation_split
 from starsift.queries.review_intake import sample_reviews_by_product
 from starsift.ratings.sets import (
     RATING_DRAW,
@@ -22,7 +23,7 @@ from starsift.ratings.sets import (
 from starsift.sources.store import Store
 from starsift.sources.tables import SCHEMAS, read_table
 from tests import brute_force
-from tests.support import assert_rows, rows_of, stored_rows
+from tests.support import assert_rows, count_jobs, rows_of, stored_rows
 
 
 def scattered(rng, count, stars):
@@ -97,6 +98,16 @@ def test_splits_do_not_depend_on_order_or_partitioning(spark, awkward_dir):
     assert_rows(split_ratings(shuffled).labelled(), rows_of(split_ratings(ratings).labelled()))
 
 
+def test_storing_and_checking_the_sets_takes_few_jobs(spark, small_dir):
+    assert count_jobs(spark, lambda: train_test_validation_split(spark, small_dir)) <= 25
+
+
+def test_keys_may_have_different_types(spark):
+    rows = [(1, "1", False), (2, "x", False), (2, "1", True), (1, "2", True), (3, "x", True)]
+    table = literal_table(spark, rows, "user_id int, movie_id string, late boolean")
+    assert_rows(repair_holdout(table, F.col("late"), RATING_KEYS).held, [(2, "1", True)])
+
+
 def test_no_ratings_give_three_empty_sets(spark):
     assert split_ratings(literal_table(spark, [], SCHEMAS["ratings"])).labelled().isEmpty()
 
