@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.jobs import rating_study
+from starsift.jobs.refresh import refresh_model
 from starsift.operators.splits import Splits
+from starsift.plans.scratch import materialize
 from starsift.queries import common_sql as sql
 from starsift.ratings import bias, recommend, tuning
+from starsift.ratings.backtest import backtest_by_year
 from starsift.ratings.bias import DEFAULT_PENALTY, MOVIE, MOVIE_USER, MOVIE_USER_YEAR_GENRE
 from starsift.ratings.catalogue import Catalogue
 from starsift.ratings.convergence import fit_converged_model
 from starsift.ratings.errors import rmse
-from starsift.ratings.exploration import TIE_DECIMALS
+from starsift.ratings.exploration import TIE_DECIMALS, tally_movies
 from starsift.ratings.factors import fit_factor_model
 from starsift.ratings.sets import split_ratings
 from starsift.sources.lines import RATING_COLUMNS, parse_ratings
@@ -75,7 +78,8 @@ SELECT user_id, n, round(effect, 9) AS b_u FROM model_user_id"""
 
 def movie_effect_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the movie effects vary, in 10 bins."""
-    return bias.movie_effect_spread(read_table(spark, data_dir, "ratings"))
+    tallies = materialize(tally_movies(read_table(spark, data_dir, "ratings")))
+    return bias.movie_effect_spread(tallies, bias.mean_of_tallies(tallies))
 
 
 MOVIE_EFFECT_HISTOGRAM_SQL = f"""
@@ -139,7 +143,8 @@ def predict_test_ratings(
     spark: SparkSession, data_dir: str, penalty: float = DEFAULT_PENALTY
 ) -> DataFrame:
     """Every test rating with its prediction from the movie, user, year and genre model."""
-    train, test = tuning.tuning_sets(_splits(spark, data_dir), Catalogue.read(spark, data_dir))
+    catalogue = Catalogue.read(spark, data_dir)
+    train, test = (bias.with_model_keys(rows, catalogue) for rows in _splits(spark, data_dir)[:2])
     model = bias.fit_bias_model(train, MOVIE_USER_YEAR_GENRE, penalty)
     return model.predict(test).select(*RATING_COLUMNS, "prediction")
 
@@ -173,8 +178,8 @@ SELECT penalty, rmse, is_best FROM sweep"""
 
 def penalty_sweep_four_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test error of the four-effect model at 41 penalties, with the best marked."""
-    train, test = tuning.tuning_sets(_splits(spark, data_dir), Catalogue.read(spark, data_dir))
-    return tuning.sweep_penalties(train, test, MOVIE_USER_YEAR_GENRE)
+    (train, test, _), catalogue = _splits(spark, data_dir), Catalogue.read(spark, data_dir)
+    return tuning.sweep_penalties(train, test, MOVIE_USER_YEAR_GENRE, catalogue=catalogue)
 
 
 _FULL_SWEEP = f"""{_DESCRIBED_SPLITS},
@@ -187,10 +192,10 @@ PENALTY_SWEEP_FOUR_EFFECTS_SQL = f"WITH {_FULL_SWEEP} SELECT penalty, rmse, is_b
 
 def validation_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final error twice: fitted on the validation rows themselves, and as a true hold-out."""
-    splits = _splits(spark, data_dir)
-    train, test = tuning.tuning_sets(splits, Catalogue.read(spark, data_dir))
-    sweep = tuning.sweep_penalties(train, test, MOVIE_USER_YEAR_GENRE)
-    return tuning.validation_errors(splits, tuning.best_penalty(sweep))
+    splits, catalogue = _splits(spark, data_dir), Catalogue.read(spark, data_dir)
+    grid = tuning.fit_bias_grid(splits.train, MOVIE_USER_YEAR_GENRE, catalogue=catalogue)
+    sweep = tuning.penalty_curve(grid.errors(splits.test), len(MOVIE_USER_YEAR_GENRE))
+    return tuning.validation_errors(splits, tuning.best_penalty(sweep), hot=grid.hot)
 
 
 VALIDATION_RMSE_SQL = f"""
@@ -248,6 +253,20 @@ def rating_prediction_study(
         return rating_study.run(*tables, out)
 
 
+def rating_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the bias model, refitted at each year's start, predicts that year's ratings."""
+    return backtest_by_year(read_table(spark, data_dir, "ratings"))
+
+
+def rating_model_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Every effect before and after the delivered lines. Merged tables and models are stored."""
+    ratings, catalogue = read_table(spark, data_dir, "ratings"), Catalogue.read(spark, data_dir)
+    delivery = (read_table(spark, data_dir, name) for name in ("rating_lines", "movie_lines"))
+    return refresh_model(ratings, catalogue, *delivery, Store(spark, output_dir).path)
+
+
 def cold_start_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error on a new delivery under three policies for users and movies never seen before."""
     model = bias.fit_bias_model(read_table(spark, data_dir, "ratings"))

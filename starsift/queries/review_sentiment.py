@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs import review_study
-from starsift.plans.scratch import materialize
+from starsift.plans.scratch import materialize, temporary_tables
 from starsift.queries import common_sql as sql
 from starsift.queries.inputs import cleaned_reviews, tagged_terms
-from starsift.reviews import emotions, sentiment
+from starsift.reviews import emotions, sentiment, stars
+from starsift.sources import review_files
 from starsift.sources.store import Store
 from starsift.sources.tables import read_table
 
@@ -127,3 +128,21 @@ REVIEW_SENTIMENT_REPORT_SQL = f"""
 SELECT 'emotion' AS section, category AS label, total::DOUBLE AS value FROM ({EMOTION_TOTALS_SQL})
 UNION ALL SELECT 'product', productid, sentiment FROM ({PRODUCT_SENTIMENT_SQL})
 UNION ALL SELECT 'mean_score', sentiment, avg_score FROM ({SCORE_BY_SENTIMENT_SQL})"""
+
+
+def review_star_prediction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The stars that a model of the stored reviews predicts for each delivered one.
+
+    The model is stored and read back for scoring, and its errors are stored beside it.
+    """
+    records = review_files.parse_records(read_table(spark, data_dir, "review_files"))
+    stop_words = read_table(spark, data_dir, "stop_words")
+    with temporary_tables(), Store(spark, output_dir).commit() as out:
+        stars.fit_star_model(cleaned_reviews(spark, data_dir), stop_words).save(out)
+        delivered = materialize(review_files.accepted_records(records).where("text IS NOT NULL"))
+        scored = stars.StarModel.load(out).predict(delivered).drop("productid", "text")
+        predictions = out.write("star_predictions", scored)
+        out.write("star_errors", stars.prediction_errors(predictions))
+    return predictions

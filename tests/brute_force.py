@@ -89,6 +89,51 @@ def stratified_draw(ratings: Sequence[tuple], seed: int, fraction: Fraction) ->
     ]
 
 
+def split_sets(ratings: Sequence[tuple]) -> list[list[tuple]]:
+    """The train, test and validation rows."""
+    rest, held_sets = [row for row in ratings if row[2] is not None], []
+    for seed in (1, 2):
+        drawn = stratified_draw(rest, seed, Fraction(1, 10))
+        users, movies = ({row[key] for row in drawn if not row[5]} for key in (0, 1))
+        stays = [row[5] and row[0] in users and row[1] in movies for row in drawn]
+        held_sets.insert(0, [row[:4] for row, held in zip(drawn, stays, strict=True) if held])
+        rest = [row[:4] for row, held in zip(drawn, stays, strict=True) if not held]
+    return [rest, *held_sets]
+
+
+def bias_model(rows: Sequence[tuple], keys: Sequence[int], penalty: float) -> tuple[float, dict]:
+    """The mean, and per column in ``keys`` each value's rows and effect. Stars come third."""
+    mu = float(np.mean([row[2] for row in rows]))
+    residuals, effects = [row[2] - mu for row in rows], {}
+    for key in keys:
+        groups = defaultdict(list)
+        for row, residual in zip(rows, residuals, strict=True):
+            groups[row[key]].append(residual)
+        effects[key] = {v: (len(g), sum(g) / (len(g) + penalty)) for v, g in groups.items()}
+        residuals = [r - effects[key][row[key]][1] for row, r in zip(rows, residuals, strict=True)]
+    return mu, effects
+
+
+def model_error(model: tuple[float, dict], rows: Sequence[tuple]) -> float:
+    """The root mean squared error of a :func:`bias_model`, with unfitted effects as 0."""
+    mu, effects = model
+    shifts = (sum(table.get(row[key], (0, 0))[1] for key, table in effects.items()) for row in rows)
+    return math.sqrt(np.mean([(row[2] - mu - s) ** 2 for row, s in zip(rows, shifts, strict=True)]))
+
+
+def latest_ratings(ratings: Sequence[tuple], lines: Sequence[tuple]) -> list[tuple]:
+    """Each pair's winning rating, with its source."""
+    candidates = [(*row, -math.inf) for row in ratings]
+    for line_id, _, line in lines:
+        if match := GOOD_LINE.fullmatch(line or ""):
+            fields = zip((int, int, float, int), match.groups(), strict=True)
+            candidates.append((*(text and kind(text) for kind, text in fields), line_id))
+    rated = [row for row in candidates if row[2] is not None]
+    rated.sort(key=lambda row: (-math.inf if row[3] is None else row[3], row[4], row[2]))
+    winners = {row[:2]: row for row in rated}.values()
+    return [(*row[:4], "stored" if row[4] == -math.inf else "delivered") for row in winners]
+
+
 def local_quadratic(points: Sequence[tuple], at: float, span: float = 0.75) -> float | None:
     """The tricube-weighted least-squares quadratic at one place, in exact arithmetic."""
     neighbours = math.floor(span * len(points))
