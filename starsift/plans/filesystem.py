@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterable
 from contextlib import closing
@@ -26,8 +27,11 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(resolved).toUri().getPath()
 
 
-def parquet_rows(spark: SparkSession, files: Iterable[str]) -> int:
-    """The number of rows in some Parquet files, given as URIs, from their footers."""
+def parquet_contents(spark: SparkSession, files: Iterable[str]) -> tuple[int, int, float]:
+    """The rows, values and bytes of strings in some Parquet files, given as URIs.
+
+    Only footers are read. The bytes are infinite if a writer did not record them.
+    """
     java, settings = spark._jvm, spark._jsc.hadoopConfiguration()
     uri, path, source, reader, options = (
         getattr(java, name)
@@ -39,11 +43,22 @@ def parquet_rows(spark: SparkSession, files: Iterable[str]) -> int:
             "org.apache.parquet.HadoopReadOptions",
         )
     )
-    rows, options = 0, options.builder(settings).build()
+    rows, values, string_bytes, options = 0, 0, 0, options.builder(settings).build()
     for file in files:
         with closing(reader(source.fromPath(path(uri(file)), settings), options)) as opened:
-            rows += opened.getRecordCount()
-    return rows
+            rows, groups = rows + opened.getRecordCount(), _items(opened.getRowGroups())
+        for chunk in (chunk for group in groups for chunk in _items(group.getColumns())):
+            values += chunk.getValueCount()
+            if chunk.getType().name() == "BINARY":
+                sizes = chunk.getSizeStatistics()
+                size = sizes and sizes.getUnencodedByteArrayDataBytes().orElse(None)
+                string_bytes += math.inf if size is None else size
+    return rows, values, string_bytes
+
+
+def _items(java_list) -> list:
+    """Iterating over a Java list ends in an exception, which is slow to bring across."""
+    return [java_list.get(index) for index in range(java_list.size())]
 
 
 class OwnFolder:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +18,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from starsift.plans.filesystem import parquet_rows
+from starsift.plans.filesystem import parquet_contents
 
 # Below this much input per core, a scan has too few splits to keep the cluster busy.
 BYTES_PER_BUSY_CORE = 2 << 20
@@ -29,7 +29,7 @@ DECODED_FACTOR = 8
 _ROW_BYTES, _SLOT_BYTES = 16, 8
 _HANDFUL_ROWS = 1000
 _REMEMBERED_SIZES = 1000
-_measured: dict[tuple[int, int, int], int] = {}
+_sizes: dict[tuple, float] = {}
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -48,36 +48,36 @@ def fits_broadcast(df: DataFrame) -> bool:
     hundredfold, so the decoded rows must also stay within :data:`DECODED_FACTOR` times that.
     """
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(df) <= limit and decoded_bytes(df) <= DECODED_FACTOR * limit
+    return estimated_bytes(df) <= limit and _decodes_within(df, DECODED_FACTOR * limit)
 
 
-def decoded_bytes(df: DataFrame) -> int:
-    """The most memory that the rows of a table from small files can take.
-
-    For rows of a fixed width the counts in the Parquet footers tell. Others are measured, once for
-    each plan and set of files, unless the plan itself limits them to a handful.
-    """
+def _decodes_within(df: DataFrame, limit: int) -> bool:
+    """Mostly the plan or the footers of its Parquet files tell. If not, the rows are measured."""
     most_rows = df._jdf.queryExecution().optimizedPlan().maxRows()
-    row_bytes, is_fixed = _ROW_BYTES + _SLOT_BYTES * len(df.columns), _has_fixed_width(df.schema)
-    if most_rows.isDefined() and (is_fixed or most_rows.get() <= _HANDFUL_ROWS):
-        return most_rows.get() * row_bytes
-    files = tuple(df.inputFiles())
-    if is_fixed and files and all(file.endswith(".parquet") for file in files):
-        return row_bytes * parquet_rows(df.sparkSession, files)
-
-    key = df.semanticHash(), estimated_bytes(df), hash(files)
-    if (size := _measured.get(key)) is None:
-        size = df.agg(F.sum(_value_bytes(F.struct("*"), df.schema) + _ROW_BYTES)).first()[0] or 0
-        if len(_measured) >= _REMEMBERED_SIZES:
-            _measured.clear()
-        _measured[key] = size
-    return size
+    if most_rows.isDefined() and most_rows.get() <= _HANDFUL_ROWS:
+        return True
 
+    def from_footers() -> float:
+        rows, values, string_bytes = parquet_contents(df.sparkSession, files)
+        return rows * _ROW_BYTES + values * _SLOT_BYTES + string_bytes
 
-def _has_fixed_width(kind: DataType) -> bool:
-    if isinstance(kind, StructType):
-        return all(_has_fixed_width(field.dataType) for field in kind)
-    return not isinstance(kind, StringType | BinaryType | ArrayType | MapType)
+    def measured() -> int:
+        return df.agg(F.sum(_value_bytes(F.struct("*"), df.schema) + _ROW_BYTES)).first()[0] or 0
+
+    files = frozenset(df.inputFiles())
+    identity = hash(files), estimated_bytes(df)
+    if files and all(file.endswith(".parquet") for file in files):
+        if _remembered(identity, from_footers) <= limit:
+            return True
+    return _remembered((*identity, df.semanticHash()), measured) <= limit
+
+
+def _remembered(key: tuple, find: Callable[[], float]) -> float:
+    if (size := _sizes.get(key)) is None:
+        if len(_sizes) >= _REMEMBERED_SIZES:
+            _sizes.clear()
+        size = _sizes[key] = find()
+    return size
 
 
 def _value_bytes(value: Column, kind: DataType) -> Column:
@@ -86,7 +86,7 @@ def _value_bytes(value: Column, kind: DataType) -> Column:
         inner = sum((_value_bytes(value[field.name], field.dataType) for field in kind), inner)
     elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
         inner += F.array_size(value) * _SLOT_BYTES
-    elif not _has_fixed_width(kind):
+    elif isinstance(kind, StringType | BinaryType | ArrayType | MapType):
         inner += F.octet_length(value.cast("string"))
     return F.coalesce(inner, F.lit(0)) + _SLOT_BYTES
 

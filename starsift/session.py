@@ -33,6 +33,8 @@ def local_session(
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
             "spark.sql.shuffle.partitions": str(cores),
+            # By default every small task would allocate and clear pages of up to 64 MB.
+            "spark.buffer.pageSize": "2m",
             **(settings or {}),
         }
     )
