@@ -89,14 +89,16 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     count as one. Texts without words are nobody's duplicates and stay.
     """
     roots = _link_rows(docs, settings, count_links=False).where(_label() == F.col("root"))
-    winners = write_stage(roots.select(F.col("root").alias("label")).distinct())
+    # As a string, the label lets the join reuse the shuffle that merges equal rows.
+    label = _label().cast("string").alias("label")
+    winners = write_stage(roots.select(label).distinct())
     keyed = docs.select(
         F.col("doc_id").cast("bigint"),
         F.xxhash64("text").alias("text_hash"),
         F.struct("*").alias("row"),
     )
-    distinct = keyed.select(_label().alias("label"), "row").dropDuplicates(["label"])
-    return distinct.join(winners.hint("merge"), "label", "left_semi").select("row.*")
+    distinct = keyed.select(label, "row").dropDuplicates(["label"])
+    return distinct.join(winners.hint("merge"), "label").select("row.*")
 
 
 def _label() -> Column:

@@ -12,7 +12,7 @@ from starsift.llm.overlaps import sparse_product
 from starsift.llm.queries import NEAR_DUPLICATE_GROUPS_SQL, near_duplicate_groups
 from starsift.plans.sizing import literal_table
 from tests.llm.corpora import ODD_TEXTS, edited, prose, texts_table, with_clashing_columns, words
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, plan_of
 
 
 def brute_force(rows, size=5, threshold=Fraction(4, 5)):
@@ -86,6 +86,7 @@ def test_one_row_of_each_group_stays(spark):
     docs = with_clashing_columns(texts_table(spark, rows + extra), "label", "root", "text_hash")
     kept = drop_near_duplicates(docs, JoinSettings(part_rows=16))
     assert kept.columns == docs.columns
+    assert plan_of(kept).count("Exchange hashpartitioning") == 2
     expected = [row for row in rows if row[0] in firsts] + [(None, "no id")]
     assert_rows(kept.select("doc_id", "text"), expected)
 
