@@ -26,7 +26,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Words are counted in this many parts, so that moving them is exact.
 _PARTS = 1 << 24
 _REPEATS_AT_ONCE = 4096
-_IDENTITY = ["doc_id", "row_hash"]
 
 Weigher = Callable[[DataFrame], DataFrame]
 
@@ -84,9 +83,11 @@ def mix_sources(
 ) -> DataFrame:
     """The mix itself: every row, unchanged, as many times as :func:`plan_mix` takes it."""
     plan = _plan(docs, weigh, share, max_copies, seed, fan_in)
-    taken = write_stage(plan.where("copies > 0").select(*_IDENTITY, "copies"))
-    rows = docs.select("doc_id", _row_hash(docs), F.struct("*").alias("row"))
-    chosen = lookup(taken, rows.dropDuplicates(_IDENTITY), _IDENTITY, "inner", null_safe=True)
+    # One string matches null ids too, and lets the join reuse the shuffle that merges equal rows.
+    key = F.concat_ws(":", "row_hash", "doc_id").alias("key")
+    taken = write_stage(plan.where("copies > 0").select(key, "copies"))
+    rows = docs.select("doc_id", _row_hash(docs), F.struct("*").alias("row")).select(key, "row")
+    chosen = lookup(taken, rows.dropDuplicates(["key"]), "key", "inner")
     return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 

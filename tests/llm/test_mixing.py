@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.mixing import cyclic_weights, fixed_weights, mix_sources, plan_mix
 from starsift.llm.queries import source_mix
+from starsift.llm.tables import read_documents
 from starsift.plans.sizing import literal_table
 from tests.llm.corpora import ODD_TEXTS, prose, with_clashing_columns
 from tests.support import assert_rows, plan_of, rows_of, stored_rows
@@ -71,6 +72,11 @@ def test_the_mix_repeats_rows_as_planned_in_any_partitioning(spark):
     assert Counter(rows_of(mixed.select("doc_id", "source"))) == planned
 
 
+def test_the_mix_shuffles_the_texts_once(spark, tiny_dir, no_broadcast):
+    mixed = mix_sources(read_documents(spark, tiny_dir), WEIGH)
+    assert plan_of(mixed).count("Exchange hashpartitioning") == 2
+
+
 def test_long_and_short_documents_have_the_same_chance(spark):
     docs = spark.range(12_000).select(
         F.col("id").alias("doc_id"),
