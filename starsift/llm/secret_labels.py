@@ -101,14 +101,15 @@ _FIELD = re.compile(r"<(\w)(\d+)(?:-(\d+))?>")
 def label_findings(docs: DataFrame, planted: int = 9000, seed: int = 1) -> DataFrame:
     """A table of :data:`FINDINGS`: what the rules find in all texts, and ``planted`` or so more."""
     texts = docs.select(whole_text().alias("text"), F.xxhash64("doc_id", "text").alias("draw"))
-    count = docs.count()
-    if not count:
-        texts, count = literal_table(docs.sparkSession, [("", 0)], "text string, draw bigint"), 1
+    each, chance = planted / max(docs.count(), 1), seeded_uniform(seed, "draw")
     # A row's draw says how many strings it hosts, and in which passage. Repeated rows pool theirs.
-    share = F.floor(planted * F.col("count") / count + seeded_uniform(seed, "draw"))
     start = F.pmod("draw", F.greatest(F.length("text") - _PASSAGE_CHARS, F.lit(1))) + 1
     passage = F.substring("text", start.cast("int"), _PASSAGE_CHARS).alias("passage")
-    hosts = texts.groupBy("draw", passage).count().withColumn("share", share).where("share > 0")
+    pooled = texts.where(each + chance >= 1).groupBy("draw", passage).count()
+    hosts = pooled.select("draw", "passage", F.floor(each * F.col("count") + chance).alias("share"))
+    # Some strings stand alone, so there are examples even if no row hosts any.
+    bare = [(0, "", planted // 10)]
+    hosts = hosts.union(literal_table(docs.sparkSession, bare, hosts.schema.toDDL()))
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
