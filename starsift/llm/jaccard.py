@@ -5,11 +5,13 @@ transpose. Bounds that follow from the set sizes confine that product to the blo
 link at threshold t:
 
 1. Columns with one entry add nothing and go. So does a row of size n with under t * n entries left.
-2. Equal rows become one, with their number of copies.
+2. Rows that are then equal, and linked to each other, become one with their number of copies.
 3. With columns ordered rarest first, linked rows share one of their first n - t * n + 1. The rows
    of similar size that have such a column form a block, named after a leading row among them.
-4. A large block is cut into parts, and each pair of parts is a tile for one task. It accumulates
-   the overlaps, and gives one row per document, never the pairs.
+4. Rows so close to one leader that any two of them must be linked form a clique. Its links are
+   counted from its size, without any product.
+5. For all other pairs a block is cut into parts, and each pair of parts is a tile for one task. It
+   accumulates the overlaps, and gives one row per document, never the pairs.
 
 Shingles are compared by their 64-bit hashes.
 """
@@ -23,7 +25,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.llm.arrays import as_ragged, offsets_of
@@ -74,8 +76,9 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
     component is the least ``doc_id`` reachable by links, and null if no such row has an id.
     Repeated rows are linked copies. An empty table stays empty, and no other column is read.
 
-    Counting links multiplies every tile of a group of near copies, so its work, though spread over
-    the cluster, grows with the square of the group. :func:`drop_near_duplicates` avoids that.
+    The work on a group of copies and close copies grows in proportion to it. Only a row that is
+    near the threshold is multiplied with the rest of its group, in tiles spread over the cluster.
+    :func:`drop_near_duplicates` needs no counts, and spares those linked to a leader as well.
     """
     linked = _link_rows(docs, settings, count_links=True)
     component = F.col("root.doc_id").alias("component_id")
@@ -117,16 +120,12 @@ def _link_rows(docs: DataFrame, settings: JoinSettings, count_links: bool) -> Da
         )
     )
     sets = write_stage(_distinct_sets(rows))
-    members = _block_members(sets, ratio)
-
-    # Rows that are linked to their leader are connected already, and need not meet each other.
-    settled = F.lit(False) if count_links else F.col("near_leader")
-    tiles = _tiles(members.withColumn("settled", settled), settings.part_rows)
+    members = _block_members(sets, ratio, count_links)
+    tiles = _tiles(members, settings.part_rows)
     found = tiles.groupBy("leader", "low", "high").applyInArrow(
         lambda tile: link_tile(tile, ratio), f"label {_LABEL}, root {_LABEL}, links bigint"
     )
-    to_leaders = members.where(settled).select("label", F.col("leader_label").alias("root"))
-    links = write_stage(found.unionByName(to_leaders, allowMissingColumns=True))
+    links = write_stage(found.unionByName(_circle_links(members)))
     release(members)
 
     roots = component_roots(links, "label", "root").withColumnRenamed("node", "label")
@@ -150,19 +149,22 @@ def _link_rows(docs: DataFrame, settings: JoinSettings, count_links: bool) -> Da
 def _matrix_rows(block: pa.Table, count: Callable, words: int, ratio: Fraction) -> pa.Table:
     """A block's rows. Those that can have a link get the id of their set.
 
-    The block's first row with that set lists its shared ``columns``, rarest first. Its ``oddness``
-    is the share of shingles far rarer than its typical one, which is low for an unedited original.
+    Shingles that occur only once do not enter the id, as long as rows that differ in nothing else
+    are linked. The block's first row with an id lists its shared ``columns``, rarest first. Its
+    ``oddness`` is the share of shingles far rarer than its typical one, low for an original.
     """
     shingles, sizes = shingle_sets(block["text"], words)
     frequencies, offsets = count(shingles), offsets_of(sizes)
     shared = np.diff(offsets_of(frequencies > 1)[offsets])
     can_link = (shared > 0) & (shared * ratio.denominator >= sizes * ratio.numerator)
+    links_its_like = shared * ratio.denominator >= (2 * sizes - shared) * ratio.numerator
 
     set_ids, seen, columns = [None] * len(block), set(), [shingles[:0]]
     oddness, listed = np.zeros((2, len(block)), np.int64)
     for row in np.flatnonzero(can_link):
         span = slice(offsets[row], offsets[row + 1])
-        set_ids[row] = hashlib.blake2b(shingles[span], digest_size=16).digest()
+        telling = shingles[span][frequencies[span] > 1] if links_its_like[row] else shingles[span]
+        set_ids[row] = hashlib.blake2b(telling, digest_size=16, salt=sizes[row].tobytes()).digest()
         if set_ids[row] not in seen:
             seen.add(set_ids[row])
             order = np.argsort(frequencies[span], kind="stable")
@@ -221,8 +223,11 @@ def _prefix_entries(sets: DataFrame, ratio: Fraction) -> DataFrame:
     )
 
 
-def _block_members(sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """Each row once for every block that it is in, as its difference from the block's leader."""
+def _block_members(sets: DataFrame, ratio: Fraction, count_links: bool) -> DataFrame:
+    """Each row once for every block that it is in, as its difference from the block's leader.
+
+    Rows of one ``circle`` need not meet in a tile; see :func:`_circle`.
+    """
     entries = _prefix_entries(sets, ratio)
     leaders = write_stage(
         entries.groupBy("key")
@@ -236,35 +241,63 @@ def _block_members(sets: DataFrame, ratio: Fraction) -> DataFrame:
         .withColumn("leader", F.explode("leaders"))
         .withColumn("earlier", F.filter("leaders", lambda other: other < F.col("leader")))
     )
-    facts = ["label", "size", "shared", "columns"]
-    placed = write_stage(placed.select("leader", "earlier", "copies", *facts))
+    facts = ["size", "shared", "columns"]
+    placed = write_stage(placed.select("leader", "earlier", "label", "copies", *facts))
     leading = sets.selectExpr("number AS leader", *(f"{name} AS leader_{name}" for name in facts))
 
-    overlap = F.col("shared") - F.size("added")
-    union = F.col("size") + F.col("leader_size") - overlap
     members = write_stage(
         lookup(placed, leading, "leader", "inner")
         .withColumn("added", F.array_except("columns", "leader_columns"))
-        .withColumn("near_leader", overlap * ratio.denominator >= union * ratio.numerator)
+        .withColumn("overlap", F.col("shared") - F.size("added"))
         .withColumn("columns", F.concat("added", F.array_except("leader_columns", "columns")))
-        .select("leader", "leader_label", "near_leader", "earlier", "copies", *facts)
+        .withColumn("circle", _circle(ratio, count_links))
+        .select(*placed.columns, "circle")
     )
     release(leaders, placed)
     return members
 
 
-def _tiles(members: DataFrame, part_rows: int) -> DataFrame:
-    """Each member in every tile of its part. Settled parts come last and meet only open ones."""
+def _circle(ratio: Fraction, count_links: bool) -> Column:
+    """The leader, if any, whose ``overlap`` with a row settles how it stands to others like it.
+
+    For components it is enough that rows are linked to the leader. To count links they must be a
+    clique: two rows share at least what neither lacks of the leader, so they are linked if each
+    uses up at most half of the allowed difference. A row joins only its first clique, so that no
+    link is counted twice.
+    """
+    overlap, size, (low, high) = F.col("overlap"), F.col("size"), ratio.as_integer_ratio()
+    if not count_links:
+        is_linked = overlap * (low + high) >= (size + F.col("leader_size")) * low
+        return F.when(is_linked, F.col("leader"))
+    is_close = (2 * overlap - F.col("leader_shared")) * (low + high) >= 2 * size * low
+    return F.min(F.when(is_close, F.col("leader"))).over(Window.partitionBy("label"))
 
-    def parts_of(chosen: Column) -> Column:
-        weight = F.when(chosen, F.greatest(F.size("columns"), F.lit(_LEAST_WEIGHT))).otherwise(0)
-        return F.ceil(F.sum(weight) / (part_rows * _LEAST_WEIGHT))
 
-    settled, draw = F.col("settled"), F.xxhash64("label")
-    parts = members.groupBy("leader").agg(
-        parts_of(~settled).alias("open_parts"), parts_of(settled).alias("settled_parts")
+def _circle_links(members: DataFrame) -> DataFrame:
+    """Each row of a circle with the circle's least label as ``root``, and the others as links."""
+    rows = members.where("circle = leader").select("circle", "label", "copies")
+    circles = rows.groupBy("circle").agg(F.min("label").alias("root"), F.sum("copies").alias("all"))
+    linked = lookup(rows, write_stage(circles), "circle", "inner")
+    return linked.selectExpr("label", "root", "`all` - copies AS links").where("links > 0")
+
+
+def _tiles(members: DataFrame, part_rows: int) -> DataFrame:
+    """Each member in every tile of its part.
+
+    A block's heaviest circle is settled: its parts come last, and meet only the open ones.
+    """
+    weight = F.sum(F.greatest(F.size("columns"), F.lit(_LEAST_WEIGHT))).alias("weight")
+    heaviest = F.max(F.when(F.isnotnull("circle"), F.struct("weight", "circle")))
+    settled_weight, part_weight = F.zeroifnull(heaviest["weight"]), part_rows * _LEAST_WEIGHT
+    circles = members.groupBy("leader", "circle").agg(weight)
+    parts = circles.groupBy("leader").agg(
+        heaviest["circle"].alias("settled"),
+        F.ceil((F.sum("weight") - settled_weight) / part_weight).alias("open_parts"),
+        F.ceil(settled_weight / part_weight).alias("settled_parts"),
     )
     placed = lookup(members, write_stage(parts.where("open_parts > 0")), "leader", "inner")
+
+    settled, draw = F.col("circle") == F.col("settled"), F.xxhash64("label")
     opened, closed = F.col("open_parts"), F.col("settled_parts")
     part = F.when(settled, opened + F.pmod(draw, closed)).otherwise(F.pmod(draw, opened))
     partners = F.sequence(F.lit(0), F.when(settled, opened).otherwise(opened + closed) - 1)
@@ -272,7 +305,7 @@ def _tiles(members: DataFrame, part_rows: int) -> DataFrame:
         placed.withColumn("part", part)
         .withColumn("partner", F.explode(partners))
         .withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner")})
-        .drop("leader_label", "near_leader", "settled", "open_parts", "settled_parts", "partner")
+        .drop("settled", "open_parts", "settled_parts", "partner")
     )
 
 

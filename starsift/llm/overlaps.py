@@ -16,6 +16,7 @@ _DENSE_SHARE = 256
 _PANEL_COLUMNS = 512
 _PRODUCTS_AT_ONCE = 1 << 20
 _ROW_FACTS = ("part", "size", "shared", "copies")
+_NO_CIRCLE = -1
 
 
 def link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
@@ -23,7 +24,8 @@ def link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
 
     A row's ``columns`` are where it differs from a row common to the whole tile. Two rows differ
     from each other where just one of them does, so the product of these much sparser rows still
-    gives their exact overlap. Pairs that also meet in an ``earlier`` block are left to that block.
+    gives their exact overlap. Pairs that also meet in an ``earlier`` block are left to that block,
+    and those within one ``circle`` are accounted for already.
     """
     labels = pa.Table.from_struct_array(tile["label"])
     tile = tile.take(pc.sort_indices(labels, [(name, "ascending") for name in labels.column_names]))
@@ -33,6 +35,8 @@ def link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     smaller = np.minimum.outer(size[left], size[right])
     larger = np.maximum.outer(size[left], size[right])
     possible = smaller * threshold.denominator >= larger * threshold.numerator
+    circle = tile["circle"].fill_null(_NO_CIRCLE).to_numpy()
+    possible &= (circle[left, None] != circle[right]) | (circle[right] == _NO_CIRCLE)
     possible &= sparse_product(tile["earlier"], left, right) == 0
     if tile["low"][0] == tile["high"][0]:
         possible = np.triu(possible, 1)

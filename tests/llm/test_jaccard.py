@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from starsift.llm import jaccard
 from starsift.llm.components import component_roots
 from starsift.llm.jaccard import JoinSettings, drop_near_duplicates, jaccard_join
 from starsift.llm.overlaps import sparse_product
@@ -45,6 +46,9 @@ def hard_corpus():
     texts += [prose(30, n, vocabulary=2) for n in range(60)]
     # With 80 of 100 shingles a pair is exactly on the threshold, and with 79 just below it.
     texts += [prose(count, name) for name, cut in (("on", 84), ("off", 83)) for count in (104, cut)]
+    # Texts with endings of their own: 10 words leave them linked to each other, and 11 do not.
+    texts += [f"{prose(84, k)} {prose(k, (k, n))}" for k in (10, 11, 12) for n in range(3)]
+    texts += [prose(84, 12)]
     Random(1).shuffle(texts)
     return [(3 * n - 100, text) for n, text in enumerate(texts)]
 
@@ -73,6 +77,24 @@ def test_the_join_equals_brute_force_when_groups_are_cut_into_tiles(spark, no_br
     assert_rows(found, brute_force(rows))
 
 
+def test_close_copies_are_counted_without_multiplying_them(spark, monkeypatch):
+    base, tiled, make_tiles = words(400, "base"), [], jaccard._tiles
+
+    def counted_tiles(members, part_rows):
+        tiles = make_tiles(members, part_rows)
+        tiled.append(tiles.count())
+        return tiles
+
+    # Each edit recurs in other copies, so no two of these rows can be merged.
+    edits = combinations(range(5, 395, 6), 2)
+    texts = [" ".join("new" if n in at else word for n, word in enumerate(base)) for at in edits]
+    rows = list(enumerate([*texts, *texts[:50], " ".join(base)]))
+    monkeypatch.setattr(jaccard, "_tiles", counted_tiles)
+    found = jaccard_join(texts_table(spark, rows), JoinSettings(part_rows=16))
+    assert_rows(found, [(n, 396, 0, len(rows) - 1) for n, _ in rows])
+    assert tiled == [0]
+
+
 def test_other_shingle_lengths_and_thresholds(spark):
     rows = [(n, prose(3 + n % 40, n, vocabulary=6)) for n in range(150)]
     found = jaccard_join(texts_table(spark, rows), JoinSettings(words=2, threshold=0.6))
