@@ -9,10 +9,12 @@ Ids travel as one binary value per text, of little-endian unsigned 32-bit intege
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm.arrays import as_binaries, bytes_of, offsets_of
@@ -24,7 +26,7 @@ from starsift.plans.tasks import ship_with_tasks
 
 ID_TYPE = np.dtype("<u4")
 BATCH_BYTES = 3 << 20
-# A task stops remembering further fragments when those it knows take up this much.
+# An encoder stops remembering further fragments when those it knows take up this much.
 _MEMO_BYTES = 4 << 20
 
 
@@ -35,15 +37,15 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, round_trip: bool = False)
     in a text becomes that token. A null or empty text has no ids. Repeated rows stay repeated, an
     empty table stays empty, and columns with the new names are replaced.
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_file))
+    get_encoder = worker_encoder(docs.sparkSession, tokenizer_file)
 
     def start_task():
-        encoder, tokens = Encoder(vocabulary.value), vocabulary.value["tokens"]
+        encoder = get_encoder()
 
         def encode(texts: pa.Array) -> list[pa.Array]:
             ids = encoder.encode(texts)
             columns = [ids, pc.divide(pc.binary_length(ids), ID_TYPE.itemsize)]
-            return [*columns, _decode(tokens, ids)] if round_trip else columns
+            return [*columns, _decode(encoder.tokens, ids)] if round_trip else columns
 
         return encode
 
@@ -64,12 +66,32 @@ def decode_ids(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     return with_batch_results(rows, F.coalesce("ids", F.lit(b"")), "decoded string", start_task)
 
 
+def worker_encoder(
+    spark: SparkSession, tokenizer_file: str, merges: type = RankedMerges
+) -> Callable[[], Encoder]:
+    """A function for tasks, which gives the one encoder of their Python worker.
+
+    A worker keeps its copy of a broadcast from task to task. The encoder is kept inside it, so
+    later tasks need not merge the common fragments again. It changes only the work, never the ids.
+    """
+    shared = spark.sparkContext.broadcast({"vocabulary": read_vocabulary(tokenizer_file)})
+
+    def get_encoder() -> Encoder:
+        kept = shared.value
+        if "encoder" not in kept:
+            kept["encoder"] = Encoder(kept["vocabulary"], merges)
+        return kept["encoder"]
+
+    return get_encoder
+
+
 class Encoder:
-    """Encodes one task's texts, and remembers the fragments that it met first."""
+    """Encodes batches of texts, and remembers the fragments that it met first."""
 
     def __init__(self, vocabulary: dict, merges: type = RankedMerges) -> None:
         self._boundaries, self._merge = Boundaries(vocabulary), merges(vocabulary)
-        self._token_bytes = pc.binary_length(vocabulary["tokens"]).to_numpy()
+        self.tokens = vocabulary["tokens"]
+        self._token_bytes = pc.binary_length(self.tokens).to_numpy()
         specials = vocabulary["specials"]
         self._fragments = pa.array(list(specials), pa.binary())
         special_ids = np.array(list(specials.values()), ID_TYPE)

@@ -24,10 +24,9 @@ from pyspark.sql import functions as F
 
 from starsift.llm.arrays import as_binaries, as_ragged, balanced_slices, bytes_of, offsets_of
 from starsift.llm.batches import whole_text
-from starsift.llm.bpe import BATCH_BYTES, ID_TYPE, Encoder
+from starsift.llm.bpe import BATCH_BYTES, ID_TYPE, worker_encoder
 from starsift.llm.merges import LibraryMerges
 from starsift.llm.patched_blocks import BLOCK, pack, unpack
-from starsift.llm.vocabulary import read_vocabulary
 from starsift.plans.joins import lookup
 from starsift.plans.scratch import write_and_read
 from starsift.plans.sizing import literal_table
@@ -56,18 +55,18 @@ def write_token_files(
 ) -> None:
     """Write the ids of every whole ``text``, each followed by ``end_id``, to the new ``path``.
 
-    The ``tokenizers`` library encodes each distinct fragment of a task's texts once. Documents go
+    The ``tokenizers`` library encodes the fragments that a worker does not remember. Documents go
     by ascending ``doc_id``, null ids last and equal ids by a hash of their text; a repeated row is
     written each time. A null or empty text is just the end id, and an empty table an empty stream.
     No other column is read.
     """
     spark = docs.sparkSession
-    vocabulary = spark.sparkContext.broadcast(read_vocabulary(tokenizer_file))
+    get_encoder = worker_encoder(spark, tokenizer_file, LibraryMerges)
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, first = None, 0
+        first = 0
         for batch in batches:
-            encoder = encoder or Encoder(vocabulary.value, LibraryMerges)
+            encoder = get_encoder()
             for rows in balanced_slices(pc.binary_length(batch["text"]), BATCH_BYTES):
                 doc_ids, ids = batch["doc_id"][rows], encoder.encode(batch["text"][rows])
                 lengths = pc.binary_length(ids).to_numpy().astype(np.int64) // ID_TYPE.itemsize + 1

@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 from starsift.llm.arrays import bytes_of
 from starsift.llm.boundaries import Boundaries
-from starsift.llm.bpe import Encoder, decode_ids, encode_texts
+from starsift.llm.bpe import Encoder, decode_ids, encode_texts, worker_encoder
 from starsift.llm.merges import LibraryMerges, RankedMerges
 from starsift.llm.queries import BYTE_TOKENIZER, bpe_round_trip
 from starsift.llm.tables import tokenizer_path
@@ -96,3 +96,16 @@ def test_digests_of_the_sample(spark, tiny_dir, library):
         for doc_id, ids, text in encoded
     ]
     assert_rows(bpe_round_trip(spark, tiny_dir), expected)
+
+
+def test_the_tasks_of_a_worker_share_one_encoder(spark, path):
+    get_encoder = worker_encoder(spark, path)
+
+    def count_uses(batches):
+        for _ in batches:
+            encoder = get_encoder()
+            encoder.uses = getattr(encoder, "uses", 0) + 1
+            yield pa.record_batch({"uses": [encoder.uses]})
+
+    uses = spark.range(64, numPartitions=64).mapInArrow(count_uses, "uses bigint")
+    assert uses.where("uses > 1").count() > 0
