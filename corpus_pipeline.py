@@ -7,6 +7,9 @@ stage has to learn, it learns from those documents. All but the last return the
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +20,11 @@ from starsift.llm.mixing import cyclic_weights, mix_sources
 from starsift.llm.queries import BYTE_TOKENIZER, SOURCE_WEIGHTS, round_trip_digests
 from starsift.llm.secret_labels import label_findings
 from starsift.llm.secret_scan import PLACEHOLDER, redact_secrets, train_secret_model
+from starsift.llm.stages import run_stages
 from starsift.llm.tables import read_documents, tokenizer_path, write_stage
 from starsift.plans.scratch import release, retain, temporary_tables
 from starsift.plans.sizing import spread
+from starsift.session import get_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,3 +78,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(docs)
         docs = result
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages into a store that keeps each one's result, and show what each one kept."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="a folder with documents.parquet")
+    parser.add_argument("output_dir", help="the store; name it again to resume a stopped run")
+    args = parser.parse_args(argv)
+    run_stages(get_session(), STAGES, args.data_dir, args.output_dir).show()
+
+
+if __name__ == "__main__":
+    main()
