@@ -144,15 +144,20 @@ def _plan(
         "wanted", rate * F.col("repeats")
     )
     rounded_up = _round_through_tree(wanted, sources.agg(F.max("leaves")).first()[0], seed, fan_in)
-    total = F.floor("wanted") + F.coalesce("extra", F.lit(0))
-    rounded = wanted.join(rounded_up.hint("merge"), "unit", "left").withColumn("total", total)
 
+    # The join also spreads a mass of equal rows over the cluster, in batches. Dealing favours the
+    # last turns, so the first one always has room for the extra copy.
     last = F.col("repeats") - 1
-    batch_end = F.least(last, F.col("batch") + _REPEATS_AT_ONCE - 1)
+    starts = F.explode(F.sequence(F.lit(0), last, F.lit(_REPEATS_AT_ONCE)))
+    extras = rounded_up.select("extra", F.array("unit", F.lit(0)).alias("batch")).hint("merge")
+    turns = F.explode(F.sequence("start", F.least(last, F.col("start") + _REPEATS_AT_ONCE - 1)))
+    copies = "(floor(wanted) + turn) DIV repeats + if(turn = 0, zeroifnull(extra), 0)"
     return (
-        rounded.withColumn("batch", F.explode(F.sequence(F.lit(0), last, F.lit(_REPEATS_AT_ONCE))))
-        .withColumn("turn", F.explode(F.sequence("batch", batch_end)))
-        .withColumn("copies", F.expr("(total + turn) DIV repeats"))
+        wanted.withColumn("start", starts)
+        .withColumn("batch", F.array("unit", "start"))
+        .join(extras, "batch", "left")
+        .withColumn("turn", turns)
+        .withColumn("copies", F.expr(copies))
     )
 
 

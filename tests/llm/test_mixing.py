@@ -3,12 +3,13 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from starsift.llm import mixing
 from starsift.llm.mixing import cyclic_weights, fixed_weights, mix_sources, plan_mix
 from starsift.llm.queries import source_mix
 from starsift.llm.tables import read_documents
 from starsift.plans.sizing import literal_table
 from tests.llm.corpora import ODD_TEXTS, prose, with_clashing_columns
-from tests.support import assert_rows, plan_of, rows_of, stored_rows
+from tests.support import assert_rows, plan_of, rows_of, session_setting, stored_rows
 
 SCHEMA = "doc_id bigint, text string, source string"
 WEIGH = cyclic_weights((1, 2, 3))
@@ -72,6 +73,15 @@ def test_the_mix_repeats_rows_as_planned_in_any_partitioning(spark):
     assert Counter(rows_of(mixed.select("doc_id", "source"))) == planned
 
 
+def test_a_mass_of_equal_rows_is_unfolded_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_REPEATS_AT_ONCE", 10)
+    docs = literal_table(spark, [(None, "two words", "only")] * 1001, SCHEMA)
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        plan = rows_of(plan_mix(docs, WEIGH, share=1.7).select(F.spark_partition_id(), "copies"))
+    assert Counter(copies for _, copies in plan) == {1: 300, 2: 701}
+    assert max(Counter(task for task, _ in plan).values()) < 500
+
+
 def test_the_mix_shuffles_the_texts_once(spark, tiny_dir, no_broadcast):
     mixed = mix_sources(read_documents(spark, tiny_dir), WEIGH)
     assert plan_of(mixed).count("Exchange hashpartitioning") == 2
