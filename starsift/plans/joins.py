@@ -32,7 +32,7 @@ def lookup(
 
     # The hint stops Spark from broadcasting ``rows``, whose size it may underestimate.
     table, hot = table.hint("merge"), hot or HotKeys(rows, keys)
-    if rows.isStreaming or not hot.exist:
+    if not hot.exist:
         return _join(rows, table, keys, how, null_safe)
     # Hot keys are known by their hashes, which agree only between columns of the same type.
     table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})

@@ -12,6 +12,7 @@ from starsift.functions.vectors import vector, vector_sum
 from starsift.plans.sizing import fits_broadcast
 
 MAX_SALTS = 1024
+STREAM_SALTS = 16
 SALT = "_salt"
 
 
@@ -25,7 +26,8 @@ class HotKeys:
 
     They are found on first use, in one pass with bounded memory, and then remembered. Hand one
     instance to several operations on the same rows to pay for that pass only once, or give a
-    condition on the key as ``known`` to skip it.
+    condition on the key as ``known`` to skip it. A stream cannot be searched beforehand, so each
+    of its keys is split, into at most :data:`STREAM_SALTS` parts.
     """
 
     def __init__(
@@ -56,10 +58,12 @@ class HotKeys:
     @cached_property
     def _salts(self) -> int:
         partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return min(partitions, MAX_SALTS)
+        return min(partitions, STREAM_SALTS if self._rows.isStreaming else MAX_SALTS)
 
     @cached_property
     def _is_hot(self) -> Column | None:
+        if self._known is None and self._rows.isStreaming:
+            return F.lit(True)
         if self._known is not None or fits_broadcast(self._rows):
             return self._known
         hot = [f"{key}L" for key in self._find(most=2 * self._salts)]

@@ -1,17 +1,20 @@
 """Streams give the batch result, however they are cut into batches and runs."""
 
 import random
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from starsift.plans.filesystem import OwnFolder
+from starsift.plans.skew import SALT
 from starsift.queries import streams
 from starsift.sources import changes
 from starsift.sources.store import Store
-from starsift.sources.tables import SCHEMAS, stream_table
+from starsift.sources.tables import SCHEMAS, read_table, stream_table
 from starsift.streaming import sinks
 from starsift.streaming.ratings import read_movie_effects, track_movie_effects
+from starsift.streaming.reviews import read_product_sentiment, track_product_sentiment
 from tests.awkward_tables import BAD_RATING_LINES, write_table
 from tests.support import assert_matches_sql, assert_rows, stored_rows
 
@@ -45,6 +48,19 @@ def test_a_restarted_stream_counts_every_row_once(spark, awkward_dir, tmp_path,
     assert before_any_file.dtypes == final.dtypes
 
 
+def test_a_stream_splits_its_words_if_the_lexicon_is_too_large_to_broadcast(
+    spark, awkward_dir, tmp_path, no_broadcast, capsys
+):
+    word_lists = [read_table(spark, awkward_dir, n) for n in ("stop_words", "polarity_lexicon")]
+    store, reviews = Store(spark, str(tmp_path)), stream_table(spark, awkward_dir, "reviews")
+    query = track_product_sentiment(reviews, *word_lists, store)
+    query.awaitTermination()
+    query.explain()
+    assert re.search(rf"hashpartitioning\(word#\d+, {SALT}#", capsys.readouterr().out)
+    sql = streams.STREAM_PRODUCT_SENTIMENT_SQL
+    assert_matches_sql(read_product_sentiment(store), awkward_dir, sql)
+
+
 def test_bad_lines_are_set_aside(spark, awkward_dir, tmp_path):
     streams.stream_rating_ingest(spark, awkward_dir, str(tmp_path))
     lines = stored_rows(awkward_dir, "rating_lines")
