@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. Whatever a
 stage has to learn, it learns from those documents. All but the last return the columns of
-``documents``.
+``documents``, and pass any others on unchanged, whatever their names. Every stage reads whole texts
+of any length, and leaves an empty table empty.
 """
 
 from __future__ import annotations
@@ -28,30 +29,50 @@ from starsift.session import get_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letters, or resemble none of the labelled languages."""
+    """Drop the documents that have no letters, or resemble none of the labelled languages.
+
+    Null and empty texts go. A row without ``lang`` teaches nothing but is judged like any other,
+    and if no row has one, all texts with a letter stay. Repeated rows stay or go together.
+    """
     docs = spread(docs)
     return keep_recognized(docs, learn_profiles(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of copies and near copies."""
+    """Keep the first of each group of copies and near copies.
+
+    That is the least ``doc_id``; null ids come last, and equal ids go by a hash of their text.
+    Repeated rows become one. Null, empty and wordless texts are in no group, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret with a placeholder, and correct the lengths of those documents."""
+    """Replace every secret with a placeholder, and correct the lengths of those documents.
+
+    Every row stays, repeated ones too. Null and empty texts are unchanged, and ``n_chars`` is
+    counted anew only where the text then holds the placeholder.
+    """
     redacted = redact_secrets(docs, train_secret_model(label_findings(docs)))
     length = F.when(F.col("text").contains(PLACEHOLDER), F.length("text"))
     return redacted.withColumn("n_chars", length.otherwise(F.col("n_chars")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until each source has its share of the words."""
+    """Drop and repeat documents until each source has its share of the words.
+
+    The null source is a source. Null, empty and wordless texts go. Repeated rows and rows without
+    an id are documents of their own, each taken at most three times.
+    """
     return mix_sources(docs, cyclic_weights(SOURCE_WEIGHTS))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ``ids``, with digests of them and of the text that they decode to."""
+    """Each row's token ``ids``, with digests of them and of the text that they decode to.
+
+    A null or empty text has no ids, and repeated rows stay repeated. Of the other columns only
+    ``doc_id``, ``lang`` and ``source`` are kept, null or not.
+    """
     encoded = encode_texts(spread(docs), tokenizer_path(BYTE_TOKENIZER), round_trip=True)
     return encoded.select("doc_id", "n_tokens", *round_trip_digests(), "lang", "source", "ids")
 
