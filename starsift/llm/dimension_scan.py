@@ -9,6 +9,7 @@ is too large for that. Most candidates are never read to the end.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -30,6 +31,10 @@ class Shard(NamedTuple):
     vectors: np.ndarray
     blocks: list[np.ndarray]
 
+    def take(self, rows: np.ndarray) -> Shard:
+        """The rows at these ascending places."""
+        return Shard(self.ids[rows], self.vectors[rows], [block[rows] for block in self.blocks])
+
 
 def rescale(vectors: np.ndarray) -> np.ndarray:
     """Brings each row near length 1 by a power of two, which is exact and prevents overflow."""
@@ -86,10 +91,35 @@ def scan(
     return query, row
 
 
-def nearest_in_shard(
+def nearest_in_shards(
+    visits: Iterable[tuple[Shard, np.ndarray]],
+    queries: Shard,
+    radii: np.ndarray,
+    shares: list[float],
+    k: int,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query id, vector id and exact cosine of up to ``k`` rows within each query's radius.
+
+    Each shard comes with the places of the queries that visit it. Once a query has ``k`` rows, the
+    farthest of them is its radius in the shards that follow.
+    """
+    ids, scores = np.zeros((len(radii), k), np.int64), np.full((len(radii), k), -np.inf)
+    for shard, visitors in visits:
+        asked = queries.take(visitors)
+        within = np.minimum(radii[visitors], 2 - 2 * scores[visitors, -1])
+        query_ids, new_ids, new_scores = _nearest_in_shard(shard, asked, within, shares, k)
+        query = np.append(np.arange(len(visitors)).repeat(k), asked.ids.searchsorted(query_ids))
+        met_ids = np.append(ids[visitors], new_ids)
+        met_scores = np.append(scores[visitors], new_scores)
+        best = best_per_query(query, met_ids, met_scores, k).reshape(-1, k)
+        ids[visitors], scores[visitors] = met_ids[best], met_scores[best]
+    found = scores > -np.inf
+    return queries.ids.repeat(found.sum(axis=1)), ids[found], scores[found]
+
+
+def _nearest_in_shard(
     shard: Shard, queries: Shard, radii: np.ndarray, shares: list[float], k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query id, vector id and exact cosine of up to ``k`` rows within each query's radius."""
     shard, found = _without_surplus_copies(shard, k + 1), []
     step = max(1, _VALUES_AT_ONCE // shard.vectors.size)
     for some in (slice(start, start + step) for start in range(0, len(radii), step)):
@@ -124,7 +154,7 @@ def _without_surplus_copies(shard: Shard, count: int) -> Shard:
     rows = np.ascontiguousarray(shard.vectors).view(f"V{shard.vectors[0].nbytes}").ravel()
     _, which, copies = np.unique(rows, return_inverse=True, return_counts=True)
     kept = np.sort(np.argsort(which, kind="stable")[ranges(0, copies) < count])
-    return Shard(shard.ids[kept], shard.vectors[kept], [block[kept] for block in shard.blocks])
+    return shard.take(kept)
 
 
 def _distances(one: np.ndarray, other: np.ndarray) -> np.ndarray:

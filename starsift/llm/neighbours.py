@@ -2,8 +2,11 @@
 
 Every vector is stored in the list of its nearest centroid, rotated and laid out in blocks of
 columns (see :mod:`starsift.llm.dimension_scan`). A query first scans its few nearest lists, which
-gives it a radius, and then the other probed lists with that radius. Long lists are cut into shards
-and a list's queries into lots, so that a task holds one shard and one lot at a time.
+gives it a radius, and then the other probed lists with that radius.
+
+Short lists that lie near each other form a bundle; a long list is a bundle of its own. A bundle's
+rows are cut into parts and its queries into lots, and a task holds one part and one lot at a time.
+So a query is shuffled once per part, however many of its lists it probes.
 """
 
 from __future__ import annotations
@@ -15,10 +18,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.llm.arrays import as_ragged, balanced_slices, offsets_of, owners_of, run_heads
 from starsift.llm.dimension_scan import (
     Shard,
     best_per_query,
@@ -26,20 +31,23 @@ from starsift.llm.dimension_scan import (
     column_blocks,
     cosines,
     critical_shares,
-    nearest_in_shard,
+    nearest_in_shards,
     unit,
 )
 from starsift.llm.tables import write_stage
 from starsift.plans.joins import lookup
 from starsift.plans.scratch import release
+from starsift.plans.sizing import literal_table
 from starsift.plans.tasks import as_lists, as_matrix, ship_with_tasks
 
 _FOUND = "query_id bigint, vec_id bigint, score double"
-_SHARDS = "list bigint, shard bigint, ids binary, vectors binary, blocks binary"
-# The most numbers in the sample that centroids are fitted on, in a shard, and in a lot of queries.
+_SHARDS = "bundle bigint, part bigint, list bigint, ids binary, vectors binary, blocks binary"
+# The most numbers in the sample that centroids are fitted on, and in one stored shard of a list.
 _SAMPLE_VALUES = 1 << 23
 _SHARD_VALUES = 1 << 16
-_LOT_VALUES = 1 << 19
+# A part and a lot each hold about this many numbers at most. A small index still gets a few parts.
+_TILE_VALUES = 1 << 21
+_LEAST_PARTS = 32
 _SCORES_AT_ONCE = 1 << 21
 _SAMPLE_ROWS_PER_LIST = 16
 _FIT_ROUNDS = 8
@@ -48,10 +56,11 @@ _FIRST_WAVE_SHARE = 1 / 8
 
 @dataclass(frozen=True)
 class Index:
-    """Stored shards, the number of ``shards`` of each list, and the centroids and rotation."""
+    """Stored shards, each list's ``bundle`` with its ``parts``, and the centroids and rotation."""
 
     shards: DataFrame
     lists: DataFrame
+    bundle_of: np.ndarray
     space: Broadcast
     block_width: int
 
@@ -74,24 +83,22 @@ def build_index(
     _, sample = _sample(rows, dimensions, min(sample_rows, _SAMPLE_VALUES // dimensions), seed)
     wanted = max(1, min(math.isqrt(count), len(sample) // _SAMPLE_ROWS_PER_LIST))
     centroids = _fit_centroids(unit(sample), wanted, random) if count else np.ones((1, 1))
+    centroids = _by_region(centroids, random)
     rotation, _ = np.linalg.qr(random.standard_normal((dimensions, dimensions)))
     space = spark.sparkContext.broadcast((centroids, rotation))
 
     listed = write_stage(rows.withColumn("list", _nearest_lists(space, 1)[0]))
-    shard_rows = max(1, min(_SHARD_VALUES // dimensions, 2 * count // wanted))
-    shard_count = F.ceil(F.count("*") / shard_rows).alias("shards")
-    lists = write_stage(listed.groupBy("list").agg(shard_count))
-
-    def pack(rows: pa.Table) -> pa.Table:
-        shard = _as_shard(rows.sort_by("id"), space.value[1], block_width)
-        packed = [shard.ids.tobytes(), shard.vectors.tobytes(), b"".join(shard.blocks)]
-        columns = [rows["list"][:1], rows["shard"][:1], *([value] for value in packed)]
-        return pa.table(columns, ["list", "shard", *Shard._fields])
-
-    placed = lookup(listed, lists, "list").withColumn("shard", F.pmod(F.xxhash64("id"), "shards"))
-    shards = write_stage(placed.groupBy("list", "shard").applyInArrow(pack, _SHARDS))
+    part_rows = max(1, min(_TILE_VALUES // dimensions, count // _LEAST_PARTS))
+    bundled = _bundle_lists(listed, len(centroids), part_rows)
+    lists = literal_table(spark, bundled, "list bigint, bundle bigint, parts bigint")
+
+    placed = lookup(listed, lists, "list").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+    packed = placed.groupBy("bundle", "part").applyInArrow(
+        lambda part: _pack(part, space.value[1], block_width), _SHARDS
+    )
+    shards = write_stage(packed)
     release(usable, listed)
-    return Index(shards, lists, space, block_width)
+    return Index(shards, lists, np.array([bundle for _, bundle, _ in bundled]), space, block_width)
 
 
 def search(
@@ -193,6 +200,23 @@ def _fit_centroids(sample: np.ndarray, count: int, random: np.random.Generator)
     return centroids
 
 
+def _by_region(centroids: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Puts near centroids side by side, so that the lists a query probes lie in few bundles."""
+    regions = _fit_centroids(centroids, math.isqrt(len(centroids)), random)
+    return centroids[np.argsort(_closest(centroids, regions, 1)[:, 0], kind="stable")]
+
+
+def _bundle_lists(listed: DataFrame, count: int, part_rows: int) -> list[tuple[int, int, int]]:
+    """Each of the ``count`` lists with its bundle, and the number of parts of that bundle."""
+    counted = dict(listed.groupBy("list").count().collect())
+    sizes = [counted.get(number, 0) for number in range(count)]
+    return [
+        (number, bundle, max(1, math.ceil(sum(sizes[members]) / part_rows)))
+        for bundle, members in enumerate(balanced_slices(sizes, part_rows))
+        for number in range(count)[members]
+    ]
+
+
 def _closest(vectors: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
     """The numbers of each unit vector's ``count`` nearest centroids, nearest first."""
 
@@ -218,6 +242,23 @@ def _as_shard(rows: pa.Table, rotation: np.ndarray, width: int) -> Shard:
     return Shard(rows["id"].to_numpy(), vectors, column_blocks(vectors, rotation, width))
 
 
+def _pack(part: pa.Table, rotation: np.ndarray, width: int) -> pa.Table:
+    """The rows of a part as stored shards, each of one list."""
+    part = part.sort_by([("list", "ascending"), ("id", "ascending")])
+    pieces = np.arange(len(part)) // max(1, _SHARD_VALUES // len(rotation))
+    starts = np.flatnonzero(run_heads(part["list"].to_numpy(), pieces))
+    spans = pairwise([*starts.tolist(), len(part)])
+    shards = [_as_shard(part[start:stop], rotation, width) for start, stop in spans]
+    return pa.table(
+        {name: part[name].take(starts) for name in ("bundle", "part", "list")}
+        | {
+            "ids": [shard.ids.tobytes() for shard in shards],
+            "vectors": [shard.vectors.tobytes() for shard in shards],
+            "blocks": [b"".join(shard.blocks) for shard in shards],
+        }
+    )
+
+
 def _unpack(stored: pa.StructScalar, dimensions: int, width: int) -> Shard:
     ids = np.frombuffer(stored["ids"].as_py(), np.int64)
     vectors = np.frombuffer(stored["vectors"].as_py()).reshape(-1, dimensions)
@@ -226,13 +267,33 @@ def _unpack(stored: pa.StructScalar, dimensions: int, width: int) -> Shard:
     return Shard(ids, vectors, [rotated[start:stop].reshape(len(ids), -1) for start, stop in edges])
 
 
+def _lists_by_bundle(bundle_of: np.ndarray) -> Column:
+    """Divides a query's ``lists`` into one ``bundle`` with its ``lists`` for each that it meets."""
+
+    def divide(lists: pa.Array) -> pa.Array:
+        queries, numbers = _probes(lists)
+        numbers = numbers[np.lexsort((numbers, queries))]
+        starts = np.flatnonzero(run_heads(queries, bundle_of[numbers]))
+        columns = [bundle_of[numbers[starts]], as_ragged(numbers, np.append(starts, len(numbers)))]
+        visits = pa.StructArray.from_arrays(columns, ["bundle", "lists"])
+        return as_ragged(visits, offsets_of(np.bincount(queries[starts], minlength=len(lists))))
+
+    return F.arrow_udf(divide, "array<struct<bundle: bigint, lists: array<bigint>>>")("lists")
+
+
+def _probes(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """For each probe, the place of its query and the number of its list."""
+    return owners_of(pc.list_value_length(lists).to_numpy()), pc.list_flatten(lists).to_numpy()
+
+
 def _scan_lists(index: Index, queries: DataFrame, shares: list[float], k: int) -> DataFrame:
-    """The best rows of every shard of each query's ``lists``, within its ``radius``."""
+    """The best rows that each part holds of each query's ``lists``, within its ``radius``."""
     space, width = index.space, index.block_width
     dimensions = len(space.value[1])
-    visits = queries.select("id", "vector", "radius", F.explode("lists").alias("list"))
-    lots = F.ceil(F.count("*") * dimensions / _LOT_VALUES).alias("lots")
-    layout = write_stage(visits.groupBy("list").agg(lots).join(index.lists, "list"))
+    visits = queries.select("id", "vector", "radius", F.inline(_lists_by_bundle(index.bundle_of)))
+    lots = F.ceil(F.count("*") * dimensions / _TILE_VALUES).alias("lots")
+    bundles = index.lists.select("bundle", "parts").distinct()
+    layout = write_stage(visits.groupBy("bundle").agg(lots).join(bundles, "bundle"))
 
     def each(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
@@ -240,18 +301,26 @@ def _scan_lists(index: Index, queries: DataFrame, shares: list[float], k: int) -
     def scan_tile(stored: pa.Table, asked: pa.Table) -> pa.Table:
         found = *np.zeros((2, 0), np.int64), np.zeros(0)
         if len(stored) and len(asked):
-            shard = _unpack(stored.to_struct_array()[0], dimensions, width)
+            # Radii shrink from shard to shard, so a retried task has to take them in one order.
+            stored = stored.sort_by([("list", "ascending"), ("ids", "ascending")])
+            asked = asked.sort_by("id")
+            askers, probed = _probes(asked["lists"])
+            met = (
+                (_unpack(row, dimensions, width), visitors)
+                for row in stored.to_struct_array()
+                if len(visitors := askers[probed == row["list"].as_py()])
+            )
             lot, radii = _as_shard(asked, space.value[1], width), asked["radius"].to_numpy()
-            found = nearest_in_shard(shard, lot, radii, shares, k)
+            found = nearest_in_shards(met, lot, radii, shares, k)
         return pa.table(list(found), ["query_id", "vec_id", "score"])
 
-    tile = ["list", "shard", "lot"]
-    shards = lookup(index.shards, layout, "list", "inner").select(
-        "list", "shard", each("lots").alias("lot"), *Shard._fields
+    tile = ["bundle", "part", "lot"]
+    shards = lookup(index.shards, layout, "bundle", "inner").select(
+        "bundle", "part", each("lots").alias("lot"), "list", *Shard._fields
     )
     own_lot = F.pmod(F.xxhash64("id"), "lots").alias("lot")
-    visits = lookup(visits, layout, "list", "inner").select(
-        "list", each("shards").alias("shard"), own_lot, "id", "vector", "radius"
+    visits = lookup(visits, layout, "bundle", "inner").select(
+        "bundle", each("parts").alias("part"), own_lot, "id", "vector", "radius", "lists"
     )
     return shards.groupBy(tile).cogroup(visits.groupBy(tile)).applyInArrow(scan_tile, _FOUND)
 

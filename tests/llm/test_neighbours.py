@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from starsift.llm import neighbours
 from starsift.llm.dimension_scan import column_blocks, critical_shares, scan, unit
 from starsift.llm.neighbours import build_index, search, tune_probes
 from starsift.llm.queries import nearest_embeddings
@@ -69,6 +70,21 @@ def test_clusters_need_few_probes_and_copies_go_by_id(spark):
     assert_rows([r for r in found if r[0] % 3 == 0], [r for r in truth if r[0] % 3 == 0])
 
 
+@pytest.mark.parametrize("tile_values", [400, 4000])
+def test_all_lists_give_the_exact_result_however_they_are_cut(spark, monkeypatch, tile_values):
+    monkeypatch.setattr(neighbours, "_TILE_VALUES", tile_values)
+    monkeypatch.setattr(neighbours, "_SHARD_VALUES", 100)
+    monkeypatch.setattr(neighbours, "_LEAST_PARTS", 1)
+    matrix = clustered(900, 12)
+    matrix[::3] = matrix[0]
+    vectors = dict(enumerate(matrix.tolist()))
+    table = literal_table(spark, vectors.items(), SCHEMA)
+    index = build_index(table)
+    assert 1 < len(set(index.bundle_of)) < len(index.bundle_of)
+    found = search(index, table.where("vec_id % 10 = 0"), probes=len(index.bundle_of))
+    assert_rows(found, brute_force(vectors, range(0, 900, 10)))
+
+
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     good = {0: [1.0, 0.0], 1: [2.0, 2.0], 7: [-1.0, 0.0], 50: [0.5, 0.5]}
     unusable = [None, [], [0.0, 0.0], [None, 1.0], [math.nan, 1.0], [math.inf, 1.0], [1.0] * 3]
