@@ -8,6 +8,10 @@ An edit changes only the signatures whose subsets hold a term that it adds or re
 The first subset is the whole lexicon, and each further one is thinner. So the share of equal
 signatures falls gradually with the size of an edit, in long documents as well as in short ones.
 
+The band can miss nearly all of a text, as when its copies are so many that they make its terms
+common. Such a text is also signed with the secondary lexicon: every term outside the band. That
+lexicon needs no table, since a term's hash decides which subsets hold it.
+
 Only built-in Spark functions are used.
 """
 
@@ -26,19 +30,20 @@ from starsift.plans.joins import lookup
 
 # A term's code is its place in the sorted lexicon, followed by one bit for each subset.
 MAX_SUBSETS = 32
-# Every text has this term, which is in no subset. It counts the documents, and keeps those
-# without a lexicon term from dropping out of the join.
+# Every text has this term, which is in no subset. It keeps wordless texts from dropping out.
 _EVERYWHERE = ""
 _BYTES_PER_ENTRY = 64
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """A table of ``term`` and ``code``, and how much memory it takes as a hash table."""
+    """A table of ``term`` and ``code``, its size as a hash table, and how subsets are drawn."""
 
     terms: DataFrame
     subsets: int
     memory_bytes: int
+    thinning: float
+    seed: int
 
 
 def build_lexicon(
@@ -66,7 +71,7 @@ def build_lexicon(
         is_member = is_term & (seeded_uniform(seed, F.lit(subset), "term") < thinning**subset)
         code += F.shiftleft(is_member.cast("bigint"), subset)
     terms = number_rows(chosen, ["term"], "place").select("term", code.alias("code"))
-    return Lexicon(terms, subsets, size)
+    return Lexicon(terms, subsets, size, thinning, seed)
 
 
 def fingerprint_texts(
@@ -75,12 +80,14 @@ def fingerprint_texts(
     keys: Sequence[str] = ("doc_id",),
     min_terms: int = 4,
     broadcast_bytes: int = 32 << 20,
+    min_share: float = 0.2,
 ) -> DataFrame:
     """The ``keys`` and the ``fingerprint`` of each whole ``text``: one signature per subset.
 
-    A subset in which a text has no term gives a null signature. A text with under ``min_terms``
-    lexicon terms would match by accident, so its only signature is the hash of the text itself. A
-    null text is empty. Rows with equal keys and text give one row; no other column is read.
+    A subset in which a text has no term gives a null signature. If under ``min_terms`` or under
+    ``min_share`` of a text's terms are in the band, they would match or differ by accident, so all
+    its terms are signed. The only signature of a text without any term is its own hash. A null
+    text is empty. Rows with equal keys and text give one row; no other column is read.
 
     A lexicon of over ``broadcast_bytes`` is joined through a shuffle, with its hot terms split.
     """
@@ -90,19 +97,39 @@ def fingerprint_texts(
     whole = F.xxhash64(F.coalesce("text", F.lit(""))).alias("whole")
     terms = docs.select(*named, whole, "text").select(*aliases, "whole", _each_term())
     if lexicon.memory_bytes <= broadcast_bytes:
-        known = terms.join(F.broadcast(lexicon.terms), "term")
+        known = terms.join(F.broadcast(lexicon.terms), "term", "left")
     else:
-        known = lookup(terms, lexicon.terms, "term", "inner")
-    coded = known.groupBy(*aliases, "whole").agg(F.sort_array(F.collect_set("code")).alias("codes"))
-
-    def signature(bit: Column) -> Column:
-        members = F.filter("codes", lambda code: code.bitwiseAND(bit) != 0)
-        return F.transform(F.array(members), lambda it: F.when(F.size(it) > 0, F.xxhash64(it)))[0]
-
-    bits = F.array(*(F.lit(1 << subset).cast("bigint") for subset in range(lexicon.subsets)))
-    by_terms = F.when(F.size("codes") > min_terms, F.transform(bits, signature))
-    by_text = F.transform(bits, lambda bit: F.when(bit == 1, F.col("whole")))
-    return coded.select(*aliases, by_terms.otherwise(by_text)).toDF(*keys, "fingerprint")
+        known = lookup(terms, lexicon.terms, "term")
+    secondary = F.when(F.isnull("code") & (F.col("term") != _EVERYWHERE), F.xxhash64("term"))
+    coded = (
+        known.select(*aliases, "whole", "code", secondary.alias("secondary"))
+        .groupBy(*aliases, "whole")
+        .agg(F.sort_array(F.collect_set("code")), F.sort_array(F.collect_set("secondary")))
+        .toDF(*aliases, "whole", "codes", "hashes")
+    )
+
+    def band_members(subset: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), subset)
+        return F.filter("codes", lambda code: code.bitwiseAND(bit) != 0)
+
+    def all_members(subset: Column) -> Column:
+        chance = F.lit([float(lexicon.thinning**j) for j in range(lexicon.subsets)])[subset]
+        drawn = F.filter("hashes", lambda it: seeded_uniform(lexicon.seed, subset, it) < chance)
+        return F.concat(band_members(subset), drawn)
+
+    def signature(members: Column) -> Column:
+        return F.when(F.size(members) > 0, F.xxhash64(members))
+
+    subsets = F.lit(list(range(lexicon.subsets)))
+    in_band = F.greatest(F.size("codes") - 1, F.lit(0))
+    in_all = in_band + F.size("hashes")
+    is_covered = (in_band >= min_terms) & (in_band >= min_share * in_all)
+    fingerprint = (
+        F.when(in_all == 0, F.transform(subsets, lambda j: F.when(j == 0, F.col("whole"))))
+        .when(is_covered, F.transform(F.transform(subsets, band_members), signature))
+        .otherwise(F.transform(F.transform(subsets, all_members), signature))
+    )
+    return coded.select(*aliases, fingerprint).toDF(*keys, "fingerprint")
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:

@@ -1,13 +1,16 @@
 import math
 from collections import Counter
 from itertools import combinations
+from statistics import mean
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
+from starsift.functions.hashing import seeded_uniform
 from starsift.llm.fingerprints import as_text, build_lexicon, fingerprint_texts, likeness
 from starsift.plans.sizing import literal_table
-from tests.llm.corpora import ODD_TEXTS, edited, prose, texts_table, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, edited, prose, texts_table, with_clashing_columns, words
 from tests.support import assert_rows, plan_of, rows_of
 
 BAND = (0.5, 4.0)
@@ -54,14 +57,21 @@ def test_the_lexicon_is_the_idf_band_in_order_and_its_subsets_thin_out(lexicon):
         assert share == pytest.approx(0.8**subset, abs=0.03)
 
 
-def test_signatures_agree_exactly_when_the_terms_in_their_subset_do(lexicon, prints):
+def test_signatures_agree_exactly_when_the_terms_in_their_subset_do(spark, lexicon, prints):
     codes = dict(rows_of(lexicon.terms))
+    outside = {(term,) for text in TEXTS for term in terms_of(text) - codes.keys()}
+    draws = [seeded_uniform(1, F.lit(j), F.xxhash64("term")) < 0.8**j for j in range(32)]
+    drawn = literal_table(spark, sorted(outside), "term string").select("term", *draws)
+    member = {term: bits for term, *bits in rows_of(drawn)}
+    member |= {term: [code >> j & 1 for j in range(32)] for term, code in codes.items()}
 
     def hashed(text):
-        known = terms_of(text) & codes.keys()
-        if len(known) < 4:
+        terms = terms_of(text)
+        if not terms:
             return [("whole", text or ""), *[None] * 31]
-        return [{term for term in known if codes[term] >> j & 1} or None for j in range(32)]
+        known = terms & codes.keys()
+        signed = known if len(known) >= max(4, 0.2 * len(terms)) else terms
+        return [{term for term in signed if member[term][j]} or None for j in range(32)]
 
     expected = [hashed(text) for text in TEXTS]
     for a, b in combinations(range(len(TEXTS)), 2):
@@ -77,6 +87,19 @@ def test_likeness_falls_with_the_size_of_the_edit(spark, prints):
     assert 1 == reordered > touched > 0.5 > halved >= unrelated == 0
 
 
+@pytest.mark.parametrize(("changes", "least"), [(1, 0.7), (8, 0.4)])
+def test_near_copies_stay_alike_when_they_are_a_third_of_the_rows(spark, changes, least):
+    copies = [" ".join(words(changes, f"edit {n}") + BASE.split()[changes:]) for n in range(99)]
+    docs = texts_table(spark, enumerate([BASE, *copies, *(prose(300, n) for n in range(200))]))
+    prints = dict(rows_of(fingerprint_texts(docs, build_lexicon(docs))))
+    pairs = [(n, prints[0], prints[n]) for n in range(1, 300)]
+    table = literal_table(spark, pairs, "n int, a array<bigint>, b array<bigint>")
+    found = [value for _, value in sorted(rows_of(table.select("n", likeness("a", "b"))))]
+    near, unrelated = found[:99], found[99:]
+    assert least < mean(near) < 1
+    assert min(near) > 0.1 > max(unrelated)
+
+
 def test_likeness_and_text_by_hand(spark):
     pair = [([10, None, 3, None], [10, 5, 4, None])]
     table = literal_table(spark, pair, "a array<bigint>, b array<bigint>")
