@@ -37,7 +37,9 @@ ALPHABETS = {
     "a": string.digits + string.ascii_letters,
     "b": string.digits + string.ascii_letters + "+/",
     "k": string.digits + string.ascii_letters + "-_",
-    "p": string.digits + string.ascii_letters + "!#$%^*?~",
+    "p": string.digits + string.ascii_letters + "!#$%^*?~@&",
+    "s": string.ascii_lowercase,
+    "c": string.ascii_uppercase,
 }
 PROSE = (" {} ", " {}. ", "\n{}\n", " ({}) ", ' "{}" ', " {}, ", " {}")
 SECRET_SETTINGS = (
@@ -54,6 +56,7 @@ SECRET_SETTINGS = (
 PASSWORD_SETTINGS = (" pwd={} ", ' password: "{}" ', " db://<w1>:{}@<w1>/ ", "\nDB_PASS={}\n")
 DIGEST_SETTINGS = (" commit {} ", " sha256: {}\n", ' "checksum": "{}", ', " md5={} ", " etag {} ")
 PLAIN_SETTINGS = (*PROSE, " <w1>: {} ", ' <w1> = "{}" ', "\n<W1>={}\n", ' "id": "{}", ')
+ASSIGNED_SETTINGS = tuple(setting for setting in SECRET_SETTINGS if "Bearer" not in setting)
 ANY_SETTINGS = (*PROSE, *SECRET_SETTINGS)
 # Each family: whether it is secret, the forms of its values, and the settings they appear in.
 FAMILIES = {
@@ -66,6 +69,17 @@ FAMILIES = {
     "web token": (True, ("eyJ<k17-33>.eyJ<k24-80>.<k43>",), ANY_SETTINGS),
     "plain key": (True, ("<h24-64>", "<l20-40>", "<u20-32>"), SECRET_SETTINGS),
     "password": (True, ("<p10-20>", "<W1><d2-4><W1>!", "<a10-16>"), PASSWORD_SETTINGS),
+    "letter key": (True, ("<c16-32>", "<s16-32>"), ASSIGNED_SETTINGS),
+    "weak password": (
+        True,
+        ("<w1><w1><w1><w1>", "<w1>-<w1>-<w1>", "<s8-28>", "<W1>@<w1><d1-4>", "<w1><d1-3>"),
+        PASSWORD_SETTINGS,
+    ),
+    "word": (
+        False,
+        ("<w1>", "<W1>", "<s1-3>", "<w1><w1><w1>", "<w1>-<w1>", "<W1> <w1> <w1> <w1>", "<d1-4>"),
+        (" <w1>: {} ", " <W1>: {}. ", ' <w1>: "{}" ', ' <w1> = "{}" ', "\n<W1>={}\n", " <w1>={} "),
+    ),
     "digest": (False, ("<h32>", "<h40>", "<h64>", "<h12>"), DIGEST_SETTINGS),
     "record id": (
         False,
@@ -134,7 +148,7 @@ def _found_by_rules(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _plant(host: dict, seed: int) -> Iterator[tuple]:
-    """The candidates that a scan would meet in strings that are set into a passage."""
+    """The candidates in strings that are set into a passage, and the secrets that yield none."""
     random, passage = Random(f"{seed}:{host['draw']}"), host["passage"]
     words = [*re.findall(r"[a-z]{3,12}", passage), *_SPARE_WORDS]
 
@@ -151,9 +165,12 @@ def _plant(host: dict, seed: int) -> Iterator[tuple]:
         cut = random.randint(0, len(passage))
         head, value = passage[:cut] + opening, _FIELD.sub(fill, random.choice(forms))
         text = head + value + closing + passage[cut:]
-        for start, end in candidates(text):
-            if start < len(head) + len(value) and end > len(head):
-                yield family, secret, *in_context(text, start, end)
+        first, last = len(head), len(head) + len(value)
+        spans = [(start, end) for start, end in candidates(text) if start < last and end > first]
+        if secret and not spans:
+            spans = [(first, last)]
+        for start, end in spans:
+            yield family, secret, *in_context(text, start, end)
 
 
 def _as_batches(rows: list[tuple]) -> list[pa.RecordBatch]:

@@ -18,7 +18,9 @@ MIN_ASSIGNED = 12
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 
-# Candidates: a value after a colon or an equals sign, or any long run of key characters.
+# Candidates: all that follows a colon or an equals sign, up to its closing quote or white space.
+_ASSIGNED = re.compile(r"""[:=](?![:=]|//)\x20*+(?:"([^"\n]++)"|'([^'\n]++)'|["']?+(\S++))""")
+# So are runs of key characters, even within such a value, as a key in an address is.
 _VALUE = r"""[:=]\x20*+["']?(?!//)([A-Za-z0-9+/_.!#$%^*?~-]{8,}+={0,2})"""
 _TOKEN = r"([A-Za-z0-9][A-Za-z0-9+/_.-]{11,}+(?:={1,2}(?![\w\"']))?)"
 _CANDIDATE = re.compile(f"{_VALUE}|{_TOKEN}")
@@ -46,13 +48,16 @@ def rule_findings(text: str) -> list[Finding]:
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    """The spans of all values and long tokens with a digit, or a capital after a small letter."""
-    spans = []
-    for match in _CANDIDATE.finditer(text):
-        value, start = match[match.lastindex].rstrip("."), match.start(match.lastindex)
-        if _UNLIKE_A_WORD.search(value):
-            spans.append((start, start + len(value)))
-    return spans
+    """The spans of all assigned values, and of the long bare tokens that are unlike words."""
+
+    def span(match: re.Match, punctuation: str) -> tuple[int, int]:
+        start = match.start(match.lastindex)
+        return start, start + len(match[match.lastindex].rstrip(punctuation))
+
+    runs = (it for it in _CANDIDATE.finditer(text) if it[1] or _UNLIKE_A_WORD.search(it[2]))
+    ends = dict(span(run, ".") for run in runs)
+    ends.update(span(value, ".,;\"'" if value[3] else "") for value in _ASSIGNED.finditer(text))
+    return sorted((start, end) for start, end in ends.items() if start < end)
 
 
 ship_with_tasks(__name__)

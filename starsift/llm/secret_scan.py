@@ -74,6 +74,9 @@ def train_secret_model(
     others in each of up to 100 families. All held-out rows then calibrate it by Platt's method, and
     set the highest thresholds that still find ``recall`` of the secrets. Families weigh the same,
     so that a common, easy one cannot hide misses in the others. Rows with a null are left out.
+
+    A secret that a scan would not put to the network is a miss. If too many are, the thresholds
+    find all the others, and the model's ``recall`` is below the one asked for.
     """
     held_out = F.pmod(F.xxhash64(F.lit(seed), "candidate"), 3) == 0
     findings = write_stage(findings.select("family", "secret", *_EXAMPLE).dropna().distinct())
@@ -83,12 +86,12 @@ def train_secret_model(
     release(findings)
 
     counts["weight"] = counts["count"] / counts.groupby("family")["count"].transform("sum")
-    calibration = _platt_line(counts)
-    counts["probability"] = sigmoid(np.polyval(calibration, counts["logit"]))
+    calibration = _platt_line(counts[counts["met"]])
+    counts["probability"] = sigmoid(np.polyval(calibration, counts["logit"])) * counts["met"]
     forms = (~counts["assigned"], counts["assigned"])
     thresholds = [_threshold(counts[counts["secret"] & form], recall) for form in forms]
     flagged = counts["probability"] >= np.take(thresholds, counts["assigned"].astype(int))
-    rates = (flagged * counts["weight"]).groupby(counts["secret"]).sum()
+    rates = ((flagged & counts["met"]) * counts["weight"]).groupby(counts["secret"]).sum()
     rates /= counts.groupby("secret")["weight"].sum()
     return SecretModel(weights, calibration, tuple(thresholds), rates[True], rates[False])
 
@@ -170,6 +173,12 @@ def _is_assigned(before: str) -> bool:
     return re.search(_IS_ASSIGNED, before) is not None
 
 
+def _is_met(before: str, candidate: str, after: str) -> bool:
+    """Whether a scan would look at this string in its context."""
+    start, end = len(before), len(before) + len(candidate)
+    return any(s.value_start < end and s.end > start for s in _suspects(before + candidate + after))
+
+
 def _fit_sample(findings: DataFrame, per_family: int, seed: int) -> list[tuple]:
     """Label and example, cut to one window of the network, of a few rows of each family."""
     drawn = findings.withColumn("draw", F.xxhash64(F.lit(seed), *_EXAMPLE))
@@ -185,7 +194,7 @@ def _fit_sample(findings: DataFrame, per_family: int, seed: int) -> list[tuple]:
 
 
 def _count_logits(findings: DataFrame, weights: Weights) -> pd.DataFrame:
-    """A histogram of the logits, rounded down, by family, label and form."""
+    """A histogram of the logits, rounded down, by family, label, form and being ``met``."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -193,9 +202,10 @@ def _count_logits(findings: DataFrame, weights: Weights) -> pd.DataFrame:
             steps = logits(weights, examples).clip(-_LOGIT_LIMIT, _LOGIT_LIMIT) // _LOGIT_STEP
             assigned = pa.array([_is_assigned(before) for before, _, _ in examples])
             labels = batch.select(["family", "secret"]).append_column("assigned", assigned)
+            labels = labels.append_column("met", pa.array([_is_met(*each) for each in examples]))
             yield labels.append_column("logit", pa.array(steps * _LOGIT_STEP))
 
-    schema = "family string, secret boolean, assigned boolean, logit double"
+    schema = "family string, secret boolean, assigned boolean, met boolean, logit double"
     scored = findings.mapInArrow(score, schema)
     return scored.groupBy(scored.columns).count().toArrow().to_pandas().sort_values(scored.columns)
 
@@ -220,10 +230,11 @@ def _platt_line(counts: pd.DataFrame) -> tuple[float, float]:
 
 def _threshold(secrets: pd.DataFrame, recall: float) -> float:
     """The highest probability that ``recall`` of these secrets reach; even odds without any."""
-    if secrets.empty:
+    if not secrets["met"].any():
         return 0.5
-    weights = secrets["weight"]
-    return np.quantile(secrets["probability"], 1 - recall, weights=weights, method="inverted_cdf")
+    chances, weights = secrets["probability"], secrets["weight"]
+    reached = np.quantile(chances, 1 - recall, weights=weights, method="inverted_cdf")
+    return max(reached, chances[secrets["met"]].min())
 
 
 ship_with_tasks(__name__)
