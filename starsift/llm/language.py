@@ -8,6 +8,7 @@ of place.
 from __future__ import annotations
 
 import unicodedata
+import zlib
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -28,6 +29,8 @@ MAX_LANGUAGES = 1000
 _POINT_BITS = 21
 _WINDOW_CHARS = 1 << 18
 _BLANK = 1
+# Scores are counted in this many steps, which bounds the memory of their exact quantiles.
+_SCORE_STEPS = 1024
 
 Profiles = Mapping[str, Sequence[int]]
 
@@ -72,16 +75,50 @@ def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
     )
 
 
-def keep_recognized(docs: DataFrame, profiles: Profiles, min_score: float = 0.25) -> DataFrame:
-    """The rows, unchanged, whose text scores at least ``min_score`` in a known language.
+def learn_min_scores(docs: DataFrame, profiles: Profiles) -> dict[str, float]:
+    """Per language, a score that parts its texts from the same texts with shuffled characters.
 
-    Texts without letters or in an unknown script go. Without any profile there is nothing to hold
+    It is the lowest score of a text, brought between the median and the 99th percentile of the
+    shuffled ones, so that junk among the texts cannot pull it down. Where shuffling changes
+    little, it still stays a fifth below the score that 95% of the texts reach.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(profiles)
+    scored = with_batch_results(
+        docs.select("text"),
+        whole_text(),
+        "lang string, score double, shuffled double",
+        lambda: _Classifier(shared.value).predict_with_baseline,
+        batch_bytes=_WINDOW_CHARS // 2,
+    )
+    quantiles = (
+        F.percentile(F.floor(F.col(name) * _SCORE_STEPS) / _SCORE_STEPS, shares)
+        for name, shares in (("score", [0.0, 0.05]), ("shuffled", [0.5, 0.99]))
+    )
+    found = scored.where(F.col("score") > 0).groupBy("lang").agg(*quantiles).collect()
+    return {
+        language: min(max(lowest, usual_noise), high_noise, 0.8 * low)
+        for language, (lowest, low), (usual_noise, high_noise) in found
+    }
+
+
+def keep_recognized(
+    docs: DataFrame, profiles: Profiles, min_scores: Mapping[str, float] | None = None
+) -> DataFrame:
+    """The rows, unchanged, whose text reaches the ``min_scores`` of its nearest language.
+
+    By default these are learned from ``docs``; a language without one takes the lowest. Texts
+    without letters or in an unknown script go. Without any profile there is nothing to hold
     against a text, and all that have a letter stay.
     """
     if not profiles:
         return docs.where(F.col("text").rlike(r"\p{L}"))
+    if min_scores is None:
+        min_scores = learn_min_scores(docs, profiles)
+    lowest = min(min_scores.values(), default=0.0)
+    pairs = (F.lit(it) for name in profiles for it in (name, min_scores.get(name, lowest)))
+    least = F.try_element_at(F.create_map(*pairs), "lang_pred")
     judged = identify_languages(docs.select(F.struct("*").alias("row"), "text"), profiles)
-    return judged.where((F.col("score") > 0) & (F.col("score") >= min_score)).select("row.*")
+    return judged.where((F.col("score") > 0) & (F.col("score") >= least)).select("row.*")
 
 
 class _Classifier:
@@ -114,6 +151,17 @@ class _Classifier:
         scores = (1 - distances.min(axis=1) / farthest).clip(0)
         return self._labels.take(distances.argmin(axis=1)), scores
 
+    def predict_with_baseline(self, batch: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        shuffled = pa.array(map(_shuffle, batch.to_pylist()), batch.type)
+        return *self.predict(batch), self.predict(shuffled)[1]
+
+
+def _shuffle(text: str) -> str:
+    """The characters in a random order that depends on the text alone."""
+    points = bytearray(text, "utf-32-le")
+    random = np.random.default_rng(zlib.crc32(points))
+    return random.permutation(np.frombuffer(points, np.uint32)).tobytes().decode("utf-32-le")
+
 
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:

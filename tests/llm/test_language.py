@@ -1,10 +1,14 @@
+import string
 import zlib
+from base64 import b64encode
 from collections import Counter
+from random import Random
 
 import numpy as np
 import pytest
 import regex
 
+from corpus_pipeline import keep_known_languages
 from starsift.llm import language
 from starsift.llm.language import identify_languages, keep_recognized, learn_profiles
 from starsift.llm.queries import predicted_languages
@@ -98,6 +102,22 @@ def test_the_filter_drops_only_what_is_no_known_language(spark, profiles, tiny_d
     assert_rows(kept.select("doc_id", "text"), clean)
 
 
+@pytest.mark.parametrize("label", [None, "en"])
+def test_gibberish_and_unknown_languages_in_latin_letters_go(spark, small_dir, label):
+    # The gibberish and the Finnish and Polish sentences are made up for the test.
+    random = Random(1)
+    unknown = [
+        "".join(random.choices(string.ascii_lowercase + "    ", k=5000)),
+        b64encode(random.randbytes(3000)).decode(),
+        "Aamulla järven rannalla oli hiljaista, ja vanha kalastaja souti veneellään kohti saarta.",
+        "Wczoraj wieczorem poszliśmy z przyjaciółmi nad rzekę, żeby popatrzeć na zachód słońca.",
+    ]
+    clean = [row[1:3] for row in stored_rows(small_dir, "documents")]
+    rows = clean + [(text, label) for text in unknown]
+    docs = literal_table(spark, rows, "text string, lang string")
+    assert_rows(keep_known_languages(spark, docs, small_dir), clean)
+
+
 def test_held_out_accuracy(spark, small_dir):
     truth = {row[0]: row[2] for row in stored_rows(small_dir, "documents")}
     found = rows_of(predicted_languages(spark, small_dir))
