@@ -4,30 +4,24 @@ Spark's own readers apply one header to all files, so mixed exports are taken ap
 functions instead: each file is cut into records, the records are shuffled so that a huge file does
 not stay in one task, and every record is matched to the names that its own file declares.
 
-Files in a folder are never held whole. JSON Lines is scanned in splits. In CSV only a reader that
-starts at the top knows whether a line break is inside quotes, so one task streams through a file.
+Files in a folder are never held whole, but scanned in splits. A split of CSV cannot know whether it
+starts inside quotes, so it is read both ways, and the splits before it then decide which one holds.
 """
 
 from __future__ import annotations
 
-import codecs
 import re
-from collections.abc import Callable, Iterable, Iterator
-from typing import IO
+from collections.abc import Callable
 from urllib.parse import unquote
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starsift.functions.text import whole_number
 from starsift.operators.columns import lowercase_columns
 from starsift.plans.joins import lookup
 from starsift.plans.scratch import materialize
-from starsift.plans.tasks import ship_with_tasks
-from starsift.sources.files import map_files
-
-ship_with_tasks(__name__)
+from starsift.plans.sizing import literal_table
 
 # The declared schema: each column with the lower-cased name of its field, and its type.
 REVIEW_FIELDS = {
@@ -44,7 +38,7 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _CSV_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _CSV_RECORD = rf"{_BYTE_ORDER_MARK}(?!\r?\n|\z)({_CSV_FIELD}(?:,{_CSV_FIELD})*+)"
 _JSON_RECORD = rf"{_BYTE_ORDER_MARK}(\S[^\n]*+)"
-_ENDS_IN_QUOTES = re.compile(rf'(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+'.encode())
+_ENDS_IN_QUOTES = rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 _READER_OPTIONS = {
     "csv": {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False},
     "json": {"primitivesAsString": True},
@@ -137,12 +131,13 @@ def _split_records(files: DataFrame) -> DataFrame:
 
 def _stream_records(files: DataFrame) -> DataFrame:
     """The same as :func:`_split_records`, for files that are given by their paths."""
-    is_csv = F.col("file_name").endswith(".csv")
-    columns = {"header": pa.binary(), "record_no": pa.int64(), "record": pa.binary()}
-    records = map_files(files.where(is_csv), "file_name", _read_csv, **columns)
-    # The list of paths is no longer than the one that Spark keeps for any scan.
-    if paths := [path for (path,) in files.where(~is_csv).select("path").collect()]:
-        records = records.unionByName(_scan_json_lines(files, paths), allowMissingColumns=True)
+    schema = "file_name string, header binary, record_no bigint, record binary"
+    records = literal_table(files.sparkSession, [], schema)
+    for suffix, scan in ((".csv", _scan_csv), (".jsonl", _scan_json_lines)):
+        # The list of paths is no longer than the one that Spark keeps for any scan.
+        listed = files.where(F.col("file_name").endswith(suffix)).select("path").collect()
+        if paths := [path for (path,) in listed]:
+            records = records.unionByName(scan(files, paths), allowMissingColumns=True)
     header, record = (F.col(name).cast("string") for name in ("header", "record"))
     return records.withColumns(
         {
@@ -153,18 +148,25 @@ def _stream_records(files: DataFrame) -> DataFrame:
     )
 
 
-def _scan_json_lines(files: DataFrame, paths: list[str]) -> DataFrame:
-    """The lines that are not blank. Each split numbers its own, and their counts give offsets."""
+def _uniform(path: str) -> Column:
+    return F.regexp_replace(path, ":/+", ":/").alias("path")
 
-    def uniform(path: str) -> Column:
-        return F.regexp_replace(path, ":/+", ":/").alias("path")
 
+def _scan_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Each line's ``value`` without its line feed, with its file's ``path`` and its ``split``."""
     literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(path)) for path in paths]
-    lines = files.sparkSession.read.text(literal_paths, lineSep="\n")
+    return spark.read.text(literal_paths, lineSep="\n").select(
+        _uniform("_metadata.file_path"), F.col("_metadata.file_block_start").alias("split"), "value"
+    )
+
+
+def _scan_json_lines(files: DataFrame, paths: list[str]) -> DataFrame:
+    """The lines that are not blank. Each split numbers its own, and their counts give offsets."""
+    lines = _scan_lines(files.sparkSession, paths)
     lines = materialize(
         lines.where(F.col("value").rlike(r"\S")).select(
-            uniform("_metadata.file_path"),
-            F.col("_metadata.file_block_start").alias("split"),
+            "path",
+            "split",
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").cast("binary").alias("record"),
         )
@@ -173,32 +175,100 @@ def _scan_json_lines(files: DataFrame, paths: list[str]) -> DataFrame:
     splits = (
         lines.groupBy("path", "split")
         .agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
-        .join(files.select("file_name", uniform("path")), "path")
+        .join(files.select("file_name", _uniform("path")), "path")
         .select("path", "split", "file_name", (so_far - F.col("last")).alias("offset"))
     )
     numbered = lookup(lines, materialize(splits), ["path", "split"])
     return numbered.selectExpr("file_name", "serial + offset AS record_no", "record")
 
 
-def _read_csv(stream: IO[bytes]) -> Iterator[dict]:
-    if stream.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
-        stream.seek(0)
-    records = filter(None, (re.sub(rb"\r?\n\Z", b"", record) for record in _join_quoted(stream)))
-    header = next(records, None)
-    for number, record in enumerate(records, 1):
-        yield {"header": header, "record_no": number, "record": record}
+def _scan_csv(files: DataFrame, paths: list[str]) -> DataFrame:
+    """Joins the lines that a quoted field spans. A quote that is never closed is plain text."""
+    lines = materialize(_csv_lines(files.sparkSession, paths))
+    splits = _csv_splits(lines).join(files.select("file_name", _uniform("path")), "path")
+    is_open = F.expr("if(starts_open, if_open, if_closed)")
+    ended = F.expr("ends_before + if(starts_open, ends_if_open, ends_if_closed)")
+    past_last_end = F.expr("filled_before + filled - last_end")
+    number = ended - (F.col("is_filled") & ~is_open).cast("int")
+    is_unclosed = is_open & (ended == F.col("all_ends"))
+    numbered = (
+        lookup(lines, materialize(splits), ["path", "split"])
+        .where(F.col("is_filled") | (is_open & ~is_unclosed))
+        .withColumn("record_no", F.when(is_unclosed, ended + past_last_end - 1).otherwise(number))
+    )
 
+    in_order = F.sort_array(F.collect_list(F.struct("split", "serial", "line")))["line"]
+    joined = F.array_join(in_order.cast("array<string>"), "\n").cast("binary").alias("record")
+    without_return = "substring(record, 1, length(record) - int(endswith(record, X'0D')))"
+    records = numbered.groupBy("file_name", "record_no").agg(joined)
+    records = records.withColumn("record", F.expr(without_return))
+    headers = records.where("record_no = 0").selectExpr("file_name", "record AS header")
+    return lookup(records.where("record_no > 0"), materialize(headers), "file_name")
 
-def _join_quoted(lines: Iterable[bytes]) -> Iterator[bytes]:
-    """Joins the lines that a quoted field spans. A quote that is never closed is plain text."""
-    held: list[bytes] = []
-    for line in lines:
-        is_open = _ENDS_IN_QUOTES.fullmatch(b'"' + line if held else line)
-        held.append(line)
-        if not is_open:
-            yield b"".join(held)
-            held = []
-    yield from held
+
+def _csv_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Per line, whether it ends in quotes, and how many records of its split have then ended.
+
+    Both are given for a split that starts outside quotes (``if_closed``) and inside (``if_open``).
+    """
+    value = F.col("value")
+    lines = _scan_lines(spark, paths).select(
+        "path",
+        "split",
+        F.monotonically_increasing_id().alias("serial"),
+        value.cast("binary").alias("line"),
+        (~value.isin("", "\r")).alias("is_filled"),
+        value.rlike(_ENDS_IN_QUOTES).alias("if_closed"),
+        F.concat(F.lit('"'), value).rlike(_ENDS_IN_QUOTES).alias("if_open"),
+    )
+    in_split = Window.partitionBy("path", "split").orderBy("serial")
+    counts = {"filled": F.count_if("is_filled").over(in_split)}
+    for state in ("if_closed", "if_open"):
+        counts[f"ends_{state}"] = F.count_if(F.col("is_filled") & ~F.col(state)).over(in_split)
+    return _carry_quotes(lines, in_split).withColumns(counts)
+
+
+def _csv_splits(lines: DataFrame) -> DataFrame:
+    """Per split, whether it starts in quotes, and the records and filled lines before it."""
+    whole_file = Window.partitionBy("path")
+    in_file = whole_file.orderBy("split")
+    final = ("if_closed", "if_open", "ends_if_closed", "ends_if_open", "filled")
+    splits = lines.groupBy("path", "split").agg(
+        *(F.max_by(name, "serial").alias(name) for name in final),
+        F.expr("max(filled) FILTER (WHERE is_filled AND NOT if_closed) AS last_if_closed"),
+        F.expr("max(filled) FILTER (WHERE is_filled AND NOT if_open) AS last_if_open"),
+    )
+    ends = F.expr("if(starts_open, ends_if_open, ends_if_closed)")
+    last_end = F.expr("filled_before + if(starts_open, last_if_open, last_if_closed)")
+    return (
+        _carry_quotes(splits, in_file)
+        .withColumn("starts_open", F.lag("if_closed", 1, False).over(in_file))
+        .withColumn("filled_before", F.sum("filled").over(in_file) - F.col("filled"))
+        .select(
+            "path",
+            "split",
+            "starts_open",
+            "filled_before",
+            (F.sum(ends).over(in_file) - ends).alias("ends_before"),
+            F.sum(ends).over(whole_file).alias("all_ends"),
+            F.coalesce(F.max(last_end).over(whole_file), F.lit(0)).alias("last_end"),
+        )
+    )
+
+
+def _carry_quotes(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Makes ``if_closed`` and ``if_open`` refer to the start of the window, not of each row.
+
+    A row keeps the quote state, flips it, or settles it whatever it was. So the state is the last
+    settled one, flipped once for every flip since.
+    """
+    if_closed, if_open, flipped = F.col("if_closed"), F.col("if_open"), F.col("flipped")
+    steps = steps.withColumn("flipped", F.count_if(if_closed & ~if_open).over(in_order) % 2 == 1)
+    settled = F.last(F.when(if_closed == if_open, if_closed != flipped), ignorenulls=True)
+    starts = {"if_closed": False, "if_open": True}
+    states = {name: F.coalesce("settled", F.lit(it)) != flipped for name, it in starts.items()}
+    steps = steps.withColumn("settled", settled.over(in_order))
+    return steps.withColumns(states).drop("flipped", "settled")
 
 
 def _csv_fields(record: Column) -> Column:

@@ -230,6 +230,25 @@ def test_one_large_json_lines_file_is_scanned_by_several_tasks(spark, tmp_path,
     assert_rows(records.select("record_no", "review_id"), [(n, n) for n, *_ in rows])
 
 
+def test_one_csv_file_is_scanned_by_several_tasks(spark, tmp_path, scratch_dir):
+    rng = random.Random(5)
+    pieces = [b'"', b'""', b",", b',"', b"\n", b"\r\n", b"\n\n", b"7", b"word", b"\xe9 "]
+    rows = [(n, "P", 5, 'a "b",\r\n\n' * rng.choice([1, 2, 150])) for n in range(20)]
+    contents = {
+        "long.csv": csv_bytes(HEADER, rows),
+        "random.csv": csv_bytes(HEADER, []) + b"".join(rng.choices(pieces, k=4000)) + b'x"\n',
+        "unclosed.csv": csv_bytes(HEADER, rows[:3]) + b'1,P,5,"open\n' + b"2,P,4,tea\n\n" * 200,
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "1k"):
+        records = review_files.parse_records(read_files(spark, str(tmp_path), "review_files"))
+    tables = [spark.read.parquet(str(folder / "rows")) for folder in scratch_dir.iterdir()]
+    assert any(it.select("split").distinct().count() > 3 for it in tables if "split" in it.columns)
+    whole = literal_table(spark, contents.items(), SCHEMAS["review_files"])
+    assert_rows(records, rows_of(review_files.parse_records(whole)))
+
+
 def test_spark_fetches_the_files_that_arrow_cannot_open(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(files, "_can_open", lambda path: False)
     (tmp_path / "a b").mkdir()
