@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from starsift.plans.tasks import ship_with_tasks
 
@@ -35,6 +36,18 @@ def as_ragged(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
+def values_of(lists: pa.Array, if_null: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of non-null lists end to end, and the offsets at which they start and end."""
+    values = pc.list_flatten(lists).fill_null(if_null).to_numpy()
+    return values, offsets_of(pc.list_value_length(lists).to_numpy())
+
+
+def joined(parts: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """A binary column of the non-null ``parts`` between ``offsets``, run together."""
+    data, part_offsets = bytes_of(parts)
+    return as_binaries(data, part_offsets[offsets])
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where stretches of these lengths start when laid end to end, and where the last ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

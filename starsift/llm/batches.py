@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from typing import TypeVar
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +18,7 @@ from starsift.llm.arrays import balanced_slices
 from starsift.plans.tasks import ship_with_tasks
 
 BatchFunction = Callable[[pa.Array], Sequence]
+T = TypeVar("T")
 
 
 def whole_text() -> Column:
@@ -23,6 +26,23 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce("text", F.lit("")))
 
 
+def once_per_worker(spark: SparkSession, build: Callable[..., T], *tables) -> Callable[[], T]:
+    """A function for tasks, which gives their Python worker's one ``build(*tables)``.
+
+    The tables are broadcast, so their size must be bounded. A worker keeps its copy of a broadcast
+    from task to task, and what was built is kept inside it.
+    """
+    shared = spark.sparkContext.broadcast({"tables": cloudpickle.dumps(tables)})
+
+    def get() -> T:
+        kept = shared.value
+        if "built" not in kept:
+            kept["built"] = build(*cloudpickle.loads(kept["tables"]))
+        return kept["built"]
+
+    return get
+
+
 def with_batch_results(
     rows: DataFrame,
     value: Column,
