@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.llm.alignment import LINK_COLUMNS, align_texts, score_links
 from starsift.llm.bpe import encode_texts
 from starsift.llm.jaccard import jaccard_join
 from starsift.llm.language import identify_languages, learn_profiles
+from starsift.llm.manifest import build_manifest
 from starsift.llm.mixing import cyclic_weights, plan_mix
 from starsift.llm.neighbours import build_index, search
+from starsift.llm.pieces import encode_pieces
 from starsift.llm.repeats import remove_repeats
 from starsift.llm.secret_labels import label_findings
 from starsift.llm.secret_scan import scan_secrets, train_secret_model
@@ -26,6 +29,7 @@ from starsift.plans.sizing import spread
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 SOURCE_WEIGHTS = (1, 2, 3)
+MANIFEST_ARITY = 3
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, every: int = 50) -> DataFrame:
@@ -148,5 +152,31 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how its tokens under two tokenizers correspond, and how usual that is."""
+    files = map(tokenizer_path, (BYTE_TOKENIZER, PIECE_TOKENIZER))
+    aligned = align_texts(_documents(spark, data_dir), *files)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    sizes = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
+    scored = score_links(aligned.select(*sizes, digest.alias("groups_sha256"), *LINK_COLUMNS))
+    return scored.select(*sizes, "n_best", "count_sum", "groups_sha256")
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its number of SentencePiece ids, and digests of them and of their text."""
+    docs = _documents(spark, data_dir)
+    return encode_pieces(docs, tokenizer_path(PIECE_TOKENIZER), round_trip=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def corpus_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's hash, with the proof that it belongs under the corpus's one root."""
+    return build_manifest(read_documents(spark, data_dir), MANIFEST_ARITY)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_documents(spark, data_dir))
