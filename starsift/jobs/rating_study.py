@@ -133,7 +133,9 @@ def explore(development: DataFrame, catalogue: Catalogue, out: Version) -> DataF
         "ratings_per_title_histogram": partial(exploration.title_popularity, movies),
         "ratings_per_user_histogram": partial(exploration.user_popularity, users),
         "movie_age_trend": partial(exploration.age_trend, movies),
+        "movie_age_confidence_band": partial(exploration.age_band, movies),
         "user_rating_trend": partial(exploration.user_trend, users),
+        "user_rating_spline": partial(exploration.user_spline, users),
     }
     return out.write_all(tables)["exploration_report"]
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.vectors import double, vector
@@ -15,6 +16,51 @@ from starsift.plans.scratch import materialize
 from starsift.plans.sizing import literal_table
 
 
+@dataclass(frozen=True)
+class Scatter:
+    """``count`` data points, stored as one row for each of their ``distinct`` values of ``x``.
+
+    A row has the number of points ``n``, their mean ``y``, and their ``scatter``: the sum of their
+    squared distances from that mean. No least-squares fit needs more.
+    """
+
+    rows: DataFrame
+    count: int
+    distinct: int
+    low: float | None
+    high: float | None
+
+    @classmethod
+    def of(cls, df: DataFrame, x: str, y: str) -> Scatter:
+        """The rows that have both values."""
+        pairs = df.selectExpr(f"double(`{x}`) AS x", f"double(`{y}`) AS y").dropna()
+        facts = ("count(*) AS n", "avg(y) AS y", "var_pop(y) * count(*) AS scatter")
+        rows = materialize(pairs.groupBy("x").agg(*map(F.expr, facts)))
+        extent = rows.selectExpr("zeroifnull(sum(n))", "count(*)", "min(x)", "max(x)").first()
+        return cls(rows, *extent)
+
+    def grid(self, points: int) -> list[float | None]:
+        """Evenly spaced places from the smallest ``x`` to the largest; nulls without data."""
+        return np.linspace(self.low, self.high, points).tolist() if self.count else [None] * points
+
+    def grid_table(self, points: int) -> DataFrame:
+        """The same places as ``x``, each with its ``point`` from 1."""
+        places = enumerate(self.grid(points), 1)
+        return literal_table(self.rows.sparkSession, places, "point int, x double")
+
+    def neighbours(self, span: float) -> int:
+        """How many points make up the share ``span``."""
+        if not 0 < span <= 1:
+            raise ValueError("span must be above 0 and at most 1")
+        return math.floor(span * self.count)
+
+
+def band_around(width: float | None) -> list[Column]:
+    """``lower`` and ``upper``: ``fitted`` less and plus so many times its ``se``."""
+    fitted, margin = F.col("fitted"), F.col("se") * F.lit(width)
+    return [(fitted - margin).alias("lower"), (fitted + margin).alias("upper")]
+
+
 def smooth_trend(df: DataFrame, x: str, y: str, span: float = 0.75, points: int = 80) -> DataFrame:
     """The curve of ``y`` against ``x`` at evenly spaced points: ``point``, ``x`` and ``fitted``.
 
@@ -22,16 +68,9 @@ def smooth_trend(df: DataFrame, x: str, y: str, span: float = 0.75, points: int
     and fitted with a quadratic. ``fitted`` is null where fewer than three distinct ``x`` have
     weight. Rows with equal ``x`` are merged first, so a crowded value costs nothing extra.
     """
-    if not 0 < span <= 1:
-        raise ValueError("span must be above 0 and at most 1")
-    spark = df.sparkSession
-    pairs = df.selectExpr(f"double(`{x}`) AS x", f"double(`{y}`) AS y").dropna()
-    data = materialize(pairs.groupBy("x").agg(F.count("*").alias("n"), F.avg("y").alias("y")))
-    count, low, high = data.agg(F.zeroifnull(F.sum("n")), F.min("x"), F.max("x")).first()
-    grid = np.linspace(low, high, points).tolist() if count else [None] * points
-    curve = literal_table(spark, enumerate(grid), "series int, x double")
-
-    neighbours = math.floor(span * count)
+    scatter = Scatter.of(df, x, y)
+    data, grid, neighbours = scatter.rows, scatter.grid(points), scatter.neighbours(span)
+    curve = literal_table(df.sparkSession, enumerate(grid), "series int, x double")
     if neighbours == 0:
         curve = curve.withColumn("fitted", F.lit(None).cast("double"))
     else:

@@ -110,6 +110,11 @@ def movie_age_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.age_trend(_movie_tallies(spark, data_dir))
 
 
+def movie_age_confidence_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How certain the curve of mean rating against movie age is: its 95% confidence band."""
+    return exploration.age_band(_movie_tallies(spark, data_dir))
+
+
 def ratings_per_title_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long tail of title popularity, in 100 bins on a log scale."""
     return exploration.title_popularity(_movie_tallies(spark, data_dir))
@@ -157,6 +162,11 @@ def user_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.user_trend(_users(spark, data_dir))
 
 
+def user_rating_spline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A penalised spline through all users, of id against mean rating, with its 95% band."""
+    return exploration.user_spline(_users(spark, data_dir))
+
+
 def rating_exploration_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from starsift.operators.columns import append_rows
 from starsift.operators.histograms import histogram_by_bins
 from starsift.operators.ranking import number_labels, number_rows
 from starsift.operators.smoothing import smooth_trend
+from starsift.operators.splines import spline_trend
 from starsift.operators.summaries import (
     STATISTICS,
     distinct_counts,
@@ -26,6 +27,7 @@ from starsift.operators.summaries import (
     tally,
     value_counts,
 )
+from starsift.operators.trend_bands import trend_with_band
 from starsift.plans.concurrency import run_together
 from starsift.ratings.catalogue import ENRICHED_COLUMNS, join_items, split_genres, with_rating_year
 from starsift.ratings.sets import with_stars
@@ -102,6 +104,11 @@ def age_trend(movie_tallies: DataFrame) -> DataFrame:
     return smooth_trend(age_means(movie_tallies), "movie_age", "avg_rating")
 
 
+def age_band(movie_tallies: DataFrame) -> DataFrame:
+    """The curve of :func:`age_trend` with its standard error and 95% confidence band."""
+    return trend_with_band(age_means(movie_tallies), "movie_age", "avg_rating")
+
+
 def title_popularity(movie_tallies: DataFrame) -> DataFrame:
     """A log-scale histogram of ratings per title. Movies that share a title count as one."""
     per_title = value_counts(movie_tallies, "title", weight="n")
@@ -130,6 +137,11 @@ def user_trend(users: DataFrame) -> DataFrame:
     return smooth_trend(users, "avg_rating", "user_id")
 
 
+def user_spline(users: DataFrame) -> DataFrame:
+    """The same scatter under a spline whose smoothness the data choose, with its 95% band."""
+    return spline_trend(users, "avg_rating", "user_id")
+
+
 def overview(level_tallies: DataFrame, movie_tallies: DataFrame, users: DataFrame) -> DataFrame:
     """Size, distinct keys and ratings by level, age and genre, by ``section`` and ``label``."""
 

@@ -70,6 +70,7 @@ def test_the_rating_study_equals_the_leaderboard_of_the_unpacked_tables(spark, d
         *("exploration_report", "column_summary", "user_activity", "user_activity_summary"),
         *("ratings_per_title_histogram", "ratings_per_user_histogram", "movie_effect_histogram"),
         *("movie_age_trend", "user_rating_trend", "model_comparison"),
+        *("movie_age_confidence_band", "user_rating_spline"),
         *("penalty_sweep_two_effects", "penalty_sweep_four_effects"),
     }
 
