@@ -109,6 +109,11 @@ def parallel_tasks(df: DataFrame) -> int:
     return max(fewest, min(cores, most))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle, before any are coalesced."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of a few known rows that lives in the plan itself and needs no Python worker."""
     struct = StructType.fromDDL(schema)

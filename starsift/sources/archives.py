@@ -1,7 +1,9 @@
 """Text lines out of zip archives.
 
-A compressed stream cannot be split, so one task inflates one archive. That task does nothing else:
-it hands on blocks of whole lines, which are shuffled and then cut and parsed across the cluster.
+A compressed stream cannot be split, so one task inflates one member. For archives in a folder, the
+zip directories are read first, and the members of each archive are dealt out to several tasks. Such
+a task does nothing else: it hands on blocks of whole lines, which are shuffled and then cut and
+parsed across the cluster. An archive that is given as bytes is inflated where its row is read.
 """
 
 from __future__ import annotations
@@ -20,8 +22,9 @@ from pyspark.sql import functions as F
 
 from starsift.plans.joins import lookup
 from starsift.plans.scratch import materialize, materialize_if_large
+from starsift.plans.sizing import shuffle_partitions
 from starsift.plans.tasks import ship_with_tasks
-from starsift.sources.files import map_files
+from starsift.sources.files import File, for_tasks, map_files
 from starsift.sources.tables import read_files
 
 ship_with_tasks(__name__)
@@ -35,7 +38,7 @@ _BLOCK_COLUMNS = {
     "error": pa.string(),
 }
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
-# What the standard library raises for cut-off, damaged, encrypted or exotic archives.
+# What the standard library raises for missing, cut-off, damaged, encrypted or exotic archives.
 _UNREADABLE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -63,12 +66,28 @@ def unpack(
     the result to :func:`member_lines`, :func:`unreadable_archives` and :func:`repaired_members`.
     """
     inflate = partial(_archive_blocks, members=frozenset(members), block_bytes=block_bytes)
-    inflated = map_files(archives, "archive_name", inflate, **_BLOCK_COLUMNS)
+    shares = deal_members(archives, members)
+    inflated = map_files(shares, "archive_name", inflate, **_BLOCK_COLUMNS)
     blocks = materialize(inflated.repartition("archive_name", "member", "first_line_no"))
     # Checksums are verified at a member's end, so a damaged archive may have given blocks by then.
-    failed = materialize_if_large(unreadable_archives(blocks).toDF("archive_name", "failure"))
-    judged = lookup(blocks, failed, "archive_name")
-    return judged.where("error <=> failure").drop("failure")
+    errors = unreadable_archives(blocks).groupBy("archive_name").agg(F.min("error").alias("error"))
+    failed = materialize_if_large(errors)
+    sound = lookup(blocks.where("error IS NULL"), failed, "archive_name", "left_anti")
+    return sound.unionByName(failed, allowMissingColumns=True)
+
+
+def deal_members(archives: DataFrame, members: Sequence[str]) -> DataFrame:
+    """The rows that tasks inflate: archives with the ``entries`` of their directory to take.
+
+    Without ``entries``, a task takes all the named members.
+    """
+    files = for_tasks(archives, "archive_name")
+    if "content" in files.columns:
+        return files
+    tasks = shuffle_partitions(files.sparkSession)
+    deal = partial(_shares, members=frozenset(members), tasks=tasks)
+    shares = map_files(files, "archive_name", deal, path=pa.string(), entries=pa.list_(pa.int64()))
+    return shares.repartition(tasks)
 
 
 def member_lines(blocks: DataFrame, member: str) -> DataFrame:
@@ -94,11 +113,29 @@ def repaired_members(blocks: DataFrame) -> DataFrame:
     return members.agg(F.sum("repairs").alias("repairs"))
 
 
-def _archive_blocks(source: IO[bytes], members: frozenset[str], block_bytes: int) -> Iterator[dict]:
+def _named(archive: zipfile.ZipFile, members: frozenset[str]) -> dict[int, zipfile.ZipInfo]:
+    entries = enumerate(archive.infolist())
+    return {entry: info for entry, info in entries if info.filename.split("/")[-1] in members}
+
+
+def _shares(file: File, members: frozenset[str], tasks: int) -> list[dict]:
+    """An archive's named members, dealt out from the largest down into at most ``tasks`` rows."""
+    try:
+        with file.open() as source:
+            named = _named(zipfile.ZipFile(source), members)
+    except _UNREADABLE:
+        # The task that inflates it tries again, and reports what it finds.
+        return [{"path": file.row["path"]}]
+    by_size = sorted(named, key=lambda entry: -named[entry].file_size)
+    firsts = range(min(tasks, len(named)))
+    return [{"path": file.row["path"], "entries": sorted(by_size[at::tasks])} for at in firsts]
+
+
+def _archive_blocks(file: File, members: frozenset[str], block_bytes: int) -> Iterator[dict]:
     try:
-        archive = zipfile.ZipFile(source)
-        for info in archive.infolist():
-            if info.filename.split("/")[-1] in members:
+        with file.open() as source, zipfile.ZipFile(source) as archive:
+            named = _named(archive, members)
+            for info in (named[entry] for entry in file.row.get("entries") or named):
                 with archive.open(info) as stream:
                     for block in _line_blocks(stream, block_bytes):
                         yield {"member": info.filename, **block}

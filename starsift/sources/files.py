@@ -1,91 +1,154 @@
 """Tables of whole files, such as exports and archives.
 
-Such a table has a name column and either each file's ``content``, or its ``path``. A folder is
-listed by path, so tasks read a file of any size as a stream. Only where Arrow cannot open the file
-system does Spark fetch the contents, which limits a file to 2 GB.
+Such a table has a name column and either each file's ``content``, or its ``path``. A folder always
+becomes a manifest of paths, the same whatever reads the files afterwards. Tasks open a path as a
+stream of any size. Only on a file system that Arrow cannot reach does Spark fetch the contents for
+them, which limits a file to 2 GB. That choice goes by the file system, never by a file.
 """
 
 from __future__ import annotations
 
 import hashlib
 import io
+import re
 from collections.abc import Callable, Iterable, Iterator
-from typing import IO
+from typing import IO, NamedTuple
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starsift.plans.filesystem import absolute_path
-from starsift.plans.sizing import literal_table
+from starsift.plans.sizing import literal_table, shuffle_partitions
 from starsift.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# The schemes of Hadoop's file systems that Arrow also has, with Arrow's name for each.
+ARROW_SCHEMES = {
+    "file": "file",
+    "hdfs": "hdfs",
+    "s3": "s3",
+    "s3a": "s3",
+    "gs": "gs",
+    "abfs": "abfs",
+    "abfss": "abfss",
+}
 _BATCH_BYTES = 8 << 20
 
 
+class File(NamedTuple):
+    """One ``row`` of a table of files inside a task, with the task's ``connections`` so far."""
+
+    row: dict
+    connections: dict[str, tuple[FileSystem, str]]
+
+    def open(self) -> IO[bytes]:
+        """The file as a seekable stream."""
+        if "content" in self.row:
+            return io.BytesIO(self.row["content"])
+        # Arrow parses only the root as a URI, since it rejects much of what Spark leaves unescaped.
+        if (root := _arrow_root(self.row["path"])) not in self.connections:
+            self.connections[root] = FileSystem.from_uri(root)
+        filesystem, base = self.connections[root]
+        path = base.rstrip("/") + unquote(urlsplit(self.row["path"]).path)
+        return io.BufferedReader(filesystem.open_input_file(path), 1 << 20)
+
+
 def list_files(spark: SparkSession, folder: str, pattern: str, name: str) -> DataFrame:
-    """The matching files under a folder, each with its path within it as the column ``name``."""
+    """The ``path`` of each matching file under a folder, and as ``name`` its place in there.
+
+    Empty files are listed too. As in any Spark scan, names that start with ``_`` or ``.`` are not.
+    """
     found = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    root, paths = absolute_path(spark, folder).rstrip("/") + "/", found.inputFiles()
-    if paths and not _can_open(paths[0]):
-        return found.selectExpr(
-            f"substring(regexp_replace(path, '^[^/]*(//[^/]*)?', ''), {len(root) + 1}) AS {name}",
-            "content",
-        )
+    root, paths = absolute_path(spark, folder).rstrip("/") + "/", sorted(found.inputFiles())
     rows = [(unquote(urlsplit(path).path).removeprefix(root), path) for path in paths]
     return literal_table(spark, rows, f"{name} string, path string")
 
 
+def listed_paths(files: DataFrame) -> list[str]:
+    """The paths of a manifest. The list is no longer than the one that Spark keeps for any scan."""
+    return [path for (path,) in files.select("path").collect()]
+
+
+def scan_files(spark: SparkSession, paths: list[str], source: str, **options: str) -> DataFrame:
+    """Spark's scan of just these paths, whatever signs they hold, with each row's origin.
+
+    ``path`` equals :func:`comparable_path` of the manifest, and ``split`` is an offset in the file.
+    """
+    literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(path)) for path in paths]
+    origin = {
+        "path": comparable_path("_metadata.file_path"),
+        "split": F.col("_metadata.file_block_start"),
+    }
+    return spark.read.load(literal, source, **options).withColumns(origin)
+
+
+def comparable_path(column: str = "path") -> Column:
+    """A file's URI, the same for ``file:/a`` and ``file:///a``."""
+    return F.regexp_replace(column, "^([^/]*:)/+", "$1/").alias("path")
+
+
+def for_tasks(files: DataFrame, name: str) -> DataFrame:
+    """``name`` with the ``path`` or the ``content``, whichever tasks can open, spread over them."""
+    if "path" not in files.columns:
+        return files.select(name, "content")
+    spark, paths = files.sparkSession, listed_paths(files)
+    if all(map(_arrow_reaches, set(map(_arrow_root, paths)))):
+        # A list of paths is tiny, so Spark would not spread it by itself.
+        return files.select(name, "path").repartition(shuffle_partitions(spark))
+    # Spark's scan skips empty files, but the manifest has them.
+    fetched = scan_files(spark, paths, "binaryFile").select("path", "content")
+    listed = files.select(name, comparable_path()).join(fetched.hint("merge"), "path", "left")
+    return listed.select(name, F.coalesce("content", F.lit(b"")).alias("content"))
+
+
 def map_files(
-    files: DataFrame, name: str, read: Callable[[IO[bytes]], Iterable[dict]], **columns: pa.DataType
+    files: DataFrame, name: str, read: Callable[[File], Iterable[dict]], **columns: pa.DataType
 ) -> DataFrame:
-    """The rows that ``read`` makes of each file's seekable stream, with the file's ``name``."""
+    """The rows that ``read`` makes of each row of :func:`for_tasks`, with the file's ``name``."""
     schema = pa.schema({name: pa.string(), **columns})
 
     def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, size = [], 0
-        for label, source in (pair for batch in batches for pair in zip(*batch, strict=True)):
-            with _open(source.as_py()) as stream:
-                for row in read(stream):
-                    pending.append({name: label.as_py(), **row})
-                    size += sum(len(cell) for cell in row.values() if isinstance(cell, str | bytes))
-                    if size >= _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(pending, schema)
-                        pending, size = [], 0
+        pending, size, connections = [], 0, {}
+        for listed in (each.as_py() for batch in batches for each in batch.to_struct_array()):
+            for row in read(File(listed, connections)):
+                pending.append({name: listed[name], **row})
+                size += sum(len(cell) for cell in row.values() if isinstance(cell, str | bytes))
+                if size >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(pending, schema)
+                    pending, size = [], 0
         yield pa.RecordBatch.from_pylist(pending, schema)
 
-    if "path" in files.columns:
-        # A list of paths is tiny, so Spark would not spread it by itself.
-        tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        sources = files.select(name, "path").repartition(tasks)
-    else:
-        sources = files.select(name, "content")
-    return sources.mapInArrow(read_all, from_arrow_schema(schema))
+    return files.mapInArrow(read_all, from_arrow_schema(schema))
 
 
 def file_digests(files: DataFrame, name: str) -> DataFrame:
     """Each file's ``name`` and the ``sha256`` of its content."""
 
-    def digest(stream: IO[bytes]) -> list[dict]:
-        return [{"sha256": hashlib.file_digest(stream, "sha256").hexdigest()}]
+    def digest(file: File) -> list[dict]:
+        with file.open() as stream:
+            return [{"sha256": hashlib.file_digest(stream, "sha256").hexdigest()}]
 
-    return map_files(files, name, digest, sha256=pa.string())
+    return map_files(for_tasks(files, name), name, digest, sha256=pa.string())
 
 
-def _open(source: str | bytes) -> IO[bytes]:
-    if isinstance(source, bytes):
-        return io.BytesIO(source)
-    filesystem, path = FileSystem.from_uri(source.replace("s3a://", "s3://", 1))
-    return io.BufferedReader(filesystem.open_input_file(path), 1 << 20)
+def _arrow_root(path: str) -> str | None:
+    """Arrow's URI for the top of a path's file system, if it has such a file system."""
+    scheme, host, *_ = urlsplit(path)
+    return f"{ARROW_SCHEMES[scheme]}://{host}/" if scheme in ARROW_SCHEMES else None
 
 
-def _can_open(path: str) -> bool:
+def _arrow_reaches(root: str | None) -> bool:
+    """Arrow may lack the native library or the credentials with which Spark reads."""
+    if root is None:
+        return False
     try:
-        _open(path).close()
+        filesystem, base = FileSystem.from_uri(root)
+        filesystem.get_file_info(base)
     except (OSError, pa.ArrowException):
         return False
     return True

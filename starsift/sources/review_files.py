@@ -4,15 +4,14 @@ Spark's own readers apply one header to all files, so mixed exports are taken ap
 functions instead: each file is cut into records, the records are shuffled so that a huge file does
 not stay in one task, and every record is matched to the names that its own file declares.
 
-Files in a folder are never held whole, but scanned in splits. A split of CSV cannot know whether it
-starts inside quotes, so it is read both ways, and the splits before it then decide which one holds.
+Files in a folder are never held whole, on any file system, but scanned in splits. A split of CSV
+cannot know whether it starts inside quotes, so it is read both ways, and the splits before it then
+decide which one holds.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,6 +21,7 @@ from starsift.operators.columns import lowercase_columns
 from starsift.plans.joins import lookup
 from starsift.plans.scratch import materialize
 from starsift.plans.sizing import literal_table
+from starsift.sources.files import comparable_path, listed_paths, scan_files
 
 # The declared schema: each column with the lower-cased name of its field, and its type.
 REVIEW_FIELDS = {
@@ -134,9 +134,7 @@ def _stream_records(files: DataFrame) -> DataFrame:
     schema = "file_name string, header binary, record_no bigint, record binary"
     records = literal_table(files.sparkSession, [], schema)
     for suffix, scan in ((".csv", _scan_csv), (".jsonl", _scan_json_lines)):
-        # The list of paths is no longer than the one that Spark keeps for any scan.
-        listed = files.where(F.col("file_name").endswith(suffix)).select("path").collect()
-        if paths := [path for (path,) in listed]:
+        if paths := listed_paths(files.where(F.col("file_name").endswith(suffix))):
             records = records.unionByName(scan(files, paths), allowMissingColumns=True)
     header, record = (F.col(name).cast("string") for name in ("header", "record"))
     return records.withColumns(
@@ -148,16 +146,9 @@ def _stream_records(files: DataFrame) -> DataFrame:
     )
 
 
-def _uniform(path: str) -> Column:
-    return F.regexp_replace(path, ":/+", ":/").alias("path")
-
-
 def _scan_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Each line's ``value`` without its line feed, with its file's ``path`` and its ``split``."""
-    literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(path)) for path in paths]
-    return spark.read.text(literal_paths, lineSep="\n").select(
-        _uniform("_metadata.file_path"), F.col("_metadata.file_block_start").alias("split"), "value"
-    )
+    return scan_files(spark, paths, "text", lineSep="\n")
 
 
 def _scan_json_lines(files: DataFrame, paths: list[str]) -> DataFrame:
@@ -175,7 +166,7 @@ def _scan_json_lines(files: DataFrame, paths: list[str]) -> DataFrame:
     splits = (
         lines.groupBy("path", "split")
         .agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
-        .join(files.select("file_name", _uniform("path")), "path")
+        .join(files.select("file_name", comparable_path()), "path")
         .select("path", "split", "file_name", (so_far - F.col("last")).alias("offset"))
     )
     numbered = lookup(lines, materialize(splits), ["path", "split"])
@@ -185,7 +176,7 @@ def _scan_json_lines(files: DataFrame, paths: list[str]) -> DataFrame:
 def _scan_csv(files: DataFrame, paths: list[str]) -> DataFrame:
     """Joins the lines that a quoted field spans. A quote that is never closed is plain text."""
     lines = materialize(_csv_lines(files.sparkSession, paths))
-    splits = _csv_splits(lines).join(files.select("file_name", _uniform("path")), "path")
+    splits = _csv_splits(lines).join(files.select("file_name", comparable_path()), "path")
     is_open = F.expr("if(starts_open, if_open, if_closed)")
     ended = F.expr("ends_before + if(starts_open, ends_if_open, ends_if_closed)")
     past_last_end = F.expr("filled_before + filled - last_end")

@@ -2,6 +2,7 @@
 
 import codecs
 import csv
+import hashlib
 import random
 import zipfile
 from collections import Counter
@@ -9,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.jobs import maintenance
 from starsift.plans.sizing import literal_table
 from starsift.queries.rating_intake import archive_member_lines
 from starsift.queries.review_intake import load_review_files, review_load_report
@@ -17,9 +19,10 @@ from starsift.sources.store import Store
 from starsift.sources.tables import SCHEMAS, read_files
 from tests import brute_force
 from tests.awkward_tables import BAD_RATING_LINES, csv_bytes, jsonl_bytes, zip_bytes
-from tests.support import assert_rows, rows_of, session_setting, stored_rows
+from tests.support import assert_rows, plan_of, rows_of, session_setting, stored_rows
 
 HEADER = ["Id", "ProductId", "Score", "Text"]
+ODD_NAMES = ["plain", "münchen", "茶/😋", "a b", "100%", "%20+&=;", "[1]{2,3}", "what?#*", "b\\c"]
 
 
 def unpack(spark, contents, block_bytes=archives.BLOCK_BYTES):
@@ -249,11 +252,90 @@ def test_one_csv_file_is_scanned_by_several_tasks(spark, tmp_path, scratch_dir):
     assert_rows(records, rows_of(review_files.parse_records(whole)))
 
 
-def test_spark_fetches_the_files_that_arrow_cannot_open(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(files, "_can_open", lambda path: False)
-    (tmp_path / "a b").mkdir()
-    (tmp_path / "a b" / "c d.csv").write_bytes(b"x")
-    assert_rows(read_files(spark, str(tmp_path), "review_files"), [("a b/c d.csv", b"x")])
+@pytest.fixture(params=["streamed by Arrow", "fetched by Spark"])
+def odd_folder(request, spark, tmp_path, monkeypatch):
+    """Writes files into a folder with an odd name, and gives its manifest and who reads it."""
+    is_streamed = request.param == "streamed by Arrow"
+    if not is_streamed:
+        monkeypatch.setattr(files, "ARROW_SCHEMES", {})
+
+    def make(table, contents):
+        for name, content in contents.items():
+            (tmp_path / "März 5%" / name).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / "März 5%" / name).write_bytes(content)
+        return read_files(spark, str(tmp_path / "März 5%"), table), is_streamed
+
+    return make
+
+
+def starting_with(manifest, stem):
+    """The manifest in an order that puts one file first."""
+    rows = sorted(rows_of(manifest), key=lambda row: not row[0].startswith(stem))
+    return literal_table(manifest.sparkSession, rows, manifest.schema.toDDL())
+
+
+@pytest.mark.parametrize("first", ["plain", "münchen"])
+def test_archives_of_any_name_load_in_any_order(odd_folder, first):
+    contents = {f"{name}.zip": zip_bytes({"ratings.dat": name}) for name in ODD_NAMES}
+    manifest, is_streamed = odd_folder("rating_archives", {**contents, "ö.zip": b""})
+    manifest = starting_with(manifest, first)
+    blocks = archives.unpack(manifest, ["ratings.dat"])
+    found = archives.member_lines(blocks, "ratings.dat").select("archive_name", "line")
+    assert_rows(found, [(f"{name}.zip", name) for name in ODD_NAMES])
+    assert_rows(archives.unreadable_archives(blocks).select("archive_name"), [("ö.zip",)])
+    assert ("path" in files.for_tasks(manifest, "archive_name").columns) == is_streamed
+
+
+@pytest.mark.parametrize("first", ["plain", "münchen"])
+def test_exports_of_any_name_are_scanned_in_splits_and_all_reported(odd_folder, all_plans, first):
+    contents = {"ä.csv": b"", "ö.jsonl": b""}
+    for name in ODD_NAMES:
+        contents[f"{name}.csv"] = csv_bytes(HEADER, [(1, "P", 5, "tea")])
+        contents[f"{name}.jsonl"] = jsonl_bytes(HEADER, [(1, "P", 5, "tea")])
+    manifest = starting_with(odd_folder("review_files", contents)[0], first)
+    report = review_files.load_report(review_files.parse_records(manifest), manifest)
+    assert_rows(report, [(name, int(bool(it)), 0, 0, 0) for name, it in contents.items()])
+    assert "binaryFile" not in all_plans(report)
+    digests = [(name, hashlib.sha256(content).hexdigest()) for name, content in contents.items()]
+    assert_rows(files.file_digests(manifest, "file_name"), digests)
+
+
+def test_exports_of_any_name_are_merged_once(spark, odd_folder):
+    contents = {f"{name}.jsonl": jsonl_bytes(HEADER, [(1, "P", 5, "tea")]) for name in ODD_NAMES}
+    manifest, _ = odd_folder("review_files", {**contents, "ö.jsonl": b""})
+    store, stop_words = Store(spark), literal_table(spark, [], SCHEMAS["stop_words"])
+    maintenance.start_term_table(store, literal_table(spark, [], SCHEMAS["reviews"]), stop_words)
+    for first in ("münchen", "plain"):
+        merged = maintenance.merge_review_files(store, starting_with(manifest, first), stop_words)
+        assert_rows(merged.select("word", "n"), [("tea", len(ODD_NAMES))])
+    assert store.read("merged_files").count() == len(ODD_NAMES) + 1
+
+
+def test_the_members_of_one_archive_go_to_several_tasks(spark, tmp_path):
+    members = {f"{year}/ratings.dat": f"{year}\n" * (year - 2000) for year in range(2000, 2013)}
+    content = zip_bytes({**members, "old_ratings.dat": "noise"})
+    (tmp_path / "years.zip").write_bytes(content)
+    manifest = read_files(spark, str(tmp_path), "rating_archives")
+    shares = archives.deal_members(manifest, ["ratings.dat"])
+    per_task = shares.groupBy(F.spark_partition_id()).agg(F.sum(F.size("entries")))
+    assert sorted(count for _, count in rows_of(per_task)) == [3, 3, 3, 4]
+    assert "binaryFile" not in plan_of(shares)
+    found = archives.read_archive_lines(spark, str(tmp_path), "ratings.dat")
+    assert_rows(found, brute_force.member_lines([("years.zip", content)], "ratings.dat"))
+
+
+def test_an_archive_that_is_gone_or_partly_damaged_is_reported_once(spark, tmp_path):
+    members = {"a/ratings.dat": "sound", "b/ratings.dat": "last", "c/ratings.dat": "last"}
+    intact = zip_bytes(members, zipfile.ZIP_STORED)
+    (tmp_path / "damaged.zip").write_bytes(intact.replace(b"last", b"lost"))
+    (tmp_path / "intact.zip").write_bytes(intact)
+    listed = [(name, (tmp_path / name).as_uri()) for name in ("damaged.zip", "intact.zip", "gone")]
+    manifest = literal_table(spark, listed, "archive_name string, path string")
+    blocks = archives.unpack(manifest, ["ratings.dat"])
+    found = archives.member_lines(blocks, "ratings.dat")
+    assert_rows(found, brute_force.member_lines([("intact.zip", intact)], "ratings.dat"))
+    failures = archives.unreadable_archives(blocks).select("archive_name")
+    assert_rows(failures, [("damaged.zip",), ("gone",)])
 
 
 def test_invalid_bytes_in_a_member_are_counted(spark):
