@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.operators.ranking import number_rows, top_n_per_group
+from starsift.operators.summaries import value_counts
 from starsift.plans.joins import lookup
 from starsift.plans.skew import HotKeys
 from starsift.ratings.bias import BiasModel
@@ -37,35 +38,46 @@ def best_per_genre(model: BiasModel, movies: DataFrame, n: int = 10) -> DataFram
     return top_n_per_group(entries, "genre", merit, n, "movie_rank")
 
 
+def bias_chart(model: BiasModel) -> DataFrame:
+    """The model's movies with their ``effect`` and ``place``, best first. Ties go by id."""
+    best_first = [F.round("effect", TIE_DECIMALS).desc(), "movie_id"]
+    return number_rows(model.effects["movie_id"].drop("n"), best_first, "place")
+
+
+def popularity_chart(ratings: DataFrame) -> DataFrame:
+    """The rated movies with their ``place``, the most rated first. Ties go by id."""
+    counts = value_counts(with_stars(ratings), "movie_id")
+    return number_rows(counts, ["-n", "movie_id"], "place").drop("n")
+
+
 def recommend_unseen(
     model: BiasModel, ratings: DataFrame, n: int = 10, page_size: int = PAGE_SIZE
 ) -> DataFrame:
-    """Each user's ``n`` best unrated movies, by a movie and user model fitted on ``ratings``.
+    """Each user's ``n`` best unrated movies, by a movie and user model fitted on ``ratings``."""
+    users = model.effects["user_id"].withColumnRenamed("effect", "user_effect")
+    picks = first_unseen(bias_chart(model), users, with_stars(ratings), n, page_size)
+    prediction = (model.mean + F.col("effect") + F.col("user_effect")).alias("prediction")
+    return picks.select("user_id", "position", "movie_id", prediction)
+
 
-    All users share one chart of movies, and someone with ``m`` ratings must have ``n`` gaps within
-    its first ``m + n`` places. Only those places are searched, so the result is exact although
-    users are never paired with all movies.
+def first_unseen(
+    chart: DataFrame, users: DataFrame, seen: DataFrame, n: int = 10, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """Each of the ``users`` with the first ``n`` rows of a chart that they have not ``seen``.
+
+    All users share the chart, and someone with ``m`` ratings, given as their column ``n``, must
+    have ``n`` gaps within its first ``m + n`` places. Only those places are searched, so the result
+    is exact although users are never paired with all movies. ``position`` counts from 1.
     """
-    best_first = [F.round("effect", TIE_DECIMALS).desc(), "movie_id"]
-    chart = number_rows(model.effects["movie_id"].drop("n"), best_first, "place")
-    users = model.effects["user_id"].select(
-        "user_id",
-        F.col("effect").alias("user_effect"),
-        F.least(F.col("n") + n, F.lit(chart.count())).alias("last_place"),
-    )
-    rated = with_stars(ratings).select("user_id", "movie_id")
+    users = users.withColumn("last_place", F.least(F.col("n") + n, F.lit(chart.count())))
+    rated = seen.select("user_id", "movie_id")
     taken = lookup(rated, chart.select("movie_id", "place"), "movie_id", "inner")
 
     gaps = _first_gaps_per_page(users, taken, n, page_size)
     position = F.row_number().over(Window.partitionBy("user_id").orderBy("place"))
     picks = gaps.withColumn("position", position).where(F.col("position") <= n)
     leading_places = HotKeys(picks, "place", known=F.col("place") <= page_size)
-    return lookup(picks, chart, "place", "inner", hot=leading_places).select(
-        "user_id",
-        "position",
-        "movie_id",
-        (model.mean + F.col("effect") + F.col("user_effect")).alias("prediction"),
-    )
+    return lookup(picks, chart, "place", "inner", hot=leading_places).drop("last_place")
 
 
 def _first_gaps_per_page(users: DataFrame, taken: DataFrame, n: int, page_size: int) -> DataFrame:
@@ -83,4 +95,4 @@ def _first_gaps_per_page(users: DataFrame, taken: DataFrame, n: int, page_size:
     )
     last = f"least(first + {page_size} - 1, first + size(taken) + {n} - 1, last_place)"
     gaps = f"slice(array_except(sequence(first, {last}), taken), 1, {n})"
-    return pages.selectExpr("user_id", "user_effect", f"explode({gaps}) AS place")
+    return pages.selectExpr(*users.columns, f"explode({gaps}) AS place")
