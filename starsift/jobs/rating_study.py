@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators.columns import append_rows
 from starsift.operators.matching import require_unique
-from starsift.operators.splits import Splits, verify_splits
+from starsift.operators.splits import StoredSplits, verify_known_keys
 from starsift.operators.summaries import tally
 from starsift.plans.concurrency import run_together
 from starsift.plans.scratch import materialize_if_large, temporary_tables
@@ -21,7 +21,7 @@ from starsift.ratings.catalogue import (
     audit_release_years,
     unique_movies,
 )
-from starsift.ratings.sets import RATING_KEYS, split_ratings, with_stars
+from starsift.ratings.sets import RATING_KEYS, store_sets
 from starsift.sources import lines
 from starsift.sources.archives import member_lines, repaired_members, unpack, unreadable_archives
 from starsift.sources.store import Store, Version
@@ -56,12 +56,12 @@ def run_on_folder(
 def run(archives: DataFrame, overrides: DataFrame, out: Version) -> DataFrame:
     """All four stages, from zipped exports to the model comparison."""
     ratings, catalogue = prepare(archives, overrides, out)
-    splits = split(ratings.select(lines.RATING_COLUMNS), out)
+    stored = split(ratings.select(lines.RATING_COLUMNS), out)
     comparison, _ = run_together(
         out.spark,
         [
-            partial(compare_models, splits, catalogue, out),
-            partial(explore, splits.development, catalogue, out),
+            partial(compare_models, stored, catalogue, out),
+            partial(explore, stored.sets.development, catalogue, out),
         ],
     )
     return comparison
@@ -97,17 +97,11 @@ def prepare(archives: DataFrame, overrides: DataFrame, out: Version) -> Prepared
     return Prepared(prepared, catalogue)
 
 
-@temporary_tables()
-def split(ratings: DataFrame, out: Version) -> Splits:
-    """Write the train, test and validation sets, and check what was written."""
-    splits = Splits(**out.write_all(split_ratings(ratings)._asdict()))
-    verify_splits(splits, with_stars(ratings), RATING_KEYS)
-    return splits
-
-
-def load_splits(folder: Version) -> Splits:
-    """The sets that :func:`split` wrote."""
-    return Splits(*(folder.read(name) for name in Splits._fields))
+def split(ratings: DataFrame, out: Version) -> StoredSplits:
+    """Write the three sets, and check that no row is lost and that train has every key."""
+    stored = store_sets(ratings, out)
+    verify_known_keys(stored.sets.labelled(), RATING_KEYS)
+    return stored
 
 
 @temporary_tables()
@@ -141,15 +135,16 @@ def explore(development: DataFrame, catalogue: Catalogue, out: Version) -> DataF
 
 
 @temporary_tables()
-def compare_models(splits: Splits, catalogue: Catalogue, out: Version) -> DataFrame:
+def compare_models(stored: StoredSplits, catalogue: Catalogue, out: Version) -> DataFrame:
     """Fit and tune the five bias models, and add the final validation score.
 
     Each model is the start of the next, so one fit of the largest over the penalty grid scores all.
     """
-    grid = tuning.fit_bias_grid(splits.train, MOVIE_USER_YEAR_GENRE, catalogue=catalogue)
+    (train, test, _), buckets = stored
+    grid = tuning.fit_bias_grid(train, MOVIE_USER_YEAR_GENRE, catalogue=catalogue, buckets=buckets)
     errors = out.write_all(
         {
-            "test_errors": partial(grid.errors, splits.test),
+            "test_errors": partial(grid.errors, test),
             "movie_effect_histogram": partial(movie_effect_spread, grid.tallies, grid.mu),
         }
     )["test_errors"]
@@ -157,7 +152,7 @@ def compare_models(splits: Splits, catalogue: Catalogue, out: Version) -> DataFr
 
     def comparison() -> DataFrame:
         penalty = tuning.best_penalty(full_sweep)
-        final = tuning.validation_errors(splits, penalty, ["validation"], grid.hot)
+        final = tuning.validation_errors(stored.sets, penalty, ["validation"], grid.hot)
         final = final.withColumnRenamed("fit_on", "method").drop("fitted_rows")
         return append_rows(tuning.leaderboard(errors), final)
 

@@ -27,6 +27,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(resolved).toUri().getPath()
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and host. The catalog would put a relative one in the warehouse."""
+    filesystem, resolved = _resolve(spark, path)
+    return filesystem.makeQualified(resolved).toString()
+
+
 def parquet_contents(spark: SparkSession, files: Iterable[str]) -> tuple[int, int, float]:
     """The rows, values and bytes of strings in some Parquet files, given as URIs.
 

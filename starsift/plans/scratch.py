@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,15 +46,18 @@ def write_and_read(df: DataFrame, path: str, **options: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage.
+def materialize(
+    df: DataFrame,
+    store: Callable[[DataFrame, str], DataFrame] = partial(write_and_read, **_SCRATCH_OPTIONS),
+) -> DataFrame:
+    """Compute ``df`` once and cut its lineage. ``store`` writes it to a path and scans that.
 
     A written table is preferred to ``checkpoint()`` because later scans can skip columns and its
     size on disk is known, which is what broadcast decisions rest on.
     """
     folder = scratch_folder(df.sparkSession)
     _block_folders.get([]).append(folder)
-    table = write_and_read(df, f"{folder.path}/rows", **_SCRATCH_OPTIONS)
+    table = store(df, f"{folder.path}/rows")
     _table_folders[table] = folder
     return table
 

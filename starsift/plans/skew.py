@@ -37,6 +37,11 @@ class HotKeys:
         self._known = known
         self._fingerprint = "xxhash64({})".format(", ".join(f"`{key}`" for key in as_list(on)))
 
+    def searched(self) -> HotKeys:
+        """Search now, so that the rows may be released before the keys are first used."""
+        self._known = self._is_hot
+        return self
+
     @property
     def exist(self) -> bool:
         """Whether any key has to be split."""
@@ -55,6 +60,16 @@ class HotKeys:
         """A generator of all the salts that a row's key has."""
         return F.explode(F.sequence(F.lit(0), F.when(self._is_hot, self._salts - 1).otherwise(0)))
 
+    @property
+    def parts(self) -> int:
+        """Into how many parts a hot key is split; 0 if there is none."""
+        return self._salts if self.exist else 0
+
+    @property
+    def part(self) -> Column:
+        """Like :attr:`salt`, but from 1 for a hot key, so that 0 proves a key to be whole."""
+        return F.when(self._is_hot, self.salt + 1).otherwise(0) if self.exist else F.lit(0)
+
     @cached_property
     def _salts(self) -> int:
         partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 
 from starsift.jobs import rating_study
 from starsift.jobs.refresh import refresh_model
-from starsift.operators.splits import Splits
+from starsift.operators.splits import Splits, StoredSplits, load_splits
 from starsift.plans.scratch import materialize
 from starsift.queries import common_sql as sql
-from starsift.ratings import bias, recommend, tuning
+from starsift.ratings import bias, neighbours, recommend, tuning
 from starsift.ratings.backtest import backtest_by_year
 from starsift.ratings.bias import DEFAULT_PENALTY, MOVIE, MOVIE_USER, MOVIE_USER_YEAR_GENRE
 from starsift.ratings.catalogue import Catalogue
 from starsift.ratings.convergence import fit_converged_model
 from starsift.ratings.errors import rmse
+from starsift.ratings.evaluation import evaluate_charts
 from starsift.ratings.exploration import TIE_DECIMALS, tally_movies
 from starsift.ratings.factors import fit_factor_model
-from starsift.ratings.sets import split_ratings
+from starsift.ratings.sets import split_ratings, store_sets
 from starsift.sources.lines import RATING_COLUMNS, parse_ratings
 from starsift.sources.store import Store
 from starsift.sources.tables import read_table
@@ -30,6 +31,11 @@ def _splits(spark: SparkSession, data_dir: str) -> Splits:
     return split_ratings(read_table(spark, data_dir, "ratings"))
 
 
+def _stored_sets(spark: SparkSession, data_dir: str) -> StoredSplits:
+    with Store(spark).commit() as scratch:
+        return store_sets(read_table(spark, data_dir, "ratings"), scratch)
+
+
 def _rounded(effects: DataFrame, column: str) -> DataFrame:
     return effects.withColumn(column, F.round(column, TIE_DECIMALS))
 
@@ -167,8 +173,8 @@ def latent_factor_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def penalty_sweep_two_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test error of the movie and user model at 41 penalties, with the best marked."""
-    train, test, _ = _splits(spark, data_dir)
-    return tuning.sweep_penalties(train, test, MOVIE_USER)
+    (train, test, _), buckets = _stored_sets(spark, data_dir)
+    return tuning.sweep_penalties(train, test, MOVIE_USER, buckets=buckets)
 
 
 PENALTY_SWEEP_TWO_EFFECTS_SQL = f"""
@@ -178,8 +184,9 @@ SELECT penalty, rmse, is_best FROM sweep"""
 
 def penalty_sweep_four_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test error of the four-effect model at 41 penalties, with the best marked."""
-    (train, test, _), catalogue = _splits(spark, data_dir), Catalogue.read(spark, data_dir)
-    return tuning.sweep_penalties(train, test, MOVIE_USER_YEAR_GENRE, catalogue=catalogue)
+    (train, test, _), buckets = _stored_sets(spark, data_dir)
+    keys, catalogue = MOVIE_USER_YEAR_GENRE, Catalogue.read(spark, data_dir)
+    return tuning.sweep_penalties(train, test, keys, catalogue=catalogue, buckets=buckets)
 
 
 _FULL_SWEEP = f"""{_DESCRIBED_SPLITS},
@@ -192,10 +199,11 @@ PENALTY_SWEEP_FOUR_EFFECTS_SQL = f"WITH {_FULL_SWEEP} SELECT penalty, rmse, is_b
 
 def validation_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final error twice: fitted on the validation rows themselves, and as a true hold-out."""
-    splits, catalogue = _splits(spark, data_dir), Catalogue.read(spark, data_dir)
-    grid = tuning.fit_bias_grid(splits.train, MOVIE_USER_YEAR_GENRE, catalogue=catalogue)
-    sweep = tuning.penalty_curve(grid.errors(splits.test), len(MOVIE_USER_YEAR_GENRE))
-    return tuning.validation_errors(splits, tuning.best_penalty(sweep), hot=grid.hot)
+    stored, catalogue = _stored_sets(spark, data_dir), Catalogue.read(spark, data_dir)
+    (train, test, _), buckets = stored
+    grid = tuning.fit_bias_grid(train, MOVIE_USER_YEAR_GENRE, catalogue=catalogue, buckets=buckets)
+    sweep = tuning.penalty_curve(grid.errors(test), len(MOVIE_USER_YEAR_GENRE))
+    return tuning.validation_errors(stored.sets, tuning.best_penalty(sweep), hot=grid.hot)
 
 
 VALIDATION_RMSE_SQL = f"""
@@ -221,11 +229,11 @@ def rating_model_leaderboard(
     The ratings are split first, unless ``splits_dir`` names a store that already holds the sets.
     """
     if splits_dir is None:
-        splits = _splits(spark, data_dir)
+        stored = _stored_sets(spark, data_dir)
     else:
-        splits = rating_study.load_splits(Store(spark, splits_dir).latest())
+        stored = load_splits(Store(spark, splits_dir).latest())
     with Store(spark, output_dir).commit() as out:
-        return rating_study.compare_models(splits, Catalogue.read(spark, data_dir), out)
+        return rating_study.compare_models(stored, Catalogue.read(spark, data_dir), out)
 
 
 RATING_MODEL_LEADERBOARD_SQL = f"""
@@ -305,6 +313,73 @@ JOIN chart USING (place) ANTI JOIN rated USING (user_id, movie_id)
 QUALIFY position <= 10"""
 
 
+def recommendation_evaluation(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """How many held-out favourites the bias model's top lists find, beside the most rated ones."""
+    train, test, _ = _splits(spark, data_dir)
+    charts = {
+        "popular": recommend.popularity_chart(train),
+        "bias": recommend.bias_chart(bias.fit_bias_model(train, MOVIE)),
+    }
+    return evaluate_charts(charts, train, test, n)
+
+
+RECOMMENDATION_EVALUATION_SQL = f"""
+WITH {sql.SPLITS}, {sql.bias_model("model", "train", "train", MOVIE)},
+liked AS (
+    SELECT user_id, movie_id FROM test WHERE rating >= 4
+    EXCEPT SELECT user_id, movie_id FROM train),
+fans AS (SELECT user_id, count(*) AS favourites FROM liked GROUP BY ALL),
+charts AS (
+    SELECT 'popular' AS method, movie_id, row_number() OVER (ORDER BY n DESC, movie_id) AS place
+    FROM model_movie_id
+    UNION ALL SELECT 'bias', movie_id, row_number() OVER (ORDER BY round(effect, 9) DESC, movie_id)
+    FROM model_movie_id),
+searched AS (
+    SELECT user_id, favourites, unnest(generate_series(1, count(*) + 10)) AS place
+    FROM fans JOIN train USING (user_id) GROUP BY user_id, favourites),
+picks AS (
+    SELECT *, row_number() OVER (PARTITION BY method, user_id ORDER BY place) AS position
+    FROM searched JOIN charts USING (place) ANTI JOIN train USING (user_id, movie_id)
+    QUALIFY position <= 10),
+lists AS (
+    SELECT method, user_id, count(is_hit) AS found, found / favourites AS recall,
+           sum(if(is_hit, 1 / log2(position + 1), 0))
+               / sum(if(position <= favourites, 1 / log2(position + 1), 0)) AS ndcg
+    FROM picks LEFT JOIN (SELECT *, true AS is_hit FROM liked) USING (user_id, movie_id)
+    GROUP BY method, user_id, favourites)
+SELECT method, count(user_id) AS users, coalesce(sum(found), 0)::BIGINT AS hits,
+       (SELECT count(DISTINCT movie_id) FROM picks WHERE picks.method = methods.method) AS movies,
+       hits / nullif(10 * users, 0) AS precision, avg(recall) AS recall, avg(ndcg) AS ndcg
+FROM (VALUES ('popular'), ('bias')) methods(method) LEFT JOIN lists USING (method)
+GROUP BY method"""
+
+
+def similar_movies(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For every movie, those that the same users rate most alike once both biases are removed."""
+    ratings = read_table(spark, data_dir, "ratings")
+    residuals = neighbours.pair_residuals(bias.fit_bias_model(ratings), ratings)
+    return neighbours.nearest_movies(residuals, n)
+
+
+SIMILAR_MOVIES_SQL = f"""
+WITH {sql.RATED}, {sql.bias_model("model", "rated", "rated", MOVIE_USER)},
+residuals AS (
+    SELECT *, sqrt(sum(residual ** 2) OVER (PARTITION BY movie_id)) AS length
+    FROM (SELECT user_id, movie_id, avg(rating - prediction) AS residual FROM model GROUP BY ALL)
+    QUALIFY round(length, 9) > 0),
+pairs AS (
+    SELECT a.movie_id, b.movie_id AS similar_movie_id, count(*) AS common_users,
+           sum(a.residual * b.residual / a.length / b.length) AS similarity
+    FROM residuals a JOIN residuals b ON a.user_id = b.user_id AND a.movie_id != b.movie_id
+    GROUP BY ALL)
+SELECT movie_id,
+       row_number() OVER (
+           PARTITION BY movie_id ORDER BY round(similarity, 9) DESC, similar_movie_id
+       )::INT AS position,
+       similar_movie_id, common_users, similarity
+FROM pairs WHERE common_users >= 5 AND round(similarity, 9) > 0 QUALIFY position <= 10"""
+
+
 def top_movies_per_genre(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Each genre's best movies by a mean rating that discounts those with few ratings."""
     model = bias.fit_bias_model(read_table(spark, data_dir, "ratings"), MOVIE)

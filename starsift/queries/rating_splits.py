@@ -46,7 +46,7 @@ def train_test_validation_split(
 ) -> DataFrame:
     """Every rating with its set. The three sets are stored and checked."""
     with Store(spark, output_dir).commit() as out:
-        return rating_study.split(read_table(spark, data_dir, "ratings"), out).labelled()
+        return rating_study.split(read_table(spark, data_dir, "ratings"), out).sets.labelled()
 
 
 TRAIN_TEST_VALIDATION_SPLIT_SQL = f"""

@@ -10,10 +10,13 @@ from starsift.operators.sampling import StratifiedDraw, number_copies, stratifie
 from starsift.operators.splits import (
     Holdout,
     Splits,
-    draw_holdouts,
+    StoredSplits,
+    draw_holdout,
     repair_holdout,
+    store_splits,
     train_test_validation,
 )
+from starsift.sources.store import Version
 
 # A model can score a rating only if it has seen both of these.
 RATING_KEYS = ("user_id", "movie_id")
@@ -37,9 +40,16 @@ def split_ratings(ratings: DataFrame, draw: StratifiedDraw = RATING_DRAW) -> Spl
     return train_test_validation(ratings, draw, RATING_KEYS)
 
 
+def store_sets(
+    ratings: DataFrame, out: Version, draw: StratifiedDraw = RATING_DRAW
+) -> StoredSplits:
+    """The same sets, written in buckets of users for the fits that follow."""
+    return store_splits(ratings, draw, RATING_KEYS, out)
+
+
 def development_ratings(ratings: DataFrame, draw: StratifiedDraw = RATING_DRAW) -> DataFrame:
     """The train and test rows of :func:`split_ratings` together, which takes only one draw."""
-    return draw_holdouts(ratings, RATING_KEYS, draw)[0].train
+    return draw_holdout(ratings, draw, RATING_KEYS).train
 
 
 def hold_out_at_random(ratings: DataFrame, fraction: float = 0.1, seed: int = 1) -> DataFrame:

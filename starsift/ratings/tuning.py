@@ -2,6 +2,9 @@
 
 A loop would refit the model for every penalty. Here each effect is a vector with one slot per
 penalty, so the whole grid takes as many passes over the ratings as a single fit does.
+
+The users' vectors outweigh the ratings themselves. If the ratings lie in buckets of users, those
+vectors are summed, stored and joined in the same buckets, and never shuffled.
 """
 
 from __future__ import annotations
@@ -17,9 +20,10 @@ from starsift.functions.vectors import double, vector
 from starsift.operators.columns import append_rows
 from starsift.operators.splits import Splits
 from starsift.operators.summaries import tally
+from starsift.plans.buckets import SHARD, Buckets
 from starsift.plans.concurrency import run_together
 from starsift.plans.scratch import materialize, materialize_if_large
-from starsift.plans.sizing import literal_table
+from starsift.plans.sizing import fits_broadcast, literal_table
 from starsift.plans.skew import HotKeys, hot_keys
 from starsift.ratings.bias import (
     MOVIE_USER,
@@ -53,6 +57,7 @@ class BiasGrid:
     The first key's table holds ``first_n`` and ``first_total``, from which its effect follows at
     any penalty, and any keys that the catalogue adds. Each later key's table holds the vector
     ``<key>_effects``. ``tallies`` and ``hot`` are what the fit learned about the training rows.
+    With ``buckets``, the rows to score must have the same shards as those.
     """
 
     mu: float | None
@@ -60,6 +65,7 @@ class BiasGrid:
     tables: Mapping[str, DataFrame]
     tallies: DataFrame
     hot: Mapping[str, HotKeys]
+    buckets: Buckets | None
 
     def errors(self, test: DataFrame) -> DataFrame:
         """The test error at every ``penalty``, using the first 0, 1, 2 ... ``effects``.
@@ -69,7 +75,7 @@ class BiasGrid:
         test = with_stars(test)
         rows = _residuals(test, list(self.tables), self.tallies, self.mu)
         for key, table in self.tables.items():
-            rows = join_effect(rows, table, key, self.hot[key])
+            rows = _join(rows, table, key, self.hot[key], self.buckets)
         slots = F.posexplode(vector(map(double, self.penalties))).alias("slot", "penalty")
 
         residuals = ["residual"]
@@ -97,14 +103,18 @@ def fit_bias_grid(
     keys: Sequence[str],
     penalties: Sequence[float] = PENALTY_GRID,
     catalogue: Catalogue | None = None,
+    buckets: Buckets | None = None,
 ) -> BiasGrid:
     """Fit one effect per key, in order, at all penalties at once.
 
     With a ``catalogue``, movies must come first. Their year and genres are then looked up once per
-    movie, and reach the ratings in the same join as the movie effect.
+    movie, and reach the ratings in the same join as the movie effect. ``buckets`` is the layout
+    of ``train``, whose key must come second.
     """
     if not penalties or min(penalties) < 0:
         raise ValueError("give at least one penalty, and no negative one")
+    if buckets and list(keys[1:2]) != [buckets.key]:
+        raise ValueError(f"{buckets.key} must be the second key")
     train = with_stars(train)
     tallies, added = tally(train, keys[0], "rating"), [k for k in keys if k not in train.columns]
     if catalogue:
@@ -118,19 +128,25 @@ def fit_bias_grid(
     literals = [double(penalty) for penalty in penalties]
     # Per penalty, the SQL for what the effects so far leave unexplained in a row of ``cells``.
     residuals = ["residual"] * len(penalties)
+    shrunk = vector(f"sums[{i}] / (sums[0] + {p})" for i, p in enumerate(literals, 1))
 
     tables = {}
     for index, key in enumerate(keys):
+        terms, effects = ["double(n)", *residuals], shrunk.alias(f"{key}_effects")
         if index == 0:
             total = (F.col("total") - F.col("n") * mu).alias("first_total")
             tables[key] = tallies.select(key, *added, F.col("n").alias("first_n"), total)
+        elif index == 1 and buckets:
+            if not fits_broadcast(tables[keys[0]]):
+                # The first join took the rows out of their buckets. They go back once, for good.
+                cells = buckets.store(buckets.deal(cells))
+            sums = buckets.aggregate(cells, vector(f"sum({term})" for term in terms).alias("sums"))
+            tables[key] = buckets.store(sums.select(*buckets.columns, effects))
         else:
-            sums = sum_per_key(cells, key, ["double(n)", *residuals], hot[key])
-            shrunk = vector(f"sums[{i}] / (sums[0] + {p})" for i, p in enumerate(literals, 1))
-            tables[key] = materialize(sums.select(key, shrunk.alias(f"{key}_effects")))
+            tables[key] = materialize(sum_per_key(cells, key, terms, hot[key]).select(key, effects))
 
         if remaining := keys[index + 1 :]:
-            cells = join_effect(cells, tables[key], key, hot[key])
+            cells = _join(cells, tables[key], key, hot[key], buckets)
             residuals = [
                 f"{residual} - n * {_effect(index, key, slot, literals[slot])}"
                 for slot, residual in enumerate(residuals)
@@ -139,7 +155,7 @@ def fit_bias_grid(
             pooled = vector(f"sum({residual})" for residual in residuals).alias("residuals")
             cells = materialize(cells.groupBy(*remaining).agg(F.sum("n").alias("n"), pooled))
             residuals = [f"residuals[{slot}]" for slot in range(len(penalties))]
-    return BiasGrid(mu, [float(penalty) for penalty in penalties], tables, tallies, hot)
+    return BiasGrid(mu, [float(penalty) for penalty in penalties], tables, tallies, hot, buckets)
 
 
 def sweep_penalties(
@@ -148,9 +164,11 @@ def sweep_penalties(
     keys: Sequence[str],
     penalties: Sequence[float] = PENALTY_GRID,
     catalogue: Catalogue | None = None,
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """The test ``rmse`` of the model over ``keys`` at each ``penalty``, with the best marked."""
-    return penalty_curve(fit_bias_grid(train, keys, penalties, catalogue).errors(test), len(keys))
+    grid = fit_bias_grid(train, keys, penalties, catalogue, buckets)
+    return penalty_curve(grid.errors(test), len(keys))
 
 
 def penalty_curve(errors: DataFrame, effects: int) -> DataFrame:
@@ -213,7 +231,16 @@ def _residuals(
 ) -> DataFrame:
     """The ratings less their mean, with the keys that the first key's table does not bring."""
     own = [keys[0], *(key for key in keys if key not in tallies.columns)]
-    return ratings.select(*own, (F.col("rating") - mu).alias("residual"))
+    shard = [SHARD] if SHARD in ratings.columns else []
+    return ratings.select(*own, *shard, (F.col("rating") - mu).alias("residual"))
+
+
+def _join(
+    rows: DataFrame, table: DataFrame, key: str, hot: HotKeys, buckets: Buckets | None
+) -> DataFrame:
+    if buckets and key == buckets.key:
+        return buckets.join(rows, table)
+    return join_effect(rows, table, key, hot)
 
 
 def _effect(index: int, key: str, slot: int | str, penalty: str) -> str:

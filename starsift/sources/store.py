@@ -38,6 +38,10 @@ class Version:
         """The version's place in its store, from 0."""
         return int(self.path.rsplit("/v", 1)[1].partition("-")[0])
 
+    def has(self, name: str) -> bool:
+        """Whether the version has this table."""
+        return bool(glob(self.spark, f"{self.path}/{name}"))
+
     def read(self, name: str) -> DataFrame:
         """Scan one table."""
         return self.spark.read.parquet(f"{self.path}/{name}")

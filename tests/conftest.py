@@ -71,11 +71,15 @@ def no_broadcast(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture
 def all_plans(monkeypatch):
     """Gives the plan of a result together with those of all tables written on the way to it."""
-    written, write = [], DataFrameWriter.parquet
+    written = []
 
-    def record_and_write(writer, path):
-        written.append(plan_of(writer._df))
-        write(writer, path)
+    def recording(write):
+        def record_and_write(writer, *args, **options):
+            written.append(plan_of(writer._df))
+            write(writer, *args, **options)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+        return record_and_write
+
+    for method in ("parquet", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
     return lambda result: "\n".join([*written, plan_of(result)])
