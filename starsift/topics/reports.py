@@ -51,6 +51,22 @@ def likeliest_topics(inferred: DataFrame) -> DataFrame:
     )
 
 
+def unsettled_products(inferred: DataFrame) -> DataFrame:
+    """The products whose mixture was still moving when ``TopicModel.infer`` ran out of steps."""
+    return inferred.where("NOT settled").select("productid", "tokens", "gamma")
+
+
+def product_tables(model: TopicModel, records: DataFrame) -> dict[str, DataFrame]:
+    """What a topic job stores about its products, by name, from one run of the inference."""
+    inferred = materialize(model.infer(records))
+    return {
+        "product_topics": document_topics(inferred),
+        "likeliest_topics": likeliest_topics(inferred),
+        "unsettled_products": unsettled_products(inferred),
+        "perplexity": perplexity(model, inferred),
+    }
+
+
 def perplexity(model: TopicModel, inferred: DataFrame) -> DataFrame:
     """One row: the ``perplexity`` of the inferred products, beside a ``baseline`` without topics.
 
