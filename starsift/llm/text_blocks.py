@@ -4,12 +4,18 @@ Most shingles or substrings of a corpus occur once and cannot be part of any dup
 which ones recur need not cost a shuffled row for each: a block sends its distinct keys, packed at
 four bytes, to the buckets that own them, and hears back only about those that recur. A key that is
 in every document is one entry per block.
+
+Blocks and buckets both grow with the corpus, so beyond a size not every block can write to every
+bucket. The keys then travel in hops, through stations that add up their counts on the way and pass
+the answers back. No station sends or gets more than a fixed number of messages.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -23,7 +29,11 @@ from starsift.plans.joins import lookup
 from starsift.plans.tasks import ship_with_tasks
 
 BLOCK_BYTES = 4 << 20
-_TALLIES = "block bigint, bucket bigint, keys binary, counts binary"
+# The most messages that a station sends or gets. One hop serves 4 GB of text, three serve 4 PB.
+MAX_FAN = 1024
+_MESSAGES = (
+    "sender bigint, receiver bigint, buckets binary, sizes binary, keys binary, counts binary"
+)
 
 
 class TextBlocks:
@@ -85,63 +95,121 @@ class TextBlocks:
         same count everywhere. The count is never too low, and too high only for the rare keys
         that share their bucket and four bytes.
         """
-        buckets = (self._count + 1) // 2
+        route = _Route.of(self._count, (self._count + 1) // 2)
 
         def tally(block: pa.Table) -> pa.Table:
-            return _tally(block["block"][0].as_py(), keys_of(block), buckets)
+            counted = [np.unique(route.shorten(it), return_counts=True) for it in keys_of(block)]
+            keys, counts = counted[0] if counted else np.zeros((2, 0), np.int64)
+            if len(counted) > 1:
+                keys, counts = sum_by_key(*map(np.concatenate, zip(*counted, strict=True)))
+            return route.send(block["block"][0].as_py() * route.buckets, keys, counts)
 
         def finish(block: pa.Table, replies: pa.Table) -> pa.Table:
-            recurring, totals, _ = _entries(replies)
-            index, totals = pd.Index(recurring), np.append(totals, 1)
-            return work(block, lambda keys: totals[index.get_indexer(_shorten(keys, buckets))])
+            total_of = _totals_in(replies)
+            return work(block, lambda keys: total_of(route.shorten(keys)))
+
+        replies = _exchange(self._rows.groupBy("block").applyInArrow(tally, _MESSAGES), route)
+        to_blocks = replies.withColumn("block", F.expr(f"sender div {route.buckets}"))
+        return self.with_rows(to_blocks, finish, schema)
+
+
+class _Route(NamedTuple):
+    """How the keys get to their ``buckets`` in the ``hops`` that remain, ``fan`` ways at each.
+
+    A station serves a group of blocks and a run of buckets, and is named ``group * buckets`` plus
+    its first bucket. Each hop joins ``fan`` groups, and divides the run by as much.
+    """
 
-        tallies = self._rows.groupBy("block").applyInArrow(tally, _TALLIES)
-        replies = tallies.groupBy("bucket").applyInArrow(_reply, _TALLIES)
-        return self.with_rows(replies, finish, schema)
+    buckets: int
+    hops: int
+    fan: int
 
+    @classmethod
+    def of(cls, blocks: int, buckets: int) -> _Route:
+        """The fewest hops within :data:`MAX_FAN`, and the least fan for that many."""
+        hops = next(hops for hops in count(1) if MAX_FAN**hops >= blocks)
+        return cls(buckets, hops, next(fan for fan in count(1) if fan**hops >= blocks))
 
-def _shorten(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """A key's bucket in the upper half of a number, and its last four bytes in the lower."""
-    return ((keys >> 32) * buckets >> 32 << 32 | keys & 0xFFFFFFFF).view(np.int64)
+    def shorten(self, keys: np.ndarray) -> np.ndarray:
+        """A key's bucket in the upper half of a number, and its last four bytes in the lower."""
+        return ((keys >> 32) * self.buckets >> 32 << 32 | keys & 0xFFFFFFFF).view(np.int64)
 
+    def send(self, sender: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """The messages that take a station's ascending, shortened keys one hop further."""
+        run = self.fan ** (self.hops - 1)
+        receivers = sender // self.buckets // self.fan * self.buckets + (keys >> 32) // run * run
+        heads = np.flatnonzero(run_heads(receivers))
+        senders, offsets = np.full(len(heads), sender), np.append(heads, len(keys))
+        return _packed(senders, receivers[heads], keys, counts, offsets)
 
-def _tally(block: int, key_batches: Iterable[np.ndarray], buckets: int) -> pa.Table:
-    parts = [np.unique(_shorten(keys, buckets), return_counts=True) for keys in key_batches]
-    keys, counts = parts[0] if parts else np.zeros((2, 0), np.int64)
-    if len(parts) > 1:
-        keys, counts = sum_by_key(*map(np.concatenate, zip(*parts, strict=True)))
-    heads = np.flatnonzero(run_heads(keys >> 32))
-    offsets = np.append(heads, len(keys))
-    return _packed(np.full(len(heads), block), keys[heads] >> 32, keys, counts, offsets)
 
+def _exchange(messages: DataFrame, route: _Route) -> DataFrame:
+    """The reply to each message: those of its keys that recur anywhere, with their totals."""
+    if route.hops == 1:
+        return messages.groupBy("receiver").applyInArrow(_count_and_reply, _MESSAGES)
+    onward = route._replace(hops=route.hops - 1)
 
-def _reply(tallies: pa.Table) -> pa.Table:
-    """Each block's tally for this bucket, cut down to the recurring keys, with their totals."""
-    keys, counts, offsets = _entries(tallies)
+    def pool(inbox: pa.Table) -> pa.Table:
+        return onward.send(inbox["receiver"][0].as_py(), *sum_by_key(*_entries(inbox)[:2]))
+
+    def relay(inbox: pa.Table, replies: pa.Table) -> pa.Table:
+        keys, _, offsets = _entries(inbox)
+        return _reply(inbox, keys, _totals_in(replies)(keys), offsets)
+
+    inboxes = messages.repartition("receiver").groupBy("receiver")
+    replies = _exchange(inboxes.applyInArrow(pool, _MESSAGES), onward)
+    return inboxes.cogroup(replies.groupBy("sender")).applyInArrow(relay, _MESSAGES)
+
+
+def _count_and_reply(inbox: pa.Table) -> pa.Table:
+    keys, counts, offsets = _entries(inbox)
     which, _ = pd.factorize(keys)
-    totals = np.bincount(which, counts)[which]
+    return _reply(inbox, keys, np.bincount(which, counts)[which], offsets)
+
+
+def _reply(inbox: pa.Table, keys: np.ndarray, totals: np.ndarray, offsets: np.ndarray) -> pa.Table:
     recurs = totals > 1
     kept = offsets_of(recurs)[offsets]
-    replies = _packed(tallies["block"], tallies["bucket"], keys[recurs], totals[recurs], kept)
+    replies = _packed(inbox["sender"], inbox["receiver"], keys[recurs], totals[recurs], kept)
     return replies.filter(np.diff(kept) > 0)
 
 
-def _packed(blocks, buckets, keys: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> pa.Table:
+def _totals_in(replies: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
+    """Gives the totals of shortened keys. One that no reply mentions occurs once."""
+    recurring, totals, _ = _entries(replies)
+    index, totals = pd.Index(recurring), np.append(totals, 1)
+    return lambda keys: totals[index.get_indexer(keys)]
+
+
+def _packed(
+    senders: Sequence,
+    receivers: Sequence,
+    keys: np.ndarray,
+    counts: np.ndarray,
+    offsets: np.ndarray,
+) -> pa.Table:
+    """Messages of the keys between ``offsets``. Each names a bucket once, with its ``sizes``."""
+    opens_run = run_heads(keys >> 32)
+    opens_run[offsets[offsets < len(keys)]] = True
+    heads = np.flatnonzero(opens_run)
+    runs = np.searchsorted(heads, offsets)
     return pa.table(
         {
-            "block": blocks,
-            "bucket": buckets,
+            "sender": senders,
+            "receiver": receivers,
+            "buckets": as_binaries((keys[heads] >> 32).astype(np.uint32), runs),
+            "sizes": as_binaries(np.diff(heads, append=len(keys)).astype(np.uint32), runs),
             "keys": as_binaries(keys.astype(np.uint32), offsets),
             "counts": as_binaries(counts.clip(max=0xFFFFFFFF).astype(np.uint32), offsets),
         }
     )
 
 
-def _entries(tallies: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The shortened keys and the counts of packed tallies, and the offsets of each tally's."""
-    (keys, offsets), (counts, _) = bytes_of(tallies["keys"]), bytes_of(tallies["counts"])
-    buckets = np.repeat(tallies["bucket"].to_numpy(), np.diff(offsets) // 4)
-    return buckets << 32 | keys.view(np.uint32), counts.view(np.uint32), offsets // 4
+def _entries(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shortened keys and the counts of messages, and the offsets of each message's."""
+    columns = [bytes_of(messages[name]) for name in ("buckets", "sizes", "keys", "counts")]
+    buckets, sizes, keys, counts = (data.view(np.uint32) for data, _ in columns)
+    return np.repeat(buckets.astype(np.int64) << 32, sizes) | keys, counts, columns[-1][1] // 4
 
 
 ship_with_tasks(__name__)
