@@ -1,8 +1,13 @@
+import math
 import re
 from collections import Counter, defaultdict
+from fractions import Fraction
+from functools import reduce
+from itertools import permutations
 
 from pyspark.sql import functions as F
 
+from starsift.functions.hashing import seeded_uniform
 from starsift.llm import mixing
 from starsift.llm.mixing import cyclic_weights, fixed_weights, mix_sources, plan_mix
 from starsift.llm.queries import source_mix
@@ -108,3 +113,33 @@ def test_the_mix_of_the_sample(spark, small_dir):
     found = source_mix(spark, small_dir).withColumn("copies", F.expr("taken DIV size"))
     plan = found.select("doc_id", "source", "size", "source_size", "target", "copies")
     assert_meets_targets(rows_of(plan), rows)
+
+
+def test_the_tree_decides_like_a_sequential_replay_of_its_duels(spark):
+    rows, fan_in = [(n, prose(3 + n % 11, n), "only") for n in range(40)], 3
+    docs = literal_table(spark, rows, SCHEMA)
+    hashed = docs.select("doc_id", mixing._row_hash(docs))
+    draws = dict(rows_of(hashed.select("doc_id", F.xxhash64(F.lit(1), "row_hash"))))
+    pairs = literal_table(spark, permutations(draws.values(), 2), "one bigint, other bigint")
+    luck = rows_of(pairs.select("*", seeded_uniform(1, "one", "other")))
+    chances = {(one, other): chance for one, other, chance in luck}
+    room = {doc_id: size_of(text) for doc_id, text, _ in rows}
+    mass = {doc_id: Fraction(3, 8) * size for doc_id, size in room.items()}
+
+    def duel(one, other):
+        """Moves mass until one of the two is empty or full, at odds that keep both means."""
+        up = min(room[one] - mass[one], mass[other])
+        down = min(mass[one], room[other] - mass[other])
+        moved = up if chances[draws[one], draws[other]] * (up + down) < down else -down
+        mass[one], mass[other] = mass[one] + moved, mass[other] - moved
+        return other if mass[one] in (0, room[one]) else one
+
+    places = {doc_id: draw % math.ceil(len(rows) / fan_in) for doc_id, draw in draws.items()}
+    while len(places) > 1:
+        nodes = defaultdict(list)
+        for doc_id in sorted(places, key=lambda it: (room[it], draws[it]), reverse=True):
+            nodes[places[doc_id]].append(doc_id)
+        places = {reduce(duel, queue): node // fan_in for node, queue in nodes.items()}
+
+    plan = plan_mix(docs, WEIGH, share=1.375, fan_in=fan_in).select("doc_id", "copies")
+    assert_rows(plan, [(doc_id, 1 + (2 * mass[doc_id] >= room[doc_id])) for doc_id in room])
