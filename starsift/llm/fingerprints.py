@@ -9,15 +9,16 @@ The first subset is the whole lexicon, and each further one is thinner. So the s
 signatures falls gradually with the size of an edit, in long documents as well as in short ones.
 
 The band can miss nearly all of a text, as when its copies are so many that they make its terms
-common. Such a text is also signed with the secondary lexicon: every term outside the band. That
-lexicon needs no table, since a term's hash decides which subsets hold it.
+common. So every text is also signed with the secondary lexicon: all terms outside the band. That
+lexicon needs no table, since a term's hash decides which subsets hold it. Its say in a comparison
+grows smoothly as that of the band fades.
 
 Only built-in Spark functions are used.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -29,7 +30,11 @@ from starsift.operators.ranking import number_rows
 from starsift.plans.joins import lookup
 
 # A term's code is its place in the sorted lexicon, followed by one bit for each subset.
+# A secondary term has its hash instead of a place, and the sign bit.
 MAX_SUBSETS = 32
+_SECONDARY = -1 << 63
+SECONDARY_WORTH = 0.25
+_SUBSETS_PER_SIEVE = 6
 # Every text has this term, which is in no subset. It keeps wordless texts from dropping out.
 _EVERYWHERE = ""
 _BYTES_PER_ENTRY = 64
@@ -66,10 +71,8 @@ def build_lexicon(
     chosen = write_stage(frequencies.where(idf.between(*idf_band) | ~is_term).select("term"))
     size = chosen.agg(F.sum(F.octet_length("term") + _BYTES_PER_ENTRY)).first()[0] or 0
 
-    code = F.shiftleft("place", MAX_SUBSETS)
-    for subset in range(subsets):
-        is_member = is_term & (seeded_uniform(seed, F.lit(subset), "term") < thinning**subset)
-        code += F.shiftleft(is_member.cast("bigint"), subset)
+    bits = F.when(is_term, _subset_bits("term", subsets, thinning, seed)).otherwise(0)
+    code = F.shiftleft("place", MAX_SUBSETS).bitwiseOR(bits)
     terms = number_rows(chosen, ["term"], "place").select("term", code.alias("code"))
     return Lexicon(terms, subsets, size, thinning, seed)
 
@@ -78,16 +81,14 @@ def fingerprint_texts(
     docs: DataFrame,
     lexicon: Lexicon,
     keys: Sequence[str] = ("doc_id",),
-    min_terms: int = 4,
     broadcast_bytes: int = 32 << 20,
-    min_share: float = 0.2,
 ) -> DataFrame:
-    """The ``keys`` and the ``fingerprint`` of each whole ``text``: one signature per subset.
+    """The ``keys`` and the ``fingerprint`` of each whole ``text``.
 
-    A subset in which a text has no term gives a null signature. If under ``min_terms`` or under
-    ``min_share`` of a text's terms are in the band, they would match or differ by accident, so all
-    its terms are signed. The only signature of a text without any term is its own hash. A null
-    text is empty. Rows with equal keys and text give one row; no other column is read.
+    It has a ``band`` and a ``secondary`` part, each with its number of ``terms`` and one of its
+    ``signatures`` per subset. A subset in which a text has no term gives a null signature. A text
+    without any term is signed as if its own hash were a secondary one, and a null text is empty.
+    Rows with equal keys and text give one row, and an empty table none. No other column is read.
 
     A lexicon of over ``broadcast_bytes`` is joined through a shuffle, with its hot terms split.
     """
@@ -100,48 +101,93 @@ def fingerprint_texts(
         known = terms.join(F.broadcast(lexicon.terms), "term", "left")
     else:
         known = lookup(terms, lexicon.terms, "term")
-    secondary = F.when(F.isnull("code") & (F.col("term") != _EVERYWHERE), F.xxhash64("term"))
+    drawn = _subset_bits("term_hash", lexicon.subsets, lexicon.thinning, lexicon.seed)
+    code = F.coalesce("code", _secondary_code("term_hash", drawn)).alias("code")
     coded = (
-        known.select(*aliases, "whole", "code", secondary.alias("secondary"))
+        known.withColumn("term_hash", F.xxhash64("term"))
+        .select(*aliases, "whole", code)
         .groupBy(*aliases, "whole")
-        .agg(F.sort_array(F.collect_set("code")), F.sort_array(F.collect_set("secondary")))
-        .toDF(*aliases, "whole", "codes", "hashes")
+        .agg(F.sort_array(F.collect_set("code")).alias("codes"))
     )
 
-    def band_members(subset: Column) -> Column:
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), subset)
-        return F.filter("codes", lambda code: code.bitwiseAND(bit) != 0)
-
-    def all_members(subset: Column) -> Column:
-        chance = F.lit([float(lexicon.thinning**j) for j in range(lexicon.subsets)])[subset]
-        drawn = F.filter("hashes", lambda it: seeded_uniform(lexicon.seed, subset, it) < chance)
-        return F.concat(band_members(subset), drawn)
-
-    def signature(members: Column) -> Column:
-        return F.when(F.size(members) > 0, F.xxhash64(members))
-
-    subsets = F.lit(list(range(lexicon.subsets)))
-    in_band = F.greatest(F.size("codes") - 1, F.lit(0))
-    in_all = in_band + F.size("hashes")
-    is_covered = (in_band >= min_terms) & (in_band >= min_share * in_all)
-    fingerprint = (
-        F.when(in_all == 0, F.transform(subsets, lambda j: F.when(j == 0, F.col("whole"))))
-        .when(is_covered, F.transform(F.transform(subsets, band_members), signature))
-        .otherwise(F.transform(F.transform(subsets, all_members), signature))
-    )
-    return coded.select(*aliases, fingerprint).toDF(*keys, "fingerprint")
+    def signed(codes: Column) -> Column:
+        members = _members(codes, range(lexicon.subsets))
+        signatures = F.transform(members, lambda some: F.when(F.size(some) > 0, F.xxhash64(some)))
+        return F.struct(F.size(codes).alias("terms"), signatures.alias("signatures"))
+
+    stand_in = F.when(F.size("codes") == 1, F.array(_secondary_code("whole", F.lit(1))))
+    kinds = {
+        "band": F.filter("codes", lambda code: code.bitwiseAND(_SECONDARY | 1) == 1),
+        "secondary": stand_in.otherwise(F.filter("codes", lambda code: code < 0)),
+    }
+    parts = (_let(codes, signed).alias(kind) for kind, codes in kinds.items())
+    return coded.select(*aliases, F.struct(*parts)).toDF(*keys, "fingerprint")
+
+
+def likeness(one: str, other: str) -> Column:
+    """The share of equal signatures, among the subsets for which either fingerprint has one.
+
+    The shares of the two parts are averaged, by the square of the terms behind each. A secondary
+    term counts a quarter, so the band decides unless it misses most of both texts.
+    """
+    agreement = total = F.lit(0.0)
+    for kind, worth in (("band", 1.0), ("secondary", SECONDARY_WORTH)):
+        sides = [F.col(name)[kind] for name in (one, other)]
+        signatures = [side["signatures"] for side in sides]
+        equal, either = (
+            F.size(F.array_compact(F.zip_with(*signatures, pick)))
+            for pick in (lambda a, b: F.when(a == b, a), lambda a, b: F.coalesce(a, b))
+        )
+        weight = ((sides[0]["terms"] + sides[1]["terms"]) * worth) ** 2
+        agreement += weight * (equal / F.greatest(either, F.lit(1)))
+        total += weight
+    return agreement / total
+
+
+def as_text(fingerprint: str) -> Column:
+    """Both parts as ``terms:signature,signature`` in hexadecimal, joined by a semicolon.
+
+    A null signature is left empty.
+    """
+
+    def spelled(part: Column) -> Column:
+        signatures = F.transform(part["signatures"], lambda each: F.hex(each))
+        return F.concat_ws(":", F.hex(part["terms"]), F.array_join(signatures, ",", ""))
+
+    parts = (spelled(F.col(fingerprint)[kind]) for kind in ("band", "secondary"))
+    return F.lower(F.concat_ws(";", *parts))
+
+
+def _subset_bits(term: str, subsets: int, thinning: float, seed: int) -> Column:
+    """One bit for each subset that holds a term."""
+    bits = F.lit(0)
+    for subset in range(subsets):
+        is_member = seeded_uniform(seed, F.lit(subset), term) < thinning**subset
+        bits = bits.bitwiseOR(F.shiftleft(is_member.cast("bigint"), subset))
+    return bits
+
+
+def _secondary_code(hashed: str, bits: Column) -> Column:
+    return F.shiftleft(hashed, MAX_SUBSETS).bitwiseOR(bits).bitwiseOR(_SECONDARY)
+
+
+def _members(codes: Column, subsets: range) -> Column:
+    """Per subset, the codes that it holds. The thin ones search only what any of them holds."""
 
+    def held_by(some: range) -> Column:
+        mask = F.lit(sum(1 << subset for subset in some)).cast("bigint")
+        return F.filter(codes, lambda code: code.bitwiseAND(mask) != 0)
 
-def likeness(one: Column | str, other: Column | str) -> Column:
-    """The share of equal signatures, among the subsets for which either fingerprint has one."""
-    equal = F.zip_with(one, other, lambda a, b: F.when(a == b, a))
-    either = F.zip_with(one, other, lambda a, b: F.coalesce(a, b))
-    return F.size(F.array_compact(equal)) / F.size(F.array_compact(either))
+    thick, thin = subsets[:_SUBSETS_PER_SIEVE], subsets[_SUBSETS_PER_SIEVE:]
+    first = F.array(*(held_by(range(subset, subset + 1)) if subset else codes for subset in thick))
+    if not thin:
+        return first
+    return F.concat(first, _let(held_by(thin), lambda rest: _members(rest, thin)))
 
 
-def as_text(fingerprint: Column | str) -> Column:
-    """The signatures in hexadecimal, joined by commas; a null one is left empty."""
-    return F.lower(F.array_join(F.transform(fingerprint, lambda each: F.hex(each)), ",", ""))
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), body), 0)
 
 
 def _each_term() -> Column:

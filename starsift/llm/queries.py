@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.alignment import LINK_COLUMNS, align_texts, score_links
 from starsift.llm.bpe import encode_texts
+from starsift.llm.fingerprints import as_text, build_lexicon, fingerprint_texts
 from starsift.llm.jaccard import jaccard_join
 from starsift.llm.language import identify_languages, learn_profiles
 from starsift.llm.manifest import build_manifest
@@ -38,6 +39,13 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, every: int = 50) -> D
     return search(build_index(vectors), vectors.where(F.col("vec_id") % every == 0), k=5)
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's I-Match fingerprint as text, under the lexicon of the whole corpus."""
+    docs = _documents(spark, data_dir)
+    prints = fingerprint_texts(docs, build_lexicon(docs))
+    return prints.withColumn("fingerprint", as_text("fingerprint"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words ``taken`` from each document when the sources, in order, weigh 1, 2, 3, 1, ..."""
     plan = plan_mix(_documents(spark, data_dir), cyclic_weights(SOURCE_WEIGHTS))

@@ -1,6 +1,7 @@
 import math
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
+from random import Random
 from statistics import mean
 
 import pytest
@@ -9,10 +10,13 @@ from pyspark.sql import functions as F
 
 from starsift.functions.hashing import seeded_uniform
 from starsift.llm.fingerprints import as_text, build_lexicon, fingerprint_texts, likeness
+from starsift.llm.queries import document_fingerprints
 from starsift.plans.sizing import literal_table
 from tests.llm.corpora import ODD_TEXTS, edited, prose, texts_table, with_clashing_columns, words
-from tests.support import assert_rows, plan_of, rows_of
+from tests.support import assert_rows, plan_of, rows_of, stored_rows
 
+PART = "struct<terms: int, signatures: array<bigint>>"
+PRINT = f"struct<band: {PART}, secondary: {PART}>"
 BAND = (0.5, 4.0)
 BASE = prose(300, "base")
 TEXTS = [
@@ -31,6 +35,11 @@ def terms_of(text):
     return set(regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower()))
 
 
+def likenesses(spark, pairs):
+    table = literal_table(spark, pairs, f"a {PRINT}, b {PRINT}")
+    return [value for (value,) in rows_of(table.select(likeness("a", "b")))]
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     return with_clashing_columns(texts_table(spark, enumerate(TEXTS)), "term", "code", "whole")
@@ -65,25 +74,39 @@ def test_signatures_agree_exactly_when_the_terms_in_their_subset_do(spark, lexic
     member = {term: bits for term, *bits in rows_of(drawn)}
     member |= {term: [code >> j & 1 for j in range(32)] for term, code in codes.items()}
 
-    def hashed(text):
-        terms = terms_of(text)
-        if not terms:
-            return [("whole", text or ""), *[None] * 31]
-        known = terms & codes.keys()
-        signed = known if len(known) >= max(4, 0.2 * len(terms)) else terms
-        return [{term for term in signed if member[term][j]} or None for j in range(32)]
-
-    expected = [hashed(text) for text in TEXTS]
-    for a, b in combinations(range(len(TEXTS)), 2):
-        for j in range(32):
-            assert (prints[a][j] is None) == (expected[a][j] is None)
-            assert (prints[a][j] == prints[b][j]) == (expected[a][j] == expected[b][j])
+    def hashed(text, kind):
+        terms = {term for term in terms_of(text) if (term in codes) == (kind == "band")}
+        if kind == "secondary" and not terms_of(text):
+            return [{("whole", text or "")}, *[None] * 31]
+        return [{term for term in terms if member[term][j]} or None for j in range(32)]
+
+    for kind in ("band", "secondary"):
+        expected = [hashed(text, kind) for text in TEXTS]
+        sizes, found = zip(*(prints[n][kind].values() for n in range(len(TEXTS))), strict=True)
+        assert list(sizes) == [len(subsets[0] or ()) for subsets in expected]
+        for a, b in combinations(range(len(TEXTS)), 2):
+            for j in range(32):
+                assert (found[a][j] is None) == (expected[a][j] is None)
+                assert (found[a][j] == found[b][j]) == (expected[a][j] == expected[b][j])
+
+
+def test_one_added_word_keeps_texts_alike_at_every_share_of_band_terms(spark, lexicon):
+    band, random = sorted(term for term, _ in rows_of(lexicon.terms) if term), Random(1)
+    shares = (0, 1, 3, 4, 5, 20, 59, 60, 61, 150, 300)
+    rows = []
+    for known, trial in product(shares, range(30)):
+        added, *chosen = random.sample(band, known + 1)
+        text = " ".join([*chosen, *(f"q{trial}q{known}q{n}" for n in range(300 - known))])
+        rows += [text, f"{text} {added}", f"{text} z{trial}z{known}"]
+    prints = dict(rows_of(fingerprint_texts(texts_table(spark, enumerate(rows)), lexicon)))
+    for step in (1, 2):
+        found = likenesses(spark, [(prints[n], prints[n + step]) for n in range(0, len(rows), 3)])
+        assert min(mean(found[first : first + 30]) for first in range(0, len(found), 30)) > 0.7
 
 
 def test_likeness_falls_with_the_size_of_the_edit(spark, prints):
     pairs = [(prints[0], prints[other]) for other in (1, 2, 3, 10)]
-    table = literal_table(spark, pairs, "a array<bigint>, b array<bigint>")
-    (reordered,), (touched,), (halved,), (unrelated,) = rows_of(table.select(likeness("a", "b")))
+    reordered, touched, halved, unrelated = likenesses(spark, pairs)
     assert 1 == reordered > touched > 0.5 > halved >= unrelated == 0
 
 
@@ -92,18 +115,23 @@ def test_near_copies_stay_alike_when_they_are_a_third_of_the_rows(spark, changes
     copies = [" ".join(words(changes, f"edit {n}") + BASE.split()[changes:]) for n in range(99)]
     docs = texts_table(spark, enumerate([BASE, *copies, *(prose(300, n) for n in range(200))]))
     prints = dict(rows_of(fingerprint_texts(docs, build_lexicon(docs))))
-    pairs = [(n, prints[0], prints[n]) for n in range(1, 300)]
-    table = literal_table(spark, pairs, "n int, a array<bigint>, b array<bigint>")
-    found = [value for _, value in sorted(rows_of(table.select("n", likeness("a", "b"))))]
+    found = likenesses(spark, [(prints[0], prints[n]) for n in range(1, 300)])
     near, unrelated = found[:99], found[99:]
     assert least < mean(near) < 1
     assert min(near) > 0.1 > max(unrelated)
 
 
 def test_likeness_and_text_by_hand(spark):
-    pair = [([10, None, 3, None], [10, 5, 4, None])]
-    table = literal_table(spark, pair, "a array<bigint>, b array<bigint>")
-    assert_rows(table.select(likeness("a", "b"), as_text("a")), [(1 / 3, "a,,3,")])
+    pair = [(((1, [10, None, 3, None]), (4, [7, 8])), ((2, [10, 5, 4, None]), (12, [7, 8])))]
+    table = literal_table(spark, pair, f"a {PRINT}, b {PRINT}")
+    expected = (3**2 * 1 / 3 + 4**2 * 1) / (3**2 + 4**2)
+    assert_rows(table.select(likeness("a", "b"), as_text("b")), [(expected, "2:a,5,4,;c:7,8")])
+
+
+def test_the_report_gives_equal_texts_equal_fingerprints(spark, tiny_dir):
+    prints = dict(rows_of(document_fingerprints(spark, tiny_dir)))
+    pairs = {(text, prints[doc_id]) for doc_id, text, *_ in stored_rows(tiny_dir, "documents")}
+    assert len(prints) > len(pairs) == len(dict(pairs)) >= len(set(prints.values())) > 150
 
 
 def test_a_shuffled_lexicon_and_repeated_rows_change_nothing(docs, lexicon, prints, no_broadcast):
