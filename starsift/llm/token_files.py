@@ -2,10 +2,11 @@
 
 The stream is cut into segments of whole documents. Each is coded as patched frame-of-reference
 blocks (see :mod:`starsift.llm.patched_blocks`) and has an index of where its blocks start. Parquet
-is only the container, which gives atomic task commits on any file system that Spark can write::
+is only the container, which gives atomic task commits on any file system that Spark can write. Two
+tables are committed together, as a version of a :class:`~starsift.sources.store.Store`::
 
-    <path>/segments   part, first, size, doc_ids, lengths, block_starts, blocks
-    <path>/parts      part, part_start
+    segments   part, first, size, doc_ids, lengths, block_starts, blocks
+    parts      part, part_start, part_size, longest_segment
 
 A part is one file. A segment's ``size`` ids begin at position ``part_start + first`` of the stream.
 """
@@ -31,12 +32,13 @@ from starsift.plans.joins import lookup
 from starsift.plans.scratch import write_and_read
 from starsift.plans.sizing import literal_table
 from starsift.plans.tasks import ship_with_tasks
+from starsift.sources.store import Store
 
 _SEGMENTS = (
     "part bigint, first bigint, size bigint, doc_ids array<bigint>, lengths array<bigint>, "
     "block_starts array<bigint>, blocks binary"
 )
-_PARTS = "part bigint, part_start bigint"
+_PARTS = "part bigint, part_start bigint, part_size bigint, longest_segment bigint"
 # Segments are large rows: the writer must check sizes often, and readers hold a whole row group.
 _FILE_OPTIONS = {
     "parquet.block.size": str(16 << 20),
@@ -53,12 +55,13 @@ def write_token_files(
     percentile: float = 90,
     segment_ids: int = 1 << 17,
 ) -> None:
-    """Write the ids of every whole ``text``, each followed by ``end_id``, to the new ``path``.
+    """Write the ids of every whole ``text``, each followed by ``end_id``, to the store ``path``.
 
     The ``tokenizers`` library encodes the fragments that a worker does not remember. Documents go
     by ascending ``doc_id``, null ids last and equal ids by a hash of their text; a repeated row is
     written each time. A null or empty text is just the end id, and an empty table an empty stream.
-    No other column is read.
+    No other column is read. A write that was stopped is simply run again, and until it ends,
+    readers see the stream that was there before.
     """
     spark = docs.sparkSession
     get_encoder = worker_encoder(spark, tokenizer_file, LibraryMerges)
@@ -85,10 +88,12 @@ def write_token_files(
         F.spark_partition_id().alias("origin"),
     )
     segments = texts.orderBy(order).select("doc_id", "text").mapInArrow(write_part, _SEGMENTS)
-    written = write_and_read(segments, f"{path}/segments", **_FILE_OPTIONS)
-    sizes = dict(sorted(written.groupBy("part").sum("size").collect()))
-    starts = zip(sizes, accumulate(sizes.values(), initial=0), strict=False)
-    literal_table(spark, starts, _PARTS).coalesce(1).write.parquet(f"{path}/parts")
+    with Store(spark, path).commit() as out:
+        written = write_and_read(segments, f"{out.path}/segments", **_FILE_OPTIONS)
+        sizes = sorted(written.groupBy("part").agg(F.sum("size"), F.max("size")).collect())
+        starts = accumulate((size for _, size, _ in sizes), initial=0)
+        parts = [(part, start, *rest) for (part, *rest), start in zip(sizes, starts, strict=False)]
+        out.write("parts", literal_table(spark, parts, _PARTS).coalesce(1))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -111,13 +116,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             )
 
     schema = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
-    return _placed_segments(spark, path).mapInArrow(read_documents, schema)
+    return _placed(*_open_tables(spark, path)).mapInArrow(read_documents, schema)
 
 
 def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
     """The stream from ``start`` up to ``stop``, as pieces with their ``start`` and ``ids``.
 
-    Only the blocks that hold these positions are unpacked.
+    The scan skips all other parts and row groups, and only the blocks that hold these positions
+    are unpacked.
     """
 
     def read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,9 +134,23 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
             piece = ids[low % BLOCK :][: high - low]
             yield pa.record_batch({"start": [origin + low], "ids": [piece.tobytes()]})
 
-    overlaps = f"greatest(start, {start:d}) < least(start + size, {stop:d})"
-    segments = _placed_segments(spark, path).where(overlaps)
-    return segments.mapInArrow(read_pieces, "start bigint, ids binary")
+    def overlaps(first: str, size: str) -> str:
+        return f"greatest({first}, {start:d}) < least({first} + {size}, {stop:d})"
+
+    segments, parts = _open_tables(spark, path)
+    facts = F.struct("part", "part_start", "longest_segment")
+    wanted = parts.where(overlaps("part_start", "part_size"))
+    head, tail = wanted.agg(F.min(facts), F.max(facts)).first()
+    is_near, part, first = F.lit(False), F.col("part"), F.col("first")
+    if head:
+        earliest = start - head["part_start"] - head["longest_segment"]
+        is_near = (
+            part.between(head["part"], tail["part"])
+            & ((part > head["part"]) | (first > earliest))
+            & ((part < tail["part"]) | (first < stop - tail["part_start"]))
+        )
+    touched = _placed(segments.where(is_near), wanted).where(overlaps("start", "size"))
+    return touched.mapInArrow(read_pieces, "start bigint, ids binary")
 
 
 def _segment(
@@ -152,9 +172,13 @@ def _segment(
     )
 
 
-def _placed_segments(spark: SparkSession, path: str) -> DataFrame:
-    segments = spark.read.schema(_SEGMENTS).parquet(f"{path}/segments")
-    parts = spark.read.schema(_PARTS).parquet(f"{path}/parts")
+def _open_tables(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    folder = Store(spark, path).latest().path
+    segments = spark.read.schema(_SEGMENTS).parquet(f"{folder}/segments")
+    return segments, spark.read.schema(_PARTS).parquet(f"{folder}/parts")
+
+
+def _placed(segments: DataFrame, parts: DataFrame) -> DataFrame:
     return lookup(segments, parts, "part").withColumn("start", F.expr("part_start + `first`"))
 
 
