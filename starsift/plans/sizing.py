@@ -53,7 +53,8 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 def _decodes_within(df: DataFrame, limit: int) -> bool:
     """Mostly the plan or the footers of its Parquet files tell. If not, the rows are measured."""
-    most_rows = df._jdf.queryExecution().optimizedPlan().maxRows()
+    plan = df._jdf.queryExecution().optimizedPlan()
+    most_rows = plan.maxRows()
     if most_rows.isDefined() and most_rows.get() <= _HANDFUL_ROWS:
         return True
 
@@ -64,8 +65,10 @@ def _decodes_within(df: DataFrame, limit: int) -> bool:
     def measured() -> int:
         return df.agg(F.sum(_value_bytes(F.struct("*"), df.schema) + _ROW_BYTES)).first()[0] or 0
 
-    files = frozenset(df.inputFiles())
-    identity = hash(files), estimated_bytes(df)
+    # All plans over the same files share their footers. The sizes tell a rewritten file apart.
+    files, scans = frozenset(df.inputFiles()), plan.collectLeaves()
+    sizes = (str(scans.apply(scan).stats().sizeInBytes()) for scan in range(scans.size()))
+    identity = hash(files), frozenset(sizes)
     if files and all(file.endswith(".parquet") for file in files):
         if _remembered(identity, from_footers) <= limit:
             return True

@@ -37,16 +37,16 @@ class HotKeys:
         self._known = known
         self._fingerprint = "xxhash64({})".format(", ".join(f"`{key}`" for key in as_list(on)))
 
-    def searched(self) -> HotKeys:
-        """Search now, so that the rows may be released before the keys are first used."""
-        self._known = self._is_hot
-        return self
-
     @property
     def exist(self) -> bool:
         """Whether any key has to be split."""
         return self._is_hot is not None
 
+    @property
+    def are_found(self) -> bool:
+        """Whether the search is over, after which the rows may be released."""
+        return "_is_hot" in vars(self)
+
     @property
     def salt(self) -> Column:
         """The part of its key that a row belongs to; always 0 for a key that is not hot.

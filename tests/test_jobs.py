@@ -23,7 +23,7 @@ from tests.support import assert_matches_sql, assert_rows, rows_of, stored_rows
 
 def written_tables(spark, output):
     folder = Path(urlparse(Store(spark, str(output)).latest().path).path)
-    return {path.name for path in folder.iterdir() if path.is_dir()}
+    return {str(path.relative_to(folder)) for path in folder.rglob("*") if path.is_dir()}
 
 
 def file_terms(data_dir):
@@ -66,7 +66,8 @@ def test_the_rating_study_equals_the_leaderboard_of_the_unpacked_tables(spark, d
     result = rating_models.rating_prediction_study(spark, data_dir, str(tmp_path / "output"))
     assert_matches_sql(result, str(unpacked), rating_models.RATING_MODEL_LEADERBOARD_SQL)
     assert written_tables(spark, tmp_path / "output") >= {
-        *("train", "test", "validation", "release_year_audit", "unreadable_archives"),
+        *("sets/split=train", "sets/split=test", "sets/split=validation"),
+        *("release_year_audit", "unreadable_archives"),
         *("exploration_report", "column_summary", "user_activity", "user_activity_summary"),
         *("ratings_per_title_histogram", "ratings_per_user_histogram", "movie_effect_histogram"),
         *("movie_age_trend", "user_rating_trend", "model_comparison"),
