@@ -1,8 +1,9 @@
 """Labelled findings to train a secret scanner on, for a corpus that has no reviewed ones yet.
 
-Strings that the two precise rules find are labelled as secrets. To show the network more forms,
-and strings that only look odd, random credentials and look-alikes are set into passages of the
-corpus. None of those credentials is real.
+Strings that the two precise rules find are labelled as secrets. The corpus's own candidates are
+labelled as harmless where they are plainly words or code, and left out where that is in doubt. To
+show the network more forms, random credentials and look-alikes are set into passages of the corpus.
+None of those credentials is real.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.hashing import seeded_uniform
+from starsift.llm.arrays import balanced_slices
 from starsift.llm.batches import whole_text
 from starsift.llm.secret_network import in_context
-from starsift.llm.secret_patterns import ANY_SIGN, candidates, rule_findings
+from starsift.llm.secret_patterns import ANY_SIGN, candidates, suspects
 from starsift.plans.sizing import literal_table
 from starsift.plans.tasks import ship_with_tasks
 
@@ -28,7 +30,8 @@ FINDINGS = "family string, secret boolean, before string, candidate string, afte
 _PASSAGE_CHARS = 160
 
 # In the forms below, <x8> is eight characters of alphabet x and <x8-12> is eight to twelve.
-# <w1> is a word of the passage and <W1> one with a capital; {} is where the value goes.
+# <w1> is a word of the passage, <W1> one with a capital and <U1> one in capitals.
+# {} is where the value goes.
 ALPHABETS = {
     "d": string.digits,
     "h": string.digits + "abcdef",
@@ -40,6 +43,8 @@ ALPHABETS = {
     "p": string.digits + string.ascii_letters + "!#$%^*?~@&",
     "s": string.ascii_lowercase,
     "c": string.ascii_uppercase,
+    "e": "=",
+    "m": "-",
 }
 PROSE = (" {} ", " {}. ", "\n{}\n", " ({}) ", ' "{}" ', " {}, ", " {}")
 SECRET_SETTINGS = (
@@ -80,6 +85,20 @@ FAMILIES = {
         ("<w1>", "<W1>", "<s1-3>", "<w1><w1><w1>", "<w1>-<w1>", "<W1> <w1> <w1> <w1>", "<d1-4>"),
         (" <w1>: {} ", " <W1>: {}. ", ' <w1>: "{}" ', ' <w1> = "{}" ', "\n<W1>={}\n", " <w1>={} "),
     ),
+    "expression": (
+        False,
+        (
+            "<w1>.<w1>(<w1>)",
+            "<w1>.<w1>_<w1>",
+            "<w1>._<w1>",
+            "<W1><W1>(<w1>, <w1>)",
+            "<w1>_<w1>(",
+            "<w1>[<w1>]",
+            "(<w1>, <w1>)",
+            "[<w1>.<w1>()]",
+        ),
+        ("\n    <w1> = {}\n", "\n    key = {}\n", "\n<w1>_token = {}\n", "(<w1>, key={})\n"),
+    ),
     "digest": (False, ("<h32>", "<h40>", "<h64>", "<h12>"), DIGEST_SETTINGS),
     "record id": (
         False,
@@ -96,6 +115,26 @@ FAMILIES = {
         ("<w1><W1><W1>", "<W1><W1><W1><W1>", "<w1>_<w1>_<d1-4>", "<w1><w1><d1-4>", "get<W1><W1>"),
         PLAIN_SETTINGS,
     ),
+    "identifier": (
+        False,
+        (
+            "<U1>_<U1>_<U1>",
+            "<c2-4><d1-3>_<U1>",
+            "<c3-5><d1>_<c3-6><d1-3>_<c3-4>",
+            "<W1><c2-4><W1>",
+            "<c2-4><d1-2><W1><W1>",
+            "<W1><W1><W1>",
+            "<w1>.<W1><W1>",
+            "<s2>_<c2>.<c3><d1-4>-<d1>",
+            "<w1>_<s2-4><d1-3>_<W1>",
+        ),
+        (*PROSE, "({})", " '{}', ", "\n    {}(", "\nclass {}:\n"),
+    ),
+    "layout": (
+        False,
+        ("+<e8-60>+<e8-60>+", "+<m8-60>+<e8-30>+", "<e2-6><U1><e2-6>", "<c2>:<c2>:<c2>.<s3-6>"),
+        (*PLAIN_SETTINGS, "\n# {}\n"),
+    ),
     "address": (
         False,
         (
@@ -108,12 +147,20 @@ FAMILIES = {
         PLAIN_SETTINGS,
     ),
 }
+_CASINGS = {"w": str.lower, "W": str.capitalize, "U": str.upper}
 _SPARE_WORDS = ("user", "index", "value", "report", "client", "number", "string", "factory", "by")
+# Names under which a value may be a secret although it is made of words.
+_TELLING_NAME = re.compile(
+    r"(?:(?:pass|pwd|secret|token|key|auth|credential|bearer)\w*|://\w*)\W*\Z", re.IGNORECASE
+)
+_EXPRESSION = re.compile(r"[][(){}]|\A\w+(?:\.\w+)+\Z|\A\D{1,7}\Z")
+_LONG_RUN = re.compile(r"[A-Za-z0-9]{8,}")
+_WORD_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 _FIELD = re.compile(r"<(\w)(\d+)(?:-(\d+))?>")
 
 
 def label_findings(docs: DataFrame, planted: int = 9000, seed: int = 1) -> DataFrame:
-    """A table of :data:`FINDINGS`: what the rules find in all texts, and ``planted`` or so more."""
+    """A table of :data:`FINDINGS`: the clear cases in all texts, and ``planted`` or so more."""
     texts = docs.select(whole_text().alias("text"), F.xxhash64("doc_id", "text").alias("draw"))
     each, chance = planted / max(docs.count(), 1), seeded_uniform(seed, "draw")
     # A row's draw says how many strings it hosts, and in which passage. Repeated rows pool theirs.
@@ -130,21 +177,41 @@ def label_findings(docs: DataFrame, planted: int = 9000, seed: int = 1) -> DataF
             rows = [row for host in batch.to_pylist() for row in _plant(host, seed)]
             yield from _as_batches(rows)
 
-    found = texts.select("text").mapInArrow(_found_by_rules, FINDINGS)
+    found = texts.select("text").mapInArrow(_clear_cases, FINDINGS)
     return found.unionByName(hosts.mapInArrow(plant, FINDINGS))
 
 
-def _found_by_rules(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _clear_cases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch["text"].filter(pc.match_substring_regex(batch["text"], ANY_SIGN))
-        yield from _as_batches(
-            [
-                (found.kind, True, *in_context(text, found.value_start, found.end))
-                for text in map(pa.StringScalar.as_py, texts)
-                for found in rule_findings(text)
-                if found.kind != "hex"
-            ]
-        )
+        for some in balanced_slices(pc.binary_length(texts), 1 << 20):
+            yield from _as_batches([row for it in texts[some].to_pylist() for row in _label(it)])
+
+
+def _label(text: str) -> Iterator[tuple]:
+    for found in suspects(text):
+        before, candidate, after = in_context(text, found.value_start, found.end)
+        is_called = after.startswith("(")
+        if found.kind in ("assign", "access") and not (_EXPRESSION.search(candidate) or is_called):
+            yield found.kind, True, before, candidate, after
+        elif found.kind == "model" and (family := _harmless_family(before, candidate)):
+            yield family, False, before, candidate, after
+
+
+def _harmless_family(before: str, candidate: str) -> str | None:
+    """The shape of a plainly harmless candidate, so that rare shapes are sampled like the rest."""
+    runs = _LONG_RUN.findall(candidate)
+    if any(len(run) < 3 * len(_WORD_PART.findall(run)) for run in runs):
+        return None
+    if _TELLING_NAME.search(before):
+        return "own, under a telling name" if _EXPRESSION.search(candidate) else None
+    traits = {
+        "long": len(candidate) >= 16,
+        "quoted": before.endswith(("'", '"')),
+        "upper-case": candidate.isupper(),
+        "with digits": any(map(str.isdigit, candidate)),
+    }
+    return ", ".join(["own", *(trait for trait, applies in traits.items() if applies)])
 
 
 def _plant(host: dict, seed: int) -> Iterator[tuple]:
@@ -154,8 +221,8 @@ def _plant(host: dict, seed: int) -> Iterator[tuple]:
 
     def fill(field: re.Match) -> str:
         alphabet, least, most = field.groups()
-        if alphabet in "wW":
-            return random.choice(words).capitalize() if alphabet == "W" else random.choice(words)
+        if alphabet in _CASINGS:
+            return _CASINGS[alphabet](random.choice(words))
         length = random.randint(int(least), int(most or least))
         return "".join(random.choices(ALPHABETS[alphabet], k=length))
 

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -27,7 +25,7 @@ from starsift.llm.secret_network import (
     logits,
     sigmoid,
 )
-from starsift.llm.secret_patterns import ANY_SIGN, KINDS, Finding, candidates, rule_findings
+from starsift.llm.secret_patterns import ANY_SIGN, suspects
 from starsift.llm.tables import write_stage
 from starsift.operators.ranking import top_n_per_group
 from starsift.plans.scratch import release
@@ -40,6 +38,7 @@ _IS_ASSIGNED = r"""[:=]\x20*["']?\Z"""
 # Held-out logits are counted in steps of this size, up to this magnitude.
 _LOGIT_STEP, _LOGIT_LIMIT = 0.125, 32
 _MAX_FAMILIES = 100
+_WINDOWS_PER_LOT = 16
 
 
 @dataclass(frozen=True)
@@ -47,7 +46,8 @@ class SecretModel:
     """A network, the line that calibrates its logits, and the probabilities that count.
 
     ``thresholds`` has one for bare candidates and one for those after a colon or an equals sign.
-    ``recall`` and ``false_alarms`` are the rates at them, over all held-out findings.
+    ``recall`` and ``false_alarms`` are the rates at them, over all held-out findings, and
+    ``flagged`` has the rate of each family. Those of made-up families hold for their forms only.
     """
 
     weights: Weights
@@ -55,6 +55,7 @@ class SecretModel:
     thresholds: tuple[float, float]
     recall: float
     false_alarms: float
+    flagged: dict[str, float]
 
     def probabilities(self, examples: list[Example]) -> np.ndarray:
         """How likely each candidate in its context is a secret."""
@@ -65,15 +66,16 @@ def train_secret_model(
     findings: DataFrame,
     recall: float = 0.98,
     per_family: int = 600,
-    epochs: int = 4,
+    epochs: int = 8,
     seed: int = 1,
 ) -> SecretModel:
     """Learn from rows of ``family``, ``secret``, ``before``, ``candidate`` and ``after``.
 
-    A third of the candidates is held out. The network is fitted on at most ``per_family`` of the
-    others in each of up to 100 families. All held-out rows then calibrate it by Platt's method, and
-    set the highest thresholds that still find ``recall`` of the secrets. Families weigh the same,
-    so that a common, easy one cannot hide misses in the others. Rows with a null are left out.
+    A third of the candidates is held out. The network is fitted on at most ``per_family`` windows
+    of the others in each of up to 100 families. All held-out rows then calibrate it by Platt's
+    method, and set the highest thresholds that still find ``recall`` of the secrets. Families weigh
+    the same, so that a common, easy one cannot hide misses in the others. Rows with a null are left
+    out.
 
     A secret that a scan would not put to the network is a miss. If too many are, the thresholds
     find all the others, and the model's ``recall`` is below the one asked for.
@@ -91,9 +93,10 @@ def train_secret_model(
     forms = (~counts["assigned"], counts["assigned"])
     thresholds = [_threshold(counts[counts["secret"] & form], recall) for form in forms]
     flagged = counts["probability"] >= np.take(thresholds, counts["assigned"].astype(int))
-    rates = ((flagged & counts["met"]) * counts["weight"]).groupby(counts["secret"]).sum()
-    rates /= counts.groupby("secret")["weight"].sum()
-    return SecretModel(weights, calibration, tuple(thresholds), rates[True], rates[False])
+    counts["flagged"] = (flagged & counts["met"]) * counts["weight"]
+    by_label, by_family = counts.groupby("secret"), counts.groupby("family")["flagged"].sum()
+    rates = (by_label["flagged"].sum() / by_label["weight"].sum())[::-1]
+    return SecretModel(weights, calibration, tuple(thresholds), *rates, by_family.to_dict())
 
 
 def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
@@ -122,7 +125,7 @@ def redact_secrets(
     """Replace the value of every finding of :func:`scan_secrets` in ``text``.
 
     Values that overlap get one placeholder. Every row stays, and all else about it: a text without
-    findings, a null text and the other columns are unchanged.
+    findings, a null or empty text and the other columns are unchanged. An empty table stays empty.
     """
 
     def redact(texts: pa.Array) -> list[list]:
@@ -145,10 +148,10 @@ def redact_secrets(
 def _scan_batch(texts: pa.Array, model: SecretModel) -> Iterator[tuple[int, str, list]]:
     """The number and text of each row that needs a look, and its findings with probabilities."""
     rows = pc.indices_nonzero(pc.match_substring_regex(texts, ANY_SIGN))
-    suspects = [(text, _suspects(text)) for text in texts.take(rows).to_pylist()]
-    examples = [in_context(text, s.value_start, s.end) for text, some in suspects for s in some]
+    pending = [(text, suspects(text)) for text in texts.take(rows).to_pylist()]
+    examples = [in_context(text, s.value_start, s.end) for text, some in pending for s in some]
     judged = zip(examples, model.probabilities(examples).tolist(), strict=True)
-    for row, (text, some) in zip(rows.to_pylist(), suspects, strict=True):
+    for row, (text, some) in zip(rows.to_pylist(), pending, strict=True):
         findings = [
             (suspect, probability)
             for suspect, ((before, _, _), probability) in zip(some, judged, strict=False)
@@ -157,18 +160,6 @@ def _scan_batch(texts: pa.Array, model: SecretModel) -> Iterator[tuple[int, str,
         yield row, text, findings
 
 
-def _suspects(text: str) -> list[Finding]:
-    """The rules' findings and the candidates outside them, in order."""
-
-    def in_order(findings: list[Finding]) -> list[Finding]:
-        return sorted(findings, key=lambda found: (found.start, KINDS.index(found.kind)))
-
-    ruled = in_order(rule_findings(text))
-    starts, reach = [found.start for found in ruled], [0, *accumulate((f.end for f in ruled), max)]
-    outside = (span for span in candidates(text) if reach[bisect_right(starts, span[0])] < span[1])
-    return in_order(ruled + [Finding("model", start, end, start) for start, end in outside])
-
-
 def _is_assigned(before: str) -> bool:
     return re.search(_IS_ASSIGNED, before) is not None
 
@@ -176,15 +167,27 @@ def _is_assigned(before: str) -> bool:
 def _is_met(before: str, candidate: str, after: str) -> bool:
     """Whether a scan would look at this string in its context."""
     start, end = len(before), len(before) + len(candidate)
-    return any(s.value_start < end and s.end > start for s in _suspects(before + candidate + after))
+    return any(s.value_start < end and s.end > start for s in suspects(before + candidate + after))
 
 
 def _fit_sample(findings: DataFrame, per_family: int, seed: int) -> list[tuple]:
-    """Label and example, cut to one window of the network, of a few rows of each family."""
-    drawn = findings.withColumn("draw", F.xxhash64(F.lit(seed), *_EXAMPLE))
-    chosen = top_n_per_group(drawn, "family", "draw", per_family).selectExpr(
-        "secret", f"right(before, {BEFORE})", f"left(candidate, {BODY})", f"left(after, {AFTER})"
-    )
+    """Label and example of a few windows of each family, cut as a scan cuts its candidates.
+
+    A row's windows are drawn together. Those of a very long one are drawn in lots from all over
+    it, so that it cannot fill its family's share alone.
+    """
+    full = f"regexp_extract_all(candidate, '(?s).{{{BODY}}}(?=.)', 0)"
+    windows = findings.select(
+        "family",
+        "secret",
+        F.expr(f"right(before, {BEFORE}) AS before"),
+        F.expr(f"left(after, {AFTER}) AS after"),
+        F.xxhash64(F.lit(seed), *_EXAMPLE).alias("row"),
+        F.expr(f"length(candidate) div {BODY * _WINDOWS_PER_LOT} + 1 AS lots"),
+        F.expr(f"array_append({full}, right(candidate, {BODY})) AS windows"),
+    ).selectExpr("* EXCEPT (windows)", "posexplode(windows) AS (number, candidate)")
+    draw = F.expr("struct(-(number % lots), row, number)")
+    chosen = top_n_per_group(windows, "family", draw, per_family).select("secret", *_EXAMPLE)
     sample = chosen.orderBy(chosen.columns).head(_MAX_FAMILIES * per_family + 1)
     if len(sample) > _MAX_FAMILIES * per_family:
         raise ValueError(f"the findings have more than {_MAX_FAMILIES} families")
