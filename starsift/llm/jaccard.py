@@ -9,7 +9,8 @@ link at threshold t:
 3. With columns ordered rarest first, linked rows share one of their first n - t * n + 1. The rows
    of similar size that have such a column form a block, named after a leading row among them.
 4. Rows so close to one leader that any two of them must be linked form a clique. Its links are
-   counted from its size, without any product.
+   counted from its size, without any product. If only components are wanted, all rows that links
+   to leaders already connect are spared, in whichever block they meet.
 5. For all other pairs a block is cut into parts, and each pair of parts is a tile for one task. It
    accumulates the overlaps, and gives one row per document, never the pairs.
 
@@ -68,7 +69,9 @@ class JoinSettings:
         return Fraction(self.threshold).limit_denominator(10**6)
 
 
-def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+def jaccard_join(
+    docs: DataFrame, settings: JoinSettings = JoinSettings(), count_links: bool = True
+) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` to other rows.
 
     Words are runs of anything but ASCII white space, with A to Z lowered. A text of fewer words
@@ -78,11 +81,11 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
 
     The work on a group of copies and close copies grows in proportion to it. Only a row that is
     near the threshold is multiplied with the rest of its group, in tiles spread over the cluster.
-    :func:`drop_near_duplicates` needs no counts, and spares those linked to a leader as well.
+    Without ``count_links`` there is no ``n_links``, and rows linked to a leader are spared as well.
     """
-    linked = _link_rows(docs, settings, count_links=True)
+    linked, counts = _link_rows(docs, settings, count_links), ["n_links"] * count_links
     component = F.col("root.doc_id").alias("component_id")
-    return linked.select("doc_id", F.col("size").alias("n_shingles"), component, "n_links")
+    return linked.select("doc_id", F.col("size").alias("n_shingles"), component, *counts)
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -121,7 +124,7 @@ def _link_rows(docs: DataFrame, settings: JoinSettings, count_links: bool) -> Da
     )
     sets = write_stage(_distinct_sets(rows))
     members = _block_members(sets, ratio, count_links)
-    tiles = _tiles(members, settings.part_rows)
+    tiles = _tiles(members if count_links else _merge_circles(members), settings.part_rows)
     found = tiles.groupBy("leader", "low", "high").applyInArrow(
         lambda tile: link_tile(tile, ratio), f"label {_LABEL}, root {_LABEL}, links bigint"
     )
@@ -242,7 +245,7 @@ def _block_members(sets: DataFrame, ratio: Fraction, count_links: bool) -> DataF
         .withColumn("earlier", F.filter("leaders", lambda other: other < F.col("leader")))
     )
     facts = ["size", "shared", "columns"]
-    placed = write_stage(placed.select("leader", "earlier", "label", "copies", *facts))
+    placed = write_stage(placed.select("leader", "earlier", "number", "label", "copies", *facts))
     leading = sets.selectExpr("number AS leader", *(f"{name} AS leader_{name}" for name in facts))
 
     members = write_stage(
@@ -273,6 +276,13 @@ def _circle(ratio: Fraction, count_links: bool) -> Column:
     return F.min(F.when(is_close, F.col("leader"))).over(Window.partitionBy("label"))
 
 
+def _merge_circles(members: DataFrame) -> DataFrame:
+    """Circles that share a row become one, which all their rows are in, in every block."""
+    roots = component_roots(members, "number", "circle").toDF("number", "merged")
+    merged = lookup(members, roots, "number").withColumn("circle", F.coalesce("merged", "number"))
+    return merged.drop("merged")
+
+
 def _circle_links(members: DataFrame) -> DataFrame:
     """Each row of a circle with the circle's least label as ``root``, and the others as links."""
     rows = members.where("circle = leader").select("circle", "label", "copies")

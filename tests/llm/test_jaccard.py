@@ -77,19 +77,34 @@ def test_the_join_equals_brute_force_when_groups_are_cut_into_tiles(spark, no_br
     assert_rows(found, brute_force(rows))
 
 
-def test_close_copies_are_counted_without_multiplying_them(spark, monkeypatch):
-    base, tiled, make_tiles = words(400, "base"), [], jaccard._tiles
+@pytest.fixture
+def tiled(monkeypatch):
+    """How many rows each join so far has sent to its tiles."""
+    counts, make_tiles = [], jaccard._tiles
 
     def counted_tiles(members, part_rows):
         tiles = make_tiles(members, part_rows)
-        tiled.append(tiles.count())
+        counts.append(tiles.count())
         return tiles
 
+    monkeypatch.setattr(jaccard, "_tiles", counted_tiles)
+    return counts
+
+
+def test_loose_copies_of_one_text_are_grouped_without_multiplying_them(spark, tiled):
+    base = prose(300, "base")
+    rows = list(enumerate([base, *(edited(base, 5, n) for n in range(3000))]))
+    found = jaccard_join(texts_table(spark, rows), count_links=False)
+    assert_rows(found.drop("n_shingles"), [(n, 0) for n, _ in rows])
+    assert tiled == [0]
+
+
+def test_close_copies_are_counted_without_multiplying_them(spark, tiled):
+    base = words(400, "base")
     # Each edit recurs in other copies, so no two of these rows can be merged.
     edits = combinations(range(5, 395, 6), 2)
     texts = [" ".join("new" if n in at else word for n, word in enumerate(base)) for at in edits]
     rows = list(enumerate([*texts, *texts[:50], " ".join(base)]))
-    monkeypatch.setattr(jaccard, "_tiles", counted_tiles)
     found = jaccard_join(texts_table(spark, rows), JoinSettings(part_rows=16))
     assert_rows(found, [(n, 396, 0, len(rows) - 1) for n, _ in rows])
     assert tiled == [0]
