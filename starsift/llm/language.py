@@ -14,11 +14,12 @@ from collections.abc import Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.llm.arrays import balanced_slices, offsets_of, ranges, run_heads, sum_by_key
 from starsift.llm.batches import whole_text, with_batch_results
+from starsift.llm.tables import write_stage
 from starsift.plans.tasks import ship_with_tasks
 
 UNDETERMINED = "und"
@@ -62,8 +63,8 @@ def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
 
     The score is 1 minus the out-of-place distance as a share of the largest possible. Of equally
     near languages the first by name wins. A text that is null or has no letter is ``und`` with
-    score 0, and so is every text if there are no profiles. Repeated rows stay repeated, and
-    columns with the two new names are replaced.
+    score 0, and so is every text if there are no profiles. Repeated rows stay repeated, an empty
+    table stays empty, and columns with the two new names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
     return with_batch_results(
@@ -81,46 +82,68 @@ def learn_min_scores(docs: DataFrame, profiles: Profiles) -> dict[str, float]:
     It is the lowest score of a text, brought between the median and the 99th percentile of the
     shuffled ones, so that junk among the texts cannot pull it down. Where shuffling changes
     little, it still stays a fifth below the score that 95% of the texts reach.
+
+    Null and letterless texts teach nothing, repeated rows count each time, and an empty table
+    gives no scores.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(profiles)
-    scored = with_batch_results(
-        docs.select("text"),
-        whole_text(),
-        "lang string, score double, shuffled double",
-        lambda: _Classifier(shared.value).predict_with_baseline,
-        batch_bytes=_WINDOW_CHARS // 2,
-    )
-    quantiles = (
-        F.percentile(F.floor(F.col(name) * _SCORE_STEPS) / _SCORE_STEPS, shares)
-        for name, shares in (("score", [0.0, 0.05]), ("shuffled", [0.5, 0.99]))
-    )
-    found = scored.where(F.col("score") > 0).groupBy("lang").agg(*quantiles).collect()
-    return {
-        language: min(max(lowest, usual_noise), high_noise, 0.8 * low)
-        for language, (lowest, low), (usual_noise, high_noise) in found
-    }
+    return _parting_scores(_with_baseline(docs.select("text"), profiles))
 
 
 def keep_recognized(
-    docs: DataFrame, profiles: Profiles, min_scores: Mapping[str, float] | None = None
+    docs: DataFrame,
+    profiles: Profiles,
+    min_scores: Mapping[str, float] | None = None,
+    learn_from: Column | None = None,
 ) -> DataFrame:
     """The rows, unchanged, whose text reaches the ``min_scores`` of its nearest language.
 
-    By default these are learned from ``docs``; a language without one takes the lowest. Texts
-    without letters or in an unknown script go. Without any profile there is nothing to hold
-    against a text, and all that have a letter stay.
+    By default these are learned from the rows where ``learn_from`` holds, or from all. The scored
+    rows are then stored, so that no text is classified twice. A language without a minimum takes
+    the lowest. Texts that are null, without letters or in an unknown script go. Without any profile
+    there is nothing to hold against a text, and all that have a letter stay. Repeated rows stay or
+    go together, and an empty table stays empty.
     """
     if not profiles:
         return docs.where(F.col("text").rlike(r"\p{L}"))
+    teaches = F.lit(True) if learn_from is None else learn_from.eqNullSafe(True)
+    rows = docs.select(F.struct("*").alias("row"), "text", teaches.alias("teaches"))
     if min_scores is None:
-        min_scores = learn_min_scores(docs, profiles)
+        teachers = _with_baseline(rows.where("teaches"), profiles)
+        others = identify_languages(rows.where("NOT teaches"), profiles)
+        judged = write_stage(teachers.unionByName(others, allowMissingColumns=True).drop("text"))
+        min_scores = _parting_scores(judged.where("teaches"))
+    else:
+        judged = identify_languages(rows, profiles)
     lowest = min(min_scores.values(), default=0.0)
     pairs = (F.lit(it) for name in profiles for it in (name, min_scores.get(name, lowest)))
     least = F.try_element_at(F.create_map(*pairs), "lang_pred")
-    judged = identify_languages(docs.select(F.struct("*").alias("row"), "text"), profiles)
     return judged.where((F.col("score") > 0) & (F.col("score") >= least)).select("row.*")
 
 
+def _with_baseline(docs: DataFrame, profiles: Profiles) -> DataFrame:
+    """Like :func:`identify_languages`, and with the score of each text when it is ``shuffled``."""
+    shared = docs.sparkSession.sparkContext.broadcast(profiles)
+    return with_batch_results(
+        docs,
+        whole_text(),
+        "lang_pred string, score double, shuffled double",
+        lambda: _Classifier(shared.value).predict_with_baseline,
+        batch_bytes=_WINDOW_CHARS // 2,
+    )
+
+
+def _parting_scores(scored: DataFrame) -> dict[str, float]:
+    quantiles = (
+        F.percentile(F.floor(F.col(name) * _SCORE_STEPS) / _SCORE_STEPS, shares)
+        for name, shares in (("score", [0.0, 0.05]), ("shuffled", [0.5, 0.99]))
+    )
+    found = scored.where(F.col("score") > 0).groupBy("lang_pred").agg(*quantiles).collect()
+    return {
+        language: min(max(lowest, usual_noise), high_noise, 0.8 * low)
+        for language, (lowest, low), (usual_noise, high_noise) in found
+    }
+
+
 class _Classifier:
     """The profiles, arranged for looking up many n-grams at once."""
 
