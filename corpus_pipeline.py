@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.bpe import encode_texts
 from starsift.llm.jaccard import drop_near_duplicates
-from starsift.llm.language import keep_recognized, learn_min_scores, learn_profiles
+from starsift.llm.language import keep_recognized, learn_profiles
 from starsift.llm.mixing import cyclic_weights, mix_sources
 from starsift.llm.queries import BYTE_TOKENIZER, SOURCE_WEIGHTS, round_trip_digests
 from starsift.llm.secret_labels import label_findings
@@ -35,9 +35,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     and if no row has one, all texts with a letter stay. Repeated rows stay or go together.
     """
     docs = spread(docs)
-    profiles = learn_profiles(docs)
-    min_scores = learn_min_scores(docs.where(F.isnotnull("lang")), profiles)
-    return keep_recognized(docs, profiles, min_scores)
+    return keep_recognized(docs, learn_profiles(docs), learn_from=F.isnotnull("lang"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
