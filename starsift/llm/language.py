@@ -10,6 +10,7 @@ from __future__ import annotations
 import unicodedata
 import zlib
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.arrays import balanced_slices, offsets_of, ranges, run_heads, sum_by_key
 from starsift.llm.batches import whole_text, with_batch_results
-from starsift.llm.tables import write_stage
+from starsift.plans.scratch import materialize, write_and_read
 from starsift.plans.tasks import ship_with_tasks
 
 UNDETERMINED = "und"
@@ -110,7 +111,8 @@ def keep_recognized(
     if min_scores is None:
         teachers = _with_baseline(rows.where("teaches"), profiles)
         others = identify_languages(rows.where("NOT teaches"), profiles)
-        judged = write_stage(teachers.unionByName(others, allowMissingColumns=True).drop("text"))
+        scored = teachers.unionByName(others, allowMissingColumns=True).drop("text")
+        judged = materialize(scored, partial(write_and_read, compression="zstd"))
         min_scores = _parting_scores(judged.where("teaches"))
     else:
         judged = identify_languages(rows, profiles)
