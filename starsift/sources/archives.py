@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.plans.joins import lookup
-from starsift.plans.scratch import materialize, materialize_if_large
+from starsift.plans.scratch import materialize
 from starsift.plans.sizing import shuffle_partitions
 from starsift.plans.tasks import ship_with_tasks
 from starsift.sources.files import File, for_tasks, map_files
@@ -71,7 +71,7 @@ def unpack(
     blocks = materialize(inflated.repartition("archive_name", "member", "first_line_no"))
     # Checksums are verified at a member's end, so a damaged archive may have given blocks by then.
     errors = unreadable_archives(blocks).groupBy("archive_name").agg(F.min("error").alias("error"))
-    failed = materialize_if_large(errors)
+    failed = materialize(errors)
     sound = lookup(blocks.where("error IS NULL"), failed, "archive_name", "left_anti")
     return sound.unionByName(failed, allowMissingColumns=True)
 
