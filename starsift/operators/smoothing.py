@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 
 from starsift.functions.vectors import double, vector
 from starsift.operators.quantiles import values_at
+from starsift.operators.ranking import number_rows
 from starsift.plans.scratch import materialize
 from starsift.plans.sizing import literal_table
 
+# The aggregates that merge the points of one x into a row of a Scatter.
+POINT_FACTS = ("count(*) AS n", "avg(y) AS y", "var_pop(y) * count(*) AS scatter")
+
 
 @dataclass(frozen=True)
 class Scatter:
@@ -34,11 +38,36 @@ class Scatter:
     def of(cls, df: DataFrame, x: str, y: str) -> Scatter:
         """The rows that have both values."""
         pairs = df.selectExpr(f"double(`{x}`) AS x", f"double(`{y}`) AS y").dropna()
-        facts = ("count(*) AS n", "avg(y) AS y", "var_pop(y) * count(*) AS scatter")
-        rows = materialize(pairs.groupBy("x").agg(*map(F.expr, facts)))
+        rows = materialize(pairs.groupBy("x").agg(*map(F.expr, POINT_FACTS)))
         extent = rows.selectExpr("zeroifnull(sum(n))", "count(*)", "min(x)", "max(x)").first()
         return cls(rows, *extent)
 
+    def binned(self, bins: int) -> Scatter:
+        """All the points, each moved to the mean ``x`` of its bin (Fan and Marron, 1994).
+
+        A bin spans at most one part in ``bins`` of the range, and about as little of the distinct
+        values, so neither outliers nor crowds widen it. That leaves at most twice ``bins`` values,
+        and moves nothing if there are no more than ``bins`` to begin with.
+        """
+        if bins < 1:
+            raise ValueError("there must be at least one bin")
+        if self.distinct <= bins:
+            return self
+        by_rank = F.expr(f"(rank - 1) * {bins} div {self.distinct}")
+        by_place = F.floor((F.col("x") - self.low) / (self.high - self.low) * bins)
+        # Squares are taken around the mean, or a large y would drown the scatter in rounding.
+        level = double(self.rows.selectExpr("sum(n * y) / sum(n)").first()[0])
+        total, squares = (f"sum(n * pow(y - {level}, {power}))" for power in (1, 2))
+        facts = (
+            "greatest(min(x), least(max(x), sum(n * x) / sum(n))) AS x",
+            "sum(n) AS n",
+            "sum(n * y) / sum(n) AS y",
+            f"sum(scatter) + greatest({squares} - pow({total}, 2) / sum(n), 0) AS scatter",
+        )
+        in_bins = number_rows(self.rows, ["x"], "rank").groupBy(by_rank, by_place)
+        rows = materialize(in_bins.agg(*map(F.expr, facts)).select(self.rows.columns))
+        return replace(self, rows=rows, distinct=rows.count())
+
     def grid(self, points: int) -> list[float | None]:
         """Evenly spaced places from the smallest ``x`` to the largest; nulls without data."""
         return np.linspace(self.low, self.high, points).tolist() if self.count else [None] * points

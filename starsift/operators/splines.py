@@ -7,20 +7,23 @@ aggregate. Every penalty is then scored from those sums alone, without reading t
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import combinations_with_replacement
-from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.distributions import normal_width
 from starsift.functions.vectors import double, vector
 from starsift.operators.quantiles import column_quantiles
 from starsift.operators.smoothing import Scatter, band_around
+from starsift.operators.spline_solver import (
+    TERM_PAIRS,
+    Line,
+    SplineFit,
+    interval_maps,
+    solve_spline,
+)
 from starsift.plans.scratch import temporary_tables
 
 KNOTS = 10
@@ -28,38 +31,26 @@ KNOTS = 10
 PENALTIES = tuple(10 ** (step / 2) for step in range(-16, 3))
 # A band's width is given to the decimals of a printed table, as in 1.959964.
 _WIDTH_DECIMALS = 6
-_ROUNDING = 16 * sys.float_info.epsilon
+# The aggregates that give a Line.
+LINE_FACTS = (
+    "avg(x) AS center",
+    "avg(y) AS level",
+    "regr_slope(y, x) AS slope",
+    "max(abs(y)) AS largest",
+)
 
 
-class PenaltyScore(NamedTuple):
-    """A fit's effective degrees of freedom, residual sum of squares and cross-validation score."""
-
-    penalty: float
-    edf: float
-    rss: float
-    gcv: float
-
-
-@dataclass(frozen=True)
-class Spline:
-    """A fitted curve: its ``values`` at the ``knots``, and the ``scores`` that ``best`` won.
-
-    ``noise`` times its own transpose is the Bayesian covariance of the values.
-    """
-
-    knots: np.ndarray
-    values: np.ndarray
-    noise: np.ndarray
-    best: PenaltyScore
-    scores: Sequence[PenaltyScore]
+class Spline(SplineFit):
+    """A fitted curve that can be applied to tables."""
 
     def evaluate(self, rows: DataFrame, x: str) -> DataFrame:
         """Add the curve's value ``fitted`` and its standard error ``se`` to any number of rows.
 
         Beyond the outer knots the curve goes on straight. A null ``x`` gives nulls.
         """
-        place, maps = f"double(`{x}`)", _interval_maps(self.knots)
-        interval, blends = _interval(place, self.knots), _blends(place, self.knots)
+        place, maps = f"double(`{x}`)", interval_maps(self.knots)
+        interval = _interval(place, _array(self.knots), len(self.knots))
+        blends = _blends(place, _array(self.knots), interval)
 
         def blended(weights: np.ndarray) -> str:
             pairs = zip(weights.T, blends, strict=True)
@@ -90,8 +81,7 @@ def spline_trend(
     else:
         missing = F.lit(None).cast("double")
         curve = curve.withColumns(dict.fromkeys(["fitted", "se", "penalty", "edf"], missing))
-    bounds = band_around(round(normal_width(level), _WIDTH_DECIMALS))
-    return curve.select("point", "x", "fitted", "se", *bounds, "penalty", "edf")
+    return curve.select(curve_columns(level))
 
 
 def fit_spline(
@@ -103,105 +93,52 @@ def fit_spline(
     squared second derivative. The penalty is the one with the lowest generalised cross-validation
     score, and the largest of equals. ``None`` if there are fewer distinct ``x`` than knots.
     """
-    if knots < 4 or not penalties or min(penalties) <= 0:
-        raise ValueError("a spline needs at least four knots, and penalties above 0")
+    check_settings(knots, penalties)
     if scatter.distinct < knots:
         return None
     places = np.array(column_quantiles(scatter.rows, "x", np.linspace(0, 1, knots).tolist()))
+    line = Line(*scatter.rows.selectExpr(*LINE_FACTS).first())
+    facts = (f"{double(value)} AS {name}" for name, value in line._asdict().items())
+    sums = interval_sums(scatter.rows.selectExpr("*", *facts, f"{_array(places)} AS knots"), knots)
+    return Spline(**vars(solve_spline(places, sums.collect(), scatter.count, line, penalties)))
 
-    # Straight lines cost no penalty, so taking one off changes nothing but the rounding errors.
-    center, level, slope, largest = scatter.rows.selectExpr(
-        "avg(x)", "avg(y)", "regr_slope(y, x)", "max(abs(y))"
-    ).first()
-    rest = f"(y - {double(level)} - {double(slope)} * (x - {double(center)}))"
-    gram, moments, squares = _normal_equations(scatter.rows, places, rest)
-    if squares <= scatter.count * (_ROUNDING * largest) ** 2:
-        moments, squares = np.zeros(knots), 0.0
-
-    modes, stiffness = _natural_modes(gram, places)
-    amplitudes = modes.T @ moments
-    unexplained = squares - amplitudes @ amplitudes
-    unexplained *= scatter.count > knots and unexplained > knots * _ROUNDING * squares
-
-    def damping(penalty: float) -> np.ndarray:
-        return scatter.count * penalty * stiffness
-
-    def score(penalty: float) -> PenaltyScore:
-        lost = damping(penalty) / (1 + damping(penalty))
-        rss = float(unexplained + np.sum((lost * amplitudes) ** 2))
-        gcv = scatter.count * rss / float(scatter.count - knots + lost.sum()) ** 2
-        return PenaltyScore(float(penalty), float(knots - lost.sum()), rss, gcv)
-
-    scores = [score(penalty) for penalty in penalties]
-    best = min(scores, key=lambda each: (each.gcv, -each.penalty))
-    kept = 1 / (1 + damping(best.penalty))
-    values = level + slope * (places - center) + modes @ (kept * amplitudes)
-    # This is RSS / (points - edf), in a form that stays exact when edf is almost the points.
-    variance = (best.rss * best.gcv / scatter.count) ** 0.5
-    return Spline(places, values, modes * np.sqrt(variance * kept), best, scores)
-
-
-def _normal_equations(
-    rows: DataFrame, knots: np.ndarray, y: str
-) -> tuple[np.ndarray, np.ndarray, float]:
-    """``B'B``, ``B'y`` and ``y'y``, where ``B`` takes the values at the knots to the points."""
-    terms = [*_blends("x", knots), y]
-    pairs = list(combinations_with_replacement(range(len(terms)), 2))
-    named = [f"{term} AS t{number}" for number, term in enumerate(terms)]
-    per_interval = (
-        rows.selectExpr(f"{_interval('x', knots)} AS interval", "n", "scatter", *named)
-        .groupBy("interval")
-        .agg(vector(f"sum(n * t{one} * t{other})" for one, other in pairs), F.sum("scatter"))
-    )
-    maps, upper = _interval_maps(knots), tuple(zip(*pairs, strict=True))
-    gram, moments, squares = np.zeros((len(knots), len(knots))), np.zeros(len(knots)), 0.0
-    for interval, sums, scatter in sorted(per_interval.collect()):
-        local = np.zeros((len(terms), len(terms)))
-        local[upper] = local.T[upper] = sums
-        gram += maps[interval].T @ local[:-1, :-1] @ maps[interval]
-        moments += maps[interval].T @ local[:-1, -1]
-        squares += local[-1, -1] + scatter
-    return gram, moments, squares
-
-
-def _natural_modes(gram: np.ndarray, knots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Splines that are orthonormal over the points and in roughness, and the roughness of each.
-
-    In this basis a penalty just shrinks each coefficient (Demmler and Reinsch, 1975). The last two
-    are straight lines, whose roughness is exactly 0 however close the knots lie.
-    """
-    slope_changes, overlaps = _bending(knots)
-    whitening = np.linalg.inv(np.linalg.cholesky(gram)).T
-    roughness_root = np.linalg.solve(np.linalg.cholesky(overlaps), slope_changes)
-    _, singular, directions = np.linalg.svd(roughness_root @ whitening)
-    return whitening @ directions.T, np.append(singular**2, [0, 0])
 
+def check_settings(knots: int, penalties: Sequence[float]) -> None:
+    """Raise ``ValueError`` unless a spline can be fitted with these."""
+    if knots < 4 or not penalties or min(penalties) <= 0:
+        raise ValueError("a spline needs at least four knots, and penalties above 0")
 
-def _bending(knots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``Q`` and ``R`` of ``Q @ values = R @ second derivatives`` at the inner knots."""
-    gaps = np.diff(knots)
-    slopes = np.diff(np.eye(len(knots)), axis=0) / gaps[:, None]
-    beside = np.diag(gaps[1:-1], 1) / 6
-    return np.diff(slopes, axis=0), np.diag(gaps[:-1] + gaps[1:]) / 3 + beside + beside.T
 
+def curve_columns(level: float) -> list[Column | str]:
+    """The columns of a curve, with the bounds of its band at a confidence ``level``."""
+    bounds = band_around(round(normal_width(level), _WIDTH_DECIMALS))
+    return ["point", "x", "fitted", "se", *bounds, "penalty", "edf"]
 
-def _interval_maps(knots: np.ndarray) -> np.ndarray:
-    """Per interval, the matrix that takes the values at all knots to the weights of its blends."""
-    slope_changes, overlaps = _bending(knots)
-    bends = np.pad(np.linalg.solve(overlaps, slope_changes), [(1, 1), (0, 0)])
-    own, scale = np.eye(len(knots)), np.diff(knots)[:, None] ** 2 / 6
-    return np.stack([own[:-1], own[1:], scale * bends[:-1], scale * bends[1:]], axis=1)
+
+def interval_sums(rows: DataFrame, knots: int, *by: str) -> DataFrame:
+    """Per ``interval``, within ``by``, the ``sums`` and the ``scatter`` that a fit needs.
+
+    ``rows`` are those of a :class:`Scatter`, with their ``knots`` and the fields of their line.
+    """
+    terms = [*_blends("x", "knots", "`interval`"), "y - level - slope * (x - center)"]
+    sums = vector(f"sum(n * t{one} * t{other})" for one, other in TERM_PAIRS)
+    return (
+        rows.withColumn("interval", F.expr(_interval("x", "knots", knots)))
+        .withColumns({f"t{number}": F.expr(term) for number, term in enumerate(terms)})
+        .groupBy(*by, "interval")
+        .agg(sums.alias("sums"), F.sum("scatter").alias("scatter"))
+    )
 
 
-def _interval(x: str, knots: np.ndarray) -> str:
+def _interval(x: str, knots: str, count: int) -> str:
     """SQL for the number of the interval that holds ``x``, or of the nearest one."""
-    return "({})".format(" + ".join(f"int({x} >= {double(knot)})" for knot in knots[1:-1]))
+    return "({})".format(" + ".join(f"int({x} >= {knots}[{at}])" for at in range(1, count - 1)))
 
 
-def _blends(x: str, knots: np.ndarray) -> list[str]:
+def _blends(x: str, knots: str, interval: str) -> list[str]:
     """SQL for the shares that an interval's two end values, and its two bends, have at ``x``."""
-    interval = _interval(x, knots)
-    right = f"(({x} - {_array(knots)}[{interval}]) / {_array(np.diff(knots))}[{interval}])"
+    start, stop = f"{knots}[{interval}]", f"{knots}[{interval} + 1]"
+    right = f"(({x} - {start}) / ({stop} - {start}))"
     ends = [f"(1 - {right})", right]
     return [*ends, *(f"(pow(greatest({end}, 0), 3) - {end})" for end in ends)]
 

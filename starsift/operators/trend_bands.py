@@ -1,4 +1,4 @@
-"""The exact confidence band of a local quadratic trend (Cleveland and Devlin, 1988).
+"""The confidence band of a local quadratic trend (Cleveland and Devlin, 1988).
 
 A local fit is a weighted sum of all ``y``. Let ``L`` hold the weights of the fits at the data's own
 ``x``, and ``M = (I - L)(I - L)'``. The noise is ``RSS / trace(M)``, and its estimate has
@@ -29,8 +29,8 @@ from starsift.plans.tasks import as_lists, as_matrix, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The most distinct x that are sent to the tasks, 24 MB. Their tiles would take 1e18 products.
-MAX_DISTINCT = 1 << 20
+# More bins than there are years of four digits. Their values take under 1 MB in each task.
+BINS = 1 << 14
 BLOCK_ROWS = 512
 # The most weights that a task holds at once.
 _CHUNK_WEIGHTS = 1 << 19
@@ -60,19 +60,19 @@ def trend_with_band(
     points: int = 80,
     level: float = 0.95,
     block_rows: int = BLOCK_ROWS,
+    bins: int = BINS,
 ) -> DataFrame:
     """The curve of ``smooth_trend`` with ``se``, ``df``, and the bounds ``lower`` and ``upper``.
 
     ``df`` is null if some data point has no fit, or if the curve runs through them all. The other
     three are null wherever ``fitted`` or ``df`` is.
 
-    Any number of rows may share an ``x``, but the definition takes work with the cube of the
-    distinct values. It suits ages, years or scores. For a continuous ``x`` use ``spline_trend``,
-    whose cost is linear; more than :data:`MAX_DISTINCT` values are refused.
+    The definition takes work with the cube of the distinct ``x``, so ``x`` is resolved to ``bins``
+    (see :meth:`Scatter.binned`). Every row still counts, and the cost is linear in their number.
+    With no more distinct values than bins, such as ages or years, the band is exact. With more,
+    its error shrinks in step with the width of a bin.
     """
-    spark, scatter = df.sparkSession, Scatter.of(df, x, y)
-    if scatter.distinct > MAX_DISTINCT:
-        raise ValueError(f"{x} has too many distinct values for an exact band; fit a spline")
+    spark, scatter = df.sparkSession, Scatter.of(df, x, y).binned(bins)
     neighbours, noise, freedom = scatter.neighbours(span), None, None
     curve = [(point, place, None, None) for point, place in enumerate(scatter.grid(points), 1)]
     if neighbours:

@@ -164,3 +164,52 @@ emotions AS (
 EMOTION_COLUMNS = ", ".join(CATEGORIES)
 
 EMOTION_SUMS = ", ".join(f"sum({name})::BIGINT AS {name}" for name in CATEGORIES)
+
+
+def local_fits(origins: str = "SELECT origin FROM grid") -> str:
+    """From ``points``: the chart's ``grid``, and the ``weights`` and ``fits`` at the origins."""
+    fit = "WINDOW fit AS (PARTITION BY origin)"
+    return f"""
+extent AS (SELECT min(x) AS low, max(x) AS high FROM points),
+grid AS (
+    SELECT point::INT AS point, if(point = 80, high, (high - low) / 79 * (point - 1) + low) origin
+    FROM extent, range(1, 81) AS steps(point)),
+reaches AS (
+    SELECT origin, list_sort(list(abs(x - origin)))[count(*) * 3 // 4] AS reach
+    FROM (SELECT DISTINCT origin FROM ({origins})), points GROUP BY origin),
+near AS (
+    SELECT origin, x, y, (x - origin) / reach AS u, (1 - abs(u) ^ 3) ^ 3 AS mass
+    FROM reaches, points WHERE abs(x - origin) < reach
+    {fit} QUALIFY count(DISTINCT x) OVER fit >= 3),
+linear AS (
+    SELECT *, sum(mass * u) OVER fit / sum(mass) OVER fit AS center, u - center AS p1
+    FROM near {fit}),
+quadratic AS (
+    SELECT *, sum(mass * p1 ^ 3) OVER fit / sum(mass * p1 ^ 2) OVER fit AS skew,
+           sum(mass * p1 ^ 2) OVER fit / sum(mass) OVER fit AS spread,
+           (p1 - skew) * p1 - spread AS p2
+    FROM linear {fit}),
+weights AS (
+    SELECT origin, x, y, sum(mass * y) OVER fit / sum(mass) OVER fit AS level,
+           mass * (1 / sum(mass) OVER fit - center * p1 / sum(mass * p1 ^ 2) OVER fit
+                   + ((center + skew) * center - spread) * p2 / sum(mass * p2 ^ 2) OVER fit) AS w
+    FROM quadratic {fit}),
+fits AS (
+    SELECT origin, max(level) + sum(w * (y - level)) AS fitted, sum(w * w) AS gain
+    FROM weights GROUP BY origin)"""
+
+
+# Student's 0.975 quantile for the ``df`` of table ``freedom``, by Newton's method. The angle
+# ``atan(t / sqrt(df))`` has a power of its cosine as density, which Simpson's rule integrates.
+STUDENT_WIDTH = """
+student AS (
+    WITH RECURSIVE newton(step, df, angle) AS (
+        SELECT 0, df, 0::DOUBLE FROM freedom
+        UNION ALL
+        SELECT step + 1, df, angle + (
+            0.475 * sqrt(pi()) * exp(lgamma(df / 2) - lgamma((df + 1) / 2))
+            - angle / 60000 * list_sum([
+                cos(angle * i / 20000) ^ (df - 1) * if(i % 20000 = 0, 1, 2 + 2 * (i % 2))
+                FOR i IN range(20001)])) / cos(angle) ^ (df - 1)
+        FROM newton WHERE step < 12)
+    SELECT sqrt(df) * tan(angle) AS t FROM newton WHERE step = 12)"""

@@ -88,6 +88,12 @@ FROM (SELECT rating, {sql.EACH_GENRE} AS genre FROM rated LEFT JOIN movies USING
 GROUP BY genre"""
 
 
+def genre_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each genre's ratings drift over the years: one spline per genre, with its 95% band."""
+    tables = (read_table(spark, data_dir, name) for name in ("ratings", "movies"))
+    return exploration.genre_drift(*tables)
+
+
 def approx_distinct_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per genre, the exact number of ratings and estimates of its different users and movies."""
     ratings = spread(read_table(spark, data_dir, "ratings"), *RATING_KEYS)
@@ -110,11 +116,41 @@ def movie_age_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.age_trend(_movie_tallies(spark, data_dir))
 
 
+_AGE_POINTS = f"""
+points AS (
+    SELECT movie_age::DOUBLE AS x, avg_rating AS y
+    FROM ({RATING_BY_MOVIE_AGE_SQL}) WHERE movie_age IS NOT NULL)"""
+_CURVE = "SELECT point, origin AS x, fitted FROM grid LEFT JOIN fits USING (origin)"
+
+MOVIE_AGE_TREND_SQL = f"WITH {_AGE_POINTS}, {sql.local_fits()} {_CURVE}"
+
+
 def movie_age_confidence_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """How certain the curve of mean rating against movie age is: its 95% confidence band."""
     return exploration.age_band(_movie_tallies(spark, data_dir))
 
 
+MOVIE_AGE_CONFIDENCE_BAND_SQL = f"""
+WITH {_AGE_POINTS}, {sql.local_fits("SELECT origin FROM grid UNION SELECT x FROM points")},
+residual_maker AS (
+    SELECT origin, x, (origin = x)::INT - w AS r
+    FROM weights WHERE origin IN (SELECT x FROM points)),
+m AS (
+    SELECT one.origin = other.origin AS is_diagonal, sum(one.r * other.r) AS entry
+    FROM residual_maker one JOIN residual_maker other USING (x) GROUP BY one.origin, other.origin),
+misses AS (
+    SELECT sum((y - fitted) ^ 2) AS rss, count(fitted) = count(*) AS all_are_fitted
+    FROM points LEFT JOIN fits ON origin = x),
+freedom AS (
+    SELECT rss / trace AS noise, trace ^ 2 / squares AS df
+    FROM misses, (SELECT sum(entry) FILTER (is_diagonal) AS trace, sum(entry ^ 2) AS squares FROM m)
+    WHERE all_are_fitted AND trace >= 1e-9),
+{sql.STUDENT_WIDTH}
+SELECT point, origin AS x, fitted, sqrt(noise * gain) AS se, df,
+       fitted - t * se AS lower, fitted + t * se AS upper
+FROM grid LEFT JOIN fits USING (origin) LEFT JOIN freedom ON true LEFT JOIN student ON true"""
+
+
 def ratings_per_title_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long tail of title popularity, in 100 bins on a log scale."""
     return exploration.title_popularity(_movie_tallies(spark, data_dir))
@@ -162,6 +198,16 @@ def user_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.user_trend(_users(spark, data_dir))
 
 
+USER_RATING_TREND_SQL = f"""
+WITH {_USERS}, points AS (SELECT avg_rating AS x, user_id::DOUBLE AS y FROM users),
+{sql.local_fits()} {_CURVE}"""
+
+
+def user_rating_confidence_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How certain the local curve through all users is, with their mean ratings finely binned."""
+    return exploration.user_band(_users(spark, data_dir))
+
+
 def user_rating_spline(spark: SparkSession, data_dir: str) -> DataFrame:
     """A penalised spline through all users, of id against mean rating, with its 95% band."""
     return exploration.user_spline(_users(spark, data_dir))

@@ -16,6 +16,7 @@ from starsift.operators.columns import append_rows
 from starsift.operators.histograms import histogram_by_bins
 from starsift.operators.ranking import number_labels, number_rows
 from starsift.operators.smoothing import smooth_trend
+from starsift.operators.spline_groups import spline_trends
 from starsift.operators.splines import spline_trend
 from starsift.operators.summaries import (
     STATISTICS,
@@ -33,6 +34,9 @@ from starsift.ratings.catalogue import ENRICHED_COLUMNS, join_items, split_genre
 from starsift.ratings.sets import with_stars
 
 POPULARITY_BINS = 100
+# Users' mean ratings are resolved to under a hundredth of a star for their confidence band.
+USER_BAND_BINS = 1024
+_DAY_SECONDS, _YEAR_DAYS, _EPOCH_YEAR = 86_400, 365.2425, 1970
 # Means and effects that agree to this many decimals are tied.
 TIE_DECIMALS = 9
 
@@ -94,6 +98,17 @@ def rank_genres(movie_tallies: DataFrame) -> DataFrame:
     return number_labels(by_count, worst_first, "rating_position")
 
 
+def genre_drift(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per single genre, a spline of its ratings against the day they were made, with its 95% band.
+
+    ``x`` is that day as a fractional year. Every dated rating is a point of each of its genres.
+    """
+    year = F.floor(F.col("rated_at") / _DAY_SECONDS) / _YEAR_DAYS + _EPOCH_YEAR
+    dated = with_stars(ratings).select("movie_id", "rating", year.alias("year"))
+    by_genre = split_genres(join_items(dated, movies, "genres"))
+    return spline_trends(by_genre, "year", "rating", "genre")
+
+
 def age_means(movie_tallies: DataFrame) -> DataFrame:
     """Count and mean rating per ``movie_age``."""
     return roll_up(movie_tallies, "movie_age", "avg_rating")
@@ -137,6 +152,11 @@ def user_trend(users: DataFrame) -> DataFrame:
     return smooth_trend(users, "avg_rating", "user_id")
 
 
+def user_band(users: DataFrame) -> DataFrame:
+    """The curve of :func:`user_trend` over finely binned means, with its 95% confidence band."""
+    return trend_with_band(users, "avg_rating", "user_id", bins=USER_BAND_BINS)
+
+
 def user_spline(users: DataFrame) -> DataFrame:
     """The same scatter under a spline whose smoothness the data choose, with its 95% band."""
     return spline_trend(users, "avg_rating", "user_id")

@@ -10,7 +10,7 @@ import pytest
 
 from starsift.functions.distributions import normal_width, student_width
 from starsift.operators import trend_bands
-from starsift.operators.smoothing import smooth_trend
+from starsift.operators.smoothing import Scatter, smooth_trend
 from starsift.operators.trend_bands import trend_with_band
 from starsift.plans.sizing import literal_table
 from starsift.queries import rating_exploration
@@ -118,10 +118,43 @@ def test_without_a_measure_of_noise_there_is_no_band(spark, xs, has_fits):
     assert {kind for _, kind in found.dtypes[1:]} == {"double"}
 
 
-def test_too_many_distinct_values_are_refused_before_any_is_fetched(spark, monkeypatch):
-    monkeypatch.setattr(trend_bands, "MAX_DISTINCT", 59)
-    with pytest.raises(ValueError, match="fit a spline"):
-        band(spark, SHAPES["even"])
+def test_bins_keep_every_point_and_leave_outliers_where_they_are(spark):
+    rng = random.Random(3)
+    xs = [*(rng.uniform(0, 100) for _ in range(900)), *[50] * 450, -7977, 1571]
+    points = [(x, 4e9 + y) for x, y in noisy(xs)]
+    scatter = Scatter.of(literal_table(spark, points, "x double, y double"), "x", "y")
+    binned, ys = scatter.binned(40), np.array(points)[:, 1]
+    x, n, y, within = np.array(sorted(rows_of(binned.rows))).T
+    assert 40 <= len(set(x)) == len(x) == binned.distinct <= 80
+    assert (x[0], x[-1], n.sum()) == (-7977, 1571, len(points)) and np.diff(x[1:-1]).max() < 6
+    assert n @ x == pytest.approx(sum(xs))
+    assert within.sum() + n @ (y - ys.mean()) ** 2 == pytest.approx(ys.var() * len(ys), rel=1e-5)
+    assert scatter.binned(scatter.distinct) is scatter
+
+
+def test_finer_bins_close_in_on_the_exact_band(spark):
+    rng = random.Random(4)
+    points = noisy([rng.gauss(50, 20) for _ in range(1500)])
+    exact, coarse, fine = (np.array(rows_of(band(spark, points, bins=n))) for n in (1500, 32, 512))
+    coarse_error, fine_error = (
+        np.abs((found - exact)[:, [2, 3, 5, 6]] / exact[:, [3]]).max() for found in (coarse, fine)
+    )
+    assert fine_error < 0.05 and fine_error < coarse_error / 4
+    assert fine[0, 4] == pytest.approx(exact[0, 4], rel=1e-5)
+
+
+def test_over_a_million_distinct_values_get_a_band(spark):
+    rows = spark.range(1_200_000).selectExpr("id / 1e6 AS x", "id")
+    rows = rows.selectExpr("x", "x * x + xxhash64(id) / pow(2, 63) AS y")
+    curve = rows_of(trend_with_band(rows, "x", "y", bins=200))
+    assert all(abs(fitted - x * x) < 4 * se < 0.02 for _, x, fitted, se, *_ in curve)
+    assert curve[0][4] == pytest.approx(1_200_000, abs=10)
+
+
+def test_the_band_of_users_lies_around_their_unbinned_trend(spark, small_dir):
+    found = np.array(rows_of(rating_exploration.user_rating_confidence_band(spark, small_dir)))
+    trend = sorted(rows_of(run_sql(small_dir, rating_exploration.USER_RATING_TREND_SQL)))
+    assert (np.abs(found[:, :3] - trend) < 0.05 * found[:, [3]]).all()
 
 
 def test_movie_age_confidence_band(spark, tiny_dir):
