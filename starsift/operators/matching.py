@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starsift.plans.joins import lookup
 from starsift.plans.scratch import materialize_if_large
+from starsift.plans.sizing import fits_broadcast
 from starsift.plans.skew import HotKeys, hot_keys
 
 
@@ -30,21 +31,26 @@ def flag_known_keys(
     The keys need not occur together. One aggregate finds the values that only new rows have, with
     one bit for each key. Those are usually few, and only the new rows are joined with them.
     """
-    values = df.select(is_new.alias("new"), F.posexplode(F.array(comparable_keys(df, keys))))
-    lacking = F.expr("bit_or(1 << pos) & ~bit_or(if(new, 0, 1 << pos)) AS _unknown")
-    unknown = materialize_if_large(values.groupBy("col").agg(lacking).where("_unknown != 0"))
+    return _flag(df.where(is_new), _unknown_values(df, is_new, keys), keys, output, hot)
 
-    new_rows = df.where(is_new)
-    flagged, hot = new_rows.withColumn(output, F.lit(True)), hot_keys(new_rows, keys, hot)
-    for index, key in enumerate(keys):
-        table, kind = unknown.withColumnRenamed("col", key), df.schema[key].dataType
-        if table.schema[key].dataType != kind:
-            table = table.where(f"getbit(_unknown, {index}) = 1")
-            table = table.withColumn(key, F.col(key).try_cast(kind))
-        is_known = f"`{output}` AND `{key}` IS NOT NULL AND getbit(nvl(_unknown, 0), {index}) = 0"
-        flagged = lookup(flagged, table, key, hot=hot[key])
-        flagged = flagged.withColumn(output, F.expr(is_known)).drop("_unknown")
-    return flagged
+
+def mark_known_new_rows(
+    df: DataFrame,
+    is_new: Column,
+    keys: Sequence[str],
+    output: str,
+    hot: Mapping[str, HotKeys] | None = None,
+) -> DataFrame:
+    """All rows, marked if they are new and :func:`flag_known_keys` would flag them.
+
+    If the unknown values can be broadcast, one scan marks every row. If not, the other rows pass
+    by in a scan of their own, so that only the new ones are shuffled.
+    """
+    unknown = _unknown_values(df, is_new, keys)
+    if fits_broadcast(unknown):
+        return _flag(df, unknown, keys, output, hot).withColumn(output, is_new & F.col(output))
+    new_rows = _flag(df.where(is_new), unknown, keys, output, hot)
+    return df.where(~is_new).withColumn(output, F.lit(False)).unionByName(new_rows)
 
 
 def keep_known_keys(df: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -89,3 +95,29 @@ def apply_overrides(
     if flag:
         changes[flag] = F.isnotnull("_override")
     return lookup(df, corrections, key).withColumns(changes).drop("_override")
+
+
+def _unknown_values(df: DataFrame, is_new: Column, keys: Sequence[str]) -> DataFrame:
+    """Each value ``col`` that only new rows have, with a bit in ``_unknown`` for each such key."""
+    values = df.select(is_new.alias("new"), F.posexplode(F.array(comparable_keys(df, keys))))
+    lacking = F.expr("bit_or(1 << pos) & ~bit_or(if(new, 0, 1 << pos)) AS _unknown")
+    return materialize_if_large(values.groupBy("col").agg(lacking).where("_unknown != 0"))
+
+
+def _flag(
+    df: DataFrame,
+    unknown: DataFrame,
+    keys: Sequence[str],
+    output: str,
+    hot: Mapping[str, HotKeys] | None,
+) -> DataFrame:
+    flagged, hot = df.withColumn(output, F.lit(True)), hot_keys(df, keys, hot)
+    for index, key in enumerate(keys):
+        table, kind = unknown.withColumnRenamed("col", key), df.schema[key].dataType
+        if table.schema[key].dataType != kind:
+            table = table.where(f"getbit(_unknown, {index}) = 1")
+            table = table.withColumn(key, F.col(key).try_cast(kind))
+        is_known = f"`{output}` AND `{key}` IS NOT NULL AND getbit(nvl(_unknown, 0), {index}) = 0"
+        flagged = lookup(flagged, table, key, hot=hot[key])
+        flagged = flagged.withColumn(output, F.expr(is_known)).drop("_unknown")
+    return flagged

@@ -54,10 +54,10 @@ METHODS = [
 class BiasGrid:
     """A bias model fitted at every one of several penalties.
 
-    The first key's table holds ``first_n`` and ``first_total``, from which its effect follows at
-    any penalty, and any keys that the catalogue adds. Each later key's table holds the vector
-    ``<key>_effects``. ``tallies`` and ``hot`` are what the fit learned about the training rows.
-    With ``buckets``, the rows to score must have the same shards as those.
+    A key's table holds ``<key>_n`` and ``<key>_total``, from which its effect follows. The first
+    key has one total for all penalties, and brings any keys that the catalogue adds; later keys
+    have a vector of totals. ``tallies`` and ``hot`` are what the fit learned about the training
+    rows. With ``buckets``, the rows to score must have the same shards as those.
     """
 
     mu: float | None
@@ -124,37 +124,34 @@ def fit_bias_grid(
     # Years and genre combinations are few and each is common, so all of them count as hot.
     hot = hot_keys(train, keys, {key: HotKeys(train, key, known=F.lit(True)) for key in added})
 
-    cells = _residuals(train, keys, tallies, mu).withColumn("n", F.lit(1))
-    literals = [double(penalty) for penalty in penalties]
-    # Per penalty, the SQL for what the effects so far leave unexplained in a row of ``cells``.
+    rows, literals = _residuals(train, keys, tallies, mu), list(map(double, penalties))
+    # Per penalty, the SQL for what the effects so far leave unexplained in a row.
     residuals = ["residual"] * len(penalties)
-    shrunk = vector(f"sums[{i}] / (sums[0] + {p})" for i, p in enumerate(literals, 1))
 
     tables = {}
     for index, key in enumerate(keys):
-        terms, effects = ["double(n)", *residuals], shrunk.alias(f"{key}_effects")
+        terms, facts = ["1D", *residuals], _split_sums(key, len(penalties))
         if index == 0:
-            total = (F.col("total") - F.col("n") * mu).alias("first_total")
-            tables[key] = tallies.select(key, *added, F.col("n").alias("first_n"), total)
+            total = (F.col("total") - F.col("n") * mu).alias(f"{key}_total")
+            tables[key] = tallies.select(key, *added, F.col("n").alias(f"{key}_n"), total)
         elif index == 1 and buckets:
             if not fits_broadcast(tables[keys[0]]):
                 # The first join took the rows out of their buckets. They go back once, for good.
-                cells = buckets.store(buckets.deal(cells))
-            sums = buckets.aggregate(cells, vector(f"sum({term})" for term in terms).alias("sums"))
-            tables[key] = buckets.store(sums.select(*buckets.columns, effects))
+                rows = buckets.store(buckets.deal(rows))
+            sums = buckets.aggregate(rows, vector(f"sum({term})" for term in terms).alias("sums"))
+            tables[key] = buckets.store(sums.select(*buckets.columns, *facts))
         else:
-            tables[key] = materialize(sum_per_key(cells, key, terms, hot[key]).select(key, effects))
+            tables[key] = materialize(sum_per_key(rows, key, terms, hot[key]).select(key, *facts))
 
         if remaining := keys[index + 1 :]:
-            cells = _join(cells, tables[key], key, hot[key], buckets)
+            rows = _join(rows, tables[key], key, hot[key], buckets)
             residuals = [
-                f"{residual} - n * {_effect(index, key, slot, literals[slot])}"
+                f"{residual} - {_effect(index, key, slot, literals[slot])}"
                 for slot, residual in enumerate(residuals)
             ]
         if can_pool(key, remaining):
-            pooled = vector(f"sum({residual})" for residual in residuals).alias("residuals")
-            cells = materialize(cells.groupBy(*remaining).agg(F.sum("n").alias("n"), pooled))
-            residuals = [f"residuals[{slot}]" for slot in range(len(penalties))]
+            tables |= _fit_pooled(rows, remaining, residuals, literals, hot)
+            break
     return BiasGrid(mu, [float(penalty) for penalty in penalties], tables, tallies, hot, buckets)
 
 
@@ -243,6 +240,42 @@ def _join(
     return join_effect(rows, table, key, hot)
 
 
+def _fit_pooled(
+    rows: DataFrame,
+    keys: Sequence[str],
+    residuals: Sequence[str],
+    penalties: Sequence[str],
+    hot: Mapping[str, HotKeys],
+) -> dict[str, DataFrame]:
+    """The tables of several coarse keys, from one pass that pools the rows per combination.
+
+    The pooled cells are so few that each may have a row per penalty, which keeps the plans small.
+    """
+    pooled = vector(f"sum({residual})" for residual in residuals).alias("residuals")
+    cells = materialize(rows.groupBy(*keys).agg(F.count("*").alias("n"), pooled))
+    cells = cells.select(*keys, "n", F.posexplode("residuals").alias("slot", "residual"))
+    cells, tables = cells.withColumn("penalty", vector(penalties)[F.col("slot")]), {}
+    for fitted, key in zip([None, *keys], keys, strict=False):
+        if fitted:
+            rest = F.expr(f"residual - n * {_effect(1, fitted, 'slot', 'penalty')}")
+            cells = join_effect(cells, tables[fitted], fitted, hot[fitted])
+            cells = cells.withColumn("residual", rest)
+        slots = cells.groupBy(key, "slot").agg(*(F.sum(it).alias(it) for it in ("n", "residual")))
+        totals = F.expr(f"sort_array(collect_list(struct(slot, residual))).residual AS {key}_total")
+        tables[key] = materialize(slots.groupBy(key).agg(F.max("n").alias(f"{key}_n"), totals))
+    return tables
+
+
+def _split_sums(key: str, slots: int) -> list[Column]:
+    """The count and the totals in a vector of ``sums``.
+
+    They are divided only where they are used. Dividing them here makes the aggregate's generated
+    method too long for the JVM to compile, and it runs once for every user.
+    """
+    return [F.col("sums")[0].alias(f"{key}_n"), F.slice("sums", 2, slots).alias(f"{key}_total")]
+
+
 def _effect(index: int, key: str, slot: int | str, penalty: str) -> str:
     """SQL for the effect of the ``index``-th key at one slot of the grid."""
-    return f"first_total / (first_n + {penalty})" if index == 0 else f"{key}_effects[{slot}]"
+    total = f"{key}_total" if index == 0 else f"{key}_total[{slot}]"
+    return f"{total} / ({key}_n + {penalty})"
