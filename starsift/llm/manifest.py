@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starsift.operators.columns import append_rows
 from starsift.operators.ranking import number_rows
 from starsift.plans.joins import lookup
-from starsift.plans.scratch import materialize, release
+from starsift.plans.scratch import materialize, release, temporary_tables
 from starsift.plans.sizing import fits_broadcast
 
 LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -61,30 +61,9 @@ def build_manifest(docs: DataFrame, arity: int = 2, keep: Sequence[str] = ()) ->
     texts of any length are hashed where they are read. An empty table gives an empty manifest.
     Other columns are ignored, whatever their names.
     """
-    if arity < 2:
-        raise ValueError("a parent needs room for at least two children")
     if clashing := set(keep) & set(MANIFEST_COLUMNS):
         raise ValueError(f"the manifest has its own columns {sorted(clashing)}")
-    entry = F.struct("doc_id", "source", *(F.col(f"`{name}`") for name in keep)).alias("entry")
-    hashed = materialize(docs.select(entry, leaf_hash().alias("hash")))
-    # The input partition only serves to spread a row that is repeated very often.
-    order = [F.asc("entry.source"), F.asc("entry.doc_id"), "hash", "origin"]
-    ranked = number_rows(hashed.withColumn("origin", F.spark_partition_id()), order, "rank")
-    release(hashed)
-
-    ranked = ranked.withColumn("source", F.col("entry.source"))
-    spans = ranked.groupBy("source").agg(F.min("rank").alias("first"), F.count("*").alias("width"))
-    sources = number_rows(spans, ["first"], "tree")
-    count, widest = sources.agg(F.count("*"), F.zeroifnull(F.max("width"))).first()
-    leaves = lookup(ranked, sources, "source", "inner", null_safe=True).selectExpr(
-        "tree", "rank - first AS index", "width", "hash", "entry"
-    )
-    forest = _grow(leaves, widest, arity)
-    subroots = forest.tops.selectExpr(
-        "0L AS tree", "tree - 1 AS index", f"{count}L AS width", "hash", "struct(*) AS entry"
-    )
-    crown = _grow(materialize(subroots), count, arity)
-
+    forest, crown = _grow_corpus(docs, leaf_hash(), arity, keep)
     root = crown.tops.selectExpr("*", "struct(hash AS root) AS above", f"{_NO_STEPS} AS proof")
     proven_tops = _hand_down(crown, root).selectExpr(
         "entry.*", "struct(hash AS subroot, above.root) AS above", "proof"
@@ -100,6 +79,17 @@ def build_manifest(docs: DataFrame, arity: int = 2, keep: Sequence[str] = ()) ->
     )
 
 
+@temporary_tables()
+def corpus_root(docs: DataFrame, arity: int = 2, leaf: str | None = None) -> str | None:
+    """The root that :func:`build_manifest` gives the same rows, without making any proof.
+
+    Given the column of each row's ``leaf``, no text is read. A manifest's own rows then lead to the
+    published root only if none was taken out. An empty table has no root.
+    """
+    _, crown = _grow_corpus(docs, F.col(leaf) if leaf else leaf_hash(), arity)
+    return crown.tops.agg(F.max("hash")).first()[0]
+
+
 def fold_proof(leaf: Column | str, proof: Column | str = "proof") -> Column:
     """The root that a leaf leads to under a proof. It is the manifest's if the leaf is genuine."""
     return F.aggregate(proof, leaf, lambda node, step: _hash(step["before"], node, step["after"]))
@@ -126,6 +116,8 @@ def audit_documents(docs: DataFrame, manifest: DataFrame, root: str) -> DataFram
     Per ``doc_id`` of either side, null included: the rows that are ``intact``, those of the
     manifest that are ``missing``, and those of the copy that are ``unproven``. A changed document
     is one of each of the last two. An entry whose proof does not lead to the root proves nothing.
+
+    A document that was taken out of both sides has no row here. :func:`corpus_root` shows that.
     """
     proven = manifest.where(fold_proof("leaf") == root)
     hashed = docs.select("doc_id", leaf_hash().alias("leaf"))
@@ -147,6 +139,33 @@ def _hash(*parts: Column | str) -> Column:
     return F.sha2(F.concat(*parts), 256)
 
 
+def _grow_corpus(
+    docs: DataFrame, leaf: Column, arity: int, keep: Sequence[str] = ()
+) -> tuple[_Forest, _Forest]:
+    """The trees of the sources, and the one tree over their tops."""
+    if arity < 2:
+        raise ValueError("a parent needs room for at least two children")
+    entry = F.struct("doc_id", "source", *(F.col(f"`{name}`") for name in keep)).alias("entry")
+    hashed = materialize(docs.select(entry, leaf.alias("hash")))
+    # The input partition only serves to spread a row that is repeated very often.
+    order = [F.asc("entry.source"), F.asc("entry.doc_id"), "hash", "origin"]
+    ranked = number_rows(hashed.withColumn("origin", F.spark_partition_id()), order, "rank")
+    release(hashed)
+
+    ranked = ranked.withColumn("source", F.col("entry.source"))
+    spans = ranked.groupBy("source").agg(F.min("rank").alias("first"), F.count("*").alias("width"))
+    sources = number_rows(spans, ["first"], "tree")
+    count, widest = sources.agg(F.count("*"), F.zeroifnull(F.max("width"))).first()
+    leaves = lookup(ranked, sources, "source", "inner", null_safe=True).selectExpr(
+        "tree", "rank - first AS index", "width", "hash", "entry"
+    )
+    forest = _grow(leaves, widest, arity)
+    subroots = forest.tops.selectExpr(
+        "0L AS tree", "tree - 1 AS index", f"{count}L AS width", "hash", "struct(*) AS entry"
+    )
+    return forest, _grow(materialize(subroots), count, arity)
+
+
 def _grow(leaves: DataFrame, widest: int, arity: int) -> _Forest:
     """Builds and stores the levels above ``leaves``, whose largest tree has ``widest`` of them."""
     nodes, levels, tops = leaves, [], []

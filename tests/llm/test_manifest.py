@@ -3,7 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.llm.manifest import MANIFEST_COLUMNS, audit_documents, build_manifest, verify_leaves
+from starsift.llm.manifest import (
+    MANIFEST_COLUMNS,
+    audit_documents,
+    build_manifest,
+    corpus_root,
+    verify_leaves,
+)
 from starsift.llm.queries import MANIFEST_ARITY, corpus_manifest
 from starsift.llm.tables import DOCUMENTS
 from starsift.plans.sizing import literal_table
@@ -85,6 +91,19 @@ def test_an_audit_finds_changed_lost_added_and_forged_documents(spark):
     )
 
 
+def test_the_root_alone_shows_that_an_entry_was_taken_out(spark, scratch_dir):
+    entries = expected_manifest(ROWS[:6], 3)
+    leaves = [(doc_id, source, leaf) for doc_id, source, _, leaf, *_ in entries]
+    whole, shortened = (
+        corpus_root(literal_table(spark, rows, "doc_id long, source string, h string"), 3, "h")
+        for rows in (leaves, leaves[:-1])
+    )
+    assert corpus_root(literal_table(spark, ROWS[:6], DOCUMENTS), 3) == entries[0][5]
+    assert whole == entries[0][5] != shortened
+    assert corpus_root(literal_table(spark, [], DOCUMENTS)) is None
+    assert not list(scratch_dir.iterdir())
+
+
 def test_the_report_covers_the_sample_documents(spark, tiny_dir):
     rows = stored_rows(tiny_dir, "documents")
     assert_rows(corpus_manifest(spark, tiny_dir), expected_manifest(rows, MANIFEST_ARITY))
