@@ -44,8 +44,9 @@ def mark_known_new_rows(
     """All rows, marked if they are new and :func:`flag_known_keys` would flag them.
 
     If the unknown values can be broadcast, one scan marks every row. If not, the other rows pass
-    by in a scan of their own, so that only the new ones are shuffled.
+    by in a scan of their own, so that only the new ones are shuffled. Null is not new.
     """
+    is_new = F.coalesce(is_new, F.lit(False))
     unknown = _unknown_values(df, is_new, keys)
     if fits_broadcast(unknown):
         return _flag(df, unknown, keys, output, hot).withColumn(output, is_new & F.col(output))

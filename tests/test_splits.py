@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.operators import sampling
+from starsift.operators.matching import mark_known_new_rows
 from starsift.operators.splits import repair_holdout, verify_splits
 from starsift.plans.sizing import literal_table
 from starsift.queries.rating_splits import train_test_validation_split
@@ -92,6 +93,17 @@ def test_moved_rows_rescue_no_others(spark):
     assert_rows(holdout.train, rows[:2] + rows[3:])
 
 
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_every_row_is_marked_alike_with_and_without_broadcasts(spark, request, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("no_broadcast")
+    known = [(1, 8, True)] * 2
+    others = [(1, 7, False), (2, 8, None), (3, 7, True), (1, 9, True), (None, 7, True)]
+    rows = literal_table(spark, known + others, "a int, b int, is_new boolean")
+    marked = mark_known_new_rows(rows, rows["is_new"], ["a", "b"], "mark")
+    assert_rows(marked, [(*row, row in known) for row in known + others])
+
+
 def test_splits_do_not_depend_on_order_or_partitioning(spark, awkward_dir):
     ratings = read_table(spark, awkward_dir, "ratings")
     shuffled = ratings.repartition(7).sortWithinPartitions(F.desc("rated_at"))
