@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,4 +31,33 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(-1, width)
 
 
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The indices of several ranges, one after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+
+
+def groups(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each label in ascending order, with the ascending indices at which it stands."""
+    order = np.argsort(labels.astype(np.min_scalar_type(labels.max(initial=0))), kind="stable")
+    firsts = np.flatnonzero(np.diff(labels[order], prepend=-1))
+    return zip(labels[order[firsts]].tolist(), np.split(order, firsts)[1:], strict=True)
+
+
+def pack(*arrays: np.ndarray) -> bytes:
+    """Arrays as one binary value, which Spark moves without touching each element."""
+    stream = io.BytesIO()
+    for array in arrays:
+        np.save(stream, array, allow_pickle=False)
+    return stream.getvalue()
+
+
+def unpack(*parts: pa.BinaryScalar) -> list[np.ndarray]:
+    """The arrays in what :func:`pack` made, which may come in several parts."""
+    raw = b"".join(part.as_buffer() for part in parts)
+    stream, arrays = io.BytesIO(raw), []
+    while stream.tell() < len(raw):
+        arrays.append(np.load(stream))
+    return arrays
+
+
 ship_with_tasks(__name__)

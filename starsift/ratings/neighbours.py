@@ -3,10 +3,10 @@
 The cosines are the product of the movie by user matrix with its transpose. It is exact, and no pair
 of one user's ratings ever becomes a row:
 
-* Movies are dealt to tasks by the work that they cause. A task gets the ratings of its movies'
-  users as packed segments, sums their products in memory, and emits only the pairs with enough
-  users in common.
-* A movie that is too much for one task is split by user, and its partial sums are added afterwards.
+* Movies are dealt into blocks, and each rating is stored once, in its movie's block. A task reads
+  two blocks, sums their products a few movies at a time, and emits only the pairs with enough users
+  in common. Pairing the blocks needs no shuffle, so the disk holds no copies of them.
+* A movie that is too much for a block is split by user, and its partial sums are added afterwards.
 * The work grows with the square of a user's movies, so the most active users are kept out of it.
   Being fewer than a pair needs, they make none on their own. Their terms are looked up for the
   pairs that the others make.
@@ -15,30 +15,49 @@ of one user's ratings ever becomes a row:
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.vectors import vector
+from starsift.operators.columns import append_rows
 from starsift.plans.joins import lookup
-from starsift.plans.scratch import materialize, retain, temporary_tables
-from starsift.plans.sizing import shuffle_partitions
-from starsift.plans.tasks import ship_with_tasks
+from starsift.plans.scratch import materialize, release, retain, temporary_tables
+from starsift.plans.tasks import pack, ranges, ship_with_tasks, unpack
 from starsift.ratings.bias import BiasModel
 from starsift.ratings.exploration import TIE_DECIMALS
 from starsift.ratings.sets import with_stars
 
 ship_with_tasks(__name__)
 
-# About the most products of two ratings that a task holds.
+# About the most products of two ratings that a task holds at once, and the most ratings in a block.
 TASK_PRODUCTS = 1 << 21
 # About the most ratings of one user in one row.
 SEGMENT_RATINGS = 4096
-_PAIRS = "one bigint, other bigint, common_users bigint, similarity double"
+# Products are summed about this many at a time, which stay in the CPU cache.
+_STEP_PRODUCTS = 1 << 16
+_PAIRS = "one bigint, other bigint, common_users bigint, similarity double, is_whole boolean"
+
+
+class _Block(NamedTuple):
+    """Some ``movies``, and their ratings in order of user, with ``places`` among those movies.
+
+    ``extras`` has a column for each user who is kept out of the ratings, NaN where they gave none.
+    A movie's pairs are of no use with fewer than ``needed`` of the other users.
+    """
+
+    movies: np.ndarray
+    is_whole: np.ndarray
+    needed: np.ndarray
+    extras: np.ndarray
+    users: np.ndarray
+    places: np.ndarray
+    values: np.ndarray
 
 
 def pair_residuals(model: BiasModel, ratings: DataFrame) -> DataFrame:
@@ -78,96 +97,158 @@ def movie_similarities(
     """
     if min_common < 1:
         raise ValueError("two movies need at least one user in common")
-    entries = materialize(_unit_entries(materialize(residuals), min_common))
-    users = materialize(entries.groupBy("user_id").agg(F.count("*").alias("rated")))
+    residuals = materialize(residuals.selectExpr("bigint(user_id)", "bigint(movie_id)", "residual"))
+    movies = materialize(_movie_lengths(residuals, min_common))
+    known = residuals.where("user_id IS NOT NULL")
+    users = materialize(known.groupBy("user_id").agg(F.count("*").alias("rated")))
     most_active = users.orderBy(F.desc("rated"), "user_id").head(min_common - 1)
     aside = [row["user_id"] for row in most_active]
-    is_aside = F.col("user_id").isin(aside)
 
+    count = _block_count(users.where(~F.col("user_id").isin(aside)), task_products)
+    blocks = materialize(_blocks(_unit_entries(known, movies), aside, count, task_products))
+    their_entries = _unit_entries(known.where(F.col("user_id").isin(aside)), movies)
     their_values = vector(f"max(if(user_id = {user}L, value, NULL))" for user in aside)
-    per_movie = entries.where(is_aside).groupBy("movie_id")
-    extras = per_movie.agg(F.count("*"), their_values.cast("array<double>"))
-    extras = materialize(extras.toDF("movie_id", "extra_users", "extra_values"))
-    pairing = users.where("rated > 1").where(~is_aside)
-    rest = materialize(lookup(entries, pairing, "user_id", "inner"))
-    pairs = materialize(_multiply(rest, extras.drop("extra_values"), min_common, task_products))
-
-    for side in ("one", "other"):
-        values = extras.selectExpr(f"movie_id AS {side}", f"extra_values AS of_{side}")
-        pairs = lookup(pairs, values, side)
-    products = [F.expr(f"of_one[{user}] * of_other[{user}]") for user in range(len(aside))]
-    common = sum((F.isnotnull(each).cast("int") for each in products), F.col("common_users"))
-    similarity = sum(map(F.zeroifnull, products), F.col("similarity")).alias("similarity")
-    whole = pairs.select("one", "other", common.alias("common_users"), similarity)
+    extras = their_entries.groupBy("movie_id").agg(their_values.cast("array<double>"))
+    extras = materialize(extras.toDF("movie_id", "extra_values"))
+    release(residuals, users)
+    pairs = materialize(_multiply(blocks, min_common, task_products))
+    release(blocks)
+
+    of_split_movies = _add_up(pairs.where("NOT is_whole"), extras, len(aside))
+    whole = append_rows(pairs.where("is_whole").drop("is_whole"), of_split_movies)
     return retain(materialize(whole.where(F.col("common_users") >= min_common)))
 
 
-def _unit_entries(residuals: DataFrame, min_common: int) -> DataFrame:
-    """The residuals of the movies that can have a neighbour, as a ``value`` of a unit vector."""
+def _movie_lengths(residuals: DataFrame, min_common: int) -> DataFrame:
+    """The movies that can have a neighbour, with their ``users`` and ``length``."""
     length = F.expr("sqrt(sum(residual * residual)) AS length")
     movies = residuals.groupBy("movie_id").agg(F.count("*").alias("users"), length)
-    movies = movies.where((F.col("users") >= min_common) & (F.round("length", TIE_DECIMALS) > 0))
-    scaled = lookup(residuals, materialize(movies.drop("users")), "movie_id", "inner")
-    return scaled.selectExpr("bigint(user_id)", "bigint(movie_id)", "residual / length AS value")
+    return movies.where((F.col("users") >= min_common) & (F.round("length", TIE_DECIMALS) > 0))
 
 
-def _multiply(
-    entries: DataFrame, extras: DataFrame, min_common: int, task_products: int
-) -> DataFrame:
-    """These entries' sums for every pair that might reach ``min_common`` with the ``extras``."""
-    work = entries.groupBy("movie_id").agg(F.sum("rated").alias("work"))
-    movies = materialize(
-        work.join(extras.hint("merge"), "movie_id", "left")
-        .withColumn("shards", F.ceil(F.col("work") * 4 / task_products))
-        .withColumn("needed", F.expr(f"if(shards > 1, 1, {min_common} - zeroifnull(extra_users))"))
-    )
-    spark, total = entries.sparkSession, movies.agg(F.zeroifnull(F.sum("work"))).first()[0]
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total / task_products))
-
-    task = F.expr(f"pmod(hash(movie_id) + pmod(xxhash64(user_id), shards), {tasks}) AS task")
-    own = (
-        lookup(entries, movies.select("movie_id", "shards", "needed"), "movie_id")
-        .groupBy("user_id", "rated", task)
-        .agg(F.collect_list(F.struct("movie_id", "value", "needed")).alias("own"))
-    )
-    segment_count = F.ceil(F.col("rated") / SEGMENT_RATINGS)
-    segment = F.pmod(F.xxhash64("movie_id"), segment_count).alias("segment")
-    segments = entries.groupBy("user_id", segment).agg(
-        F.collect_list(F.struct("movie_id", "value")).alias("others")
-    )
-    # Arrays of plain numbers take half the room of an array of structs.
-    segments = segments.selectExpr("user_id", "segment", "others.movie_id", "others.value")
-    partial_sums = (
-        own.withColumn("segment", F.explode(F.sequence(F.lit(0), segment_count - 1)))
-        .join(segments.hint("merge"), ["user_id", "segment"])
-        .select("task", "own", "movie_id", "value")
-        .repartition(min(tasks, shuffle_partitions(spark)), "task")
-        .groupBy("task")
-        .applyInArrow(_sum_products, _PAIRS)
+def _unit_entries(residuals: DataFrame, movies: DataFrame) -> DataFrame:
+    """The residuals of these movies, as a ``value`` of a unit vector."""
+    scaled = lookup(residuals, movies, "movie_id", "inner")
+    return scaled.withColumn("value", F.expr("residual / length"))
+
+
+def _block_count(users: DataFrame, task_products: int) -> int:
+    """Enough blocks for two to fit in a task and, if there is work for them, to use all cores."""
+    totals = users.selectExpr("zeroifnull(sum(rated))", "zeroifnull(sum(pow(rated, 2)))")
+    ratings, products = totals.first()
+    busy = min(users.sparkSession.sparkContext.defaultParallelism * 4, products / task_products)
+    return math.ceil(max(ratings / task_products, math.sqrt(busy), 1))
+
+
+def _blocks(entries: DataFrame, aside: list[int], count: int, task_products: int) -> DataFrame:
+    """One row per ``block``, with its packed ``arrays``."""
+    block = f"int(pmod(xxhash64(movie_id) % {count} + pmod(xxhash64(user_id), shards), {count}))"
+    return (
+        entries.withColumn("shards", F.ceil(F.col("users") * 4 / task_products))
+        .selectExpr(f"{block} AS block", "user_id", "movie_id", "value", "shards = 1 AS is_whole")
+        .repartitionById(count, "block")
+        .groupBy("block")
+        .applyInArrow(lambda own: _pack_block(own, aside), "block int, arrays binary")
     )
+
+
+def _pack_block(entries: pa.Table, aside: list[int]) -> pa.Table:
+    names = ("user_id", "movie_id", "value", "is_whole")
+    users, movie_ids, values, is_whole = (entries[name].to_numpy() for name in names)
+    movies, places = np.unique(movie_ids, return_inverse=True)
+    is_whole = np.bincount(places, is_whole) > 0
+    extras = np.full((len(movies), len(aside)), np.nan)
+    for column, user in enumerate(aside):
+        extras[places[users == user], column] = values[users == user]
+    needed = 1 + np.isnan(extras).sum(axis=1)
+
+    rest = np.flatnonzero(~np.isin(users, aside))
+    rest = rest[np.argsort(np.unique(users[rest], return_inverse=True)[1] << 32 | places[rest])]
+    ratings = users[rest], places[rest].astype(np.int32), values[rest]
+    arrays = pack(*_Block(movies, is_whole, needed, extras, *ratings))
+    return pa.table({"block": entries["block"][:1], "arrays": [arrays]})
+
+
+def _multiply(blocks: DataFrame, min_common: int, task_products: int) -> DataFrame:
+    """The pairs of whole movies with enough users, and all partial sums of split movies."""
+    own, other = (blocks.toDF(f"{side}_block", side) for side in ("own", "other"))
+    tiles = own.hint("shuffle_replicate_nl").join(other, F.expr("own_block <= other_block"))
+    step = min(task_products, _STEP_PRODUCTS)
+
+    def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in (row for batch in batches for row in batch.to_struct_array()):
+            sides = [_Block(*unpack(tile[side])) for side in ("own", "other")]
+            for found in map(_sum_products, _segments(*sides, step)):
+                if tile["own_block"] == tile["other_block"]:
+                    ascending = np.flatnonzero(found[0] < found[1])
+                    found = tuple(each[ascending] for each in found)
+                yield _useful_pairs(*sides, found, min_common)
+
+    return tiles.mapInArrow(multiply, _PAIRS)
+
+
+def _add_up(parts: DataFrame, extras: DataFrame, extra_users: int) -> DataFrame:
+    """Whole pairs from their partial sums and the terms of the users who were kept out."""
     sums = (F.sum(name).alias(name) for name in ("common_users", "similarity"))
-    return partial_sums.groupBy("one", "other").agg(*sums)
+    pairs = materialize(parts.groupBy("one", "other").agg(*sums))
+    for side in ("one", "other"):
+        values = extras.selectExpr(f"movie_id AS {side}", f"extra_values AS of_{side}")
+        pairs = lookup(pairs, values, side)
+    products = [F.expr(f"of_one[{user}] * of_other[{user}]") for user in range(extra_users)]
+    common = sum((F.isnotnull(each).cast("int") for each in products), F.col("common_users"))
+    similarity = sum(map(F.zeroifnull, products), F.col("similarity")).alias("similarity")
+    return pairs.select("one", "other", common.alias("common_users"), similarity)
 
 
-def _sum_products(rows: pa.Table) -> pa.Table:
-    """A row pairs a user's ratings of the task's ``own`` movies with a segment of all theirs."""
-    own = pc.list_flatten(rows["own"]).combine_chunks()
-    own_movies, own_values, needed = (field.to_numpy() for field in own.flatten())
-    movies, values = (pc.list_flatten(rows[name]).to_numpy() for name in ("movie_id", "value"))
-    own_counts, lengths = (
-        pc.list_value_length(rows[name]).to_numpy().astype(np.int64) for name in ("own", "value")
-    )
-    ends, widths = (np.repeat(each, own_counts) for each in (np.cumsum(lengths), lengths))
-    left = np.repeat(np.arange(len(own)), widths)
-    right = np.arange(len(left)) + np.repeat(ends - np.cumsum(widths), widths)
-    is_ascending = own_movies[left] < movies[right]
-    left, right = left[is_ascending], right[is_ascending]
-
-    keys = pd.factorize(own_movies)[0][left] << 32 | pd.factorize(movies)[0][right]
-    pair, distinct = pd.factorize(keys)
-    counts, example = np.bincount(pair), np.empty(len(distinct), np.int64)
-    example[pair] = np.arange(len(pair))
-    sums = np.bincount(pair, own_values[left] * values[right]).astype(np.float64)
-    columns = own_movies[left[example]], movies[right[example]], counts, sums
-    found = pa.table(list(columns), ["one", "other", "common_users", "similarity"])
-    return found.filter(counts >= needed[left[example]])
+def _segments(own: _Block, other: _Block, most: int) -> Iterator[pa.Table]:
+    """Rows that pair an ``own`` rating with a segment of its user's ratings in the ``other`` block.
+
+    A table has whole movies, and about ``most`` products unless one movie has more. Segments are
+    views and not copies. Movies are given by their places in the blocks.
+    """
+    starts, ends = (np.searchsorted(other.users, own.users, side) for side in ("left", "right"))
+    ratings = np.flatnonzero(starts < ends)
+    ratings = np.sort(own.places[ratings].astype(np.int64) << 32 | ratings) & 0xFFFFFFFF
+    pieces = -((starts - ends)[ratings] // SEGMENT_RATINGS)
+    ratings = np.repeat(ratings, pieces)
+    starts = starts[ratings] + ranges(np.zeros_like(pieces), pieces) * SEGMENT_RATINGS
+    sizes, places = np.minimum(ends[ratings] - starts, SEGMENT_RATINGS), own.places[ratings]
+    views = (pa.ListViewArray.from_arrays(starts, sizes, it) for it in (other.places, other.values))
+    names = ["own_movie", "own_value", "movie_id", "value"]
+    rows = pa.table([places, own.values[ratings], *views], names)
+
+    firsts = np.flatnonzero(np.diff(places, prepend=-1))
+    steps = (np.cumsum(sizes) - sizes)[firsts] // most
+    for first, end in pairwise([*firsts[np.diff(steps, prepend=-1) > 0], len(rows)]):
+        yield rows[first:end]
+
+
+def _sum_products(rows: pa.Table) -> tuple[np.ndarray, ...]:
+    """Per pair of movies in some :func:`_segments`: both places, their users, and the sum."""
+    movies, values = (rows[name].chunk(0) for name in ("movie_id", "value"))
+    sizes = movies.sizes.to_numpy()
+    right = ranges(movies.offsets.to_numpy(), sizes)
+    products = np.repeat(rows["own_value"].to_numpy(), sizes) * values.values.to_numpy()[right]
+    keys = np.repeat(rows["own_movie"].to_numpy().astype(np.int64) << 32, sizes)
+    keys |= movies.values.to_numpy()[right]
+    order = np.argsort(keys)
+    keys = keys[order]
+    firsts = np.flatnonzero(np.diff(keys, prepend=-1))
+    pairs, counts = keys[firsts], np.diff(firsts, append=len(keys))
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts, np.add.reduceat(products[order], firsts)
+
+
+def _useful_pairs(
+    own: _Block, other: _Block, found: tuple[np.ndarray, ...], min_common: int
+) -> pa.RecordBatch:
+    """Completes the pairs of whole movies, and drops those among them with too few users."""
+    left, right, counts, _ = found
+    is_whole = own.is_whole[left] & other.is_whole[right]
+    kept = np.flatnonzero(~is_whole | (counts >= np.maximum(own.needed[left], other.needed[right])))
+    left, right, counts, sums, is_whole = (each[kept] for each in (*found, is_whole))
+    extras = np.where(is_whole[:, None], own.extras[left] * other.extras[right], np.nan)
+    counts, sums = counts + (~np.isnan(extras)).sum(axis=1), sums + np.nansum(extras, axis=1)
+    ids = own.movies[left], other.movies[right]
+    columns = [np.minimum(*ids), np.maximum(*ids), counts, sums, is_whole]
+    pairs = pa.record_batch(columns, ["one", "other", "common_users", "similarity", "is_whole"])
+    return pairs.filter(~is_whole | (counts >= min_common))

@@ -66,6 +66,15 @@ def test_users_who_rated_everything_are_not_multiplied_out(spark, monkeypatch):
     assert_rows(found, [(movie, movie + 1, 5, 1.0) for movie in range(0, 6000, 2)])
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_blocks_of_movies_are_paired_without_copying_any_users_ratings(spark, all_plans):
+    table = literal_table(spark, uneven_residuals(), RESIDUALS)
+    found = movie_similarities(table, 5, task_products=200)
+    assert_rows(found, all_pairs(uneven_residuals(), 5))
+    plans = all_plans(found)
+    assert "CartesianProduct" in plans and "collect_list" not in plans
+
+
 def test_neighbours_are_positive_and_ties_go_by_id(spark):
     vectors = {4: (1, 1), 3: (2, 2), 2: (3, 3), 1: (1, 0), 5: (-1, -1), 6: (0, 0)}
     rows = [(user, movie, it) for movie, pair in vectors.items() for user, it in enumerate(pair)]
