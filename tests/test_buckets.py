@@ -71,6 +71,15 @@ def test_the_sets_are_one_plain_table_in_any_folder(spark, awkward_dir, tmp_path
     assert labelled and not spark.catalog.listTables()
 
 
+def test_more_rows_make_more_buckets_however_well_they_compress(spark, even_dir, monkeypatch):
+    monkeypatch.setattr(splits, "BUCKET_ROWS", 250)
+    store = Store(spark)
+    train_test_validation_split(spark, even_dir, store.path)
+    (train, *_), buckets = load_splits(store.latest())
+    tasks = buckets.aggregate(train, F.count("*").alias("n")).groupBy(F.spark_partition_id())
+    assert max(n for _, n in rows_of(tasks.sum("n"))) < 2 * 250
+
+
 def test_a_write_that_loses_rows_commits_nothing(spark, awkward_dir, tmp_path, monkeypatch):
     def lossy(rows, *layout):
         return into_buckets(rows.where("split != 'test'"), *layout)
