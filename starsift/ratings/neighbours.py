@@ -3,9 +3,9 @@
 The cosines are the product of the movie by user matrix with its transpose. It is exact, and no pair
 of one user's ratings ever becomes a row:
 
-* Movies are dealt into blocks, and each rating is stored once, in its movie's block. A task reads
-  two blocks, sums their products a few movies at a time, and emits only the pairs with enough users
-  in common. Pairing the blocks needs no shuffle, so the disk holds no copies of them.
+* Movies are dealt into blocks, and each rating is stored once, in its movie's block. A task holds
+  one block and reads others past it, so the disk holds no copies of them. It sums their products a
+  few movies at a time, and emits only the pairs with enough users in common.
 * A movie that is too much for a block is split by user, and its partial sums are added afterwards.
 * The work grows with the square of a user's movies, so the most active users are kept out of it.
   Being fewer than a pair needs, they make none on their own. Their terms are looked up for the
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -28,6 +29,7 @@ from starsift.functions.vectors import vector
 from starsift.operators.columns import append_rows
 from starsift.plans.joins import lookup
 from starsift.plans.scratch import materialize, release, retain, temporary_tables
+from starsift.plans.sizing import whole_waves
 from starsift.plans.tasks import pack, ranges, ship_with_tasks, unpack
 from starsift.ratings.bias import BiasModel
 from starsift.ratings.exploration import TIE_DECIMALS
@@ -111,7 +113,7 @@ def movie_similarities(
     extras = their_entries.groupBy("movie_id").agg(their_values.cast("array<double>"))
     extras = materialize(extras.toDF("movie_id", "extra_values"))
     release(residuals, users)
-    pairs = materialize(_multiply(blocks, min_common, task_products))
+    pairs = materialize(_multiply(blocks, count, min_common, task_products))
     release(blocks)
 
     of_split_movies = _add_up(pairs.where("NOT is_whole"), extras, len(aside))
@@ -136,8 +138,8 @@ def _block_count(users: DataFrame, task_products: int) -> int:
     """Enough blocks for two to fit in a task and, if there is work for them, to use all cores."""
     totals = users.selectExpr("zeroifnull(sum(rated))", "zeroifnull(sum(pow(rated, 2)))")
     ratings, products = totals.first()
-    busy = min(users.sparkSession.sparkContext.defaultParallelism * 4, products / task_products)
-    return math.ceil(max(ratings / task_products, math.sqrt(busy), 1))
+    busy = min(whole_waves(users.sparkSession, ratings / task_products), products / task_products)
+    return max(math.ceil(busy), 1)
 
 
 def _blocks(entries: DataFrame, aside: list[int], count: int, task_products: int) -> DataFrame:
@@ -169,22 +171,47 @@ def _pack_block(entries: pa.Table, aside: list[int]) -> pa.Table:
     return pa.table({"block": entries["block"][:1], "arrays": [arrays]})
 
 
-def _multiply(blocks: DataFrame, min_common: int, task_products: int) -> DataFrame:
-    """The pairs of whole movies with enough users, and all partial sums of split movies."""
-    own, other = (blocks.toDF(f"{side}_block", side) for side in ("own", "other"))
-    tiles = own.hint("shuffle_replicate_nl").join(other, F.expr("own_block <= other_block"))
-    step = min(task_products, _STEP_PRODUCTS)
-
-    def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in (row for batch in batches for row in batch.to_struct_array()):
-            sides = [_Block(*unpack(tile[side])) for side in ("own", "other")]
-            for found in map(_sum_products, _segments(*sides, step)):
-                if tile["own_block"] == tile["other_block"]:
-                    ascending = np.flatnonzero(found[0] < found[1])
-                    found = tuple(each[ascending] for each in found)
-                yield _useful_pairs(*sides, found, min_common)
+def _multiply(blocks: DataFrame, count: int, min_common: int, task_products: int) -> DataFrame:
+    """The pairs of whole movies with enough users, and all partial sums of split movies.
 
-    return tiles.mapInArrow(multiply, _PAIRS)
+    The blocks form a circle, and each meets the half that follows it, which keeps the tasks even.
+    """
+    step = min(task_products, _STEP_PRODUCTS)
+    parts = [blocks.mapInArrow(partial(_pairs_within, min_common, step), _PAIRS)]
+    for own in range(count):
+        last = own + (count - (2 * own >= count)) // 2
+        if last > own:
+            others = blocks.where(f"block > {own} AND block <= {last} OR block <= {last - count}")
+            strip = append_rows(blocks.where(f"block = {own}").coalesce(1), others.coalesce(1))
+            task = partial(_pairs_across, own, min_common, step)
+            parts.append(strip.coalesce(1).mapInArrow(task, _PAIRS))
+    return append_rows(*parts)
+
+
+def _each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, _Block]]:
+    for row in (row for batch in batches for row in batch.to_struct_array()):
+        yield row["block"].as_py(), _Block(*unpack(row["arrays"]))
+
+
+def _pairs_within(
+    min_common: int, step: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for _, block in _each_block(batches):
+        for found in map(_sum_products, _segments(block, block, step)):
+            ascending = np.flatnonzero(found[0] < found[1])
+            yield _useful_pairs(block, block, tuple(it[ascending] for it in found), min_common)
+
+
+def _pairs_across(
+    own: int, min_common: int, step: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Pairs the ``own`` block with each of the others. It is read first, so none has to wait."""
+    held = {}
+    for number, block in _each_block(batches):
+        held[number] = block
+        for other in map(held.pop, held.keys() - {own} if own in held else ()):
+            for found in map(_sum_products, _segments(held[own], other, step)):
+                yield _useful_pairs(held[own], other, found, min_common)
 
 
 def _add_up(parts: DataFrame, extras: DataFrame, extra_users: int) -> DataFrame:

@@ -72,7 +72,7 @@ def test_blocks_of_movies_are_paired_without_copying_any_users_ratings(spark, al
     found = movie_similarities(table, 5, task_products=200)
     assert_rows(found, all_pairs(uneven_residuals(), 5))
     plans = all_plans(found)
-    assert "CartesianProduct" in plans and "collect_list" not in plans
+    assert "CartesianProduct" not in plans and "collect_list" not in plans
 
 
 def test_neighbours_are_positive_and_ties_go_by_id(spark):
