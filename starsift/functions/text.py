@@ -33,7 +33,9 @@ def plain_words(text: Column | str) -> Column:
 
 def has_letter(word: Column | str) -> Column:
     """Whether a word contains one of ``a-z``: true for ``12oz``, false for ``42``."""
-    return F.regexp_like(word, F.lit("[a-z]"))
+    word = F.col(word) if isinstance(word, str) else word
+    # Most words start with such a letter, which two comparisons tell far faster than a pattern.
+    return ((word >= "a") & (word < chr(ord("z") + 1))) | word.rlike("[a-z]")
 
 
 def whole_number(text: Column, data_type: str, max_digits: int | None = None) -> Column:

@@ -42,6 +42,14 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_plain_scan(df: DataFrame) -> bool:
+    """Whether ``df`` only reads columns of stored files, so that a copy would be no cheaper."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    if plan.nodeName() == "Project" and plan.outputSet().subsetOf(plan.child().outputSet()):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation" and bool(df.inputFiles())
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether ``df`` is known to be small, both in its files and once it is decoded.
 

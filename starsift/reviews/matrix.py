@@ -5,14 +5,15 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starsift.operators.ranking import number_rows
 from starsift.operators.summaries import value_counts
 from starsift.plans.joins import lookup
 from starsift.plans.scratch import materialize
-from starsift.plans.sizing import parallel_tasks
-from starsift.reviews.terms import CELL_KEY
+from starsift.plans.sizing import fits_broadcast, is_plain_scan, parallel_tasks, whole_waves
+from starsift.plans.skew import HotKeys
+from starsift.reviews.bags import summed_bags
+from starsift.reviews.terms import CELL_KEY, sum_terms
 from starsift.sources.store import Version
 
 
@@ -46,25 +47,31 @@ class DocumentTermMatrix:
 
 
 def build_matrix(terms: DataFrame) -> DocumentTermMatrix:
-    """The matrix of a term table, star scores pooled. No word or product is pruned."""
-    counts = materialize(value_counts(terms, CELL_KEY, weight="n"))
+    """The matrix of a term table, star scores pooled. No word or product is pruned.
+
+    A large stored table is read where it lies, and its scores are pooled on their way into the
+    records.
+    """
+    counts = terms.select(*CELL_KEY, "n")
+    if is_plain_scan(counts) and not fits_broadcast(counts):
+        pooled = sum_terms(counts, CELL_KEY)
+        tasks = whole_waves(terms.sparkSession, parallel_tasks(counts))
+    else:
+        pooled = counts = materialize(sum_terms(counts, CELL_KEY))
+        tasks = parallel_tasks(counts)
     numbered = number_rows(value_counts(counts, "word", weight="n"), ["-n", "word"], "term_id")
     vocabulary = numbered.selectExpr("word", "term_id - 1 AS term_id", "n")
     size, tokens = vocabulary.selectExpr("count(*)", "zeroifnull(sum(n))").first()
-    cells = lookup(counts, vocabulary.drop("n"), "word").select(*CELL_KEY, "term_id", "n")
-    records = sparse_records(cells, parallel_tasks(counts))
+    ids, hot = vocabulary.drop("n"), HotKeys(counts, "word")
+    cells = lookup(pooled, ids, "word", hot=hot).select(*CELL_KEY, "term_id", "n")
+    records = sparse_records(lookup(counts, ids, "word", hot=hot), tasks)
     return DocumentTermMatrix(vocabulary, cells, records, size, tokens)
 
 
 def sparse_records(cells: DataFrame, partitions: int) -> DataFrame:
     """One record per product: ascending ``term_ids`` and their ``counts``.
 
-    The cells are already summed, so the vocabulary bounds a record, however many reviews it pools.
+    Rows of one cell are summed, so the vocabulary bounds a record, however many reviews it pools.
     """
-    entries = F.sort_array(F.collect_list(F.struct("term_id", "n"))).alias("entries")
-    return (
-        cells.repartition(partitions, "productid")
-        .groupBy("productid")
-        .agg(entries)
-        .selectExpr("productid", "entries.term_id AS term_ids", "entries.n AS counts")
-    )
+    bags = summed_bags(cells, ["productid"], "term_id", partitions)
+    return bags.toDF("productid", "term_ids", "counts")

@@ -17,7 +17,9 @@ from starsift.operators.ranking import first_rows, top_n_per_group
 from starsift.operators.summaries import estimate_distinct, value_counts
 from starsift.plans.joins import lookup
 from starsift.plans.scratch import materialize, materialize_if_large
+from starsift.plans.sizing import fits_broadcast, shuffle_partitions, whole_waves
 from starsift.plans.skew import HotKeys
+from starsift.reviews.bags import bag_rows, summed_bags, word_bags
 
 TERM_KEY = ("productid", "word", "score")
 # The key with the star scores pooled, which gives textbook TF-IDF.
@@ -49,14 +51,35 @@ def meaningful(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
 def term_counts(
     reviews: DataFrame, stop_words: DataFrame, key: Sequence[str] = TERM_KEY
 ) -> DataFrame:
-    """The term table of cleaned reviews. Each task sums its own tokens before the one shuffle."""
-    return value_counts(meaningful(tokenize(reviews), stop_words), key)
+    """The term table of cleaned reviews.
+
+    In a large corpus, each product's reviews are brought together and counted in one task. That
+    leaves its rows together, which speeds up all later steps. Products with too large a share of
+    the reviews for one task go through an aggregate, which splits them by word.
+    """
+
+    def aggregated(some: DataFrame) -> DataFrame:
+        return value_counts(meaningful(tokenize(some), stop_words), key)
+
+    if not _is_worth_bags(reviews, key):
+        return aggregated(reviews)
+    is_hot = HotKeys(reviews, "productid").part > 0
+    bags = word_bags(reviews.where(~is_hot), _bag_key(key), _bag_tasks(reviews))
+    counted = meaningful(bag_rows(bags), stop_words).select(*key, "n")
+    return append_rows(counted, aggregated(reviews.where(is_hot)))
+
+
+def sum_terms(terms: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of term tables, with ``n`` summed per ``key``."""
+    if not _is_worth_bags(terms, key):
+        return value_counts(terms, key, weight="n")
+    return bag_rows(summed_bags(terms, _bag_key(key), "word", _bag_tasks(terms))).select(*key, "n")
 
 
 def add_term_counts(*tables: DataFrame) -> DataFrame:
     """The term table of several corpora together."""
     stacked = append_rows(*(table.select(*TERM_KEY, "n") for table in tables))
-    return value_counts(stacked, TERM_KEY, weight="n")
+    return sum_terms(stacked, TERM_KEY)
 
 
 def attach_totals(terms: DataFrame, doc: str = "productid") -> DataFrame:
@@ -138,6 +161,19 @@ def cloud_weights(
     return chosen.withColumn("size", smallest + (largest - smallest) * share)
 
 
+def _is_worth_bags(rows: DataFrame, key: Sequence[str]) -> bool:
+    """A small table is aggregated sooner than Python workers start, and a stream has no order."""
+    return set(CELL_KEY) <= set(key) and not rows.isStreaming and not fits_broadcast(rows)
+
+
+def _bag_key(key: Sequence[str]) -> list[str]:
+    return [name for name in key if name != "word"]
+
+
+def _bag_tasks(rows: DataFrame) -> int:
+    return whole_waves(rows.sparkSession, shuffle_partitions(rows.sparkSession))
+
+
 def _comparable_weight() -> Column:
     return F.round("tf_idf", TF_IDF_DECIMALS)
 
